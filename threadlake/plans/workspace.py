@@ -1,0 +1,72 @@
+"""What a ready-made query works with."""
+
+from pyspark.sql import DataFrame, SparkSession
+
+from threadlake.operators import cleaning, features
+from threadlake.operators.gazetteer import Gazetteer
+from threadlake.operators.keywords import KeywordRules
+from threadlake.operators.sentiment import LexiconLabeller
+from threadlake.operators.threads import find_roots
+from threadlake.sources.layers import Bronze, Fetched, Gold, Language, Silver
+from threadlake.sources.scratch import new_folder
+from threadlake.sources.tables import FollowedTable
+from threadlake.sources.topics import FileTopics
+
+
+class Inputs:
+    """The tables of a data folder, and the rows and tools that many queries derive from them."""
+
+    def __init__(self, spark: SparkSession, data_dir: str):
+        self.fetched = Fetched(spark, data_dir)
+        self.topics = FileTopics(spark, data_dir)
+        self.bronze = Bronze(spark, data_dir)
+        self.language = Language(spark, data_dir)
+
+    def raw_stories(self) -> DataFrame:
+        return self.bronze.stories.read()
+
+    def raw_comments(self) -> DataFrame:
+        return self.bronze.comments.read()
+
+    def stories(self) -> DataFrame:
+        return cleaning.clean_stories(self.raw_stories())
+
+    def comments(self) -> DataFrame:
+        return cleaning.clean_comments(self.raw_comments())
+
+    def story_features(self) -> DataFrame:
+        return features.story_features(self.raw_stories())
+
+    def comment_features(self) -> DataFrame:
+        return features.comment_features(self.raw_comments())
+
+    def roots(self) -> DataFrame:
+        return find_roots(self.raw_comments(), self.raw_stories())
+
+    def labeller(self) -> LexiconLabeller:
+        return LexiconLabeller(self.language.lexicon.read())
+
+    def labelled_comments(self) -> DataFrame:
+        return self.labeller()(self.comments())
+
+    def gazetteer(self) -> Gazetteer:
+        return Gazetteer(self.language.names.read())
+
+    def keyword_rules(self) -> KeywordRules:
+        return KeywordRules(self.language.stop_words.read(), self.language.lemmas.read())
+
+
+class Workspace:
+    """Empty topics and layers in a new scratch folder, for the tables that one query stores."""
+
+    def __init__(self, spark: SparkSession, mergeable: bool = False):
+        self.folder = new_folder(spark)
+        self.topics = FileTopics(spark, f"{self.folder}/topics")
+        self.bronze = Bronze(spark, f"{self.folder}/bronze")
+        self.silver = Silver(spark, f"{self.folder}/silver", mergeable)
+        self.gold = Gold(spark, f"{self.folder}/gold")
+
+    def stored_comments(self, inputs: Inputs) -> FollowedTable:
+        """The silver comments table, filled from the inputs."""
+        self.silver.comments.replace(inputs.comments())
+        return self.silver.comments
