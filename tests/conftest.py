@@ -7,7 +7,7 @@ from tests import samples
 from threadlake.session import local_session
 
 
-@pytest.fixture(scope="session")
+@pytest.fixture(scope="session", autouse=True)
 def spark():
     """A session in a zone with summer time, since no result may depend on the session's zone."""
     session = local_session(cores=4)

@@ -9,13 +9,13 @@ def array_sum(numbers: Column, kind: str = "double") -> Column:
     return F.aggregate(numbers, F.lit(0).cast(kind), lambda total, number: total + number)
 
 
-def running_sum(numbers: Column) -> Column:
-    """The cumulative sums of an integer array.
+def running_sum(numbers: Column, size: Column) -> Column:
+    """The cumulative sums of an array of `size` integers.
 
     Each step adds the element 1, 2, 4, ... places back. Appending to a growing array instead
     would take quadratic time on a long text.
     """
-    last_step = F.floor(F.log2(F.greatest(F.size(numbers) - 0.5, F.lit(1)))).cast("int")
+    last_step = F.floor(F.log2(F.greatest(size - 1, F.lit(1)))).cast("int")
 
     def add_earlier(sums: Column, step: Column) -> Column:
         back = F.call_function("shiftleft", F.lit(1), step)

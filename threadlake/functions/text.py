@@ -25,11 +25,31 @@ def matches(text: Column, pattern: str) -> Column:
     return F.regexp_extract_all(text, F.lit(pattern), 0)
 
 
-def match_starts(text: Column, pattern: str, found: Column) -> Column:
-    """The 1-based code point position of each of `found`, the matches of `pattern` in `text`."""
-    gaps = F.slice(F.split(text, pattern), 1, F.size(found))
-    ends = running_sum(F.zip_with(gaps, found, lambda gap, match: F.length(gap) + F.length(match)))
-    return F.zip_with(ends, found, lambda end, match: end - F.length(match) + 1)
+def cut_at_matches(text: Column, pattern: str) -> Column:
+    """A one-line text in pieces: the gap before the first match, the match, the next gap, ...
+
+    `split` would compile the pattern again for every row, so the cuts are marked first.
+    """
+    return F.split(F.regexp_replace(text, pattern, "\n$0\n"), "\n")
+
+
+def matched_pieces(pieces: Column) -> Column:
+    """The matches among the pieces from `cut_at_matches`."""
+    return F.filter(pieces, lambda _, at: at % 2 == 1)
+
+
+def piece_ends(pieces: Column) -> Column:
+    """For consecutive pieces of a text, the 1-based position of each one's last code point."""
+    return running_sum(F.transform(pieces, lambda piece: F.length(piece)), F.size(pieces))
+
+
+def match_spans(pieces: Column) -> Column:
+    """The `start` position and `text` of each match among the pieces from `cut_at_matches`."""
+
+    def span(piece: Column, end: Column) -> Column:
+        return F.struct((end - F.length(piece) + 1).alias("start"), piece.alias("text"))
+
+    return matched_pieces(F.zip_with(pieces, piece_ends(pieces), span))
 
 
 def letter_runs(text: Column) -> Column:

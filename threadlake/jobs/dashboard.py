@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from threadlake.functions.numbers import percent
-from threadlake.operators.audit import stack
 from threadlake.operators.entities import by_mentions
 from threadlake.operators.ranking import running_total, top_places
+from threadlake.operators.rows import stack
 from threadlake.sources.layers import Gold
 
 

@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from threadlake.operators.audit import stack
 from threadlake.operators.domains import busiest_domains
 from threadlake.operators.entities import EntityFinder, count_mentions, mention_moves
 from threadlake.operators.keywords import KeywordRules, top_keywords
+from threadlake.operators.rows import stack
 from threadlake.operators.sentiment import POSITIVE, Labeller
 from threadlake.schemas import ENTITY_MOVES
 from threadlake.sources.layers import Gold, Silver

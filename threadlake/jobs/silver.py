@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 
 from threadlake.operators import audit, cleaning, features
 from threadlake.operators.changes import apply_feed, change_feed, feed_schema
+from threadlake.operators.rows import stack
 from threadlake.operators.threads import find_roots, with_roots
 from threadlake.schemas import COMMENTS, STORIES
 from threadlake.sources.layers import Bronze, Silver
@@ -27,11 +28,11 @@ def verify_silver(bronze: Bronze, silver: Silver) -> DataFrame:
 
     def counts(layer: Bronze | Silver) -> DataFrame:
         tables = layer.by_topic.items()
-        return audit.stack(
+        return stack(
             "table_name", {name: audit.row_counts(table.read_or_empty()) for name, table in tables}
         )
 
-    return audit.stack("layer", {"bronze": counts(bronze), "silver": counts(silver)})
+    return stack("layer", {"bronze": counts(bronze), "silver": counts(silver)})
 
 
 def threaded_comment_features(bronze: Bronze) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from threadlake.functions.arrays import array_sum
-from threadlake.functions.text import fold_case, matches, words
+from threadlake.functions.text import letter_runs, words
 from threadlake.operators.embeddings import DIMENSIONS, MeanEncoder, usable_vectors
 from threadlake.operators.sentiment import NEGATIVE, POSITIVE
 from threadlake.operators.word_maps import WordMap
@@ -23,7 +23,7 @@ from threadlake.sources.scratch import materialize
 # Hashing fixes the size of the model, however large the vocabulary grows.
 HASHED_TERMS = 2**18
 # A negation and the word after it are one term, so "not useful" is no evidence for "useful".
-TERM = r"(?:(?:not|never|no) )?\p{Lower}+"
+NEGATIONS = ("n't ", " not ", " never ", " no ")
 
 
 @dataclass(frozen=True)
@@ -108,11 +108,13 @@ def _balanced_examples(comments: DataFrame, ratings: DataFrame) -> DataFrame | N
 
 
 def _with_term_features(comments: DataFrame) -> DataFrame:
-    text = F.replace(fold_case(F.col("text_clean")), F.lit("n't"), F.lit(" not"))
+    text = F.concat(F.lit(" "), F.lower("text_clean"))
+    for negation in NEGATIONS:
+        text = F.replace(text, F.lit(negation), F.lit(" NOT"))
     hashing = HashingTF(
         inputCol="terms", outputCol="features", numFeatures=HASHED_TERMS, binary=True
     )
-    return hashing.transform(comments.withColumn("terms", matches(text, TERM)))
+    return hashing.transform(comments.withColumn("terms", letter_runs(text)))
 
 
 def _labelled(scored: DataFrame, kept: list[str], p_pos: Column) -> DataFrame:

@@ -3,55 +3,61 @@
 Each token is classified by naive Bayes from clues about itself and its neighbours, so names that
 were never seen are found by their form and surroundings. Tags follow the usual scheme: 'B-' and a
 type begins a name, 'I-' continues it and 'O' is outside.
-"""
 
-from dataclasses import dataclass
+The model is a table of counts: learning is one aggregation and tagging one join. MLlib's naive
+Bayes is not used because it takes every unseen clue as evidence for the rarest tag, which turns
+much of any unfamiliar text into names. Here an unseen clue counts for nothing.
+"""
 
-from pyspark.ml import PipelineModel
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import HashingTF, IndexToString
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from threadlake.functions.arrays import running_sum, shifted
-from threadlake.functions.text import matches
+from threadlake.functions.text import matches, piece_ends
+from threadlake.models.clues import possible_name_tokens
+from threadlake.operators.joins import lookup_join
+from threadlake.sources.scratch import materialize
 
 OUTSIDE = "O"
-MAX_TAGS = 100
-HASHED_CLUES = 2**17
-SMOOTHING = 0.05
+MAX_TAGS = 60
+# Each clue is credited with this many further sightings, shared out by the tags' frequencies.
+SMOOTHING = 0.1
 
 # A token with the spaces before it, so that the pieces of a text add up to the text.
 PIECE = r" *+(?:\p{javaLetterOrDigit}+|\.\.\.|[^ ])"
-SENTENCE_ENDS = (".", "!", "?", "...")
-NEIGHBOURS = {"before2": -2, "before1": -1, "token": 0, "after1": 1, "after2": 2}
 
 
-@dataclass(frozen=True)
 class NameTagger:
     """An entity finder for comments that can also tag lists of tokens.
 
-    `fitted` has no stages if the training data held no name; nothing is found then.
+    `counts` tells for each `clue` and `tag` in how many training tokens (`count`) they met.
     """
 
-    fitted: PipelineModel
+    def __init__(self, counts: DataFrame):
+        self.counts = counts
+        totals = dict(counts.groupBy("tag").sum("count").take(MAX_TAGS + 1)) or {OUTSIDE: 1}
+        if len(totals) > MAX_TAGS:
+            raise ValueError(f"the training sentences use more than {MAX_TAGS} different tags")
+        self._priors = {tag: totals[tag] / sum(totals.values()) for tag in sorted(totals)}
 
     def __call__(self, comments: DataFrame) -> DataFrame:
         """One row per mention, or one with `start_pos` 0 for a comment that has none."""
         pieces = F.col("pieces")
-        tokenized = comments.withColumn("pieces", matches(F.col("text_clean"), PIECE)).select(
-            "id",
-            F.transform(pieces, lambda piece: F.ltrim(piece)).alias("tokens"),
-            pieces.alias("piece"),
-            F.transform(pieces, lambda piece: F.length(piece)).alias("lengths"),
+        tokenized = (
+            comments.repartition("id")
+            .withColumn("pieces", matches(F.col("text_clean"), PIECE))
+            .select(
+                "id",
+                F.transform(pieces, lambda piece: F.ltrim(piece)).alias("tokens"),
+                pieces.alias("piece"),
+                piece_ends(pieces).alias("end"),
+            )
         )
-        measured = tokenized.withColumn("end", running_sum(F.col("lengths")))
         in_order = F.sort_array(F.collect_list(F.struct("at", "piece")))["piece"]
         mentions = (
-            self._name_tokens(measured, "piece", "end")
+            self._name_tokens(tokenized, "piece", "end")
             .groupBy("id", "name")
             .agg(
-                F.min(F.col("end") - F.length("token") + 1).alias("start_pos"),
+                F.min(F.col("end") - F.length(F.ltrim("piece")) + 1).alias("start_pos"),
                 F.ltrim(F.array_join(in_order, "")).alias("entity_text"),
             )
             .select("id", "start_pos", "entity_text", "name.entity_type")
@@ -60,10 +66,11 @@ class NameTagger:
 
     def tag(self, sentences: DataFrame) -> DataFrame:
         """Add `predicted_tags`, one per token, to rows of `sentence_id` and `tokens`."""
+        texts = sentences.select(F.col("sentence_id").alias("id"), "tokens").repartition("id")
         prefix = F.when(F.col("at") == F.col("name.at"), "B-").otherwise("I-")
         entry = F.struct("at", F.concat(prefix, "name.entity_type"))
         found = (
-            self._name_tokens(sentences.select(F.col("sentence_id").alias("id"), "tokens"))
+            self._name_tokens(texts)
             .groupBy(F.col("id").alias("sentence_id"))
             .agg(F.map_from_entries(F.collect_list(entry)).alias("found"))
         )
@@ -73,132 +80,61 @@ class NameTagger:
 
     def save(self, path: str) -> None:
         """Store the model at a new path."""
-        self.fitted.save(path)
+        self.counts.write.parquet(path)
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "NameTagger":
+        return cls(spark.read.parquet(path))
 
     def _name_tokens(self, texts: DataFrame, *parallel: str) -> DataFrame:
         """The tokens within names, each with the place and type of its `name`'s first token.
 
         An 'I-' tag that follows no name begins one, and a name keeps the type it began with.
+        Every step groups by `id`, so texts that are partitioned by it are not shuffled again.
         """
-        tokens = _candidates(texts, *parallel)
-        if self.fitted.stages:
-            tagged = self.fitted.transform(tokens)
-        else:
-            tagged = tokens.withColumn("tag", F.lit(OUTSIDE))
-        # Filtering on the prediction itself would make Spark run the model a second time.
-        inside = tagged.withColumn("tag", F.explode(F.array_remove(F.array("tag"), OUTSIDE)))
         at, tag = F.col("at"), F.col("tag")
         in_text = Window.partitionBy("id").orderBy(at)
         begins = tag.startswith("B-") | ~F.lag(at).over(in_text).eqNullSafe(at - 1)
         opening = F.when(begins, F.struct(at, F.substr(tag, F.lit(3)).alias("entity_type")))
-        return inside.withColumn("name", opening).withColumn(
-            "name", F.last("name", ignorenulls=True).over(in_text)
+        return (
+            self._likeliest_tags(possible_name_tokens(texts, *parallel), "id", "at", *parallel)
+            .where(tag != OUTSIDE)
+            .withColumn("name", opening)
+            .withColumn("name", F.last("name", ignorenulls=True).over(in_text))
         )
 
-
-def load_tagger(path: str) -> NameTagger:
-    return NameTagger(PipelineModel.load(path))
+    def _likeliest_tags(self, tokens: DataFrame, *kept: str) -> DataFrame:
+        priors = {f"tag_{number}": prior for number, prior in enumerate(self._priors.values())}
+        evidence = (f"log1p({tag} / {SMOOTHING * prior}D) {tag}" for tag, prior in priors.items())
+        scores = (F.expr(f"nvl(sum({tag}), 0) + ln({prior}D)") for tag, prior in priors.items())
+        sightings = self.counts.groupBy("clue").pivot("tag", list(self._priors)).sum("count")
+        per_clue = sightings.toDF("clue", *priors).selectExpr("clue", *evidence)
+        clues = tokens.select(*kept, F.explode_outer("clues").alias("clue"))
+        best = F.array_position("scores", F.array_max("scores")) - 1
+        return (
+            lookup_join(clues, per_clue, "clue", "left")
+            .groupBy(*kept)
+            .agg(F.array(*scores).alias("scores"))
+            .select(*kept, F.lit(list(self._priors))[best].alias("tag"))
+        )
 
 
 def usable_sentences(tagged: DataFrame, holdout: bool) -> DataFrame:
     """The training sentences, or the held-out ones, that have exactly one tag for each token."""
-    complete = [F.size(F.array_compact(name)) == F.size("tokens") for name in ("tokens", "tags")]
+    complete = [F.size(F.array_compact(name)) == F.size(name) for name in ("tokens", "tags")]
     aligned = (F.size("tags") == F.size("tokens")) & complete[0] & complete[1]
     return tagged.where((F.col("holdout") == holdout) & aligned)
 
 
 def fit_tagger(tagged: DataFrame) -> NameTagger:
-    """Learn from the sentences that are not held out."""
-    marks = F.transform("tags", lambda tag: F.when(tag.rlike(r"\A[BI]-."), tag).otherwise(OUTSIDE))
-    training = usable_sentences(tagged, holdout=False).select(
-        F.col("sentence_id").alias("id"), "tokens", marks.alias("mark")
-    )
-    examples = _candidates(training, "mark")
-    tags = sorted(row.mark for row in examples.select("mark").distinct().take(MAX_TAGS + 1))
-    if len(tags) > MAX_TAGS:
-        raise ValueError(f"the training sentences use more than {MAX_TAGS} different tags")
-    if set(tags) <= {OUTSIDE}:
-        return NameTagger(PipelineModel([]))
-
-    hashing = HashingTF(inputCol="clues", outputCol="features", numFeatures=HASHED_CLUES)
-    labelled = examples.withColumn("label", F.array_position(F.lit(tags), F.col("mark")) - 1)
-    bayes = NaiveBayes(smoothing=SMOOTHING).fit(hashing.transform(labelled))
-    naming = IndexToString(inputCol="prediction", outputCol="tag", labels=tags)
-    return NameTagger(PipelineModel([hashing, bayes, naming]))
-
-
-def _candidates(texts: DataFrame, *parallel: str) -> DataFrame:
-    """The tokens that can be part of a name, with their place `at` and their `clues`.
-
-    These are tokens with a capital, those that open a sentence, those between two with capitals
-    ("Bank of Somewhere") and numbers after one ("Gadget 2"). The arrays named in `parallel` are
-    unpacked along with `tokens`.
-    """
-    around = (shifted(F.col("tokens"), by).alias(name) for name, by in NEIGHBOURS.items())
-    unpacked = texts.select("id", F.posexplode(F.arrays_zip(*around, *parallel)).alias("at", "row"))
-    before2, before1, token, after1, after2 = _within_sentence(*map(F.col, NEIGHBOURS))
-    extends_name = _has_capital(before1) & (_has_capital(after1) | _is_number(token))
-    return (
-        unpacked.select("id", "at", "row.*")
-        .where(_has_capital(token) | before1.isNull() | extends_name)
-        .withColumn("clues", _clues(before2, before1, token, after1, after2))
-    )
-
-
-def _within_sentence(
-    before2: Column, before1: Column, token: Column, after1: Column, after2: Column
-) -> tuple[Column, ...]:
-    """Neighbours beyond a sentence end become null, as they are in a training sentence."""
-
-    def goes_on(word: Column) -> Column:
-        return ~word.isin(*SENTENCE_ENDS)
-
-    return (
-        F.when(goes_on(before1) & goes_on(before2), before2),
-        F.when(goes_on(before1), before1),
-        token,
-        after1,
-        F.when(goes_on(after1), after2),
-    )
-
-
-def _clues(*around: Column) -> Column:
-    """Combinations of the words and shapes at places -2 to 2, as strings."""
-    tokens = dict(zip(NEIGHBOURS.values(), around))
-    word = {at: F.coalesce(F.lower(token), F.lit("")) for at, token in tokens.items()}
-    shape = {at: _shape(token) for at, token in tokens.items()}
-    # Common words as they are and possible names by shape, so that a context fits any name.
-    frame = {at: F.when(shape[at] == "x", word[at]).otherwise(shape[at]) for at in tokens}
-    combinations = [
-        [word[0]],
-        [word[0], shape[1]],
-        [shape[-1], word[0]],
-        [word[-1], shape[0]],
-        [shape[0], word[1]],
-        [word[-2], shape[-1], shape[0]],
-        [shape[0], shape[1], word[2]],
-        [frame[-2], frame[-1], shape[0], shape[1]],
-        [shape[-1], shape[0], frame[1], frame[2]],
-        [frame[-1], shape[0], frame[1]],
-    ]
-    return F.array(*(F.concat_ws(" ", F.lit(no), *parts) for no, parts in enumerate(combinations)))
-
-
-def _shape(token: Column) -> Column:
-    all_upper = token == F.upper(token)
-    return (
-        F.when(token.isNull(), "")
-        .when(_is_number(token), "9")
-        .when(~_has_capital(token), F.when(all_upper, token).otherwise("x"))
-        .when(all_upper, "X")
-        .when(_has_capital(F.substr(token, F.lit(2))), "xX")
-        .otherwise("Xx")
+    """Learn from the sentences that are not held out. A malformed tag is read as 'O'."""
+    training = (
+        usable_sentences(tagged, holdout=False)
+        .select(F.col("sentence_id").alias("id"), "tokens", F.col("tags").alias("mark"))
+        .repartition("id")
     )
-
-
-def _has_capital(token: Column) -> Column:
-    return token != F.lower(token)
-
-
-def _is_number(token: Column) -> Column:
-    return F.ascii(token).between(ord("0"), ord("9"))
+    mark = F.col("mark")
+    tag = F.when(mark.like("B-_%") | mark.like("I-_%"), mark).otherwise(OUTSIDE)
+    sightings = possible_name_tokens(training, "mark").select(tag.alias("tag"), "clues")
+    counts = sightings.select(F.explode_outer("clues").alias("clue"), "tag").groupBy("clue", "tag")
+    return NameTagger(materialize(counts.count()))

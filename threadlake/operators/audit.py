@@ -1,8 +1,5 @@
 """Bookkeeping reports: what arrived in bronze, and what became of it on the way to silver."""
 
-from collections.abc import Iterable, Mapping
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -10,16 +7,12 @@ from threadlake.functions.times import plausible_seconds, seconds_from_utc
 from threadlake.operators.cleaning import flag, has_text, is_live
 from threadlake.operators.copies import arrival_order
 from threadlake.operators.ranking import running_total
+from threadlake.operators.rows import stack
 from threadlake.schemas import COMMENTS, STORIES
 
 VERSIONS_PER_BLOCK = 10_000
 
 
-def stack(label: str, parts: Mapping[str, DataFrame]) -> DataFrame:
-    """The rows of all parts, with each part's name in a leading column `label`."""
-    return _union(rows.select(F.lit(name).alias(label), "*") for name, rows in parts.items())
-
-
 def row_counts(items: DataFrame) -> DataFrame:
     """One row with the number of rows and of distinct ids."""
     return items.agg(F.count("*").alias("row_count"), F.count_distinct("id").alias("distinct_ids"))
@@ -116,7 +109,3 @@ def _comment_outcomes(raw: DataFrame) -> DataFrame:
 def _outcome_rows(rows: DataFrame, **totals: Column) -> DataFrame:
     wide = rows.agg(*(total.alias(outcome) for outcome, total in totals.items()))
     return wide.unpivot([], list(totals), "outcome", "row_count").where(F.col("row_count") > 0)
-
-
-def _union(parts: Iterable[DataFrame]) -> DataFrame:
-    return reduce(DataFrame.unionByName, parts)

@@ -5,10 +5,11 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from threadlake.functions.text import match_starts, matches
+from threadlake.functions.text import cut_at_matches, match_spans
 from threadlake.operators.changes import feed_rows
 from threadlake.operators.counting import uses_and_comments
 from threadlake.operators.gazetteer import Gazetteer
+from threadlake.operators.rows import computed_once
 from threadlake.operators.sentiment import tally
 
 # Turns rows of `id` and `text_clean` into rows of `id`, `start_pos`, `entity_text` and
@@ -53,23 +54,20 @@ def mention_sentiment(
 
 def count_unlisted(comments: DataFrame, gazetteer: Gazetteer) -> DataFrame:
     """Stretches of capitalised words that touch no listed name: candidates for the list."""
-    text, stretches, starts = F.col("text_clean"), F.col("stretches"), F.col("stretch_starts")
-
-    def is_unlisted(stretch: Column, index: Column) -> Column:
-        start, end = starts[index], starts[index] + F.length(stretch)
-        return ~F.exists("listed", lambda span: (span["start"] < end) & (start < span["end"]))
-
-    def span(start: Column, mention: Column) -> Column:
-        return F.struct(start.alias("start"), (start + F.length(mention)).alias("end"))
-
-    unlisted = (
-        gazetteer.add_mentions(comments)
-        .withColumn("listed", F.zip_with("mention_starts", "mention_texts", span))
-        .withColumn("stretches", matches(text, CAPITALISED_STRETCH))
-        .withColumn("stretch_starts", match_starts(text, CAPITALISED_STRETCH, stretches))
-        .select(F.inline(F.array(F.struct("listed", "stretches", "stretch_starts"))))
-        .select(F.filter(stretches, is_unlisted).alias("unlisted"))
-    )
+
+    def starts_before_end(span: Column, other: Column) -> Column:
+        return span["start"] < other["start"] + F.length(other["text"])
+
+    def is_unlisted(stretch: Column) -> Column:
+        return ~F.exists(
+            "mention_spans",
+            lambda name: starts_before_end(name, stretch) & starts_before_end(stretch, name),
+        )
+
+    pieces = cut_at_matches(F.col("text_clean"), CAPITALISED_STRETCH).alias("pieces")
+    both = computed_once(gazetteer.add_mentions(comments).select("mention_spans", pieces))
+    stretches = F.filter(match_spans(F.col("pieces")), is_unlisted)
+    unlisted = both.select(stretches["text"].alias("unlisted"))
     counts = uses_and_comments(unlisted, "unlisted", "entity_text", "mentions")
     return counts.withColumn("entity_type", F.lit(UNKNOWN_TYPE)).select(
         *ENTITY_KEY, "mentions", "comment_count"

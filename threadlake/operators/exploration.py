@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from threadlake.functions.arrays import array_sum
 from threadlake.functions.numbers import quotient
 from threadlake.operators.features import FULL_POINTS
+from threadlake.operators.rows import computed_once
 
 # Comments are summed per story before the join, so a huge thread is one row in it.
 TOP_TITLES_SQL = """
@@ -52,10 +53,8 @@ def most_active_authors(comments: DataFrame, limit: int = 10) -> DataFrame:
 
 def best_comments(comments: DataFrame, above: float = 0.9) -> DataFrame:
     """All comments whose quality score is strictly `above` the given one."""
-    row = F.struct("id", "author", "word_count", "quality_score", "text_clean")
-    # Unpacking the row keeps the filter from being pushed into the text cleaning, which would
-    # then run once for every use that the score makes of the text.
-    return comments.select(F.inline(F.array(row))).where(F.col("quality_score") > above)
+    scored = comments.select("id", "author", "word_count", "quality_score", "text_clean")
+    return computed_once(scored).where(F.col("quality_score") > above)
 
 
 def with_thread_stats(stories: DataFrame, comments: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ from itertools import groupby
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from threadlake.functions.text import match_starts, matches
+from threadlake.functions import text
 from threadlake.operators.joins import lookup_join
 from threadlake.operators.word_maps import entries_if_small
 
@@ -31,7 +31,7 @@ class Gazetteer:
     def __call__(self, comments: DataFrame) -> DataFrame:
         """The comments' rows once per mention, or once with `start_pos` 0 if there is none."""
         spans = F.posexplode_outer("mention_texts").alias("at", "entity_text")
-        start = F.coalesce(F.get("mention_starts", "at"), F.lit(0)).alias("start_pos")
+        start = F.coalesce(F.get("mention_spans", "at")["start"], F.lit(0)).alias("start_pos")
         mentions = (
             self.add_mentions(comments)
             .select("*", spans)
@@ -44,54 +44,58 @@ class Gazetteer:
         return typed.select(*mentions.columns, "entity_type")
 
     def add_mentions(self, comments: DataFrame) -> DataFrame:
-        """Add the parallel arrays `mention_texts` and `mention_starts` (1-based code points)."""
-        if self._pattern is None:
-            return self._add_mentions_by_join(comments)
-        text = F.col("text_clean")
-        return comments.withColumn("mention_texts", matches(text, self._pattern)).withColumn(
-            "mention_starts", match_starts(text, self._pattern, F.col("mention_texts"))
-        )
+        """Add the array `mention_texts`, and `mention_spans` with each one's `start` and `text`.
 
-    def _add_mentions_by_join(self, comments: DataFrame) -> DataFrame:
-        candidate = F.struct("start", (-F.length("entity_text")).alias("shortness"), "entity_text")
-        mentions = (
-            lookup_join(self._n_grams(comments), self.names.select("entity_text"), "entity_text")
-            .groupBy("id")
-            .agg(F.sort_array(F.collect_list(candidate)).alias("candidates"))
-            .select("id", _without_overlaps(F.col("candidates")).alias("kept"))
-        )
-        return comments.join(mentions, "id", "left").select(
-            *comments.columns,
-            F.coalesce("kept.entity_text", F.array()).alias("mention_texts"),
-            F.coalesce("kept.start", F.array()).alias("mention_starts"),
+        Positions cost extra, and are only worked out if a query goes on to use them.
+        """
+        if self._pattern is None:
+            found = comments.join(self._spans_by_join(comments), "id", "left")
+            spans = F.coalesce("spans", F.array())
+            texts = spans["text"]
+        else:
+            pieces = text.cut_at_matches(F.col("text_clean"), self._pattern)
+            found = comments.withColumn("pieces", pieces)
+            texts, spans = text.matched_pieces(F.col("pieces")), text.match_spans(F.col("pieces"))
+        added = (texts.alias("mention_texts"), spans.alias("mention_spans"))
+        return found.select(*comments.columns, *added)
+
+    def _spans_by_join(self, comments: DataFrame) -> DataFrame:
+        names = self.names.select(F.col("entity_text").alias("text"))
+        longest = (
+            lookup_join(self._n_grams(comments), names, "text")
+            .groupBy("id", "start")
+            .agg(F.max("text").alias("text"))
         )
+        candidates = F.sort_array(F.collect_list(F.struct("start", "text")))
+        return longest.groupBy("id").agg(_without_overlaps(candidates).alias("spans"))
 
     def _n_grams(self, comments: DataFrame) -> DataFrame:
-        """Every stretch of text with as many tokens as some name has, and its `start`."""
-        piece_count = F.size(matches(F.col("entity_text"), TOKEN_OR_GAP))
+        """Every stretch of `text` with as many tokens as some name has, and its `start`."""
+        piece_count = F.size(text.matches(F.col("entity_text"), TOKEN_OR_GAP))
         sizes = self.names.agg(F.collect_set(piece_count)).first()[0]
-        text, pieces = F.col("text_clean"), F.col("pieces")
+        pieces = F.col("pieces")
 
-        def stretches_from(start: Column, at: Column) -> Column:
+        def opening(end: Column, at: Column) -> Column:
             joined = F.array(*(F.array_join(F.slice(pieces, at + 1, size), "") for size in sizes))
             on_token = F.when(pieces[at].rlike(r"\A\p{Alnum}"), joined.cast("array<string>"))
+            start = end - F.length(pieces[at]) + 1
             return F.struct(start.alias("start"), on_token.alias("stretches"))
 
-        openings = F.transform(match_starts(text, TOKEN_OR_GAP, pieces), stretches_from)
         return (
-            comments.withColumn("pieces", matches(text, TOKEN_OR_GAP))
-            .select("id", F.inline(openings))
-            .select("id", "start", F.explode("stretches").alias("entity_text"))
+            comments.withColumn("pieces", text.matches(F.col("text_clean"), TOKEN_OR_GAP))
+            .select("id", F.inline(F.transform(text.piece_ends(pieces), opening)))
+            .select("id", "start", F.explode("stretches").alias("text"))
         )
 
 
-def _without_overlaps(candidates: Column) -> Column:
-    def keep_if_free(kept: Column, candidate: Column) -> Column:
+def _without_overlaps(spans: Column) -> Column:
+    def keep_if_free(kept: Column, span: Column) -> Column:
         last = F.try_element_at(kept, F.lit(-1))
-        overlaps = candidate["start"] < last["start"] + F.length(last["entity_text"])
-        return F.when(overlaps, kept).otherwise(F.array_append(kept, candidate))
+        overlaps = span["start"] < last["start"] + F.length(last["text"])
+        return F.when(overlaps, kept).otherwise(F.array_append(kept, span))
 
-    return F.aggregate(candidates, F.slice(candidates, 1, 0), keep_if_free)
+    nothing = F.array().cast("array<struct<start: int, text: string>>")
+    return F.aggregate(spans, nothing, keep_if_free)
 
 
 def _name_pattern(names: list[str]) -> str:

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from threadlake.functions.times import instant_from_utc, utc_from_instant
+from threadlake.functions.times import instant_from_utc, seconds_from_utc, utc_from_instant
 from threadlake.operators.keywords import KeywordRules, keyword_uses
 from threadlake.operators.ranking import top_places_per_group
 from threadlake.operators.sentiment import RATIO_COLUMNS, tally
@@ -24,6 +24,24 @@ def sentiment_windows(labelled: DataFrame) -> DataFrame:
     return _flattened(tally(_watermarked(labelled), window)).withColumnsRenamed(RATIO_COLUMNS)
 
 
+def account_for_comments(comments: DataFrame, closed_windows: DataFrame) -> DataFrame:
+    """One row on where the timed comments went, once the sentiment stream has read them all.
+
+    A comment is counted in a closed window, waits in an open one, or was dropped as late.
+    Spark's own count of late rows is too low, as it is taken after rows have been combined.
+    """
+    timed = comments.select(seconds_from_utc(F.col("posted_at")).alias("second")).dropna()
+    watermark = F.max("second") - 60 * WATERMARK_DELAY
+    open_from = timed.agg(watermark - F.pmod(watermark, F.lit(60 * SENTIMENT_WINDOW))).scalar()
+    counted = closed_windows.agg(F.coalesce(F.sum("total_comments"), F.lit(0))).scalar()
+    return (
+        timed.select((F.col("second") >= open_from).alias("is_open"))
+        .agg(F.count("*").alias("arrived"), F.count_if("is_open").alias("in_open_windows"))
+        .withColumn("in_closed_windows", counted)
+        .withColumn("dropped_late", F.expr("arrived - in_open_windows - in_closed_windows"))
+    )
+
+
 def keyword_windows(comments: DataFrame, rules: KeywordRules) -> DataFrame:
     """The uses of each keyword per sliding window, as one aggregation that a stream can keep."""
     uses = _watermarked(keyword_uses(comments, rules, "posted_at"))

@@ -3,7 +3,8 @@ WITH texts AS (
     SELECT *, try(decode(msg_value)) AS text FROM topic_records
 ),
 objects AS (
-    SELECT *, CASE WHEN json_valid(text) AND regexp_matches(text, '^\s*\{') THEN text::JSON END AS item
+    SELECT *,
+           CASE WHEN json_valid(text) AND regexp_matches(text, '^\s*\{') THEN text::JSON END AS item
     FROM texts
 )
 SELECT topic, src_partition, src_offset, sent_at, msg_value, item IS NOT NULL AS is_object,
@@ -19,6 +20,6 @@ SELECT topic, src_partition, src_offset, sent_at, msg_value, item IS NOT NULL AS
        TRY_CAST(regexp_extract(item -> 'parent', '^-?\d+\z') AS BIGINT) AS parent,
        CASE WHEN regexp_full_match(item -> 'kids', '\[((-?\d+|null),?)*\]')
             THEN try(CAST(item -> 'kids' AS BIGINT[])) END AS kids,
-       CASE (item -> 'deleted')::VARCHAR WHEN 'true' THEN true WHEN 'false' THEN false END AS deleted,
-       CASE (item -> 'dead')::VARCHAR WHEN 'true' THEN true WHEN 'false' THEN false END AS dead
+       TRY_CAST(regexp_extract(item -> 'deleted', '^(true|false)') AS BOOLEAN) AS deleted,
+       TRY_CAST(regexp_extract(item -> 'dead', '^(true|false)') AS BOOLEAN) AS dead
 FROM objects

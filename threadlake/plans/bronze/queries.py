@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from threadlake.operators import audit
 from threadlake.operators.items import reject_counts
+from threadlake.operators.rows import stack
 from threadlake.plans.workspace import Inputs, Workspace
 from threadlake.schemas import COMMENTS, ITEM_FIELDS, STORIES, column_of
 from threadlake.streaming.bronze import start_quarantine, start_topic_ingest
@@ -33,7 +34,7 @@ def ingest_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each batch of both raw tables: how much arrived, how much was new, and how late."""
     tables = Inputs(spark, data_dir).bronze.by_topic
     health = {name: audit.batch_health(table.read()) for name, table in tables.items()}
-    return audit.stack("table_name", health)
+    return stack("table_name", health)
 
 
 def table_history(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -78,4 +78,4 @@ def learned_entities(spark: SparkSession, data_dir: str) -> DataFrame:
 def train_word_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn a vector for each frequent word from the comments, and store them for lookup."""
     vectors = learn_word_vectors(Inputs(spark, data_dir).comments())
-    return Workspace(spark).gold.word_vectors.replace(vectors)
+    return Workspace(spark).gold.learned_vectors.replace(vectors)

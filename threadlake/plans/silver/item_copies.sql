@@ -11,9 +11,15 @@ SELECT *,
            .replace('&amp;', '&').replace('&lt;', '<').replace('&gt;', '>')
            .trim(' ') AS text_clean
 FROM (
-    SELECT 'bronze' AS source, 'stories' AS topic, ingested_at AS arrived_at, * FROM raw_stories
+    SELECT 'bronze' AS source, 'stories' AS topic, ingested_at AS arrived_at, id, item_type, author,
+           unix_time, title, url, text_raw, score, descendants, kids, src_partition, src_offset,
+           batch_no, ingested_at
+    FROM raw_stories
     UNION ALL BY NAME
-    SELECT 'bronze' AS source, 'comments' AS topic, ingested_at AS arrived_at, * FROM raw_comments
+    SELECT 'bronze' AS source, 'comments' AS topic, ingested_at AS arrived_at, id, item_type,
+           author, unix_time, text_raw, parent, kids, deleted, dead, src_partition, src_offset,
+           batch_no, ingested_at
+    FROM raw_comments
     UNION ALL BY NAME
     SELECT 'topic' AS source, sent_at AS arrived_at, * FROM $parsed_records
 )

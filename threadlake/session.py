@@ -1,28 +1,36 @@
-"""A Spark session set up for these jobs. The library also works with any session of your own."""
-
-from collections.abc import Mapping
+"""Spark sessions set up for these jobs. The library works with any other session as well."""
 
 from pyspark.sql import SparkSession
 
-SETTINGS = {
+COMMON_SETTINGS = {
+    "spark.app.name": "threadlake",
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
+    # Recording the Python call site of every column expression slows the building of plans.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+ROCKSDB_STATE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def cluster_session() -> SparkSession:
+    """A session on the master that `spark-submit` names.
 
-def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
-    """A session on the master that `spark-submit` or `settings` name."""
-    builder = SparkSession.builder.appName("threadlake")
-    return builder.config(map={**SETTINGS, **(settings or {})}).getOrCreate()
+    Streams keep their state in RocksDB, since the open windows of a long backlog outgrow a heap.
+    """
+    settings = {
+        "spark.sql.streaming.stateStore.providerClass": ROCKSDB_STATE,
+        "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    }
+    return SparkSession.builder.config(map=COMMON_SETTINGS | settings).getOrCreate()
 
 
 def local_session(cores: int, memory: str = "8g") -> SparkSession:
     """A session on this machine alone."""
-    return build_session(
-        {
-            "spark.master": f"local[{cores}]",
-            "spark.driver.memory": memory,
-            "spark.sql.shuffle.partitions": str(cores),
-        }
-    )
+    settings = {
+        "spark.master": f"local[{cores}]",
+        "spark.driver.memory": memory,
+        "spark.sql.shuffle.partitions": str(cores),
+    }
+    return SparkSession.builder.config(map=COMMON_SETTINGS | settings).getOrCreate()

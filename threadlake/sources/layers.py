@@ -63,7 +63,7 @@ class Gold:
         self.keywords = table("keywords", schemas.KEYWORD_COUNTS)
         self.sentiment_by_domain = table("sentiment_by_domain", schemas.DOMAIN_SENTIMENT)
         self.sentiment_windows = table("sentiment_windows", schemas.SENTIMENT_WINDOWS)
-        self.word_vectors = table("word_vectors", schemas.LEARNED_VECTORS)
+        self.learned_vectors = table("learned_vectors", schemas.LEARNED_VECTORS)
 
         self.label_feed = BatchTable(spark, folder, "label_feed", schemas.LABEL_FEED)
         self.sentiment_real_time = table("sentiment_real_time", schemas.SENTIMENT_WINDOWS)

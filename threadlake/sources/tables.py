@@ -125,7 +125,10 @@ class BatchTable(Table):
 
     def load(self, history: DataFrame) -> None:
         """Create the table from rows that already carry their `batch_no`."""
-        clustered = history.select(*self.columns).hint("rebalance", "batch_no")
+        # Ranges keep a batch in few files, and the second key lets a huge one span many tasks.
+        tasks = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+        order = ("batch_no", F.monotonically_increasing_id())
+        clustered = history.select(*self.columns).repartitionByRange(tasks, *order)
         clustered.write.partitionBy("batch_no").parquet(self.path)
 
     def append_batch(self, batch_no: int, make_rows: Callable[[], DataFrame]) -> None:

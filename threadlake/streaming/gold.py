@@ -6,7 +6,6 @@ from pyspark.sql.streaming import StreamingQuery
 
 from threadlake import schemas
 from threadlake.operators import windows
-from threadlake.operators.audit import stack
 from threadlake.operators.domains import domain_sentiment
 from threadlake.operators.keywords import KeywordRules
 from threadlake.operators.sentiment import Labeller, sum_tallies
@@ -37,25 +36,6 @@ def start_sentiment_windows(
     return start_closed_windows(windows.sentiment_windows(labelled), target, every)
 
 
-def account_for_comments(comments: Table, target: Table) -> DataFrame:
-    """One row on where the timed comments went, once the sentiment stream has caught up.
-
-    They are in closed windows, in windows that the saved state still holds open, or were dropped
-    as late. Spark's own count of late rows is lower, as it is taken after combining them.
-    """
-    state = target.spark.read.load(target.checkpoint.path, format="statestore")
-    open_tallies = state.select("value.*").toDF("total_comments", "positive", "negative")
-    parts = {
-        "arrived": comments.read().select(F.col("posted_at").isNotNull().cast("bigint")),
-        "in_closed_windows": target.read().select("total_comments"),
-        "in_open_windows": open_tallies.select("total_comments"),
-    }
-    counts = stack("part", {name: rows.toDF("comments") for name, rows in parts.items()})
-    totals = counts.groupBy().pivot("part", list(parts)).sum("comments").fillna(0)
-    kept = F.col("in_closed_windows") + F.col("in_open_windows")
-    return totals.withColumn("dropped_late", F.col("arrived") - kept)
-
-
 def start_closed_keyword_windows(
     comments: Table, target: Table, rules: KeywordRules, every: str | None = None
 ) -> StreamingQuery:

@@ -1,12 +1,17 @@
-"""Append-only feeds of clean comments, from the raw table or from the rebuilt silver one."""
+"""Keeping silver current as raw rows arrive, and following it from other tables."""
+
+import time
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from threadlake.jobs.silver import merge_items
 from threadlake.operators.cleaning import first_comments
+from threadlake.sources.layers import Bronze, Silver
 from threadlake.sources.tables import BatchTable, FollowedTable, Table
-from threadlake.streaming.running import start_appending
+from threadlake.streaming.running import start_appending, start_per_batch
 
 
 def start_comment_feed(
@@ -32,6 +37,29 @@ def start_comment_feed(
     return start_appending(raw.stream(feed.progress), feed, every, unseen)
 
 
+def start_merging(
+    bronze: Bronze,
+    silver: Silver,
+    topic: str,
+    every: str | None = None,
+    on_changes: Callable[[DataFrame, str], object] | None = None,
+) -> StreamingQuery:
+    """Merge new raw rows into a mergeable clean table, so that it shows each item's newest state.
+
+    `on_changes` receives the change feed and name of every merge, to update what derives from it.
+    """
+    table = silver.by_topic[topic]
+    stream_no = table.progress.remembered("stream_no", time.time_ns)
+
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        merge_name = f"stream_{stream_no}_batch_{batch_id}"
+        feed = merge_items(silver, topic, batch, merge_name)
+        if on_changes:
+            on_changes(feed, merge_name)
+
+    return start_per_batch(bronze.by_topic[topic].stream(table.progress), table, merge, every)
+
+
 def start_following(
     table: FollowedTable, feed: BatchTable, every: str | None = None
 ) -> StreamingQuery:
