@@ -1,18 +1,22 @@
 """The command line, driven through a whole lake."""
 
+import pytest
+from pyspark.sql import functions as F
+
+from tests import samples
 from tests.compare import rows_of
 from threadlake.cli import main
 from threadlake.jobs.dashboard import Dashboard
+from threadlake.jobs.publish import refill_topic
 from threadlake.operators.entities import count_mentions
-from threadlake.plans.workspace import Inputs
-from threadlake.sources.layers import Bronze, Gold, Silver
+from threadlake.plans.inputs import Inputs
+from threadlake.sources.lake import Lake
 
 
 def test_the_commands_build_every_layer(spark, test_data, tmp_path, capsys):
     inputs, models = str(test_data / "sf0.01"), str(tmp_path / "models")
-    bronze, silver, gold = (
-        layer(spark, str(tmp_path / layer.__name__.lower())) for layer in (Bronze, Silver, Gold)
-    )
+    lake = Lake(spark, str(tmp_path))
+    bronze, silver, gold = lake.bronze, lake.silver, lake.gold
 
     def run(*command):
         main(["--lake", str(tmp_path), "--inputs", inputs, *command], spark)
@@ -26,7 +30,8 @@ def test_the_commands_build_every_layer(spark, test_data, tmp_path, capsys):
     assert gold.comments_sentiment.read().count() == comments > 0
 
     history = Inputs(spark, inputs)
-    bronze.comments.append_batch(bronze.comments.next_batch_no(), history.raw_comments)
+    refill_topic(history.bronze, lake.topics, "comments")
+    run("ingest")
     run("merge")
     recount = count_mentions(silver.comments.read(), history.gazetteer())
     assert silver.comments.read().count() > comments
@@ -43,7 +48,27 @@ def test_the_commands_build_every_layer(spark, test_data, tmp_path, capsys):
     assert "story_count" in run("query", "top_domains")
 
 
+def test_earlier_items_are_loaded_and_can_refill_a_topic(spark, tmp_path):
+    def run(*command):
+        main(["--lake", str(tmp_path), *command], spark)
+
+    copies = [(1, "ann", "60", "new", 20), (1, "ann", "soon", "old", 10)]
+    earlier = samples.frame("id int, by string, time string, text string, seen bigint", copies)
+    earlier.withColumn("seen", F.timestamp_seconds("seen")).write.orc(str(tmp_path / "earlier"))
+    load = ["load", "comments", str(tmp_path / "earlier"), "--source", "orc", "--arrival", "seen"]
+    for command in (load, ["refill", "comments"], ["ingest"]):
+        run(*command)
+    raw = Lake(spark, str(tmp_path)).bronze.comments.read()
+    assert rows_of(raw.select("batch_no", "text_raw", "author", "unix_time", "parent")) == [
+        (0, "new", "ann", 60, None),
+        (0, "old", "ann", None, None),
+        (1, "new", "ann", 60, None),
+    ]
+    with pytest.raises(ValueError, match="fed by a stream"):
+        run(*load)
+
+
 def test_a_dashboard_without_tables_shows_zeros_and_empty_panels(spark, tmp_path):
-    panels = Dashboard(Gold(spark, str(tmp_path))).panels()
+    panels = Dashboard(Lake(spark, str(tmp_path)).gold).panels()
     assert rows_of(panels.pop("headline")) == [(0, 0, 0, 0.0, 0.0)]
     assert not any(panel.count() for panel in panels.values())

@@ -50,13 +50,13 @@ def test_top_keywords_when_none_stands_out(spark):
     check_made_up_words(spark, F.col("id"))
 
 
-def test_distinct_authors(spark, test_data, awkward_dir):
+def test_distinct_authors(spark, test_data, awkward_dir, empty_dir):
     exact = f"""
         SELECT coalesce(posted_at::DATE::VARCHAR, 'all'), count(*), count(DISTINCT author)
         FROM ({sql_definition("silver_comments")})
         WHERE posted_at IS NOT NULL
         GROUP BY ROLLUP (posted_at::DATE)"""
-    for data_dir in (str(test_data / "sf0.1"), awkward_dir):
+    for data_dir in (str(test_data / "sf0.1"), awkward_dir, empty_dir):
         found = sorted(approx_distinct_authors(spark, data_dir).collect())
         wanted = sorted(sql_rows(data_dir, exact))
         for row, (day, comments, authors) in zip(found, wanted, strict=True):

@@ -16,8 +16,8 @@ from threadlake.models.annotations import annotation_finder, annotation_labeller
 from threadlake.models.tagger import NameTagger, fit_tagger
 from threadlake.models.word_vectors import learn_word_vectors
 from threadlake.plans.catalog import sql_definition
+from threadlake.plans.inputs import Inputs
 from threadlake.plans.learning import queries
-from threadlake.plans.workspace import Inputs
 
 HELD_OUT = "SELECT id, sentiment FROM comment_labels WHERE holdout AND sentiment IN ('pos', 'neg')"
 

@@ -1,5 +1,7 @@
 """Every ready-made query against its SQL definition, on generated, awkward and empty tables."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from tests.compare import assert_matches_sql
@@ -14,14 +16,23 @@ ROWS_OF_EMPTY = {"approx_distinct_authors": 1, "approx_quantiles": 12, "sentimen
 
 
 @pytest.fixture(scope="module", params=["generated", "awkward", "empty"])
-def data_dir(request, test_data, awkward_dir, empty_dir):
+def comparisons(request, spark, test_data, awkward_dir, empty_dir):
+    """The selected comparisons, run side by side since each mostly waits for Spark."""
     folders = {"generated": str(test_data / "sf0.01"), "awkward": awkward_dir, "empty": empty_dir}
-    return folders[request.param]
+    data_dir = folders[request.param]
+    tests = [item for item in request.session.items if "comparisons" in item.fixturenames]
+
+    def compare(name):
+        assert_matches_sql(QUERIES[name](spark, data_dir), data_dir, catalog.sql_definition(name))
+
+    with ThreadPoolExecutor(4) as pool:
+        names = {test.callspec.params["name"] for test in tests}
+        return {name: pool.submit(compare, name) for name in sorted(names)}
 
 
 @pytest.mark.parametrize("name", WITH_SQL)
-def test_query_matches_its_sql(spark, data_dir, name):
-    assert_matches_sql(QUERIES[name](spark, data_dir), data_dir, catalog.sql_definition(name))
+def test_query_matches_its_sql(comparisons, name):
+    comparisons[name].result()
 
 
 @pytest.mark.parametrize("name", WITHOUT_SQL)

@@ -11,7 +11,8 @@ from threadlake.operators import domains, entities, keywords
 from threadlake.operators.joins import lookup_join
 from threadlake.operators.ranking import running_total, top_ranks
 from threadlake.plans import catalog
-from threadlake.plans.workspace import Inputs, Workspace
+from threadlake.plans.inputs import Inputs
+from threadlake.sources.lake import scratch_lake
 
 QUERIES = catalog.all_queries()
 
@@ -52,7 +53,7 @@ def test_an_old_version_reads_only_its_folders(spark, awkward_dir, plan_of):
 
 
 def test_stored_comments_are_enriched_without_a_shuffle_or_python(spark, inputs, plan_of):
-    comments = Workspace(spark).stored_comments(inputs).read()
+    comments = inputs.comments_stored_in(scratch_lake(spark)).read()
     enriched = keywords.with_keywords(inputs.labeller()(comments), inputs.keyword_rules())
     plan = plan_of(inputs.gazetteer()(enriched))
     assert " Exchange" not in plan and "Python" not in plan

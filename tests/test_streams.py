@@ -14,7 +14,7 @@ from threadlake.operators.cleaning import clean_stories
 from threadlake.operators.keywords import KeywordRules
 from threadlake.operators.sentiment import LexiconLabeller
 from threadlake.operators.windows import account_for_comments, keyword_windows
-from threadlake.plans.workspace import Workspace
+from threadlake.sources.lake import scratch_lake
 from threadlake.sources.topics import FileTopics
 from threadlake.streaming import gold as live
 from threadlake.streaming.bronze import start_ingest, start_topic_ingest
@@ -23,8 +23,8 @@ from threadlake.streaming.silver import start_comment_feed, start_following, sta
 
 
 @pytest.fixture
-def work(spark):
-    return Workspace(spark)
+def lake(spark):
+    return scratch_lake(spark)
 
 
 @pytest.fixture(scope="module")
@@ -59,49 +59,49 @@ def crash_before_commit(table):
         path.unlink(missing_ok=True)
 
 
-def test_ingest_resumes_without_losing_or_repeating_records(work):
-    send(work.topics, "comments", [{"id": 1}, {"id": 1}, b"unreadable"])
-    finish(*start_ingest(work.topics, work.bronze))
-    first_batch = rows_of(work.bronze.comments.read())
-    crash_before_commit(work.bronze.comments)
-    send(work.topics, "comments", [{"id": 2}], first_offset=3)
-    finish(*start_ingest(work.topics, work.bronze))
-    reports = finish(*start_ingest(work.topics, work.bronze))
+def test_ingest_resumes_without_losing_or_repeating_records(lake):
+    send(lake.topics, "comments", [{"id": 1}, {"id": 1}, b"unreadable"])
+    finish(*start_ingest(lake.topics, lake.bronze))
+    first_batch = rows_of(lake.bronze.comments.read())
+    crash_before_commit(lake.bronze.comments)
+    send(lake.topics, "comments", [{"id": 2}], first_offset=3)
+    finish(*start_ingest(lake.topics, lake.bronze))
+    reports = finish(*start_ingest(lake.topics, lake.bronze))
 
-    stored = work.bronze.comments.read().where("ingested_at IS NOT NULL")
+    stored = lake.bronze.comments.read().where("ingested_at IS NOT NULL")
     wanted = [(0, 1, 0), (1, 1, 0), (2, None, 0), (3, 2, 1)]
     assert rows_of(stored.select("src_offset", "id", "batch_no")) == wanted
-    assert rows_of(work.bronze.comments.as_of(0)) == first_batch
-    assert work.bronze.stories.location.names() == []
+    assert rows_of(lake.bronze.comments.as_of(0)) == first_batch
+    assert lake.bronze.stories.location.names() == []
     assert [(each.is_active, each.input_rows) for each in reports] == [(False, 0)] * 2
 
 
-def test_a_running_ingest_continues_an_imported_table(work):
-    work.bronze.stories.load(samples.raw("stories", [{"id": 1}, {"id": 2, "batch_no": 7}]))
-    send(work.topics, "stories", [{"id": 3}])
-    query = start_topic_ingest(work.topics, work.bronze, "stories", every="100 milliseconds")
+def test_a_running_ingest_continues_an_imported_table(lake):
+    lake.bronze.stories.load(samples.raw("stories", [{"id": 1}, {"id": 2, "batch_no": 7}]))
+    send(lake.topics, "stories", [{"id": 3}])
+    query = start_topic_ingest(lake.topics, lake.bronze, "stories", every="100 milliseconds")
     try:
         query.processAllAvailable()
         assert report(query).is_active
     finally:
         query.stop()
-    assert rows_of(work.bronze.stories.read().select("id", "batch_no")) == [(1, 0), (2, 7), (3, 8)]
+    assert rows_of(lake.bronze.stories.read().select("id", "batch_no")) == [(1, 0), (2, 7), (3, 8)]
 
 
-def test_a_failing_stream_stops_the_others(work):
+def test_a_failing_stream_stops_the_others(lake):
     def fail(batch, batch_id):
         raise OSError("made up for the test")
 
-    send(work.topics, "stories", [{"id": 1}])
-    healthy = start_topic_ingest(work.topics, work.bronze, "stories", every="1 second")
-    records = work.topics.stream(["stories"], work.bronze.rejects.progress)
+    send(lake.topics, "stories", [{"id": 1}])
+    healthy = start_topic_ingest(lake.topics, lake.bronze, "stories", every="1 second")
+    records = lake.topics.stream(["stories"], lake.bronze.rejects.progress)
     with pytest.raises(StreamingQueryException):
-        finish(start_per_batch(records, work.bronze.rejects, fail, None), healthy)
+        finish(start_per_batch(records, lake.bronze.rejects, fail, None), healthy)
     assert not healthy.isActive
 
 
-def test_the_comment_feed_keeps_the_first_usable_copy(work):
-    raw, feed = work.bronze.comments, work.silver.comment_feed
+def test_the_comment_feed_keeps_the_first_usable_copy(lake):
+    raw, feed = lake.bronze.comments, lake.silver.comment_feed
     batches = [
         [{"id": 1, "text_raw": "<p>"}, {"id": 1, "text_raw": "first"}, {"id": 1, "text_raw": "x"}],
         [{"text_raw": "no id"}],
@@ -117,7 +117,7 @@ def test_the_comment_feed_keeps_the_first_usable_copy(work):
 
 @pytest.mark.parametrize("mergeable", [False, True])
 def test_a_follower_gets_the_snapshot_and_appends_but_no_rewrite(spark, mergeable):
-    silver = Workspace(spark, mergeable).silver
+    silver = scratch_lake(spark, mergeable).silver
     table, feed = silver.comments, silver.comment_feed
     table.replace(posts({1: "outdated"}))
     table.replace(posts({1: "snapshot"}))
@@ -131,7 +131,7 @@ def test_a_follower_gets_the_snapshot_and_appends_but_no_rewrite(spark, mergeabl
 
 
 def test_streamed_merges_leave_the_newest_state(spark):
-    work, seen = Workspace(spark, mergeable=True), {}
+    lake, seen = scratch_lake(spark, mergeable=True), {}
     batches = [
         [{"id": 1, "text_raw": "one"}, {"id": 2, "text_raw": "two"}],
         [{"id": 1, "deleted": True}, {"id": 2, "text_raw": "edited"}],
@@ -141,17 +141,17 @@ def test_streamed_merges_leave_the_newest_state(spark):
         seen[merge_name] = rows_of(feed.select("id", "merge_action"))
 
     for batch_no, items in enumerate(batches):
-        work.bronze.comments.append_batch(batch_no, lambda new=items: samples.raw("comments", new))
-        finish(start_merging(work.bronze, work.silver, "comments", on_changes=note))
-        crash_before_commit(work.silver.comments)
-    assert rows_of(work.silver.comments.read().select("id", "text_clean")) == [(2, "edited")]
+        lake.bronze.comments.append_batch(batch_no, lambda new=items: samples.raw("comments", new))
+        finish(start_merging(lake.bronze, lake.silver, "comments", on_changes=note))
+        crash_before_commit(lake.silver.comments)
+    assert rows_of(lake.silver.comments.read().select("id", "text_clean")) == [(2, "edited")]
     inserts, changes = seen.values()
     assert inserts == [(1, "inserted"), (2, "inserted")]
     assert changes == [(1, "removed"), (2, "updated")]
 
 
-def test_sentiment_windows_close_by_the_watermark_and_drop_late_comments(work, label):
-    source, target = work.silver.comments, work.gold.sentiment_real_time
+def test_sentiment_windows_close_by_the_watermark_and_drop_late_comments(lake, label):
+    source, target = lake.silver.comments, lake.gold.sentiment_real_time
 
     def deliver(texts_by_minute):
         source.append(posts(texts_by_minute))
@@ -173,9 +173,9 @@ def test_sentiment_windows_close_by_the_watermark_and_drop_late_comments(work, l
     }
 
 
-def test_a_lexicon_too_large_for_a_stream_labels_per_batch(work):
+def test_a_lexicon_too_large_for_a_stream_labels_per_batch(lake):
     joined = LexiconLabeller(samples.frame(schemas.SENTIMENT_LEXICON, samples.LEXICON), 0)
-    source, gold = work.silver.comments, work.gold
+    source, gold = lake.silver.comments, lake.gold
     source.append(posts({1: "good", 2: "bad", 30: "meh"}))
     with pytest.raises(ValueError, match="per micro-batch"):
         live.start_sentiment_windows(source, gold.sentiment_windows, joined)
@@ -184,8 +184,8 @@ def test_a_lexicon_too_large_for_a_stream_labels_per_batch(work):
     assert rows_of(gold.sentiment_real_time.read()) == [(minute(0), minute(5), 2, 1, 1, 50.0)]
 
 
-def test_complete_keyword_windows_equal_a_batch_run_after_every_delivery(work):
-    source, target, rules = work.silver.comments, work.gold.keywords_real_time, keyword_rules()
+def test_complete_keyword_windows_equal_a_batch_run_after_every_delivery(lake):
+    source, target, rules = lake.silver.comments, lake.gold.keywords_real_time, keyword_rules()
     # Minute -120 is midnight, so some of these lie in windows of two days.
     deliveries = [{3000: "ahead"}, {-119: "the oxen runs", 0: "oxen"}, {-121: "oxen", -120: "ox"}]
     newest_day_files = []
@@ -199,8 +199,8 @@ def test_complete_keyword_windows_equal_a_batch_run_after_every_delivery(work):
 
 
 @pytest.mark.parametrize("max_inline", [100, 0])
-def test_closed_keyword_windows_are_written_once_and_forgotten(work, max_inline):
-    source, target = work.silver.comments, work.gold.keywords_closed
+def test_closed_keyword_windows_are_written_once_and_forgotten(lake, max_inline):
+    source, target = lake.silver.comments, lake.gold.keywords_closed
     rules = keyword_rules(max_inline=max_inline)
     for delivery in ({0: "oxen"}, {1: "ox", 30: "later", 900: "the"}):
         source.append(posts(delivery))
@@ -210,8 +210,8 @@ def test_closed_keyword_windows_are_written_once_and_forgotten(work, max_inline)
     assert last_run.state_rows == 5
 
 
-def test_domain_totals_add_up_over_restarts_and_repeated_batches(work, label):
-    silver, target = work.silver, work.gold.domains_real_time
+def test_domain_totals_add_up_over_restarts_and_repeated_batches(lake, label):
+    silver, target = lake.silver, lake.gold.domains_real_time
     stories = [{"id": 1, "url": "http://a.example"}, {"id": 2, "url": "http://b.example"}]
     silver.stories.replace(clean_stories(samples.raw("stories", stories)))
     for parent, delivery in [(1, {1: "good"}), (2, {2: "bad"}), (1, {3: "meh"}), (9, {4: "bad"})]:
@@ -222,11 +222,11 @@ def test_domain_totals_add_up_over_restarts_and_repeated_batches(work, label):
 
 
 @pytest.mark.parametrize("job", [refresh_domain_report, advance_live_sentiment])
-def test_running_all_layers_again_changes_none(spark, awkward_dir, work, label, job):
-    tables = [work.bronze.comments, work.silver.comments, work.silver.comment_feed]
-    tables += [work.gold.sentiment_by_domain, work.gold.sentiment_real_time]
+def test_running_all_layers_again_changes_none(spark, awkward_dir, lake, label, job):
+    tables = [lake.bronze.comments, lake.silver.comments, lake.silver.comment_feed]
+    tables += [lake.gold.sentiment_by_domain, lake.gold.sentiment_real_time]
     states = []
     for _ in range(2):
-        job(FileTopics(spark, awkward_dir), work.bronze, work.silver, work.gold, label)
+        job(FileTopics(spark, awkward_dir), lake.bronze, lake.silver, lake.gold, label)
         states.append([rows_of(table.read_or_empty()) for table in tables])
     assert states[0] == states[1] and sum(map(bool, states[0])) == 3

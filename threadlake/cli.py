@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from threadlake.jobs import gold as gold_jobs
 from threadlake.jobs import silver as silver_jobs
+from threadlake.jobs.bronze import import_items
 from threadlake.jobs.dashboard import Dashboard
 from threadlake.jobs.publish import publish_front_page, refill_topic
 from threadlake.models.classifier import TermClassifier, fit_term_classifier
@@ -20,8 +21,9 @@ from threadlake.operators.keywords import KeywordRules
 from threadlake.operators.sentiment import Labeller, LexiconLabeller
 from threadlake.plans.catalog import all_queries
 from threadlake.schemas import COMMENTS, STORIES
-from threadlake.session import cluster_session
-from threadlake.sources.layers import Bronze, Fetched, Gold, Language, Silver
+from threadlake.session import cluster_session, local_session
+from threadlake.sources.lake import Lake
+from threadlake.sources.layers import Fetched, Language
 from threadlake.sources.topics import FileTopics, KafkaTopics, Topics
 from threadlake.streaming import gold as live_gold
 from threadlake.streaming.bronze import start_ingest, start_quarantine
@@ -31,6 +33,9 @@ from threadlake.streaming.silver import start_comment_feed, start_merging
 # How the parameters of the commands appear on the command line.
 ARGUMENTS = {
     "topic": {"choices": [STORIES, COMMENTS]},
+    "path": {"help": "a table whose columns are named like the site's JSON fields"},
+    "source": {"help": "its Spark format, e.g. json, parquet, orc or delta"},
+    "arrival": {"help": "its timestamp column that tells which copy of an item is newest"},
     "statement": {"help": "Spark SQL over the views stories and comments"},
     "name": {"choices": sorted(all_queries()), "metavar": "NAME", "help": "one of: %(choices)s"},
     "models": {"help": "the folder of the learned models"},
@@ -43,13 +48,15 @@ ARGUMENTS = {
 class Commands:
     """Each public method is a command, and its parameters are the command's arguments."""
 
-    def __init__(self, spark: SparkSession, lake: str, inputs: str, topics: Topics):
+    def __init__(self, spark: SparkSession, lake: Lake, inputs: str, topics: Topics):
         self._spark, self._inputs, self._topics = spark, inputs, topics
+        self._bronze, self._silver, self._gold = lake.bronze, lake.silver, lake.gold
+        self._mergeable_silver = Lake(spark, lake.folder, mergeable=True).silver
         self._language = Language(spark, inputs)
-        self._bronze = Bronze(spark, f"{lake}/bronze")
-        self._silver = Silver(spark, f"{lake}/silver")
-        self._mergeable_silver = Silver(spark, f"{lake}/silver", mergeable=True)
-        self._gold = Gold(spark, f"{lake}/gold")
+
+    def load(self, topic: str, path: str, source: str = "json", arrival: str | None = None) -> None:
+        """Add items that were collected earlier to bronze."""
+        import_items(self._bronze, topic, self._spark.read.load(path, format=source), arrival)
 
     def publish(self) -> None:
         """Publish the fetched front page stories and their first replies to the topics."""
@@ -148,6 +155,7 @@ def build_parser() -> argparse.ArgumentParser:
     parser.add_argument("--topics", help="the folder of a Parquet topic log (default: LAKE/topics)")
     parser.add_argument("--kafka", metavar="SERVERS", help="use Kafka topics instead")
     parser.add_argument("--kafka-prefix", default="", help="what their names start with")
+    parser.add_argument("--local", type=int, metavar="CORES", help="run on this machine alone")
     commands = parser.add_subparsers(dest="command", required=True)
     for name, method in vars(Commands).items():
         if name.startswith("_"):
@@ -166,11 +174,12 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     given = build_parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("threadlake").setLevel(logging.INFO)
-    spark = spark or cluster_session()
+    spark = spark or (local_session(given.local) if given.local else cluster_session())
+    lake = Lake(spark, given.lake)
     if given.kafka:
         topics = KafkaTopics(spark, given.kafka, given.kafka_prefix)
     else:
-        topics = FileTopics(spark, given.topics or f"{given.lake}/topics")
-    commands = Commands(spark, given.lake, given.inputs or f"{given.lake}/inputs", topics)
+        topics = FileTopics(spark, given.topics) if given.topics else lake.topics
+    commands = Commands(spark, lake, given.inputs or f"{lake.folder}/inputs", topics)
     command = getattr(commands, given.command)
     command(**{name: getattr(given, name) for name in inspect.signature(command).parameters})

@@ -26,11 +26,13 @@ def matches(text: Column, pattern: str) -> Column:
 
 
 def cut_at_matches(text: Column, pattern: str) -> Column:
-    """A one-line text in pieces: the gap before the first match, the match, the next gap, ...
+    """A text in pieces: the gap before the first match, the match, the next gap, ...
 
-    `split` would compile the pattern again for every row, so the cuts are marked first.
+    `split` would compile the pattern again for every row, so the cuts are marked with line feeds
+    first. Clean text has none of its own; in any other they come back as carriage returns.
     """
-    return F.split(F.regexp_replace(text, pattern, "\n$0\n"), "\n")
+    unmarked = F.replace(text, F.lit("\n"), F.lit("\r"))
+    return F.split(F.regexp_replace(unmarked, pattern, "\n$0\n"), "\n")
 
 
 def matched_pieces(pieces: Column) -> Column:

@@ -8,7 +8,7 @@ from threadlake.operators.rows import stack
 from threadlake.operators.threads import find_roots, with_roots
 from threadlake.schemas import COMMENTS, STORIES
 from threadlake.sources.layers import Bronze, Silver
-from threadlake.sources.scratch import materialize
+from threadlake.sources.scratch import materialized
 from threadlake.sources.tables import MergeableTable
 
 PREVIEW_ROWS = 3
@@ -60,10 +60,10 @@ def merge_items(
     table = silver.by_topic[topic]
     if not isinstance(table, MergeableTable):
         raise ValueError("merging needs a silver layer that was opened with mergeable=True")
-    changes = materialize(CHANGES_OF[topic](raw, arrival))
-    blocks = table.blocks_of(changes)
-    stored = table.read_blocks(blocks)
     journal = table.journal(merge_name, feed_schema(table.schema))
-    feed = journal.write_once(lambda: change_feed(stored, changes))
-    table.replace_blocks(blocks, apply_feed(stored, feed))
+    with materialized(CHANGES_OF[topic](raw, arrival)) as changes:
+        blocks = table.blocks_of(changes)
+        stored = table.read_blocks(blocks)
+        feed = journal.write_once(lambda: change_feed(stored, changes))
+        table.replace_blocks(blocks, apply_feed(stored, feed))
     return feed

@@ -18,7 +18,8 @@ from threadlake.operators.joins import lookup_join
 from threadlake.sources.scratch import materialize
 
 OUTSIDE = "O"
-MAX_TAGS = 60
+MAX_TAGS = 1_000
+MAX_BROADCAST_BYTES = 200 * 2**20
 # Each clue is credited with this many further sightings, shared out by the tags' frequencies.
 SMOOTHING = 0.1
 
@@ -34,10 +35,13 @@ class NameTagger:
 
     def __init__(self, counts: DataFrame):
         self.counts = counts
-        totals = dict(counts.groupBy("tag").sum("count").take(MAX_TAGS + 1)) or {OUTSIDE: 1}
-        if len(totals) > MAX_TAGS:
+        per_tag = counts.groupBy("tag").agg(F.sum("count"), F.count("*")).take(MAX_TAGS + 1)
+        if len(per_tag) > MAX_TAGS:
             raise ValueError(f"the training sentences use more than {MAX_TAGS} different tags")
-        self._priors = {tag: totals[tag] / sum(totals.values()) for tag in sorted(totals)}
+        tags, sightings, rows = zip(*sorted(per_tag) or [(OUTSIDE, 1, 0)])
+        self._priors = {tag: seen / sum(sightings) for tag, seen in zip(tags, sightings)}
+        # There are no more clues than rows, and each has one number per tag.
+        self._fits_broadcast = sum(rows) * 8 * (len(tags) + 1) <= MAX_BROADCAST_BYTES
 
     def __call__(self, comments: DataFrame) -> DataFrame:
         """One row per mention, or one with `start_pos` 0 for a comment that has none."""
@@ -110,13 +114,13 @@ class NameTagger:
         sightings = self.counts.groupBy("clue").pivot("tag", list(self._priors)).sum("count")
         per_clue = sightings.toDF("clue", *priors).selectExpr("clue", *evidence)
         clues = tokens.select(*kept, F.explode_outer("clues").alias("clue"))
+        if self._fits_broadcast:
+            weighed = clues.join(F.broadcast(per_clue), "clue", "left")
+        else:
+            weighed = lookup_join(clues, per_clue, "clue", "left")
+        scored = weighed.groupBy(*kept).agg(F.array(*scores).alias("scores"))
         best = F.array_position("scores", F.array_max("scores")) - 1
-        return (
-            lookup_join(clues, per_clue, "clue", "left")
-            .groupBy(*kept)
-            .agg(F.array(*scores).alias("scores"))
-            .select(*kept, F.lit(list(self._priors))[best].alias("tag"))
-        )
+        return scored.select(*kept, F.lit(list(self._priors))[best].alias("tag"))
 
 
 def usable_sentences(tagged: DataFrame, holdout: bool) -> DataFrame:

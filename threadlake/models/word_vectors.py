@@ -14,7 +14,6 @@ from threadlake.functions.arrays import shifted
 from threadlake.functions.text import words
 from threadlake.operators.embeddings import DIMENSIONS
 from threadlake.operators.joins import lookup_join
-from threadlake.operators.keywords import count_words
 from threadlake.sources.scratch import materialize
 
 
@@ -24,10 +23,12 @@ def learn_word_vectors(comments: DataFrame, min_occurrences: int = 5, reach: int
     Words up to `reach` places apart are neighbours. Vectors have length 1, or are all zeros for a
     word that has no telling neighbour.
     """
-    vocabulary = materialize(count_words(comments).where(F.col("occurrences") >= min_occurrences))
+    pairs = _neighbour_counts(comments, reach)
+    uses = (F.sum("count") / (2 * reach)).cast("bigint").alias("occurrences")
+    counts = pairs.groupBy("word").agg(uses)
+    vocabulary = materialize(counts.where(F.col("occurrences") >= min_occurrences))
     meetings_per_pair = 2 * reach / (vocabulary.agg(F.sum("occurrences")).first()[0] or 1)
 
-    pairs = _neighbour_counts(comments, reach)
     pairs = lookup_join(pairs, vocabulary.toDF("other", "other_uses"), "other", spread_by="word")
     pairs = lookup_join(pairs, vocabulary, "word", spread_by="other")
     by_chance = meetings_per_pair * F.col("occurrences") * F.col("other_uses")
@@ -41,22 +42,24 @@ def learn_word_vectors(comments: DataFrame, min_occurrences: int = 5, reach: int
 
 
 def _neighbour_counts(comments: DataFrame, reach: int) -> DataFrame:
-    """How often each `word` has each `other` near it. A pair is counted once, then mirrored."""
+    """How often each `word` has each `other` near it. A pair is counted once, then mirrored.
+
+    Texts are padded with empty words, so that every use of a word has exactly 2 * `reach`
+    neighbours and the words can be counted from the pairs, without reading the texts again.
+    """
+    padding = F.array_repeat(F.lit(""), reach)
     ahead = [shifted(F.col("words"), by).alias(f"at{by}") for by in range(reach + 1)]
     following = F.explode(F.array(*(f"at{by}" for by in range(1, reach + 1))))
-    both_ways = [
-        F.struct(F.col(word).alias("word"), F.col(other).alias("other"))
-        for word, other in (("low", "high"), ("high", "low"))
-    ]
-    return (
-        comments.select(words(F.col("text_clean")).alias("words"))
+    unordered = materialize(
+        comments.select(F.concat(padding, words(F.col("text_clean")), padding).alias("words"))
         .select(F.inline(F.arrays_zip(*ahead)))
         .select("at0", following.alias("next"))
         .where(F.col("next").isNotNull())
         .groupBy(F.least("at0", "next").alias("low"), F.greatest("at0", "next").alias("high"))
         .count()
-        .select(F.inline(F.array(*both_ways)), "count")
     )
+    mirrored = unordered.selectExpr("stack(2, low, high, high, low) AS (word, other)", "count")
+    return mirrored.where(F.col("word") != "")
 
 
 def _fold(strengths: DataFrame) -> DataFrame:

@@ -47,8 +47,9 @@ def clean_comments(raw: DataFrame, arrival: str = "ingested_at") -> DataFrame:
     Deleted and dead copies are passed over, so a comment keeps what it said before it was
     removed. Use `comment_changes` where the newest state must win.
     """
-    newest = newest_copies(raw.where(is_live()), arrival)
-    return with_text_and_time(newest.where(has_text())).select(*COMMENT_COLUMNS)
+    # Testing for text before the shuffle spares a report that ignores the text from moving it.
+    newest = newest_copies(raw.where(is_live()).withColumn("has_text", has_text()), arrival)
+    return with_text_and_time(newest.where("has_text")).select(*COMMENT_COLUMNS)
 
 
 def first_comments(raw: DataFrame, arrival: str = "ingested_at") -> DataFrame:

@@ -1,5 +1,8 @@
 """The questions that an analyst first asks of the wide silver tables."""
 
+import math
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -90,33 +93,69 @@ def describe(rows: DataFrame, *measures: str) -> DataFrame:
 def quality_bins(comments: DataFrame, bins: int = 20) -> DataFrame:
     """A histogram of quality scores in equal bins from the least to the greatest score.
 
-    One pass counts the comments per score. That leaves at most `FULL_POINTS` + 1 counts, which
-    are then binned in whole numbers, so that a score on an edge surely goes to the upper bin.
+    Scores are binned as whole points, so that one on an edge surely goes to the upper bin.
     """
-    points = F.rint(F.col("quality_score") * FULL_POINTS).cast("bigint").alias("points")
     low, span, bin_no = F.col("low"), F.col("span"), F.col("bin_no")
 
     def in_bin(level: Column) -> Column:
         return F.least(quotient((level["points"] - low) * bins, span), F.lit(bins - 1)) == bin_no
 
-    def edge(number: Column) -> Column:
-        return (low * bins + number * span) / (bins * FULL_POINTS)
+    return (
+        _quality_levels(comments)
+        .withColumn("bin_no", F.explode(F.sequence(F.lit(0), F.lit(bins - 1))))
+        .select(
+            "bin_no",
+            _score_at(bin_no, bins).alias("bin_start"),
+            _score_at(bin_no + 1, bins).alias("bin_end"),
+            array_sum(F.filter("levels", in_bin)["count"], "bigint").alias("comment_count"),
+        )
+    )
+
+
+def quality_curve(comments: DataFrame, steps: int = 200) -> DataFrame:
+    """The smoothed density of quality scores at even steps over their range.
+
+    This is a Gaussian kernel estimate with Scott's bandwidth. It needs two different scores.
+    """
+    size, width = F.col("size"), F.col("width")
+
+    def total(of_score: Callable[[Column], Column]) -> Column:
+        def weighted(level: Column) -> Column:
+            return level["count"] * of_score(level["points"] / FULL_POINTS)
+
+        return array_sum(F.transform("levels", weighted))
 
-    size = array_sum(F.filter("levels", in_bin)["count"], "bigint")
+    variance = total(lambda score: (score - F.col("mean")) ** 2) / (size - 1)
+    bumps = total(lambda score: F.exp(-0.5 * ((score - F.col("quality_score")) / width) ** 2))
+    sized = _quality_levels(comments).where(F.col("span") > 0)
+    return (
+        computed_once(sized.withColumn("mean", total(lambda score: score) / size))
+        .withColumn("width", F.sqrt(variance) * size**-0.2)
+        .withColumn("step_no", F.explode(F.sequence(F.lit(0), F.lit(steps))))
+        .withColumn("quality_score", _score_at(F.col("step_no"), steps))
+        .withColumn("density", bumps / (size * width * math.sqrt(math.tau)))
+        .select("step_no", "quality_score", "density")
+    )
+
+
+def _quality_levels(comments: DataFrame) -> DataFrame:
+    """One row, or none without comments: their number at each score, and the range of points.
+
+    There are at most `FULL_POINTS` + 1 scores, however many comments there are.
+    """
+    points = F.rint(F.col("quality_score") * FULL_POINTS).cast("bigint").alias("points")
     return (
         comments.groupBy(points)
         .count()
         .agg(
+            F.sum("count").alias("size"),
             F.min("points").alias("low"),
             (F.max("points") - F.min("points")).alias("span"),
             F.collect_list(F.struct("points", "count")).alias("levels"),
         )
-        .where(low.isNotNull())
-        .withColumn("bin_no", F.explode(F.sequence(F.lit(0), F.lit(bins - 1))))
-        .select(
-            "bin_no",
-            edge(bin_no).alias("bin_start"),
-            edge(bin_no + 1).alias("bin_end"),
-            size.alias("comment_count"),
-        )
+        .where(F.col("size") > 0)
     )
+
+
+def _score_at(step_no: Column, steps: int) -> Column:
+    return (F.col("low") * steps + step_no * F.col("span")) / (steps * FULL_POINTS)

@@ -5,7 +5,10 @@ from pyspark.sql import functions as F
 
 from threadlake.functions.strict_json import is_object, parse_object
 from threadlake.functions.times import utc_from_instant, utc_from_seconds
-from threadlake.schemas import ITEM_FIELDS, column_of
+from threadlake.schemas import COLUMN_OF_FIELD, ITEM_FIELDS, column_of
+
+# The source partition of rows that never were on a topic.
+IMPORTED = -1
 
 
 def _value() -> Column:
@@ -32,6 +35,28 @@ def parse_items(records: DataFrame, topic: str) -> DataFrame:
     )
 
 
+def imported_items(items: DataFrame, topic: str, arrival: str | None = None) -> DataFrame:
+    """Raw rows from a table whose columns are named like the site's JSON fields.
+
+    A missing column, or a value that does not fit its type, gives null. The timestamp column
+    `arrival`, if there is one, becomes the ingest time and so keeps the copies of an id in order.
+    """
+    fields = (
+        (items[field] if field in items.columns else F.lit(None)).try_cast(kind).alias(field)
+        for field, kind in ITEM_FIELDS[topic].items()
+    )
+    arrived = F.coalesce(items[arrival] if arrival else F.lit(None), F.current_timestamp())
+    typed = items.select(*fields, utc_from_instant(arrived).alias("ingested_at"))
+    return typed.withColumnsRenamed(COLUMN_OF_FIELD).withColumns(
+        {
+            "posted_at": utc_from_seconds(F.col("unix_time")),
+            "src_partition": F.lit(IMPORTED),
+            "src_offset": F.monotonically_increasing_id(),
+            "sent_at": F.col("ingested_at"),
+        }
+    )
+
+
 def rejected_records(records: DataFrame) -> DataFrame:
     """The story and comment records that yield no item id, with their bytes and the reason."""
     reason = (

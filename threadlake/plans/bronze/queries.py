@@ -5,8 +5,9 @@ from pyspark.sql import DataFrame, SparkSession
 from threadlake.operators import audit
 from threadlake.operators.items import reject_counts
 from threadlake.operators.rows import stack
-from threadlake.plans.workspace import Inputs, Workspace
+from threadlake.plans.inputs import Inputs
 from threadlake.schemas import COMMENTS, ITEM_FIELDS, STORIES, column_of
+from threadlake.sources.lake import scratch_lake
 from threadlake.streaming.bronze import start_quarantine, start_topic_ingest
 from threadlake.streaming.running import finish
 
@@ -23,7 +24,7 @@ def ingest_comments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ingest_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine the records that yield no id, print their counts, and return them."""
-    bronze = Workspace(spark).bronze
+    bronze = scratch_lake(spark).bronze
     finish(start_quarantine(Inputs(spark, data_dir).topics, bronze))
     rejects = bronze.rejects.read().drop("batch_no")
     reject_counts(rejects).show()
@@ -44,7 +45,7 @@ def table_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def snapshot_as_of(spark: SparkSession, data_dir: str, version: int = 0) -> DataFrame:
     """Store the raw stories batch by batch, and read the table as it was at `version`."""
-    table = Workspace(spark).bronze.stories
+    table = scratch_lake(spark).bronze.stories
     table.load(Inputs(spark, data_dir).raw_stories())
     story = ("id", "author", "title", "url", "score", "descendants")
     arrival = ("src_partition", "src_offset", "batch_no", "ingested_at")
@@ -52,7 +53,7 @@ def snapshot_as_of(spark: SparkSession, data_dir: str, version: int = 0) -> Data
 
 
 def _ingest(spark: SparkSession, data_dir: str, topic: str) -> DataFrame:
-    bronze = Workspace(spark).bronze
+    bronze = scratch_lake(spark).bronze
     finish(start_topic_ingest(Inputs(spark, data_dir).topics, bronze, topic))
     item = map(column_of, ITEM_FIELDS[topic])
     return bronze.by_topic[topic].read().select("src_partition", "src_offset", *item, "posted_at")

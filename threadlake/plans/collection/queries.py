@@ -5,21 +5,22 @@ from pyspark.sql import functions as F
 
 from threadlake.jobs.publish import publish_front_page, refill_topic
 from threadlake.operators.collection import missing_replies, unseen_stories
-from threadlake.plans.workspace import Inputs, Workspace
+from threadlake.plans.inputs import Inputs
 from threadlake.schemas import COMMENTS
+from threadlake.sources.lake import scratch_lake
 from threadlake.sources.topics import Topics
 
 
 def publish_new_entries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the front page's stories and their first replies; the records that were written."""
-    topics = Workspace(spark).topics
+    topics = scratch_lake(spark).topics
     publish_front_page(Inputs(spark, data_dir).fetched, topics)
     return _as_text(topics)
 
 
 def republish_comments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Refill the comment topic with each comment's newest stored state; the records written."""
-    topics = Workspace(spark).topics
+    topics = scratch_lake(spark).topics
     refill_topic(Inputs(spark, data_dir).bronze, topics, COMMENTS)
     return _as_text(topics)
 

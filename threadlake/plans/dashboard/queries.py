@@ -6,7 +6,8 @@ from threadlake.jobs.dashboard import Dashboard
 from threadlake.operators.domains import busiest_domains
 from threadlake.operators.entities import count_mentions
 from threadlake.operators.keywords import top_keywords
-from threadlake.plans.workspace import Inputs, Workspace
+from threadlake.plans.inputs import Inputs
+from threadlake.sources.lake import scratch_lake
 from threadlake.streaming.gold import start_complete_keyword_windows, start_sentiment_windows
 from threadlake.streaming.running import finish
 
@@ -23,7 +24,7 @@ def dashboard_ratio_series(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dashboard_domains(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fifteen busiest and the ten most positive of the stored top domains."""
-    inputs, gold = Inputs(spark, data_dir), Workspace(spark).gold
+    inputs, gold = Inputs(spark, data_dir), scratch_lake(spark).gold
     gold.sentiment_by_domain.replace(busiest_domains(inputs.labelled_comments(), inputs.stories()))
     return Dashboard(gold).domains()
 
@@ -40,27 +41,27 @@ def entity_type_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dashboard_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
     """The twenty-five most used keywords, with the first twenty marked."""
-    inputs, gold = Inputs(spark, data_dir), Workspace(spark).gold
+    inputs, gold = Inputs(spark, data_dir), scratch_lake(spark).gold
     gold.keywords.replace(top_keywords(inputs.comments(), inputs.keyword_rules()))
     return Dashboard(gold).keywords()
 
 
 def trending_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
     """The twenty most used keywords of the newest sliding windows."""
-    inputs, work = Inputs(spark, data_dir), Workspace(spark)
-    comments, target = work.stored_comments(inputs), work.gold.keywords_real_time
+    inputs, lake = Inputs(spark, data_dir), scratch_lake(spark)
+    comments, target = inputs.comments_stored_in(lake), lake.gold.keywords_real_time
     finish(start_complete_keyword_windows(comments, target, inputs.keyword_rules()))
-    return Dashboard(work.gold).trending()
+    return Dashboard(lake.gold).trending()
 
 
 def _with_sentiment_windows(spark: SparkSession, data_dir: str) -> Dashboard:
-    inputs, work = Inputs(spark, data_dir), Workspace(spark)
-    comments, target = work.stored_comments(inputs), work.gold.sentiment_real_time
+    inputs, lake = Inputs(spark, data_dir), scratch_lake(spark)
+    comments, target = inputs.comments_stored_in(lake), lake.gold.sentiment_real_time
     finish(start_sentiment_windows(comments, target, inputs.labeller()))
-    return Dashboard(work.gold)
+    return Dashboard(lake.gold)
 
 
 def _with_entities(spark: SparkSession, data_dir: str) -> Dashboard:
-    inputs, gold = Inputs(spark, data_dir), Workspace(spark).gold
+    inputs, gold = Inputs(spark, data_dir), scratch_lake(spark).gold
     gold.entities.replace(count_mentions(inputs.comments(), inputs.gazetteer()))
     return Dashboard(gold)

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from threadlake.jobs.silver import threaded_comment_features
 from threadlake.operators import estimates, exploration
 from threadlake.operators.domains import most_linked
-from threadlake.plans.workspace import Inputs
+from threadlake.plans.inputs import Inputs
 
 STORY_MEASURES = ("score", "comment_count")
 COMMENT_MEASURES = ("word_count", "quality_score")
@@ -46,6 +46,11 @@ def quality_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     return exploration.quality_bins(Inputs(spark, data_dir).comment_features())
 
 
+def quality_density(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The smoothed density of quality scores, as a curve to draw over their histogram."""
+    return exploration.quality_curve(Inputs(spark, data_dir).comment_features())
+
+
 def stories_with_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every story with the number, mean length and mean quality of the comments in its thread."""
     inputs = Inputs(spark, data_dir)

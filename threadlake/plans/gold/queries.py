@@ -9,63 +9,64 @@ from threadlake.operators import entities, sentiment, windows
 from threadlake.operators.domains import busiest_domains
 from threadlake.operators.items import parse_items
 from threadlake.operators.keywords import top_keywords
-from threadlake.plans.workspace import Inputs, Workspace
+from threadlake.plans.inputs import Inputs
 from threadlake.schemas import COMMENTS
+from threadlake.sources.lake import scratch_lake
 
 
 def topics_to_gold(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run all three layers from the topics; the stored report of sentiment by domain."""
-    inputs, work = Inputs(spark, data_dir), Workspace(spark)
+    inputs, lake = Inputs(spark, data_dir), scratch_lake(spark)
     label = inputs.labeller()
-    return refresh_domain_report(inputs.topics, work.bronze, work.silver, work.gold, label)
+    return refresh_domain_report(inputs.topics, lake.bronze, lake.silver, lake.gold, label)
 
 
 def silver_to_gold(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the four batch gold tables from stored silver; a row count and total for each."""
-    inputs, work = Inputs(spark, data_dir), Workspace(spark)
-    rebuild_silver(inputs.bronze, work.silver)
+    inputs, lake = Inputs(spark, data_dir), scratch_lake(spark)
+    rebuild_silver(inputs.bronze, lake.silver)
     jobs.rebuild_gold(
-        work.silver, work.gold, inputs.labeller(), inputs.gazetteer(), inputs.keyword_rules()
+        lake.silver, lake.gold, inputs.labeller(), inputs.gazetteer(), inputs.keyword_rules()
     )
-    return jobs.verify_gold(work.gold)
+    return jobs.verify_gold(lake.gold)
 
 
 def gold_comments_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store every clean comment with its lexicon label: 'pos', 'neg' or 'neutral'."""
     labelled = Inputs(spark, data_dir).labelled_comments()
-    return Workspace(spark).gold.comments_sentiment.replace(labelled)
+    return scratch_lake(spark).gold.comments_sentiment.replace(labelled)
 
 
 def gold_sentiment_by_domain(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the sentiment of direct replies for the twenty domains that draw the most."""
     inputs = Inputs(spark, data_dir)
     report = busiest_domains(inputs.labelled_comments(), inputs.stories())
-    return Workspace(spark).gold.sentiment_by_domain.replace(report)
+    return scratch_lake(spark).gold.sentiment_by_domain.replace(report)
 
 
 def gold_entities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the number of mentions of every listed name."""
     inputs = Inputs(spark, data_dir)
     counts = entities.count_mentions(inputs.comments(), inputs.gazetteer())
-    return Workspace(spark).gold.entities.replace(counts)
+    return scratch_lake(spark).gold.entities.replace(counts)
 
 
 def gold_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the fifty most used keywords."""
     inputs = Inputs(spark, data_dir)
     top = top_keywords(inputs.comments(), inputs.keyword_rules())
-    return Workspace(spark).gold.keywords.replace(top)
+    return scratch_lake(spark).gold.keywords.replace(top)
 
 
 def refresh_gold_entities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the comment topic into silver and adjust the stored entity counts; how each moved."""
-    inputs, work = Inputs(spark, data_dir), Workspace(spark, mergeable=True)
+    inputs, lake = Inputs(spark, data_dir), scratch_lake(spark, mergeable=True)
     gazetteer = inputs.gazetteer()
-    comments = work.stored_comments(inputs).read()
-    work.gold.entities.replace(entities.count_mentions(comments, gazetteer))
+    comments = inputs.comments_stored_in(lake).read()
+    lake.gold.entities.replace(entities.count_mentions(comments, gazetteer))
     arrived = parse_items(inputs.topics.read(), COMMENTS)
-    feed = merge_items(work.silver, COMMENTS, arrived, "from_topic", arrival="sent_at")
-    return jobs.refresh_entities(work.gold, feed, gazetteer, "from_topic")
+    feed = merge_items(lake.silver, COMMENTS, arrived, "from_topic", arrival="sent_at")
+    return jobs.refresh_entities(lake.gold, feed, gazetteer, "from_topic")
 
 
 def sentiment_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -98,7 +99,7 @@ def entity_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
 def sentiment_windows_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the five-minute sentiment windows of the whole history, late comments included."""
     tallies = windows.sentiment_windows(Inputs(spark, data_dir).labelled_comments())
-    return Workspace(spark).gold.sentiment_windows.replace(tallies)
+    return scratch_lake(spark).gold.sentiment_windows.replace(tallies)
 
 
 def keyword_windows_backfill(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,4 +1,4 @@
-"""What a ready-made query works with."""
+"""The data folder that a ready-made query reads."""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -7,8 +7,8 @@ from threadlake.operators.gazetteer import Gazetteer
 from threadlake.operators.keywords import KeywordRules
 from threadlake.operators.sentiment import LexiconLabeller
 from threadlake.operators.threads import find_roots
-from threadlake.sources.layers import Bronze, Fetched, Gold, Language, Silver
-from threadlake.sources.scratch import new_folder
+from threadlake.sources.lake import Lake
+from threadlake.sources.layers import Bronze, Fetched, Language
 from threadlake.sources.tables import FollowedTable
 from threadlake.sources.topics import FileTopics
 
@@ -34,6 +34,11 @@ class Inputs:
     def comments(self) -> DataFrame:
         return cleaning.clean_comments(self.raw_comments())
 
+    def comments_stored_in(self, lake: Lake) -> FollowedTable:
+        """The lake's silver comments table, after filling it."""
+        lake.silver.comments.replace(self.comments())
+        return lake.silver.comments
+
     def story_features(self) -> DataFrame:
         return features.story_features(self.raw_stories())
 
@@ -54,19 +59,3 @@ class Inputs:
 
     def keyword_rules(self) -> KeywordRules:
         return KeywordRules(self.language.stop_words.read(), self.language.lemmas.read())
-
-
-class Workspace:
-    """Empty topics and layers in a new scratch folder, for the tables that one query stores."""
-
-    def __init__(self, spark: SparkSession, mergeable: bool = False):
-        self.folder = new_folder(spark)
-        self.topics = FileTopics(spark, f"{self.folder}/topics")
-        self.bronze = Bronze(spark, f"{self.folder}/bronze")
-        self.silver = Silver(spark, f"{self.folder}/silver", mergeable)
-        self.gold = Gold(spark, f"{self.folder}/gold")
-
-    def stored_comments(self, inputs: Inputs) -> FollowedTable:
-        """The silver comments table, filled from the inputs."""
-        self.silver.comments.replace(inputs.comments())
-        return self.silver.comments

@@ -6,7 +6,9 @@ from threadlake.jobs.gold import rebuild_sentiment
 from threadlake.models import classifier, evaluation
 from threadlake.models.tagger import fit_tagger, usable_sentences
 from threadlake.models.word_vectors import learn_word_vectors
-from threadlake.plans.workspace import Inputs, Workspace
+from threadlake.operators.entities import count_mentions
+from threadlake.plans.inputs import Inputs
+from threadlake.sources.lake import scratch_lake
 from threadlake.streaming.gold import start_sentiment_windows
 from threadlake.streaming.running import finish
 
@@ -18,7 +20,7 @@ def sentiment_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs = Inputs(spark, data_dir)
     comments = inputs.comments()
     label = classifier.fit_term_classifier(comments, inputs.language.ratings.read())
-    label.save(f"{Workspace(spark).folder}/sentiment_model")
+    label.save(f"{scratch_lake(spark).folder}/sentiment_model")
     return label(comments).select(*PREDICTION)
 
 
@@ -43,13 +45,13 @@ def learned_sentiment_by_domain(spark: SparkSession, data_dir: str) -> DataFrame
     inputs = Inputs(spark, data_dir)
     comments = inputs.comments()
     label = classifier.fit_term_classifier(comments, inputs.language.ratings.read())
-    return rebuild_sentiment(comments, inputs.stories(), Workspace(spark).gold, label)
+    return rebuild_sentiment(comments, inputs.stories(), scratch_lake(spark).gold, label)
 
 
 def learned_sentiment_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Closed sentiment windows from a stream that a classifier fitted in batch labels."""
-    inputs, work = Inputs(spark, data_dir), Workspace(spark)
-    comments, target = work.stored_comments(inputs), work.gold.sentiment_real_time
+    inputs, lake = Inputs(spark, data_dir), scratch_lake(spark)
+    comments, target = inputs.comments_stored_in(lake), lake.gold.sentiment_real_time
     label = classifier.fit_term_classifier(comments.read(), inputs.language.ratings.read())
     finish(start_sentiment_windows(comments, target, label))
     return target.read()
@@ -59,7 +61,7 @@ def entity_tagger(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn to tag names from marked sentences, save the tagger, and tag the held-out ones."""
     tagged = Inputs(spark, data_dir).language.tagged.read()
     tagger = fit_tagger(tagged)
-    tagger.save(f"{Workspace(spark).folder}/name_tagger")
+    tagger.save(f"{scratch_lake(spark).folder}/name_tagger")
     return tagger.tag(usable_sentences(tagged, holdout=True).select("sentence_id", "tokens"))
 
 
@@ -75,7 +77,14 @@ def learned_entities(spark: SparkSession, data_dir: str) -> DataFrame:
     return fit_tagger(inputs.language.tagged.read())(inputs.comments())
 
 
+def learned_gold_entities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the number of mentions of every name that the learned tagger finds."""
+    inputs = Inputs(spark, data_dir)
+    counts = count_mentions(inputs.comments(), fit_tagger(inputs.language.tagged.read()))
+    return scratch_lake(spark).gold.entities.replace(counts)
+
+
 def train_word_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn a vector for each frequent word from the comments, and store them for lookup."""
     vectors = learn_word_vectors(Inputs(spark, data_dir).comments())
-    return Workspace(spark).gold.learned_vectors.replace(vectors)
+    return scratch_lake(spark).gold.learned_vectors.replace(vectors)

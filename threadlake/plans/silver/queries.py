@@ -6,36 +6,38 @@ from threadlake.jobs import silver as jobs
 from threadlake.operators.audit import cleaning_outcomes
 from threadlake.operators.changes import with_merge_action
 from threadlake.operators.items import parse_items
-from threadlake.plans.workspace import Inputs, Workspace
+from threadlake.plans.inputs import Inputs
 from threadlake.schemas import COMMENTS, STORIES
+from threadlake.sources.lake import scratch_lake
 
 
 def bronze_to_silver(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild both clean tables; the number of rows and ids in each table of both layers."""
-    bronze, silver = Inputs(spark, data_dir).bronze, Workspace(spark).silver
+    bronze, silver = Inputs(spark, data_dir).bronze, scratch_lake(spark).silver
     jobs.rebuild_silver(bronze, silver)
     return jobs.verify_silver(bronze, silver)
 
 
 def silver_stories(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store one row per story, with plain text and the domain that it links to."""
-    return Workspace(spark).silver.stories.replace(Inputs(spark, data_dir).stories())
+    return scratch_lake(spark).silver.stories.replace(Inputs(spark, data_dir).stories())
 
 
 def silver_comments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store one row per live comment that has text, as plain text."""
-    return Workspace(spark).silver.comments.replace(Inputs(spark, data_dir).comments())
+    return scratch_lake(spark).silver.comments.replace(Inputs(spark, data_dir).comments())
 
 
 def silver_story_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the wide story rows, with raw and clean text and presence flags."""
-    return Workspace(spark).silver.story_features.replace(Inputs(spark, data_dir).story_features())
+    rows = Inputs(spark, data_dir).story_features()
+    return scratch_lake(spark).silver.story_features.replace(rows)
 
 
 def silver_comment_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the wide comment rows, with their story, sizes, flags and quality score."""
     rows = jobs.threaded_comment_features(Inputs(spark, data_dir).bronze)
-    return Workspace(spark).silver.comment_features.replace(rows)
+    return scratch_lake(spark).silver.comment_features.replace(rows)
 
 
 def silver_drop_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,7 +59,7 @@ def upsert_silver_comments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _merge_topic(spark: SparkSession, inputs: Inputs, topic: str, start: DataFrame) -> DataFrame:
-    silver = Workspace(spark, mergeable=True).silver
+    silver = scratch_lake(spark, mergeable=True).silver
     table = silver.by_topic[topic]
     table.replace(start)
     arrived = parse_items(inputs.topics.read(), topic)

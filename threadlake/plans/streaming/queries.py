@@ -4,39 +4,57 @@ from pyspark.sql import DataFrame, SparkSession
 
 from threadlake.jobs.end_to_end import advance_live_sentiment
 from threadlake.jobs.silver import rebuild_silver
-from threadlake.plans.workspace import Inputs, Workspace
+from threadlake.plans.inputs import Inputs
+from threadlake.schemas import COMMENTS
+from threadlake.sources.lake import scratch_lake
 from threadlake.streaming import gold as live
 from threadlake.streaming.running import finish
+from threadlake.streaming.silver import start_merging
+
+
+def merged_silver_comments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Silver comments kept by a stream of merges, in which edits and removals take effect."""
+    silver = scratch_lake(spark, mergeable=True).silver
+    finish(start_merging(Inputs(spark, data_dir).bronze, silver, COMMENTS))
+    return silver.comments.read_or_empty()
+
+
+def labelled_comments_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """An append-only feed of the clean comments with their labels, for other streams to follow."""
+    inputs, lake = Inputs(spark, data_dir), scratch_lake(spark)
+    feed = lake.gold.label_feed
+    finish(live.start_labelling(inputs.comments_stored_in(lake), feed, inputs.labeller()))
+    return feed.read().drop("batch_no")
 
 
 def sentiment_real_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sentiment tally of each five-minute window that a ten-minute watermark has closed."""
-    inputs, work = Inputs(spark, data_dir), Workspace(spark)
-    target = work.gold.sentiment_real_time
-    finish(live.start_sentiment_windows(work.stored_comments(inputs), target, inputs.labeller()))
+    inputs, lake = Inputs(spark, data_dir), scratch_lake(spark)
+    target = lake.gold.sentiment_real_time
+    finish(live.start_sentiment_windows(inputs.comments_stored_in(lake), target, inputs.labeller()))
     return target.read()
 
 
 def keywords_real_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keyword counts of all ten-minute windows, sliding by two minutes; nothing is held back."""
-    inputs, work = Inputs(spark, data_dir), Workspace(spark)
-    comments, target = work.stored_comments(inputs), work.gold.keywords_real_time
+    inputs, lake = Inputs(spark, data_dir), scratch_lake(spark)
+    comments, target = inputs.comments_stored_in(lake), lake.gold.keywords_real_time
     finish(live.start_complete_keyword_windows(comments, target, inputs.keyword_rules()))
     return target.read_or_empty()
 
 
 def keywords_closed_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keyword counts of the sliding windows that have closed, from a stream of bounded state."""
-    inputs, work = Inputs(spark, data_dir), Workspace(spark)
-    comments, target = work.stored_comments(inputs), work.gold.keywords_closed
+    inputs, lake = Inputs(spark, data_dir), scratch_lake(spark)
+    comments, target = inputs.comments_stored_in(lake), lake.gold.keywords_closed
     finish(live.start_closed_keyword_windows(comments, target, inputs.keyword_rules()))
     return target.read()
 
 
 def live_sentiment_by_domain(spark: SparkSession, data_dir: str) -> DataFrame:
     """The running sentiment tally of the direct replies to every linked domain."""
-    inputs, work = Inputs(spark, data_dir), Workspace(spark)
-    silver, target = work.silver, work.gold.domains_real_time
+    inputs, lake = Inputs(spark, data_dir), scratch_lake(spark)
+    silver, target = lake.silver, lake.gold.domains_real_time
     rebuild_silver(inputs.bronze, silver)
     finish(live.start_domain_totals(silver.comments, silver.stories, target, inputs.labeller()))
     return target.read_or_empty()
@@ -44,6 +62,6 @@ def live_sentiment_by_domain(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def topic_to_live_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Closed sentiment windows from three chained streams: topic, bronze, silver, gold."""
-    inputs, work = Inputs(spark, data_dir), Workspace(spark)
-    advance_live_sentiment(inputs.topics, work.bronze, work.silver, work.gold, inputs.labeller())
-    return work.gold.sentiment_real_time.read()
+    inputs, lake = Inputs(spark, data_dir), scratch_lake(spark)
+    advance_live_sentiment(inputs.topics, lake.bronze, lake.silver, lake.gold, inputs.labeller())
+    return lake.gold.sentiment_real_time.read()

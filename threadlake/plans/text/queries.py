@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from threadlake.operators import embeddings, entities, keywords
 from threadlake.operators.domains import domain_keywords
 from threadlake.operators.estimates import frequent_keywords
-from threadlake.plans.workspace import Inputs
+from threadlake.plans.inputs import Inputs
 
 
 def comment_sentences(spark: SparkSession, data_dir: str) -> DataFrame:

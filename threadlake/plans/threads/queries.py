@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from threadlake.operators.copies import newest_copies
 from threadlake.operators.domains import MIN_COMMENTS, domain_sentiment
 from threadlake.operators.threads import summarise_threads, with_roots
-from threadlake.plans.workspace import Inputs
+from threadlake.plans.inputs import Inputs
 
 
 def thread_roots(spark: SparkSession, data_dir: str) -> DataFrame:

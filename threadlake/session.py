@@ -12,6 +12,9 @@ COMMON_SETTINGS = {
 }
 
 ROCKSDB_STATE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+PLAIN_CHECKPOINT_FILES = (
+    "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
+)
 
 
 def cluster_session() -> SparkSession:
@@ -32,5 +35,7 @@ def local_session(cores: int, memory: str = "8g") -> SparkSession:
         "spark.master": f"local[{cores}]",
         "spark.driver.memory": memory,
         "spark.sql.shuffle.partitions": str(cores),
+        # On a local disk the default starts several processes for each file that it renames.
+        "spark.sql.streaming.checkpointFileManagerClass": PLAIN_CHECKPOINT_FILES,
     }
     return SparkSession.builder.config(map=COMMON_SETTINGS | settings).getOrCreate()

@@ -31,10 +31,12 @@ class Location:
             return []
         return [entry.getPath().getName() for entry in self._files.listStatus(self._hadoop_path)]
 
-    def folders_with(self, name: str) -> list[str]:
-        """The names of the folders in this one that hold something called `name`."""
-        found = self._files.globStatus((self / "*" / name)._hadoop_path) or []
-        return [entry.getPath().getParent().getName() for entry in found]
+    def partition_values(self, column: str, holding: str = "") -> list[str]:
+        """The values of the `column=value` folders in this one, or of those `holding` a name."""
+        pattern = self / f"{column}=*/{holding}"
+        paths = (entry.getPath() for entry in self._files.globStatus(pattern._hadoop_path) or [])
+        folders = (path.getParent() if holding else path for path in paths)
+        return [folder.getName().partition("=")[2] for folder in folders]
 
     def make_folder(self) -> None:
         self._files.mkdirs(self._hadoop_path)

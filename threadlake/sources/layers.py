@@ -4,7 +4,7 @@ from pyspark.sql import SparkSession
 
 from threadlake import schemas
 from threadlake.schemas import COMMENTS, STORIES
-from threadlake.sources.tables import BatchTable, FollowedTable, MergeableTable, Table
+from threadlake.sources.tables import BatchTable, DailyTable, FollowedTable, MergeableTable, Table
 
 
 class Fetched:
@@ -67,6 +67,8 @@ class Gold:
 
         self.label_feed = BatchTable(spark, folder, "label_feed", schemas.LABEL_FEED)
         self.sentiment_real_time = table("sentiment_real_time", schemas.SENTIMENT_WINDOWS)
-        self.keywords_real_time = table("keywords_real_time", schemas.KEYWORD_WINDOWS)
+        self.keywords_real_time = DailyTable(
+            spark, folder, "keywords_real_time", schemas.KEYWORD_WINDOWS
+        )
         self.keywords_closed = table("keywords_closed", schemas.KEYWORD_WINDOWS)
         self.domains_real_time = table("domains_real_time", schemas.DOMAIN_SENTIMENT)

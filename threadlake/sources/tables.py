@@ -120,14 +120,13 @@ class BatchTable(Table):
         return self.read().where(F.col("batch_no") <= version)
 
     def next_batch_no(self) -> int:
-        folders = (name.partition("=") for name in self.location.names())
-        return 1 + max((int(no) for key, _, no in folders if key == "batch_no"), default=-1)
+        return 1 + max(map(int, self.location.partition_values("batch_no")), default=-1)
 
     def load(self, history: DataFrame) -> None:
         """Create the table from rows that already carry their `batch_no`."""
-        # Ranges keep a batch in few files, and the second key lets a huge one span many tasks.
+        # Ranges keep a batch in few files, and the further keys let a huge one span many tasks.
         tasks = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
-        order = ("batch_no", F.monotonically_increasing_id())
+        order = ("batch_no", "src_offset", F.spark_partition_id())
         clustered = history.select(*self.columns).repartitionByRange(tasks, *order)
         clustered.write.partitionBy("batch_no").parquet(self.path)
 
@@ -147,6 +146,20 @@ class BatchTable(Table):
                 draft.move_to(target)
 
 
+class DailyTable(Table):
+    """A table with one folder per `day`."""
+
+    def read_newest_days(self, at_least: int) -> DataFrame:
+        """The rows of as many of the newest days as it takes to have `at_least` rows."""
+        days = sorted(self.location.partition_values("day"))
+        rows = self.no_rows()
+        for taken in range(1, len(days) + 1):
+            rows = self.read_partitions("day", days[-taken:])
+            if len(rows.take(at_least)) == at_least:
+                break
+        return rows
+
+
 class FollowedTable(Table):
     """A table that streams can follow while it is rebuilt and appended to.
 

@@ -9,7 +9,7 @@ from threadlake.operators import windows
 from threadlake.operators.domains import domain_sentiment
 from threadlake.operators.keywords import KeywordRules
 from threadlake.operators.sentiment import Labeller, sum_tallies
-from threadlake.sources.tables import BatchTable, Table
+from threadlake.sources.tables import BatchTable, DailyTable, Table
 from threadlake.streaming.running import start_appending, start_closed_windows, start_per_batch
 
 
@@ -45,7 +45,7 @@ def start_closed_keyword_windows(
 
 
 def start_complete_keyword_windows(
-    comments: Table, target: Table, rules: KeywordRules, every: str | None = None
+    comments: Table, target: DailyTable, rules: KeywordRules, every: str | None = None
 ) -> StreamingQuery:
     """Keep the keyword counts of all sliding windows current, however late a comment comes.
 
@@ -58,8 +58,7 @@ def start_complete_keyword_windows(
     def add_batch(batch: DataFrame, batch_id: int) -> None:
         counts = windows.keyword_panes(batch, rules).withColumn("batch_no", F.lit(batch_id))
         panes.replace_partitions(counts.hint("rebalance", "day"), "day", "batch_no")
-        touched = panes.location.folders_with(f"batch_no={batch_id}")
-        days = [folder.removeprefix("day=") for folder in touched]
+        days = panes.location.partition_values("day", holding=f"batch_no={batch_id}")
         totals = windows.windows_from_panes(panes.read_partitions("day", days))
         target.replace_partitions(totals, "day")
 

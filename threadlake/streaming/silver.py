@@ -25,11 +25,11 @@ def start_comment_feed(
     """
 
     def unseen(batch: DataFrame) -> DataFrame:
-        comments = first_comments(batch, arrival)
-        if not feed.next_batch_no():
+        comments, stored = first_comments(batch, arrival), feed.read()
+        if stored.isEmpty():
             return comments
         lowest, highest = batch.agg(F.min("id"), F.max("id")).first()
-        nearby = feed.read().where(F.col("id").between(lowest, highest)).select("id")
+        nearby = stored.where(F.col("id").between(lowest, highest)).select("id")
         # The semi join can broadcast the ids of a small batch, which spares the feed a shuffle.
         seen = nearby.join(batch.select("id").distinct(), "id", "left_semi")
         return comments.join(seen, "id", "left_anti")
