@@ -13,18 +13,19 @@ from threadlake.jobs.end_to_end import advance_live_sentiment, refresh_domain_re
 from threadlake.operators.cleaning import clean_stories
 from threadlake.operators.keywords import KeywordRules
 from threadlake.operators.sentiment import LexiconLabeller
-from threadlake.operators.windows import account_for_comments, keyword_windows
-from threadlake.sources.lake import scratch_lake
+from threadlake.operators.windows import account_for_comments, keyword_windows, timed_keywords
+from threadlake.sources.lake import Lake, scratch_lake
 from threadlake.sources.topics import FileTopics
 from threadlake.streaming import gold as live
+from threadlake.streaming import state
 from threadlake.streaming.bronze import start_ingest, start_topic_ingest
 from threadlake.streaming.running import finish, report, start_per_batch
 from threadlake.streaming.silver import start_comment_feed, start_following, start_merging
 
 
 @pytest.fixture
-def lake(spark):
-    return scratch_lake(spark)
+def lake(spark, tmp_path):
+    return Lake(spark, str(tmp_path))
 
 
 @pytest.fixture(scope="module")
@@ -53,7 +54,7 @@ def send(topics, topic, values, first_offset=0):
 
 def crash_before_commit(table):
     """Make the table's stream forget that it finished its last batch, so that it repeats it."""
-    commits = Path(table.checkpoint.path.removeprefix("file:")) / "commits"
+    commits = Path(table.checkpoint.path) / "commits"
     last = max(int(path.name) for path in commits.glob("[0-9]*") if path.name.isdigit())
     for path in (commits / str(last), commits / f".{last}.crc"):
         path.unlink(missing_ok=True)
@@ -192,22 +193,28 @@ def test_complete_keyword_windows_equal_a_batch_run_after_every_delivery(lake):
     for delivery in [*deliveries, {5: "the"}]:
         source.append(posts(delivery))
         finish(live.start_complete_keyword_windows(source, target, rules))
-        assert rows_of(target.read()) == rows_of(keyword_windows(source.read(), rules))
+        in_batch = keyword_windows(timed_keywords(source.read(), rules))
+        assert rows_of(target.read()) == rows_of(in_batch)
         newest_day_files.append(set(Path(target.path).glob("day=2025-03-11/*.parquet")))
         crash_before_commit(target)
-    assert newest_day_files[1] == newest_day_files[-1]
+    assert newest_day_files[1] and newest_day_files[1] == newest_day_files[-1]
+    assert target.read_newest_days(5).count() == 5 < target.read_newest_days(6).count()
 
 
-@pytest.mark.parametrize("max_inline", [100, 0])
-def test_closed_keyword_windows_are_written_once_and_forgotten(lake, max_inline):
+@pytest.mark.parametrize("large", [False, True])
+def test_closed_keyword_windows_are_written_once_and_forgotten(spark, lake, monkeypatch, large):
+    if large:
+        monkeypatch.setattr(state, "HEAP_BACKLOG_BYTES_PER_CORE", 0)
     source, target = lake.silver.comments, lake.gold.keywords_closed
-    rules = keyword_rules(max_inline=max_inline)
+    rules = keyword_rules(max_inline=0 if large else 100)
     for delivery in ({0: "oxen"}, {1: "ox", 30: "later", 900: "the"}):
         source.append(posts(delivery))
         (last_run,) = finish(live.start_closed_keyword_windows(source, target, rules))
     closed = [(minute(start), minute(start + 10), "ox", 2) for start in range(-8, 1, 2)]
     assert rows_of(target.read()) == closed
     assert last_run.state_rows == 5
+    assert any(Path(target.checkpoint.path).rglob("*.changelog")) == large
+    assert not any(spark.conf.get(key, None) for key in state.STATE_ON_DISK)
 
 
 def test_domain_totals_add_up_over_restarts_and_repeated_batches(lake, label):

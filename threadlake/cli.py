@@ -7,11 +7,11 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from threadlake.jobs import gold as gold_jobs
-from threadlake.jobs import silver as silver_jobs
 from threadlake.jobs.bronze import import_items
 from threadlake.jobs.dashboard import Dashboard
+from threadlake.jobs.gold import refresh_entities, run_enrichment
 from threadlake.jobs.publish import publish_front_page, refill_topic
+from threadlake.jobs.silver import rebuild_features, run_cleaning
 from threadlake.models.classifier import TermClassifier, fit_term_classifier
 from threadlake.models.tagger import NameTagger, fit_tagger
 from threadlake.operators.entities import EntityFinder
@@ -74,12 +74,11 @@ class Commands:
     def silver(self, mergeable: bool = False) -> None:
         """Rebuild the clean stories and comments from bronze."""
         silver = self._mergeable_silver if mergeable else self._silver
-        silver_jobs.rebuild_silver(self._bronze, silver)
-        silver_jobs.verify_silver(self._bronze, silver).show()
+        run_cleaning(self._bronze, silver).show()
 
     def features(self) -> None:
         """Rebuild the wide silver tables that exploration reads."""
-        silver_jobs.rebuild_features(self._bronze, self._silver)
+        rebuild_features(self._bronze, self._silver)
 
     def train(self, models: str) -> None:
         """Learn a sentiment classifier and a name tagger, and save them in a new folder."""
@@ -90,15 +89,14 @@ class Commands:
     def gold(self, models: str | None = None) -> None:
         """Rebuild the batch gold tables, by the word lists or by learned models."""
         label, find = self._labeller(models), self._finder(models)
-        gold_jobs.rebuild_gold(self._silver, self._gold, label, find, self._keyword_rules())
-        gold_jobs.verify_gold(self._gold).show()
+        run_enrichment(self._silver, self._gold, label, find, self._keyword_rules()).show()
 
     def merge(self, models: str | None = None, every: str | None = None) -> None:
         """Merge new bronze rows into mergeable silver, and adjust the gold entity counts."""
         silver, find = self._mergeable_silver, self._finder(models)
 
         def adjust(feed: DataFrame, merge_name: str) -> None:
-            gold_jobs.refresh_entities(self._gold, feed, find, merge_name)
+            refresh_entities(self._gold, feed, find, merge_name)
 
         finish(
             start_merging(self._bronze, silver, STORIES, every),

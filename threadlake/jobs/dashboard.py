@@ -43,7 +43,7 @@ class Dashboard:
         windows = self.gold.sentiment_real_time.read_or_empty()
         day = F.col("window_start").cast("date")
         numbered = running_total(windows, "window_start", day, F.lit(1), "place")
-        return numbered.select("place", "window_start", "positive_ratio")
+        return numbered.select("place", "window_start", "positive_ratio").orderBy("place")
 
     def domains(self, busiest: int = 15, most_positive: int = 10) -> DataFrame:
         """The stored domains as two lists, by 'volume' and by 'positivity'."""

@@ -22,18 +22,34 @@ def rebuild_sentiment(
     return gold.sentiment_by_domain.replace(busiest_domains(labelled, stories))
 
 
-def rebuild_gold(
+def run_enrichment(
     silver: Silver, gold: Gold, label: Labeller, find: EntityFinder, rules: KeywordRules
-) -> None:
-    """Replace the labelled comments, the report by domain, the entities and the keywords."""
+) -> DataFrame:
+    """Replace the labelled comments, the report by domain, the entities and the keywords.
+
+    Each table is then read back: a few rows are printed, and its row count and a control total
+    are returned.
+    """
     comments = silver.comments.read()
     rebuild_sentiment(comments, silver.stories.read(), gold, label)
     gold.entities.replace(count_mentions(comments, find))
     gold.keywords.replace(top_keywords(comments, rules))
+    return _verify(gold)
+
+
+def refresh_entities(gold: Gold, feed: DataFrame, find: EntityFinder, merge_name: str) -> DataFrame:
+    """Bring the entity counts up to date with a feed of comment changes; return how they moved.
 
+    The new counts are stored under `merge_name` first, so repeating the step adds nothing twice.
+    """
+    journal = gold.entities.journal(merge_name, ENTITY_MOVES)
+    moves = journal.write_once(lambda: mention_moves(gold.entities.read_or_empty(), feed, find))
+    counts = moves.withColumnRenamed("mentions_after", "mentions")
+    gold.entities.replace(counts.where(F.col("mentions") > 0))
+    return moves
 
-def verify_gold(gold: Gold) -> DataFrame:
-    """Print a few rows of each batch table, and give its row count and a control total."""
+
+def _verify(gold: Gold) -> DataFrame:
     totals = {
         gold.comments_sentiment: F.count_if(F.col("sentiment_result") == POSITIVE),
         gold.entities: F.sum("mentions"),
@@ -47,15 +63,3 @@ def verify_gold(gold: Gold) -> DataFrame:
             F.count("*").alias("row_count"), F.coalesce(total, F.lit(0)).alias("total")
         )
     return stack("table_name", figures)
-
-
-def refresh_entities(gold: Gold, feed: DataFrame, find: EntityFinder, merge_name: str) -> DataFrame:
-    """Bring the entity counts up to date with a feed of comment changes; return how they moved.
-
-    The new counts are stored under `merge_name` first, so repeating the step adds nothing twice.
-    """
-    journal = gold.entities.journal(merge_name, ENTITY_MOVES)
-    moves = journal.write_once(lambda: mention_moves(gold.entities.read_or_empty(), feed, find))
-    counts = moves.withColumnRenamed("mentions_after", "mentions")
-    gold.entities.replace(counts.where(F.col("mentions") > 0))
-    return moves

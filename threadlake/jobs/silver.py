@@ -21,8 +21,9 @@ def rebuild_silver(bronze: Bronze, silver: Silver, arrival: str = "ingested_at")
     silver.comments.replace(cleaning.clean_comments(bronze.comments.read_or_empty(), arrival))
 
 
-def verify_silver(bronze: Bronze, silver: Silver) -> DataFrame:
-    """Print a few rows of each clean table, and count the rows and ids stored in both layers."""
+def run_cleaning(bronze: Bronze, silver: Silver) -> DataFrame:
+    """Rebuild silver, print a few rows of each table, and count the rows and ids of both layers."""
+    rebuild_silver(bronze, silver)
     for table in silver.by_topic.values():
         table.preview(PREVIEW_ROWS)
 

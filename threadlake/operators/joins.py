@@ -4,10 +4,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
+def estimated_bytes(table: DataFrame) -> int:
+    """The size that Spark's planner expects, from file sizes; no job is run."""
+    return table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+
+
 def fits_broadcast(table: DataFrame) -> bool:
     """Whether Spark's size estimate is within `spark.sql.autoBroadcastJoinThreshold`."""
     limit = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit
+    return estimated_bytes(table) <= limit
 
 
 def lookup_join(

@@ -20,9 +20,9 @@ def find_roots(raw_comments: DataFrame, raw_stories: DataFrame) -> DataFrame:
     rooted at the full distance covered, the rest hang on loops or unknown ids and the work ends.
     """
     rooted = F.col("rooted")
-    latest, deepest = _stored(_parent_pointers(raw_comments, raw_stories))
+    latest = materialize(_parent_pointers(raw_comments, raw_stories))
     settled = latest.limit(0)
-    covered = 1
+    covered = deepest = 1
     while deepest == covered:
         onward = settled.unionByName(latest).select(
             F.col("id").alias("ancestor"), F.struct("ancestor", "depth", "rooted").alias("onward")
@@ -32,7 +32,8 @@ def find_roots(raw_comments: DataFrame, raw_stories: DataFrame) -> DataFrame:
         for _ in range(jumps):
             climbing = _jump(climbing, onward)
         settled = settled.unionByName(latest.where(rooted))
-        latest, deepest = _stored(climbing)
+        latest = materialize(climbing)
+        deepest = latest.where(rooted).agg(F.max("depth")).first()[0]
         covered *= jumps + 1
     roots = settled.unionByName(latest.where(rooted))
     return roots.select("id", F.col("ancestor").alias("story_id"), F.col("depth").cast("int"))
@@ -83,9 +84,3 @@ def _jump(pointers: DataFrame, onward: DataFrame) -> DataFrame:
             "rooted OR onward.rooted AS rooted",
         )
     )
-
-
-def _stored(pointers: DataFrame) -> tuple[DataFrame, int | None]:
-    """The pointers as a written table, and the greatest depth of those that are rooted."""
-    stored = materialize(pointers)
-    return stored, stored.where("rooted").agg(F.max("depth")).first()[0]

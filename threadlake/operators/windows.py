@@ -42,20 +42,24 @@ def account_for_comments(comments: DataFrame, closed_windows: DataFrame) -> Data
     )
 
 
-def keyword_windows(comments: DataFrame, rules: KeywordRules) -> DataFrame:
-    """The uses of each keyword per sliding window, as one aggregation that a stream can keep."""
-    uses = _watermarked(keyword_uses(comments, rules, "posted_at"))
+def timed_keywords(comments: DataFrame, rules: KeywordRules) -> DataFrame:
+    """One row per use of a `keyword`, with its comment's `posted_at`."""
+    return keyword_uses(comments, rules, "posted_at")
+
+
+def keyword_windows(uses: DataFrame) -> DataFrame:
+    """The timed uses of each keyword per sliding window, in a form that a stream can keep."""
     window = F.window("event_time", _minutes(KEYWORD_WINDOW), _minutes(KEYWORD_SLIDE))
-    return _flattened(uses.groupBy(window, "keyword").agg(F.count("*").alias("occurrences")))
+    counts = _watermarked(uses).groupBy(window, "keyword").agg(F.count("*").alias("occurrences"))
+    return _flattened(counts)
 
 
-def keyword_panes(comments: DataFrame, rules: KeywordRules) -> DataFrame:
-    """The uses of each keyword per pane, the stretch of time by which windows slide.
+def keyword_panes(uses: DataFrame) -> DataFrame:
+    """The timed uses of each keyword per pane, the stretch of time by which windows slide.
 
     Panes do not overlap, so each use is counted once and not five times. A pane is listed under
     each `day` on which one of its windows starts, so that every day can be finished on its own.
     """
-    uses = keyword_uses(comments, rules, "posted_at")
     pane = F.window(instant_from_utc(F.col("posted_at")), _minutes(KEYWORD_SLIDE))
     start = F.col("pane_start")
     first_window_start = start - _interval(KEYWORD_WINDOW - KEYWORD_SLIDE)

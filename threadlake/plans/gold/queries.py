@@ -25,10 +25,9 @@ def silver_to_gold(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the four batch gold tables from stored silver; a row count and total for each."""
     inputs, lake = Inputs(spark, data_dir), scratch_lake(spark)
     rebuild_silver(inputs.bronze, lake.silver)
-    jobs.rebuild_gold(
+    return jobs.run_enrichment(
         lake.silver, lake.gold, inputs.labeller(), inputs.gazetteer(), inputs.keyword_rules()
     )
-    return jobs.verify_gold(lake.gold)
 
 
 def gold_comments_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -105,5 +104,5 @@ def sentiment_windows_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
 def keyword_windows_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten most used keywords of every sliding window in the history."""
     inputs = Inputs(spark, data_dir)
-    panes = windows.keyword_panes(inputs.comments(), inputs.keyword_rules())
+    panes = windows.keyword_panes(windows.timed_keywords(inputs.comments(), inputs.keyword_rules()))
     return windows.top_keywords_per_window(windows.windows_from_panes(panes))

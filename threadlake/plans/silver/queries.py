@@ -13,9 +13,7 @@ from threadlake.sources.lake import scratch_lake
 
 def bronze_to_silver(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild both clean tables; the number of rows and ids in each table of both layers."""
-    bronze, silver = Inputs(spark, data_dir).bronze, scratch_lake(spark).silver
-    jobs.rebuild_silver(bronze, silver)
-    return jobs.verify_silver(bronze, silver)
+    return jobs.run_cleaning(Inputs(spark, data_dir).bronze, scratch_lake(spark).silver)
 
 
 def silver_stories(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from pyspark.sql import SparkSession
 
+from threadlake.streaming.state import STATE_ON_DISK
+
 COMMON_SETTINGS = {
     "spark.app.name": "threadlake",
     "spark.sql.session.timeZone": "UTC",
@@ -11,22 +13,14 @@ COMMON_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
-ROCKSDB_STATE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 PLAIN_CHECKPOINT_FILES = (
     "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
 )
 
 
 def cluster_session() -> SparkSession:
-    """A session on the master that `spark-submit` names.
-
-    Streams keep their state in RocksDB, since the open windows of a long backlog outgrow a heap.
-    """
-    settings = {
-        "spark.sql.streaming.stateStore.providerClass": ROCKSDB_STATE,
-        "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    }
-    return SparkSession.builder.config(map=COMMON_SETTINGS | settings).getOrCreate()
+    """A session on the master that `spark-submit` names, with stream state off the heap."""
+    return SparkSession.builder.config(map=COMMON_SETTINGS | STATE_ON_DISK).getOrCreate()
 
 
 def local_session(cores: int, memory: str = "8g") -> SparkSession:

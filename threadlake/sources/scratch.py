@@ -34,7 +34,8 @@ def materialize(rows: DataFrame) -> DataFrame:
     This cuts the lineage in a way that survives lost executors, and gives later joins a true
     size to plan with.
     """
-    return _written(rows, new_folder(rows.sparkSession))
+    spark = rows.sparkSession
+    return written(rows, Location(spark, f"{new_folder(spark)}/rows"))
 
 
 @contextmanager
@@ -42,9 +43,10 @@ def materialized(rows: DataFrame) -> Iterator[DataFrame]:
     """`materialize` for the length of a `with` block, so that a stream leaves no pile behind."""
     spark = rows.sparkSession
     with Location(spark, shared_folder(spark)).new_draft() as folder:
-        yield _written(rows, folder.path)
+        yield written(rows, folder / "rows")
 
 
-def _written(rows: DataFrame, folder: str) -> DataFrame:
-    rows.write.parquet(f"{folder}/rows")
-    return rows.sparkSession.read.schema(rows.schema).parquet(f"{folder}/rows")
+def written(rows: DataFrame, target: Location) -> DataFrame:
+    """Write `rows` to a path that does not exist yet, and read them back."""
+    rows.write.parquet(target.path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(target.path)

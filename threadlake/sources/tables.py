@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from threadlake.sources.files import Location
+from threadlake.sources.scratch import written
 
 # A mergeable table deals runs of consecutive ids out to a fixed number of folders. Changing
 # either number needs a rebuild of the tables that were written with it.
@@ -139,11 +140,10 @@ class BatchTable(Table):
         target = self.location / f"batch_no={batch_no}"
         if target.exists():
             return
+        rows = make_rows().select(*(name for name in self.columns if name != "batch_no"))
         with self.location.new_draft() as draft:
-            rows = make_rows().select(*(name for name in self.columns if name != "batch_no"))
-            rows.write.parquet(draft.path)
-            if not self.spark.read.schema(rows.schema).parquet(f"{draft.path}/part-*").isEmpty():
-                draft.move_to(target)
+            if not written(rows, draft / "rows").isEmpty():
+                (draft / "rows").move_to(target)
 
 
 class DailyTable(Table):

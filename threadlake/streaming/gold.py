@@ -11,6 +11,7 @@ from threadlake.operators.keywords import KeywordRules
 from threadlake.operators.sentiment import Labeller, sum_tallies
 from threadlake.sources.tables import BatchTable, DailyTable, Table
 from threadlake.streaming.running import start_appending, start_closed_windows, start_per_batch
+from threadlake.streaming.state import SMALL_STATE, state_for_backlog
 
 
 def start_labelling(
@@ -29,19 +30,21 @@ def start_sentiment_windows(
 ) -> StreamingQuery:
     """Append the sentiment tally of each window once it closes; later comments are dropped.
 
-    Without `label` the comments must carry their labels already.
+    Without `label` the comments must carry their labels already. The state is one row per open
+    window, however many comments there are.
     """
     stream = comments.stream(target.progress)
     labelled = label(stream) if label else stream
-    return start_closed_windows(windows.sentiment_windows(labelled), target, every)
+    return start_closed_windows(windows.sentiment_windows(labelled), target, every, SMALL_STATE)
 
 
 def start_closed_keyword_windows(
     comments: Table, target: Table, rules: KeywordRules, every: str | None = None
 ) -> StreamingQuery:
     """Append the keyword counts of each sliding window once it closes, and then forget it."""
-    counts = windows.keyword_windows(comments.stream(target.progress), rules)
-    return start_closed_windows(counts, target, every)
+    uses = windows.timed_keywords(comments.stream(target.progress), rules)
+    state = state_for_backlog(comments.read())
+    return start_closed_windows(windows.keyword_windows(uses), target, every, state)
 
 
 def start_complete_keyword_windows(
@@ -56,14 +59,14 @@ def start_complete_keyword_windows(
     panes = target.working_table("panes", schemas.KEYWORD_PANES)
 
     def add_batch(batch: DataFrame, batch_id: int) -> None:
-        counts = windows.keyword_panes(batch, rules).withColumn("batch_no", F.lit(batch_id))
+        counts = windows.keyword_panes(batch).withColumn("batch_no", F.lit(batch_id))
         panes.replace_partitions(counts.hint("rebalance", "day"), "day", "batch_no")
         days = panes.location.partition_values("day", holding=f"batch_no={batch_id}")
         totals = windows.windows_from_panes(panes.read_partitions("day", days))
         target.replace_partitions(totals, "day")
 
-    timed = comments.stream(target.progress).select("id", "posted_at", "text_clean")
-    return start_per_batch(timed, target, add_batch, every)
+    uses = windows.timed_keywords(comments.stream(target.progress), rules)
+    return start_per_batch(uses, target, add_batch, every)
 
 
 def start_domain_totals(

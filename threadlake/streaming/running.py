@@ -1,13 +1,14 @@
 """Starting streams into tables, waiting for them and reporting on them."""
 
 import logging
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from threadlake.sources.tables import BatchTable, Table
+from threadlake.streaming.state import session_settings
 
 log = logging.getLogger(__name__)
 
@@ -88,10 +89,13 @@ def start_appending(
     return start_per_batch(rows, target, append, every)
 
 
-def start_closed_windows(windows: DataFrame, target: Table, every: str | None) -> StreamingQuery:
+def start_closed_windows(
+    windows: DataFrame, target: Table, every: str | None, state: Mapping[str, str]
+) -> StreamingQuery:
     """Append each window to `target` exactly once, when the watermark has passed its end."""
-    writer = windows.writeStream.format("parquet").outputMode("append")
-    return _configured(writer, target, every).start(target.path)
+    writer = _configured(windows.writeStream.format("parquet").outputMode("append"), target, every)
+    with session_settings(target.spark, state):
+        return writer.start(target.path)
 
 
 def _configured(writer: DataStreamWriter, target: Table, every: str | None) -> DataStreamWriter:

@@ -1,0 +1,49 @@
+"""Fitting a stream's state store to its state.
+
+A stream copies these settings from the session when it first starts, and its checkpoint keeps
+them from then on.
+"""
+
+import threading
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
+
+from pyspark.sql import DataFrame, SparkSession
+
+from threadlake.operators.joins import estimated_bytes
+
+# State partitions are never merged, and each commits files on every trigger.
+SMALL_STATE = {"spark.sql.shuffle.partitions": "8"}
+STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+# The keyword windows of this much compressed text fill up to 1.5 GB of heap.
+HEAP_BACKLOG_BYTES_PER_CORE = 10 * 2**20
+
+_settings_lock = threading.Lock()
+
+
+def state_for_backlog(backlog: DataFrame) -> Mapping[str, str]:
+    """Keep state on disk if the first batch, which holds every window at once, is a large one."""
+    cores = backlog.sparkSession.sparkContext.defaultParallelism
+    return STATE_ON_DISK if estimated_bytes(backlog) > cores * HEAP_BACKLOG_BYTES_PER_CORE else {}
+
+
+@contextmanager
+def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Change settings for just as long as it takes to start a stream."""
+    with _settings_lock:
+        usual = {key: spark.conf.get(key, None) for key in settings}
+        try:
+            for key, value in settings.items():
+                spark.conf.set(key, value)
+            yield
+        finally:
+            for key, value in usual.items():
+                if value is None:
+                    spark.conf.unset(key)
+                else:
+                    spark.conf.set(key, value)
