@@ -38,12 +38,21 @@ def test_plain_text():
     assert_maps(markup.plain_text, "string", expected)
 
 
-def test_visible_text_is_what_cleaning_leaves():
+def test_random_markup_is_cleaned_by_the_plain_rules():
+    def by_the_rules(html):
+        spaced = re.sub(r"\s+", " ", re.sub(markup.TAG, " ", html))
+        return spaced.replace("&amp;", "&").replace("&lt;", "<").strip(" ")
+
     choose = random.Random(1).choices
-    parts = ["<", ">", " ", "\n", "a", "<p>", "&lt;"]
-    values = ["".join(choose(parts, k=size % 6)) for size in range(2000)] + [None, "<p> " * 50_000]
-    cleaned = apply(markup.plain_text, "string", values)
-    assert apply(markup.has_visible_text, "string", values) == [bool(each) for each in cleaned]
+    parts = ["<", ">", " ", "\n", "a", "$1\\", "<p>", "&amp;", "lt;"]
+    values = ["".join(choose(parts, k=size % 9)) for size in range(4000)] + ["<p> " * 50_000]
+    wanted = [by_the_rules(value) for value in values]
+    assert apply(markup.plain_text, "string", values) == wanted
+    assert apply(markup.has_visible_text, "string", [*values, None]) == [*map(bool, wanted), False]
+
+
+def test_a_million_unclosed_brackets_do_not_stall_cleaning():
+    assert apply(markup.plain_text, "string", ["<p>" + "<" * 1_000_000]) == ["<" * 1_000_000]
 
 
 def test_link_domain():
@@ -70,13 +79,14 @@ def test_sentences_end_at_a_space_after_an_end_mark():
     assert apply(text.sentences, "string", [" ".join(pieces)]) == [pieces]
 
 
-def test_match_spans_count_code_points():
-    def number_spans(value):
-        return text.match_spans(text.cut_at_matches(value, r"\d+"))
+def test_match_positions_count_code_points():
+    def numbers_with_starts(value):
+        pieces = text.cut_at_matches(value, r"\d+")
+        return F.arrays_zip(text.match_starts(pieces), text.matched_pieces(pieces))
 
-    values = ["", "no", "1", "12 \N{GRINNING FACE}3x45", "7 " * 300]
+    values = ["", "no", "1", "12 \N{GRINNING FACE}3\n45", "7 " * 300]
     wanted = [[(match.start() + 1, match[0]) for match in re.finditer(r"\d+", v)] for v in values]
-    assert apply(number_spans, "string", values) == wanted
+    assert apply(numbers_with_starts, "string", values) == wanted
 
 
 def test_running_sum_at_every_length():

@@ -78,10 +78,10 @@ def test_mentions_agree_with_a_plain_scan(size_limit):
 
 def test_a_very_long_text_is_searched_to_its_end(size_limit):
     find = Gazetteer(samples.frame(schemas.ENTITY_NAMES, samples.NAMES), size_limit)
-    text = ("plain words " * 20 + "by Ada Quill or Bo Tarn, ") * 2_000 + "Acme"
+    text = "plain words by Ada Quill or Bo Tarn, " * 10_000 + "Acme"
     mentions = rows_of(find(samples.texts(text)).select("start_pos", "entity_text"))
-    assert len(mentions) == 2_001 and mentions[-1] == (len(text) - 3, "Acme")
-    assert rows_of(count_unlisted(samples.texts(text), find)) == [("Bo Tarn", "MISC", 2_000, 1)]
+    assert len(mentions) == 10_001 and mentions[-1] == (len(text) - 3, "Acme")
+    assert rows_of(count_unlisted(samples.texts(text), find)) == [("Bo Tarn", "MISC", 10_000, 1)]
 
 
 def test_mean_vectors_skip_unknown_words_and_broken_vectors(size_limit):

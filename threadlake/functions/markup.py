@@ -9,6 +9,12 @@ TAG = r"<[^>]+>"
 ENTITIES = {"&#x27;": "'", "&#x2F;": "/", "&quot;": '"', "&amp;": "&", "&lt;": "<", "&gt;": ">"}
 LINK_DOMAIN = r"https?://(?:www\.)?([^/]+)"
 
+# The text up to the next tag, and that tag. Being tied to the end of the previous match, it gives
+# up at the first "<" that is never closed; searching on from each would take quadratic time.
+UP_TO_NEXT_TAG = rf"\G((?:[^<]++|<>)*+){TAG}"
+# A run of white space, unless it is a single space already.
+UNEVEN_SPACE = r"\s(?:\s+|(?<! ))"
+
 
 def plain_text(html: Column) -> Column:
     """The text without tags, with single spaces and decoded entities; '' for null.
@@ -16,8 +22,9 @@ def plain_text(html: Column) -> Column:
     Many texts have no tags or no entities, and a byte search is far cheaper than the step that
     it lets them skip.
     """
-    untagged = F.when(html.contains("<"), F.regexp_replace(html, TAG, " ")).otherwise(html)
-    spaced = F.trim(F.regexp_replace(untagged, r"\s+", " "))
+    tags_as_spaces = F.regexp_replace(html, UP_TO_NEXT_TAG, "$1 ")
+    untagged = F.when(html.contains("<"), tags_as_spaces).otherwise(html)
+    spaced = F.trim(F.regexp_replace(untagged, UNEVEN_SPACE, " "))
     decoded = spaced
     for entity, character in ENTITIES.items():
         decoded = F.replace(decoded, F.lit(entity), F.lit(character))

@@ -45,13 +45,10 @@ def piece_ends(pieces: Column) -> Column:
     return running_sum(F.transform(pieces, lambda piece: F.length(piece)), F.size(pieces))
 
 
-def match_spans(pieces: Column) -> Column:
-    """The `start` position and `text` of each match among the pieces from `cut_at_matches`."""
-
-    def span(piece: Column, end: Column) -> Column:
-        return F.struct((end - F.length(piece) + 1).alias("start"), piece.alias("text"))
-
-    return matched_pieces(F.zip_with(pieces, piece_ends(pieces), span))
+def match_starts(pieces: Column) -> Column:
+    """The 1-based position of each match among the pieces from `cut_at_matches`."""
+    starts = F.zip_with(pieces, piece_ends(pieces), lambda piece, end: end - F.length(piece) + 1)
+    return matched_pieces(starts)
 
 
 def letter_runs(text: Column) -> Column:

@@ -1,15 +1,15 @@
 """Named entities in comments, and the reports on them."""
 
 from collections.abc import Callable, Sequence
+from string import ascii_letters, ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from threadlake.functions.text import cut_at_matches, match_spans
+from threadlake.functions.text import matched_pieces, matches
 from threadlake.operators.changes import feed_rows
 from threadlake.operators.counting import uses_and_comments
 from threadlake.operators.gazetteer import Gazetteer
-from threadlake.operators.rows import computed_once
 from threadlake.operators.sentiment import tally
 
 # Turns rows of `id` and `text_clean` into rows of `id`, `start_pos`, `entity_text` and
@@ -46,28 +46,33 @@ def mention_sentiment(
     labelled: DataFrame, gazetteer: Gazetteer, min_comments: int = 5
 ) -> DataFrame:
     """The tally of the comments that mention each entity, each comment counted once."""
-    name = F.explode(F.array_distinct("mention_texts"))
-    named = gazetteer.add_mentions(labelled).withColumn("entity_text", name)
+    name = F.explode(F.array_distinct(matched_pieces(F.col("pieces"))))
+    named = gazetteer.cut_at_mentions(labelled).withColumn("entity_text", name)
     tallies = tally(named, "entity_text").where(F.col("comment_count") >= min_comments)
     return gazetteer.names.join(tallies, "entity_text")
 
 
 def count_unlisted(comments: DataFrame, gazetteer: Gazetteer) -> DataFrame:
-    """Stretches of capitalised words that touch no listed name: candidates for the list."""
+    """Stretches of capitalised words that touch no listed name: candidates for the list.
 
-    def starts_before_end(span: Column, other: Column) -> Column:
-        return span["start"] < other["start"] + F.length(other["text"])
+    In a copy of the text, every letter of a mention is swapped for another of its case. The copy
+    has its stretches in the same places, and just those that touch no mention still read the same.
+    """
+
+    def swap_in_mention(piece: Column, at: Column) -> Column:
+        swapped = F.translate(piece, ascii_letters, ascii_lowercase[::-1] + ascii_uppercase[::-1])
+        return F.when(at % 2 == 1, swapped).otherwise(piece)
 
-    def is_unlisted(stretch: Column) -> Column:
-        return ~F.exists(
-            "mention_spans",
-            lambda name: starts_before_end(name, stretch) & starts_before_end(stretch, name),
-        )
+    def stretches(pieces: Column) -> Column:
+        return matches(F.array_join(pieces, ""), CAPITALISED_STRETCH)
 
-    pieces = cut_at_matches(F.col("text_clean"), CAPITALISED_STRETCH).alias("pieces")
-    both = computed_once(gazetteer.add_mentions(comments).select("mention_spans", pieces))
-    stretches = F.filter(match_spans(F.col("pieces")), is_unlisted)
-    unlisted = both.select(stretches["text"].alias("unlisted"))
+    unchanged = F.zip_with(
+        stretches(F.col("pieces")),
+        stretches(F.transform("pieces", swap_in_mention)),
+        lambda original, copy: F.when(original == copy, original),
+    )
+    cut = gazetteer.cut_at_mentions(comments)
+    unlisted = cut.select(F.array_compact(unchanged).alias("unlisted"))
     counts = uses_and_comments(unlisted, "unlisted", "entity_text", "mentions")
     return counts.withColumn("entity_type", F.lit(UNKNOWN_TYPE)).select(
         *ENTITY_KEY, "mentions", "comment_count"

@@ -6,7 +6,8 @@ from itertools import groupby
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from threadlake.functions import text
+from threadlake.functions.arrays import shifted
+from threadlake.functions.text import cut_at_matches, match_starts, matched_pieces, matches
 from threadlake.operators.joins import lookup_join
 from threadlake.operators.word_maps import entries_if_small
 
@@ -30,11 +31,14 @@ class Gazetteer:
 
     def __call__(self, comments: DataFrame) -> DataFrame:
         """The comments' rows once per mention, or once with `start_pos` 0 if there is none."""
-        spans = F.posexplode_outer("mention_texts").alias("at", "entity_text")
-        start = F.coalesce(F.get("mention_spans", "at")["start"], F.lit(0)).alias("start_pos")
+        pieces = F.col("pieces")
+        names = F.posexplode_outer("names").alias("at", "entity_text")
+        start = F.coalesce(F.get("starts", "at"), F.lit(0)).alias("start_pos")
+        # Positions have a column of their own, which Spark drops if a query does not use it.
         mentions = (
-            self.add_mentions(comments)
-            .select("*", spans)
+            self.cut_at_mentions(comments)
+            .withColumns({"names": matched_pieces(pieces), "starts": match_starts(pieces)})
+            .select("*", names)
             .select(*comments.columns, start, "entity_text")
         )
         if self._pattern is None:
@@ -43,59 +47,52 @@ class Gazetteer:
             typed = mentions.join(F.broadcast(self.names), "entity_text", "left")
         return typed.select(*mentions.columns, "entity_type")
 
-    def add_mentions(self, comments: DataFrame) -> DataFrame:
-        """Add the array `mention_texts`, and `mention_spans` with each one's `start` and `text`.
-
-        Positions cost extra, and are only worked out if a query goes on to use them.
-        """
-        if self._pattern is None:
-            found = comments.join(self._spans_by_join(comments), "id", "left")
-            spans = F.coalesce("spans", F.array())
-            texts = spans["text"]
-        else:
-            pieces = text.cut_at_matches(F.col("text_clean"), self._pattern)
-            found = comments.withColumn("pieces", pieces)
-            texts, spans = text.matched_pieces(F.col("pieces")), text.match_spans(F.col("pieces"))
-        added = (texts.alias("mention_texts"), spans.alias("mention_spans"))
-        return found.select(*comments.columns, *added)
-
-    def _spans_by_join(self, comments: DataFrame) -> DataFrame:
-        names = self.names.select(F.col("entity_text").alias("text"))
-        longest = (
-            lookup_join(self._n_grams(comments), names, "text")
-            .groupBy("id", "start")
-            .agg(F.max("text").alias("text"))
+    def cut_at_mentions(self, comments: DataFrame) -> DataFrame:
+        """Add `pieces`: the text before the first mention, the mention, the text to the next..."""
+        if self._pattern is not None:
+            return comments.withColumn("pieces", cut_at_matches(F.col("text_clean"), self._pattern))
+        split = comments.withColumn("parts", matches(F.col("text_clean"), TOKEN_OR_GAP))
+        cuts = F.concat(F.array(F.lit(0)), F.coalesce("cuts", F.array()), F.array(F.size("parts")))
+        pieces = F.array_compact(F.zip_with(cuts, shifted(cuts, 1), _parts_between))
+        cut = split.join(self._cuts_by_join(split), "id", "left")
+        return cut.select(*comments.columns, pieces.alias("pieces"))
+
+    def _cuts_by_join(self, split: DataFrame) -> DataFrame:
+        """Per comment, the indexes into `parts` at which its mentions begin and end."""
+        part_count = F.size(matches(F.col("entity_text"), TOKEN_OR_GAP))
+        sizes = F.lit(self.names.agg(F.collect_set(part_count)).first()[0]).cast("array<int>")
+
+        def stretches_from(part: Column, begin: Column) -> Column:
+            def stretch(size: Column) -> Column:
+                end = F.least(begin + size, F.size("parts"))
+                text = _parts_between(begin, end).alias("entity_text")
+                return F.struct(begin.alias("begin"), end.alias("end"), text)
+
+            return F.when(part.rlike(r"\A\p{Alnum}"), F.transform(sizes, stretch))
+
+        stretches = F.flatten(F.array_compact(F.transform("parts", stretches_from)))
+        in_order = F.sort_array(F.collect_list(F.array("begin", "end")))
+        return (
+            lookup_join(split.select("id", F.inline(stretches)), self.names, "entity_text")
+            .groupBy("id", "begin")
+            .agg(F.max("end").alias("end"))
+            .groupBy("id")
+            .agg(_without_overlaps(in_order).alias("cuts"))
         )
-        candidates = F.sort_array(F.collect_list(F.struct("start", "text")))
-        return longest.groupBy("id").agg(_without_overlaps(candidates).alias("spans"))
 
-    def _n_grams(self, comments: DataFrame) -> DataFrame:
-        """Every stretch of `text` with as many tokens as some name has, and its `start`."""
-        piece_count = F.size(text.matches(F.col("entity_text"), TOKEN_OR_GAP))
-        sizes = self.names.agg(F.collect_set(piece_count)).first()[0]
-        pieces = F.col("pieces")
 
-        def opening(end: Column, at: Column) -> Column:
-            joined = F.array(*(F.array_join(F.slice(pieces, at + 1, size), "") for size in sizes))
-            on_token = F.when(pieces[at].rlike(r"\A\p{Alnum}"), joined.cast("array<string>"))
-            start = end - F.length(pieces[at]) + 1
-            return F.struct(start.alias("start"), on_token.alias("stretches"))
-
-        return (
-            comments.withColumn("pieces", text.matches(F.col("text_clean"), TOKEN_OR_GAP))
-            .select("id", F.inline(F.transform(text.piece_ends(pieces), opening)))
-            .select("id", "start", F.explode("stretches").alias("text"))
-        )
+def _parts_between(begin: Column, end: Column) -> Column:
+    return F.array_join(F.slice("parts", begin + 1, end - begin), "")
 
 
 def _without_overlaps(spans: Column) -> Column:
-    def keep_if_free(kept: Column, span: Column) -> Column:
-        last = F.try_element_at(kept, F.lit(-1))
-        overlaps = span["start"] < last["start"] + F.length(last["text"])
-        return F.when(overlaps, kept).otherwise(F.array_append(kept, span))
+    """From sorted [begin, end] pairs, the bounds of each that begins after the last one taken."""
+
+    def take_if_free(cuts: Column, span: Column) -> Column:
+        overlaps = span[0] < F.try_element_at(cuts, F.lit(-1))
+        return F.when(overlaps, cuts).otherwise(F.concat(cuts, span))
 
-    nothing = F.array().cast("array<struct<start: int, text: string>>")
-    return F.aggregate(spans, nothing, keep_if_free)
+    return F.aggregate(spans, F.array().cast("array<int>"), take_if_free)
 
 
 def _name_pattern(names: list[str]) -> str:
