@@ -147,9 +147,15 @@ def test_learned_mentions_are_stretches_of_text_and_cover_the_listed_names(spark
     mentions = defined_rows(small, "comment_entities", "* EXCLUDE (author)")
     listed = {row for row in mentions if row[1]}
     assert len(found & listed) >= max(0.9 * len(listed), 0.75 * len(found))
+    counts = {row[:2]: row[2] for row in rows_of(queries.learned_gold_entities(spark, small))}
+    assert counts == Counter(row[2:] for row in found)
 
 
-def test_a_saved_tagger_finds_a_name_it_never_saw(spark, awkward_dir, tmp_path):
+@pytest.mark.parametrize("broadcast_limit", [2**20, 0])
+def test_a_saved_tagger_finds_a_name_it_never_saw(
+    spark, awkward_dir, tmp_path, monkeypatch, no_broadcast, broadcast_limit
+):
+    monkeypatch.setattr("threadlake.models.tagger.MAX_BROADCAST_BYTES", broadcast_limit)
     fit_tagger(Inputs(spark, awkward_dir).language.tagged.read()).save(str(tmp_path / "tagger"))
     find = NameTagger.load(spark, str(tmp_path / "tagger"))
     found = rows_of(find(samples.texts("\N{GRINNING FACE}! I met Zoë Vane.", "...")))

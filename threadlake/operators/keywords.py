@@ -75,8 +75,8 @@ def with_keywords(comments: DataFrame, rules: KeywordRules) -> DataFrame:
 def keyword_uses(comments: DataFrame, rules: KeywordRules, *kept: str) -> DataFrame:
     """One row per use of a `keyword`, with the comment's `kept` columns."""
     uses = rules.word_map.add_value(word_uses(comments, "id", *kept))
-    keywords = uses.select(*kept, _keyword(F.col("word"), F.col("value")).alias("keyword"))
-    return keywords.where(F.col("keyword").isNotNull())
+    keyword = F.explode(_replacement(F.col("word"), F.col("value")))
+    return uses.select(*kept, keyword.alias("keyword"))
 
 
 def is_reported() -> Column:
@@ -104,5 +104,9 @@ def top_keywords(comments: DataFrame, rules: KeywordRules, limit: int = TOP_KEYW
     )
 
 
-def _keyword(word: Column, replacement: Column) -> Column:
-    return F.get(F.coalesce(replacement, F.array(word)), 0)
+def _replacement(word: Column, rule: Column) -> Column:
+    return F.coalesce(rule, F.array(word))
+
+
+def _keyword(word: Column, rule: Column) -> Column:
+    return F.get(_replacement(word, rule), 0)

@@ -21,7 +21,8 @@ LANES_PER_DAY = 64
 def sentiment_windows(labelled: DataFrame) -> DataFrame:
     """The tally of each tumbling window. A stream forgets a window once it has closed."""
     window = F.window("event_time", _minutes(SENTIMENT_WINDOW))
-    return _flattened(tally(_watermarked(labelled), window)).withColumnsRenamed(RATIO_COLUMNS)
+    tallies = tally(_watermarked(_timed(labelled)), window)
+    return _flattened(tallies).withColumnsRenamed(RATIO_COLUMNS)
 
 
 def account_for_comments(comments: DataFrame, closed_windows: DataFrame) -> DataFrame:
@@ -43,8 +44,8 @@ def account_for_comments(comments: DataFrame, closed_windows: DataFrame) -> Data
 
 
 def timed_keywords(comments: DataFrame, rules: KeywordRules) -> DataFrame:
-    """One row per use of a `keyword`, with its comment's `posted_at`."""
-    return keyword_uses(comments, rules, "posted_at")
+    """One row per use of a `keyword`, with its comment's posting time as `event_time`."""
+    return keyword_uses(_timed(comments), rules, "event_time")
 
 
 def keyword_windows(uses: DataFrame) -> DataFrame:
@@ -60,7 +61,7 @@ def keyword_panes(uses: DataFrame) -> DataFrame:
     Panes do not overlap, so each use is counted once and not five times. A pane is listed under
     each `day` on which one of its windows starts, so that every day can be finished on its own.
     """
-    pane = F.window(instant_from_utc(F.col("posted_at")), _minutes(KEYWORD_SLIDE))
+    pane = F.window("event_time", _minutes(KEYWORD_SLIDE))
     start = F.col("pane_start")
     first_window_start = start - _interval(KEYWORD_WINDOW - KEYWORD_SLIDE)
     days = F.array_distinct(F.array(first_window_start.cast("date"), start.cast("date")))
@@ -107,9 +108,12 @@ def _interval(minutes: int) -> Column:
     return F.expr(f"INTERVAL {minutes} MINUTES")
 
 
-def _watermarked(rows: DataFrame) -> DataFrame:
-    posted = rows.where(F.col("posted_at").isNotNull())
-    timed = posted.withColumn("event_time", instant_from_utc(F.col("posted_at")))
+def _timed(comments: DataFrame) -> DataFrame:
+    posted = comments.where(F.col("posted_at").isNotNull())
+    return posted.withColumn("event_time", instant_from_utc(F.col("posted_at")))
+
+
+def _watermarked(timed: DataFrame) -> DataFrame:
     return timed.withWatermark("event_time", _minutes(WATERMARK_DELAY))
 
 
