@@ -65,7 +65,7 @@ TEXTS = [
     "The tool is good.<p>Running it was fine! Really? Yes",
     "<i>BAD</i>, bad &amp;lt;awful&amp;gt; &quot;meh&quot; &#x27;a&#x2F;b&#x27; &nbsp;&#39;",
     "Port Acme Labs Cloud and Acme Labs Clouds, Acme  Labs; xAcme Acme_1 acme",
-    "Ada Quill Ada Quill Ada. Dear Ada Quill met Bo Tarn and Bo Tarn, not Bo TARN or Bo Tarn2",
+    "Ada Quill Ada Quill Ada. Dear Ada Quill met Bo Tarn and Bo Tarn-Vane, not Bo TARN or Bo Tarn2",
     "\N{GRINNING FACE} caf\N{LATIN SMALL LETTER E WITH ACUTE}Acme \N{KELVIN SIGN}ind kind good",
     "\N{LATIN CAPITAL LETTER I WITH DOT ABOVE}s it\N{NO-BREAK SPACE}bad?\tgood\r\n\x0b\x0cC++ 1<2",
     "Bank of Upper Acme East 2 sells the iGadget 2, not the iGadget 22. Bank of Upper Acme West",

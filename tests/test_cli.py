@@ -41,6 +41,7 @@ def test_the_commands_build_every_layer(spark, test_data, tmp_path, capsys):
     run("live", "--models", models)
     assert all(panel.count() for panel in Dashboard(gold).panels().values())
     assert "trending" in run("dashboard")
+    assert "dropped_late" in run("audit")
 
     run("features")
     ids = bronze.comments.read().select("id").dropna().distinct().count()

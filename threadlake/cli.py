@@ -3,10 +3,11 @@
 import argparse
 import inspect
 import logging
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from threadlake.jobs.audit import audit_reports
 from threadlake.jobs.bronze import import_items
 from threadlake.jobs.dashboard import Dashboard
 from threadlake.jobs.gold import refresh_entities, run_enrichment
@@ -119,9 +120,11 @@ class Commands:
 
     def dashboard(self, rows: int = 30) -> None:
         """Print the dashboard's panels."""
-        for title, panel in Dashboard(self._gold).panels().items():
-            print(title)
-            panel.show(rows, truncate=False)
+        _show_all(Dashboard(self._gold).panels(), rows)
+
+    def audit(self, rows: int = 20) -> None:
+        """Print the versions and health of bronze, and what was dropped on the way from it."""
+        _show_all(audit_reports(self._bronze, self._silver, self._gold), rows)
 
     def sql(self, statement: str, rows: int = 20) -> None:
         """Answer a SQL statement from the wide silver tables."""
@@ -146,6 +149,12 @@ class Commands:
         return KeywordRules(self._language.stop_words.read(), self._language.lemmas.read())
 
 
+def _show_all(reports: Mapping[str, DataFrame], rows: int) -> None:
+    for title, report in reports.items():
+        print(title)
+        report.show(rows, truncate=False)
+
+
 def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="threadlake", description=__doc__)
     parser.add_argument("--lake", default="lake", help="the folder of the layers")

@@ -1,8 +1,10 @@
 WITH capitalised AS (
-    SELECT *, start_pos IS DISTINCT FROM lag(start_pos + length(piece) + 1) OVER in_text AS opens
+    SELECT *,
+           (lag(piece) OVER in_text = ' '
+            AND regexp_full_match(lag(piece, 2) OVER in_text, '[A-Z][a-z]+')) IS NOT TRUE AS opens
     FROM $placed_pieces
-    WHERE regexp_full_match(piece, '[A-Z][a-z]+')
-    WINDOW in_text AS (PARTITION BY id ORDER BY start_pos)
+    WINDOW in_text AS (PARTITION BY id ORDER BY piece_no)
+    QUALIFY regexp_full_match(piece, '[A-Z][a-z]+')
 ),
 stretches AS (
     SELECT id, min(start_pos) AS first_pos, string_agg(piece, ' ' ORDER BY start_pos) AS name
