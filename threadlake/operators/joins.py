@@ -3,6 +3,13 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from threadlake.operators.rows import unused_name
+
+
+def lane_count(rows: DataFrame) -> int:
+    """Into how many parts a hot key is dealt, so that every reducer gets a few of them."""
+    return 4 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
 
 def estimated_bytes(table: DataFrame) -> int:
     """The size that Spark's planner expects, from file sizes; no job is run."""
@@ -26,7 +33,7 @@ def lookup_join(
     """
     if fits_broadcast(table):
         return rows.join(table, key, how)
-    lanes = 4 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    dealt = rows.withColumn("lane", F.pmod(F.xxhash64(spread_by), F.lit(lanes)))
-    per_lane = dealt.select(key, "lane").distinct().join(table, key)
-    return dealt.join(per_lane, [key, "lane"], how).drop("lane")
+    lane = unused_name(rows, "lane")
+    dealt = rows.withColumn(lane, F.pmod(F.xxhash64(spread_by), F.lit(lane_count(rows))))
+    per_lane = dealt.select(key, lane).distinct().join(table, key)
+    return dealt.join(per_lane, [key, lane], how).drop(lane)

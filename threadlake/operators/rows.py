@@ -20,3 +20,11 @@ def computed_once(rows: DataFrame) -> DataFrame:
     is. Packing each row and unpacking it again is a step that the optimizer does not look through.
     """
     return rows.select(F.inline(F.array(F.struct(*rows.columns))))
+
+
+def unused_name(rows: DataFrame, stem: str) -> str:
+    """A name for a working column that none of the columns of `rows` has, in any case."""
+    taken = {name.lower() for name in rows.columns}
+    while stem in taken:
+        stem += "_"
+    return stem
