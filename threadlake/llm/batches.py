@@ -18,15 +18,14 @@ def offsets_of(sizes: np.ndarray) -> np.ndarray:
     return np.concatenate([[0], np.cumsum(sizes, dtype=np.int64)])
 
 
-def chunks(values: pa.Array) -> Iterator[slice]:
-    """Runs of rows of about `CHUNK_BYTES`, which bound a task's working memory. No row is cut."""
-    ends = offsets_of(pc.binary_length(values).fill_null(0).to_numpy())
-    cuts = np.flatnonzero(np.diff(ends[:-1] // CHUNK_BYTES)) + 1
-    return (slice(*run) for run in pairwise([0, *cuts.tolist(), len(values)]))
-
-
-def by_chunks(convert: Callable[[pa.Array], pa.Array], values: pa.Array) -> pa.Array:
-    return pa.concat_arrays([convert(values[rows]) for rows in chunks(values)])
+def by_chunks(
+    convert: Callable[[pa.Array], pa.Array], texts: pa.Array, size: int = CHUNK_BYTES
+) -> pa.Array:
+    """Convert runs of whole texts of about `size` bytes, which bounds the working memory."""
+    starts = offsets_of(pc.binary_length(texts).to_numpy())[:-1]
+    cuts = np.flatnonzero(np.diff(starts // size)) + 1
+    runs = pairwise([0, *cuts.tolist(), len(texts)])
+    return pa.concat_arrays([convert(texts[start:end]) for start, end in runs])
 
 
 def flat_bytes(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:

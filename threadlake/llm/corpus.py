@@ -1,9 +1,11 @@
 """The data folder that the ready-made corpus jobs read, and their production settings."""
 
 import os
+from dataclasses import dataclass
 from pathlib import Path
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from threadlake.llm.tokenizer import Tokenizer
 
@@ -13,6 +15,27 @@ END_ID = 0
 ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
+@dataclass(frozen=True)
+class Labelling:
+    """A `column` of the labels table, and which of how many folds of ids is never learned from."""
+
+    column: str
+    folds: int
+    held_out_fold: int
+
+    def is_held_out(self) -> Column:
+        fold = F.crc32(F.col("doc_id").cast("string")) % self.folds
+        return fold.eqNullSafe(self.held_out_fold)
+
+    def training_labels(self, spark: SparkSession, data_dir: str) -> DataFrame:
+        labels = read_table(spark, data_dir, "labels").where(~self.is_held_out())
+        return labels.select("doc_id", F.col(self.column).alias("label"))
+
+
+QUALITY = Labelling("quality", folds=4, held_out_fold=2)
+TOXICITY = Labelling("toxic", folds=3, held_out_fold=1)
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     prepare_session(spark)
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
