@@ -11,10 +11,11 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from threadlake.llm import batches, bpe
-from threadlake.llm.corpus import END_ID, corpus_tokenizer, read_table
+from threadlake.llm import batches, bpe, quality, toxicity
+from threadlake.llm.corpus import END_ID, QUALITY, TOXICITY, corpus_tokenizer, read_table
 from threadlake.llm.embedding_dedup import near_duplicate_vectors
-from threadlake.llm.frames import whole_text
+from threadlake.llm.frames import store, whole_text
+from threadlake.llm.html_extraction import BlockClassifier, extract_main_text
 from threadlake.llm.neighbours import nearest_neighbours
 from threadlake.llm.packing import SEQUENCE_LENGTH, pack_documents
 from threadlake.llm.simhash import near_duplicate_groups
@@ -80,6 +81,37 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     return nearest_neighbours(queries, vectors, NEIGHBOURS)
 
 
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's quality, by a model that has not seen the labels of those `held_out`."""
+    documents = read_table(spark, data_dir, "documents")
+    model = quality.QualityModel.train(documents, QUALITY.training_labels(spark, data_dir))
+    predicted = (F.col("score") >= quality.MIN_SCORE).cast("int").alias("predicted")
+    held_out = QUALITY.is_held_out().alias("held_out")
+    return model.score(documents).select("doc_id", held_out, "score", predicted)
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The article of every web page, as plain text."""
+    pages = read_table(spark, data_dir, "pages")
+    extracted = extract_main_text(pages, BlockClassifier.train(pages))
+    return extracted.select("page_id", "url", "text", "n_chars")
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity, by a model that has not seen the labels of those `held_out`.
+
+    `predicted` uses one threshold for all; `rejected` uses the `threshold` of the language.
+    """
+    documents = read_table(spark, data_dir, "documents")
+    labels = TOXICITY.training_labels(spark, data_dir)
+    model = toxicity.ToxicityModel.train(documents, labels)
+    scores = store(model.score(documents).select("doc_id", "lang", "score"))
+    judged = toxicity.judge(scores, toxicity.calibrate(scores.join(labels, "doc_id")))
+    predicted = (F.col("score") >= toxicity.USUAL_THRESHOLD).cast("int").alias("predicted")
+    held_out = TOXICITY.is_held_out().alias("held_out")
+    return judged.select("doc_id", held_out, "score", predicted, "threshold", "rejected")
+
+
 def _ids_sha256(id_lists: pa.Array) -> pa.Array:
     """The digest of each list's ids, in decimal and joined by commas."""
     ids = id_lists.flatten()
