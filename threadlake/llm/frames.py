@@ -83,3 +83,8 @@ def with_lookup(
     else:
         joined = left.join(right, on, "left")
     return joined.withColumns(columns(F.col(found))).drop(on, found)
+
+
+def set_aside(rows: DataFrame, *columns: str) -> DataFrame:
+    """Just the `columns`, and the whole `row` as a struct that no added column can overwrite."""
+    return rows.select(*columns, F.struct("*").alias("row"))
