@@ -162,6 +162,13 @@ def test_a_saved_tagger_finds_a_name_it_never_saw(
     assert found == [(0, 10, "Zoë Vane", "PERSON"), (1, 0, None, None)]
 
 
+def test_the_tagger_learns_a_name_in_lower_case():
+    tokens, tags = "we moved to redis last year".split(), ["O", "O", "O", "B-PRODUCT", "O", "O"]
+    tagged = samples.frame(schemas.TAGGED_SENTENCES, [(n, tokens, tags, False) for n in range(60)])
+    found = fit_tagger(tagged)(samples.texts(" ".join(tokens), "last year, redis."))
+    assert rows_of(found) == [(0, 13, "redis", "PRODUCT"), (1, 12, "redis", "PRODUCT")]
+
+
 def test_an_untrained_tagger_finds_nothing():
     held_out = samples.frame(schemas.TAGGED_SENTENCES, [(1, ["Ada"], ["B-PERSON"], True)])
     assert fit_tagger(held_out).tag(held_out).first().predicted_tags == ["O"]

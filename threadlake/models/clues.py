@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from threadlake.functions.arrays import shifted
+from threadlake.operators.rows import computed_once
 
 SENTENCE_ENDS = (".", "!", "?", "...")
 NEIGHBOURS = {"left2": -2, "left1": -1, "token": 0, "right1": 1, "right2": 2}
@@ -23,54 +24,55 @@ CLUES = (
     "left1.shape, token.shape, right1.frame, right2.frame",
     "left1.frame, token.shape, right1.frame",
 )
+# The shapes of a token and of its two neighbours.
+SETTING = "left1.shape, token.shape, right1.shape"
 
 
-def possible_name_tokens(texts: DataFrame, *parallel: str) -> DataFrame:
-    """The `tokens` that can be part of a name, one per row with its `id`, place `at` and `clues`.
+def described_tokens(texts: DataFrame, *parallel: str) -> DataFrame:
+    """Every one of the `tokens` with its `id`, its place `at`, its `word` and its `setting`.
 
-    These are tokens with a capital, words that open a sentence, words between two tokens with
-    capitals ("Bank of Somewhere") and numbers after one ("Gadget 2"). The arrays named in
-    `parallel` are unpacked along with the tokens.
+    The rows also have what `clues` needs. The arrays named in `parallel` are unpacked along with
+    the tokens.
     """
+    viewed = computed_once(texts.withColumn("tokens", F.transform("tokens", _views)))
     around = (shifted(F.col("tokens"), by).alias(name) for name, by in NEIGHBOURS.items())
-    unpacked = texts.select("id", F.posexplode(F.arrays_zip(*around, *parallel)).alias("at", "row"))
-    left2, left1, token, right1, right2 = map(F.col, NEIGHBOURS)
-    # Neighbours beyond a sentence end become null, as they are in a training sentence.
+    row = F.posexplode(F.arrays_zip(*around, *parallel)).alias("at", "row")
+    left2, left1, _, right1, right2 = map(F.col, NEIGHBOURS)
+    # There are no neighbours beyond a sentence end, as there are none in a training sentence.
     in_sentence = {
         "left2": F.when(_goes_on(left1) & _goes_on(left2), left2),
         "left1": F.when(_goes_on(left1), left1),
+        "right1": right1,
         "right2": F.when(_goes_on(right1), right2),
     }
-    opens_or_links = left1.isNull() | (_has_capital(left1) & _has_capital(right1))
-    possible = (
-        _has_capital(token)
-        | (opens_or_links & (token != F.upper(token)))
-        | (_is_number(token) & _has_capital(left1))
-    )
-    views = {name: _views(name, f"shapes[{index}]") for index, name in enumerate(NEIGHBOURS)}
-    clues = F.array(*(F.expr(f"xxhash64({number}, {clue})") for number, clue in enumerate(CLUES)))
+    nothing = _views(F.lit(""))
     return (
-        unpacked.select("id", "at", "row.*")
-        .withColumns(in_sentence)
-        .where(possible)
-        .withColumn("shapes", F.transform(F.array(*NEIGHBOURS), _shape))
-        .withColumns(views)
-        .select("id", "at", *parallel, clues.alias("clues"))
+        viewed.select("id", row)
+        .select("id", "at", "row.*")
+        .withColumns({name: F.coalesce(views, nothing) for name, views in in_sentence.items()})
+        .withColumns({"word": F.col("token.word"), "setting": F.expr(f"xxhash64({SETTING})")})
     )
 
 
-def _views(token: str, shape: str) -> Column:
-    word = f"coalesce(lower({token}), '')"
-    frame = f"IF({shape} = 'x', {word}, {shape})"
-    return F.expr(f"struct({word} AS word, {shape} AS shape, {frame} AS frame)")
+def clues() -> Column:
+    """The hashed `CLUES` of a row of `described_tokens`."""
+    return F.array(*(F.expr(f"xxhash64({number}, {clue})") for number, clue in enumerate(CLUES)))
+
+
+def _views(token: Column) -> Column:
+    def with_shape(shape: Column) -> Column:
+        frame = F.when(shape == "x", token).otherwise(shape)
+        return F.struct(F.lower(token).alias("word"), shape.alias("shape"), frame.alias("frame"))
+
+    # Inside a lambda Spark shares no subexpressions, so the shape is bound to a variable.
+    return F.transform(F.array(_shape(token)), with_shape)[0]
 
 
 def _shape(token: Column) -> Column:
     """'x', 'X', 'Xx' or 'xX' for a word, '9' for a number, and any other token as it is."""
     all_upper = token == F.upper(token)
     return (
-        F.when(token.isNull(), "")
-        .when(_is_number(token), "9")
+        F.when(_is_number(token), "9")
         .when(~_has_capital(token), F.when(all_upper, token).otherwise("x"))
         .when(all_upper, "X")
         .when(_has_capital(F.substr(token, F.lit(2))), "xX")
@@ -78,8 +80,8 @@ def _shape(token: Column) -> Column:
     )
 
 
-def _goes_on(token: Column) -> Column:
-    return ~token.isin(*SENTENCE_ENDS)
+def _goes_on(views: Column) -> Column:
+    return ~views["word"].isin(*SENTENCE_ENDS)
 
 
 def _has_capital(token: Column) -> Column:

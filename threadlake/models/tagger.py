@@ -7,34 +7,54 @@ type begins a name, 'I-' continues it and 'O' is outside.
 The model is a table of counts: learning is one aggregation and tagging one join. MLlib's naive
 Bayes is not used because it takes every unseen clue as evidence for the rarest tag, which turns
 much of any unfamiliar text into names. Here an unseen clue counts for nothing.
+
+Most tokens are settled by two lookups: a token is outside if its word was never part of a name and
+it stands in a setting that was often seen, but never with a name in it. Both are learned.
 """
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from threadlake.functions.text import matches, piece_ends
-from threadlake.models.clues import possible_name_tokens
+from threadlake.models.clues import clues, described_tokens
 from threadlake.operators.joins import lookup_join
-from threadlake.sources.scratch import materialize
+from threadlake.sources.scratch import materialize, workspace
 
 OUTSIDE = "O"
 MAX_TAGS = 1_000
 MAX_BROADCAST_BYTES = 200 * 2**20
 # Each clue is credited with this many further sightings, shared out by the tags' frequencies.
 SMOOTHING = 0.1
+MIN_PLAIN_SIGHTINGS = 20
 
 # A token with the spaces before it, so that the pieces of a text add up to the text.
 PIECE = r" *+(?:\p{javaLetterOrDigit}+|\.\.\.|[^ ])"
 
 
+class PlainTokens(NamedTuple):
+    """Each `setting` in which no name was seen, and each `word` that was seen in a name."""
+
+    settings: DataFrame
+    name_words: DataFrame
+
+    def left_open(self, tokens: DataFrame) -> DataFrame:
+        """The described tokens that these do not settle as outside."""
+        settings = self.settings.withColumn("is_plain", F.lit(True))
+        words = self.name_words.withColumn("was_named", F.lit(True))
+        placed = lookup_join(tokens, settings, "setting", "left")
+        return lookup_join(placed, words, "word", "left").where("is_plain IS NULL OR was_named")
+
+
 class NameTagger:
     """An entity finder for comments that can also tag lists of tokens.
 
-    `counts` tells for each `clue` and `tag` in how many training tokens (`count`) they met.
+    `counts` tells for each `clue` and `tag` in how many open training tokens (`count`) they met.
     """
 
-    def __init__(self, counts: DataFrame):
-        self.counts = counts
+    def __init__(self, counts: DataFrame, plain: PlainTokens):
+        self.counts, self.plain = counts, plain
         per_tag = counts.groupBy("tag").agg(F.sum("count"), F.count("*")).take(MAX_TAGS + 1)
         if len(per_tag) > MAX_TAGS:
             raise ValueError(f"the training sentences use more than {MAX_TAGS} different tags")
@@ -84,11 +104,13 @@ class NameTagger:
 
     def save(self, path: str) -> None:
         """Store the model at a new path."""
-        self.counts.write.parquet(path)
+        for name, table in {"counts": self.counts, **self.plain._asdict()}.items():
+            table.write.parquet(f"{path}/{name}")
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "NameTagger":
-        return cls(spark.read.parquet(path))
+        plain = (spark.read.parquet(f"{path}/{name}") for name in PlainTokens._fields)
+        return cls(spark.read.parquet(f"{path}/counts"), PlainTokens(*plain))
 
     def _name_tokens(self, texts: DataFrame, *parallel: str) -> DataFrame:
         """The tokens within names, each with the place and type of its `name`'s first token.
@@ -100,8 +122,9 @@ class NameTagger:
         in_text = Window.partitionBy("id").orderBy(at)
         begins = tag.startswith("B-") | ~F.lag(at).over(in_text).eqNullSafe(at - 1)
         opening = F.when(begins, F.struct(at, F.substr(tag, F.lit(3)).alias("entity_type")))
+        tokens = self.plain.left_open(described_tokens(texts, *parallel))
         return (
-            self._likeliest_tags(possible_name_tokens(texts, *parallel), "id", "at", *parallel)
+            self._likeliest_tags(tokens, "id", "at", *parallel)
             .where(tag != OUTSIDE)
             .withColumn("name", opening)
             .withColumn("name", F.last("name", ignorenulls=True).over(in_text))
@@ -113,11 +136,11 @@ class NameTagger:
         scores = (F.expr(f"nvl(sum({tag}), 0) + ln({prior}D)") for tag, prior in priors.items())
         sightings = self.counts.groupBy("clue").pivot("tag", list(self._priors)).sum("count")
         per_clue = sightings.toDF("clue", *priors).selectExpr("clue", *evidence)
-        clues = tokens.select(*kept, F.explode_outer("clues").alias("clue"))
+        seen = tokens.select(*kept, F.explode_outer(clues()).alias("clue"))
         if self._fits_broadcast:
-            weighed = clues.join(F.broadcast(per_clue), "clue", "left")
+            weighed = seen.join(F.broadcast(per_clue), "clue", "left")
         else:
-            weighed = lookup_join(clues, per_clue, "clue", "left")
+            weighed = lookup_join(seen, per_clue, "clue", "left")
         scored = weighed.groupBy(*kept).agg(F.array(*scores).alias("scores"))
         best = F.array_position("scores", F.array_max("scores")) - 1
         return scored.select(*kept, F.lit(list(self._priors))[best].alias("tag"))
@@ -139,6 +162,12 @@ def fit_tagger(tagged: DataFrame) -> NameTagger:
     )
     mark = F.col("mark")
     tag = F.when(mark.like("B-_%") | mark.like("I-_%"), mark).otherwise(OUTSIDE)
-    sightings = possible_name_tokens(training, "mark").select(tag.alias("tag"), "clues")
-    counts = sightings.select(F.explode_outer("clues").alias("clue"), "tag").groupBy("clue", "tag")
-    return NameTagger(materialize(counts.count()))
+    is_named = F.col("tag") != OUTSIDE
+    with workspace(tagged.sparkSession) as keep:
+        tokens = keep(described_tokens(training, "mark").withColumn("tag", tag))
+        is_plain = (F.count("*") >= MIN_PLAIN_SIGHTINGS) & ~F.bool_or(is_named)
+        settings = tokens.groupBy("setting").agg(is_plain.alias("is_plain")).where("is_plain")
+        name_words = tokens.where(is_named).select("word").distinct()
+        plain = PlainTokens(materialize(settings.select("setting")), materialize(name_words))
+        sightings = plain.left_open(tokens).select(F.explode_outer(clues()).alias("clue"), "tag")
+        return NameTagger(materialize(sightings.groupBy("clue", "tag").count()), plain)
