@@ -1,6 +1,7 @@
 """Approximate reports stay within their error bounds."""
 
 import math
+import re
 
 from pyspark.sql import functions as F
 
@@ -32,7 +33,9 @@ def check_made_up_words(spark, number):
     )
     true_counts = dict(comments.groupBy("text_clean").count().collect())
     assert len(true_counts) > 2 * estimates.TRACKED_KEYWORDS
-    assert_top_keywords(estimates.frequent_keywords(comments, rules), true_counts)
+    estimated = estimates.frequent_keywords(comments, rules)
+    assert_top_keywords(estimated, true_counts)
+    return estimated
 
 
 def test_top_keywords(spark, test_data):
@@ -46,8 +49,10 @@ def test_top_keywords_of_a_vocabulary_larger_than_the_sketch(spark):
     check_made_up_words(spark, F.when(id_ % 2 == 0, F.floor(F.sqrt(id_ / 20))).otherwise(id_))
 
 
-def test_top_keywords_when_none_stands_out(spark):
-    check_made_up_words(spark, F.col("id"))
+def test_when_none_stands_out_only_drawn_keywords_are_counted(spark, capsys):
+    check_made_up_words(spark, F.col("id")).explain()
+    inputs = re.findall(r"keys=\[keyword.*partial_count.*\n.*\n.*", capsys.readouterr().out)
+    assert inputs and all("LeftSemi" in lines for lines in inputs)
 
 
 def test_distinct_authors(spark, test_data, awkward_dir, empty_dir):

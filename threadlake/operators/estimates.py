@@ -3,18 +3,13 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from threadlake.operators.keywords import (
-    TOP_KEYWORDS,
-    KeywordRules,
-    is_reported,
-    keyword_uses,
-    top_keywords,
-)
+from threadlake.operators.keywords import TOP_KEYWORDS, KeywordRules, is_reported, keyword_uses
 from threadlake.sources.scratch import materialize
 
 # This fills a sketch of 2^15 slots, whose counts are off by at most 3.5 / 2^15 of all uses.
 TRACKED_KEYWORDS = 24_000
 SKETCH_MERGERS = 256
+LOTS_PER_PLACE = 64
 # 2^14 registers give a standard error of 0.8%.
 AUTHOR_REGISTER_BITS = 14
 PERCENTILES = (50, 90, 99)
@@ -31,23 +26,34 @@ def frequent_keywords(
     """The most used keywords with estimated counts, without shuffling the vocabulary.
 
     The tasks' sketches are merged in two steps, so that no reducer has to read all of them. A
-    sketch names only keywords that stand out from its error; if too few do, they are counted.
+    sketch names only keywords that stand out from its error. If too few do, all others are alike
+    within that error, and any of them may fill the list.
     """
+    uses = keyword_uses(comments, rules).where(is_reported())
     merger = F.spark_partition_id() % SKETCH_MERGERS
     top = f"approx_top_k_estimate(approx_top_k_combine(sketch, {tracked}), {limit})"
     estimates = materialize(
-        keyword_uses(comments, rules)
-        .where(is_reported())
-        .groupBy(merger)
+        uses.groupBy(merger)
         .agg(F.expr(f"approx_top_k_accumulate(keyword, {tracked})").alias("sketch"))
         .groupBy(F.lit("all"))
         .agg(F.expr(top).alias("top"))
         .select(F.inline_outer("top"))
         .dropna()
+        .toDF("keyword", "approx_occurrences")
     )
-    enough = estimates.count() == limit
-    found = estimates if enough else top_keywords(comments, rules, limit)
-    return found.toDF("keyword", "approx_occurrences")
+    free_places = limit - estimates.count()
+    if not free_places:
+        return estimates
+    unnamed = uses.join(F.broadcast(estimates), "keyword", "left_anti")
+    return estimates.union(_count_some(unnamed, free_places))
+
+
+def _count_some(uses: DataFrame, places: int) -> DataFrame:
+    """The exact counts of just `places` keywords, drawn by hash. No other keyword is shuffled."""
+    hashed = uses.withColumn("lot", F.xxhash64("keyword"))
+    lots = hashed.groupBy(F.col("lot") % (LOTS_PER_PLACE * places)).agg(F.min("lot").alias("lot"))
+    drawn = F.broadcast(lots.select("lot").orderBy("lot").limit(places))
+    return hashed.join(drawn, "lot", "left_semi").groupBy("keyword").count().limit(places)
 
 
 def authors_per_day(comments: DataFrame) -> DataFrame:
