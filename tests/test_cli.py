@@ -45,7 +45,8 @@ def test_the_commands_build_every_layer(spark, test_data, tmp_path, capsys):
 
     run("features")
     ids = bronze.comments.read().select("id").dropna().distinct().count()
-    assert f"|{ids}" in run("sql", "SELECT count(*) FROM comments")
+    assert f"|{ids}" in run("sql", "SELECT count(*) FROM comment_features")
+    assert "|50" in run("sql", "SELECT count(*) FROM keywords")
     assert "story_count" in run("query", "top_domains")
 
 

@@ -12,7 +12,12 @@ WITH_SQL = sorted(QUERIES.keys() & catalog.sql_files().keys())
 WITHOUT_SQL = sorted(QUERIES.keys() - catalog.sql_files().keys())
 
 # The reports that have a fixed set of rows even without any data.
-ROWS_OF_EMPTY = {"approx_distinct_authors": 1, "approx_quantiles": 12, "sentiment_model_report": 2}
+ROWS_OF_EMPTY = {
+    "approx_distinct_authors": 1,
+    "approx_quantiles": 12,
+    "sentiment_model_report": 2,
+    "update_all_layers": 8,
+}
 
 
 @pytest.fixture(scope="module", params=["generated", "awkward", "empty"])

@@ -4,23 +4,31 @@ from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from tests import samples
 from tests.compare import rows_of
 from tests.samples import minute
 from threadlake import schemas
+from threadlake.functions.times import instant_from_utc, utc_from_instant
 from threadlake.jobs.end_to_end import advance_live_sentiment, refresh_domain_report
-from threadlake.operators.cleaning import clean_stories
-from threadlake.operators.keywords import KeywordRules
+from threadlake.jobs.silver import merge_items
+from threadlake.operators.cleaning import clean_comments
+from threadlake.operators.keywords import KeywordRules, keyword_uses
 from threadlake.operators.sentiment import LexiconLabeller
-from threadlake.operators.windows import account_for_comments, keyword_windows, timed_keywords
+from threadlake.operators.windows import account_for_comments
 from threadlake.sources.lake import Lake, scratch_lake
+from threadlake.sources.layers import Storage
 from threadlake.sources.topics import FileTopics
 from threadlake.streaming import gold as live
-from threadlake.streaming import state
 from threadlake.streaming.bronze import start_ingest, start_topic_ingest
 from threadlake.streaming.running import finish, report, start_per_batch
-from threadlake.streaming.silver import start_comment_feed, start_following, start_merging
+from threadlake.streaming.silver import (
+    start_comment_feed,
+    start_following,
+    start_merging,
+    start_story_feed,
+)
 
 
 @pytest.fixture
@@ -47,6 +55,18 @@ def posts(texts_by_minute, parent=1):
     return samples.frame(schemas.CLEAN_COMMENTS, rows).coalesce(1)
 
 
+def plain_keyword_windows(comments, rules):
+    """The sliding windows as Spark's own window function makes them."""
+    window = F.window(instant_from_utc(F.col("posted_at")), "10 minutes", "2 minutes")
+    counts = keyword_uses(comments, rules, "posted_at").groupBy(window, "keyword").count()
+    bounds = (utc_from_instant(F.col("window")[side]) for side in ("start", "end"))
+    return rows_of(counts.select(*bounds, "keyword", "count"))
+
+
+def files_in(path):
+    return set(Path(path).rglob("part-*"))
+
+
 def send(topics, topic, values, first_offset=0):
     records = samples.frame(schemas.TOPIC_RECORDS, samples.records(topic, values, first_offset))
     records.write.mode("append").parquet(topics.log.path)
@@ -116,23 +136,69 @@ def test_the_comment_feed_keeps_the_first_usable_copy(lake):
     assert rows_of(feed.read().select("id", "text_clean")) == [(1, "first"), (2, "revived")]
 
 
+def test_the_comment_feed_touches_only_the_blocks_of_its_batch(lake):
+    raw, feed = lake.bronze.comments, lake.silver.comment_feed
+
+    def deliver(batch_no, ids):
+        items = [{"id": id_, "text_raw": f"batch {batch_no}"} for id_ in ids]
+        raw.append_batch(batch_no, lambda: samples.raw("comments", items))
+        finish(start_comment_feed(raw, feed, ids_per_block=10))
+
+    deliver(0, [1, 15, 29])
+    (between,) = Path(feed.progress.path).rglob("id_block=1/part-*")
+    between.write_text("made up for the test: unreadable")
+    deliver(1, [1, 2, 28])
+    wanted = [(1, 0), (2, 1), (15, 0), (28, 1), (29, 0)]
+    assert rows_of(feed.read().select("id", "batch_no")) == wanted
+
+
 @pytest.mark.parametrize("mergeable", [False, True])
 def test_a_follower_gets_the_snapshot_and_appends_but_no_rewrite(spark, mergeable):
-    silver = scratch_lake(spark, mergeable).silver
+    silver = scratch_lake(spark, Storage(mergeable=mergeable)).silver
     table, feed = silver.comments, silver.comment_feed
     table.replace(posts({1: "outdated"}))
     table.replace(posts({1: "snapshot"}))
     table.append(posts({2: "snapshot too"}))
     finish(start_following(table, feed))
-    table.replace(posts({1: "rewritten", 2: "rewritten"}))
     table.append(posts({3: "appended"}))
+    for _ in range(2):
+        table.replace(posts({1: "rewritten", 3: "rewritten"}))
+    table.append(posts({4: "last"}))
+    if mergeable:
+        merge_items(silver, "comments", samples.raw("comments", [{"id": 1, "text_raw": "x"}]), "m")
     finish(start_following(table, feed))
-    wanted = [(1, "snapshot", 0), (2, "snapshot too", 0), (3, "appended", 1)]
+    wanted = [(1, "snapshot", 0), (2, "snapshot too", 0), (3, "appended", 1), (4, "last", 1)]
     assert rows_of(feed.read().select("id", "text_clean", "batch_no")) == wanted
+    assert rows_of(table.read().select("id")) == [(1,), (3,), (4,)]
+
+
+def test_a_follower_gets_nothing_of_a_merge_into_its_snapshot(spark):
+    silver = scratch_lake(spark, Storage(mergeable=True)).silver
+    silver.comments.replace(posts({1: "one", 2: "two"}))
+    finish(start_following(silver.comments, silver.comment_feed))
+    merge_items(silver, "comments", samples.raw("comments", [{"id": 1, "text_raw": "x"}]), "m")
+    finish(start_following(silver.comments, silver.comment_feed))
+    assert rows_of(silver.comment_feed.read().select("text_clean")) == [("one",), ("two",)]
+
+
+def test_streamed_merges_ignore_older_copies(spark):
+    lake = scratch_lake(spark, Storage(mergeable=True))
+
+    def copies(at, items):
+        return samples.raw("comments", [item | {"ingested_at": minute(at)} for item in items])
+
+    lake.silver.comments.replace(clean_comments(copies(9, [{"id": 1, "text_raw": "rebuilt"}])))
+    newer = copies(9, [{"id": 2, "text_raw": "newer"}, {"id": 3, "deleted": True}])
+    older = copies(1, [{"id": id_, "text_raw": "older"} for id_ in (1, 2, 3, 4)])
+    for batch_no, batch in enumerate([newer, older]):
+        lake.bronze.comments.append_batch(batch_no, lambda rows=batch: rows)
+        finish(start_merging(lake.bronze, lake.silver, "comments"))
+    stored = lake.silver.comments.read().select("id", "text_clean")
+    assert rows_of(stored) == [(1, "rebuilt"), (2, "newer"), (4, "older")]
 
 
 def test_streamed_merges_leave_the_newest_state(spark):
-    lake, seen = scratch_lake(spark, mergeable=True), {}
+    lake, seen = scratch_lake(spark, Storage(mergeable=True)), {}
     batches = [
         [{"id": 1, "text_raw": "one"}, {"id": 2, "text_raw": "two"}],
         [{"id": 1, "deleted": True}, {"id": 2, "text_raw": "edited"}],
@@ -156,7 +222,7 @@ def test_sentiment_windows_close_by_the_watermark_and_drop_late_comments(lake, l
 
     def deliver(texts_by_minute):
         source.append(posts(texts_by_minute))
-        return finish(live.start_sentiment_windows(source, target, label))[0]
+        return finish(*live.start_live_sentiment(source, lake.gold, label))[-1]
 
     deliver({1: "good", 6: "bad"})
     assert target.read().collect() == []
@@ -174,58 +240,71 @@ def test_sentiment_windows_close_by_the_watermark_and_drop_late_comments(lake, l
     }
 
 
-def test_a_lexicon_too_large_for_a_stream_labels_per_batch(lake):
-    joined = LexiconLabeller(samples.frame(schemas.SENTIMENT_LEXICON, samples.LEXICON), 0)
-    source, gold = lake.silver.comments, lake.gold
-    source.append(posts({1: "good", 2: "bad", 30: "meh"}))
-    with pytest.raises(ValueError, match="per micro-batch"):
-        live.start_sentiment_windows(source, gold.sentiment_windows, joined)
-    finish(live.start_labelling(source, gold.label_feed, joined))
-    finish(live.start_sentiment_windows(gold.label_feed, gold.sentiment_real_time, None))
-    assert rows_of(gold.sentiment_real_time.read()) == [(minute(0), minute(5), 2, 1, 1, 50.0)]
+@pytest.mark.parametrize("entries, letters", [(1, 600), (250_000, 9)])
+def test_a_lexicon_of_any_size_labels_a_stream(spark, lake, no_broadcast, entries, letters):
+    filler = spark.range(entries).select(F.lpad(F.col("id").cast("string"), letters, "x"), F.lit(1))
+    label = LexiconLabeller(samples.frame(schemas.SENTIMENT_LEXICON, samples.LEXICON).union(filler))
+    lake.silver.comments.append(posts({1: "good", 2: "bad", 30: "meh"}))
+    finish(*live.start_live_sentiment(lake.silver.comments, lake.gold, label))
+    assert rows_of(lake.gold.sentiment_real_time.read()) == [(minute(0), minute(5), 2, 1, 1, 50.0)]
 
 
 def test_complete_keyword_windows_equal_a_batch_run_after_every_delivery(lake):
     source, target, rules = lake.silver.comments, lake.gold.keywords_real_time, keyword_rules()
-    # Minute -120 is midnight, so some of these lie in windows of two days.
-    deliveries = [{3000: "ahead"}, {-119: "the oxen runs", 0: "oxen"}, {-121: "oxen", -120: "ox"}]
-    newest_day_files = []
+    # Minute -120 is midnight, so some of these lie in windows of two hours.
+    deliveries = [{3010: "ahead"}, {-119: "the oxen runs", 0: "oxen"}, {-121: "oxen", -120: "ox"}]
     for delivery in [*deliveries, {5: "the"}]:
         source.append(posts(delivery))
         finish(live.start_complete_keyword_windows(source, target, rules))
-        in_batch = keyword_windows(timed_keywords(source.read(), rules))
-        assert rows_of(target.read()) == rows_of(in_batch)
-        newest_day_files.append(set(Path(target.path).glob("day=2025-03-11/*.parquet")))
+        assert rows_of(target.read()) == plain_keyword_windows(source.read(), rules)
         crash_before_commit(target)
-    assert newest_day_files[1] and newest_day_files[1] == newest_day_files[-1]
-    assert target.read_newest_days(5).count() == 5 < target.read_newest_days(6).count()
+    assert target.read_newest_hours(5).count() == 5 < target.read_newest_hours(6).count()
 
 
-@pytest.mark.parametrize("large", [False, True])
-def test_closed_keyword_windows_are_written_once_and_forgotten(spark, lake, monkeypatch, large):
-    if large:
-        monkeypatch.setattr(state, "HEAP_BACKLOG_BYTES_PER_CORE", 0)
+def test_a_late_comment_rewrites_only_the_keyword_windows_of_its_hour(spark, lake):
+    source, target, rules = lake.silver.comments, lake.gold.keywords_real_time, keyword_rules()
+    source.append(posts(dict.fromkeys(range(0, 1200, 2), "oxen")))
+    finish(live.start_complete_keyword_windows(source, target, rules))
+    before = files_in(target.path)
+    source.append(posts({331: "late", 1231: "new"}))
+    finish(live.start_complete_keyword_windows(source, target, rules))
+    rewritten = spark.read.parquet(*map(str, files_in(target.path) - before))
+    assert rewritten.count() == 30 + 5 + 5 and target.read().count() > 600
+
+
+@pytest.mark.parametrize("max_inline", [0, 100])
+def test_closed_keyword_windows_are_written_once_and_forgotten(spark, lake, max_inline):
     source, target = lake.silver.comments, lake.gold.keywords_closed
-    rules = keyword_rules(max_inline=0 if large else 100)
-    for delivery in ({0: "oxen"}, {1: "ox", 30: "later", 900: "the"}):
+    rules = keyword_rules(max_inline=max_inline)
+    deliveries = [{0: "oxen"}, {1: "ox", 16: "on", 900: "the"}, {0: "late", 40: "later"}]
+    for delivery in deliveries:
         source.append(posts(delivery))
-        (last_run,) = finish(live.start_closed_keyword_windows(source, target, rules))
-    closed = [(minute(start), minute(start + 10), "ox", 2) for start in range(-8, 1, 2)]
-    assert rows_of(target.read()) == closed
-    assert last_run.state_rows == 5
-    assert any(Path(target.checkpoint.path).rglob("*.changelog")) == large
-    assert not any(spark.conf.get(key, None) for key in state.STATE_ON_DISK)
-
-
-def test_domain_totals_add_up_over_restarts_and_repeated_batches(lake, label):
-    silver, target = lake.silver, lake.gold.domains_real_time
-    stories = [{"id": 1, "url": "http://a.example"}, {"id": 2, "url": "http://b.example"}]
-    silver.stories.replace(clean_stories(samples.raw("stories", stories)))
-    for parent, delivery in [(1, {1: "good"}), (2, {2: "bad"}), (1, {3: "meh"}), (9, {4: "bad"})]:
-        silver.comments.append(posts(delivery, parent))
-        finish(live.start_domain_totals(silver.comments, silver.stories, target, label))
+        finish(live.start_closed_keyword_windows(source, target, rules))
         crash_before_commit(target)
-    assert rows_of(target.read()) == [("a.example", 2, 1, 0, 50.0), ("b.example", 1, 0, 1, 0.0)]
+    starts = {("ox", 2): range(-8, 1, 2), ("on", 1): range(8, 17, 2), ("late", 1): (-2, 0)}
+    closed = [(minute(at), minute(at + 10), *count) for count in starts for at in starts[count]]
+    assert rows_of(target.read().drop("batch_no")) == sorted(closed)
+    state = spark.read.parquet(f"{target.progress.path}/open_panes.parquet/version=2")
+    assert rows_of(state.select("keyword")) == [("later",)]
+
+
+def test_domain_totals_wait_for_stories_and_bear_repeated_batches(lake, label):
+    stories, labelled = lake.silver.story_feed, lake.gold.label_feed
+    target = lake.gold.domains_real_time
+
+    def deliver(batch_no, links, parent, texts):
+        items = [{"id": id_, "url": f"http://{host}"} for id_, host in links.items()]
+        lake.bronze.stories.append_batch(batch_no, lambda: samples.raw("stories", items))
+        labelled.append_batch(batch_no, lambda: label(posts(texts, parent)))
+        finish(start_story_feed(lake.bronze.stories, stories))
+        finish(live.start_domain_totals(labelled, stories, target))
+        crash_before_commit(target)
+        return rows_of(target.read())
+
+    assert deliver(0, {1: "b.example"}, 2, {1: "good", 2: "bad"}) == []
+    assert deliver(1, {2: "b.example"}, 2, {3: "meh"}) == [("b.example", 3, 1, 1, 33.33)]
+    moved = [("a.example", 3, 1, 1, 33.33), ("b.example", 1, 1, 0, 100.0)]
+    assert deliver(2, {2: "a.example"}, 1, {4: "good"}) == moved
 
 
 @pytest.mark.parametrize("job", [refresh_domain_report, advance_live_sentiment])

@@ -14,11 +14,12 @@ from threadlake.jobs.silver import merge_items
 from threadlake.operators.cleaning import clean_comments
 from threadlake.operators.entities import count_mentions
 from threadlake.operators.gazetteer import Gazetteer
-from threadlake.sources.layers import Gold, Silver
-from threadlake.sources.scratch import materialize, shared_folder
-from threadlake.sources.tables import IDS_PER_RUN, BatchTable, Table
+from threadlake.sources.layers import Gold, Silver, Storage
+from threadlake.sources.scratch import materialize, shared_folder, workspace
+from threadlake.sources.tables import BatchTable, Table
+from threadlake.sources.versions import FollowedTable, MergeableTable, VersionedTable
 
-FAR, FARTHER = IDS_PER_RUN + 1, 2 * IDS_PER_RUN + 1
+FAR, FARTHER = 101, 100 * 2**30 + 1
 
 
 def data_files(table, pattern="**"):
@@ -31,10 +32,11 @@ def comments(texts):
 
 @pytest.fixture
 def silver(spark, tmp_path):
-    layer = Silver(spark, str(tmp_path), mergeable=True)
+    layer = Silver(spark, str(tmp_path), Storage(mergeable=True, ids_per_block=100))
     stored = {1: "Acme", 2: "Acme and Ada Quill", FAR: "Port Acme", FARTHER: "Acme"}
     layer.comments.replace(clean_comments(comments(stored)))
-    return layer
+    # The width of the blocks is stored with the table, and need not be named again.
+    return Silver(spark, str(tmp_path), Storage(mergeable=True))
 
 
 def test_a_missing_table_is_empty_but_a_damaged_one_fails(spark, tmp_path):
@@ -66,15 +68,33 @@ def test_a_failed_batch_leaves_nothing_behind(spark, tmp_path):
     assert table.next_batch_no() == 0 and table.read_or_empty().collect() == []
 
 
+@pytest.mark.parametrize("layout", [VersionedTable, FollowedTable, MergeableTable])
+def test_old_rows_stay_readable_through_a_failed_and_a_good_replacement(spark, tmp_path, layout):
+    table = layout(spark, str(tmp_path), "numbers", "id bigint", "orc")
+    opened = table.replace(spark.range(2))
+    with pytest.raises(Exception, match="DIVIDE_BY_ZERO"):
+        table.replace(spark.range(9).selectExpr("1 div (8 - id) id"))
+    assert rows_of(table.read()) == [(0,), (1,)]
+    assert rows_of(table.replace(table.read().selectExpr("id + 5 AS id"))) == [(5,), (6,)]
+    assert rows_of(opened) == [(0,), (1,)]
+
+
+def test_a_writer_discards_only_its_own_old_versions(spark, tmp_path):
+    earlier, table = (VersionedTable(spark, str(tmp_path), "numbers", "id bigint") for _ in "12")
+    for writer in (earlier, *[table] * 5):
+        writer.start_empty()
+    assert table.location.partition_numbers("version") == [0, 3, 4, 5]
+
+
 def test_a_merge_rewrites_only_its_blocks_and_can_empty_one(silver):
-    untouched = data_files(silver.comments, "id_block=2")
+    untouched = data_files(silver.comments, f"*/id_block={2**30}")
     changes = comments({1: "edited", 3: "new", 4: None, FAR: "<p>"})
     feed = merge_items(silver, "comments", changes, "first")
     actions = [(1, "updated"), (3, "inserted"), (FAR, "removed")]
     merged = [(1, "edited"), (2, "Acme and Ada Quill"), (3, "new"), (FARTHER, "Acme")]
     assert rows_of(feed.select("id", "merge_action")) == actions
     assert rows_of(silver.comments.read().select("id", "text_clean")) == merged
-    assert untouched and data_files(silver.comments, "id_block=2") == untouched
+    assert untouched and data_files(silver.comments, f"*/id_block={2**30}") == untouched
 
     repeated = merge_items(silver, "comments", changes, "first")
     assert rows_of(repeated.select("id", "merge_action")) == actions
@@ -85,8 +105,9 @@ def test_a_merge_rewrites_only_its_blocks_and_can_empty_one(silver):
 def test_a_table_in_the_plain_layout_refuses_a_merge(spark, tmp_path):
     Silver(spark, str(tmp_path)).comments.replace(clean_comments(comments({1: "text"})))
     for mergeable in (False, True):
+        silver = Silver(spark, str(tmp_path), Storage(mergeable=mergeable))
         with pytest.raises(ValueError, match="mergeable"):
-            merge_items(Silver(spark, str(tmp_path), mergeable), "comments", comments({}), "merge")
+            merge_items(silver, "comments", comments({}), "merge")
 
 
 def test_entity_counts_follow_merges_and_count_nothing_twice(spark, silver, tmp_path):
@@ -104,6 +125,18 @@ def test_scratch_tables_go_to_the_shared_folder(spark):
     assert all(shared_folder(spark) in path for path in materialize(spark.range(3)).inputFiles())
 
 
+def test_a_workspace_leaves_nothing_behind(spark):
+    with workspace(spark) as keep:
+        path = Path(keep(spark.range(3)).inputFiles()[0].removeprefix("file://"))
+        assert path.exists()
+    assert not path.exists()
+
+
+def test_a_local_session_is_lent_a_folder_without_being_changed():
+    context = SimpleNamespace(master="local[2]", getCheckpointDir=lambda: None)
+    assert Path(shared_folder(SimpleNamespace(sparkContext=context, conf={}))).is_dir()
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

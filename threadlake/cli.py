@@ -4,32 +4,36 @@ import argparse
 import inspect
 import logging
 from collections.abc import Mapping, Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
 from threadlake.jobs.audit import audit_reports
 from threadlake.jobs.bronze import import_items
 from threadlake.jobs.dashboard import Dashboard
-from threadlake.jobs.gold import refresh_entities, run_enrichment
+from threadlake.jobs.end_to_end import run_cycle
+from threadlake.jobs.gold import TextTools, run_enrichment
 from threadlake.jobs.publish import publish_front_page, refill_topic
 from threadlake.jobs.silver import rebuild_features, run_cleaning
+from threadlake.jobs.sql import answer
 from threadlake.models.classifier import TermClassifier, fit_term_classifier
 from threadlake.models.tagger import NameTagger, fit_tagger
-from threadlake.operators.entities import EntityFinder
-from threadlake.operators.exploration import register_views
 from threadlake.operators.gazetteer import Gazetteer
 from threadlake.operators.keywords import KeywordRules
-from threadlake.operators.sentiment import Labeller, LexiconLabeller
+from threadlake.operators.sentiment import LexiconLabeller
 from threadlake.plans.catalog import all_queries
 from threadlake.schemas import COMMENTS, STORIES
 from threadlake.session import cluster_session, local_session
 from threadlake.sources.lake import Lake
-from threadlake.sources.layers import Fetched, Language
+from threadlake.sources.layers import Fetched, Language, Storage
+from threadlake.sources.tables import PARQUET
 from threadlake.sources.topics import FileTopics, KafkaTopics, Topics
+from threadlake.sources.versions import IDS_PER_BLOCK
 from threadlake.streaming import gold as live_gold
 from threadlake.streaming.bronze import start_ingest, start_quarantine
-from threadlake.streaming.running import finish
-from threadlake.streaming.silver import start_comment_feed, start_merging
+from threadlake.streaming.current import start_current_tables
+from threadlake.streaming.running import finish, upstream
+from threadlake.streaming.silver import start_comment_feed, start_story_feed
 
 # How the parameters of the commands appear on the command line.
 ARGUMENTS = {
@@ -37,7 +41,7 @@ ARGUMENTS = {
     "path": {"help": "a table whose columns are named like the site's JSON fields"},
     "source": {"help": "its Spark format, e.g. json, parquet, orc or delta"},
     "arrival": {"help": "its timestamp column that tells which copy of an item is newest"},
-    "statement": {"help": "Spark SQL over the views stories and comments"},
+    "statement": {"help": "Spark SQL over the stored silver and gold tables, by their names"},
     "name": {"choices": sorted(all_queries()), "metavar": "NAME", "help": "one of: %(choices)s"},
     "models": {"help": "the folder of the learned models"},
     "every": {"help": "keep running with this trigger, e.g. '30 seconds'"},
@@ -52,7 +56,7 @@ class Commands:
     def __init__(self, spark: SparkSession, lake: Lake, inputs: str, topics: Topics):
         self._spark, self._inputs, self._topics = spark, inputs, topics
         self._bronze, self._silver, self._gold = lake.bronze, lake.silver, lake.gold
-        self._mergeable_silver = Lake(spark, lake.folder, mergeable=True).silver
+        self._mergeable = Lake(spark, lake.folder, replace(lake.storage, mergeable=True))
         self._language = Language(spark, inputs)
 
     def load(self, topic: str, path: str, source: str = "json", arrival: str | None = None) -> None:
@@ -74,7 +78,7 @@ class Commands:
 
     def silver(self, mergeable: bool = False) -> None:
         """Rebuild the clean stories and comments from bronze."""
-        silver = self._mergeable_silver if mergeable else self._silver
+        silver = self._mergeable.silver if mergeable else self._silver
         run_cleaning(self._bronze, silver).show()
 
     def features(self) -> None:
@@ -89,33 +93,27 @@ class Commands:
 
     def gold(self, models: str | None = None) -> None:
         """Rebuild the batch gold tables, by the word lists or by learned models."""
-        label, find = self._labeller(models), self._finder(models)
-        run_enrichment(self._silver, self._gold, label, find, self._keyword_rules()).show()
+        run_enrichment(self._silver, self._gold, self._tools(models)).show()
 
-    def merge(self, models: str | None = None, every: str | None = None) -> None:
-        """Merge new bronze rows into mergeable silver, and adjust the gold entity counts."""
-        silver, find = self._mergeable_silver, self._finder(models)
-
-        def adjust(feed: DataFrame, merge_name: str) -> None:
-            refresh_entities(self._gold, feed, find, merge_name)
+    def cycle(self, models: str | None = None) -> None:
+        """Ingest what is new on the topics, then rebuild silver and gold."""
+        run_cycle(self._topics, self._bronze, self._silver, self._gold, self._tools(models)).show()
 
-        finish(
-            start_merging(self._bronze, silver, STORIES, every),
-            start_merging(self._bronze, silver, COMMENTS, every, adjust),
-        )
+    def merge(self, models: str | None = None, every: str | None = None) -> None:
+        """Merge new bronze rows into mergeable silver, and keep the batch gold tables current."""
+        silver, gold = self._mergeable.silver, self._mergeable.gold
+        finish(start_current_tables(self._bronze, silver, gold, self._tools(models), every))
 
     def live(self, models: str | None = None, every: str | None = None) -> None:
-        """Clean new comments and keep the live sentiment, keyword and domain tables current."""
-        feed, stories, gold = self._silver.comment_feed, self._silver.stories, self._gold
-        label, rules = self._labeller(models), self._keyword_rules()
-        cleaning = start_comment_feed(self._bronze.comments, feed, every=every)
-        if not every:
-            cleaning.awaitTermination()
+        """Clean new items and keep the live sentiment, keyword and domain tables current."""
+        stories, comments, gold = self._silver.story_feed, self._silver.comment_feed, self._gold
+        tools, keywords = self._tools(models), gold.keywords_real_time
         finish(
-            cleaning,
-            live_gold.start_sentiment_windows(feed, gold.sentiment_real_time, label, every),
-            live_gold.start_complete_keyword_windows(feed, gold.keywords_real_time, rules, every),
-            live_gold.start_domain_totals(feed, stories, gold.domains_real_time, label, every),
+            upstream(start_story_feed(self._bronze.stories, stories, every), every),
+            upstream(start_comment_feed(self._bronze.comments, comments, every=every), every),
+            *live_gold.start_live_sentiment(comments, gold, tools.label, every),
+            live_gold.start_complete_keyword_windows(comments, keywords, tools.rules, every),
+            live_gold.start_domain_totals(gold.label_feed, stories, gold.domains_real_time, every),
         )
 
     def dashboard(self, rows: int = 30) -> None:
@@ -127,26 +125,21 @@ class Commands:
         _show_all(audit_reports(self._bronze, self._silver, self._gold), rows)
 
     def sql(self, statement: str, rows: int = 20) -> None:
-        """Answer a SQL statement from the wide silver tables."""
-        register_views(self._silver.story_features.read(), self._silver.comment_features.read())
-        self._spark.sql(statement).show(rows, truncate=False)
+        """Answer a SQL statement from the stored silver and gold tables."""
+        answer(self._silver, self._gold, statement).show(rows, truncate=False)
 
     def query(self, name: str, rows: int = 20) -> None:
         """Run a ready-made query over the inputs folder, leaving the lake alone."""
         all_queries()[name](self._spark, self._inputs).show(rows)
 
-    def _labeller(self, models: str | None) -> Labeller:
-        if models:
-            return TermClassifier.load(f"{models}/sentiment")
-        return LexiconLabeller(self._language.lexicon.read())
-
-    def _finder(self, models: str | None) -> EntityFinder:
+    def _tools(self, models: str | None) -> TextTools:
+        lists = self._language
+        rules = KeywordRules(lists.stop_words.read(), lists.lemmas.read())
         if models:
-            return NameTagger.load(self._spark, f"{models}/names")
-        return Gazetteer(self._language.names.read())
-
-    def _keyword_rules(self) -> KeywordRules:
-        return KeywordRules(self._language.stop_words.read(), self._language.lemmas.read())
+            tagger = NameTagger.load(self._spark, f"{models}/names")
+            return TextTools(TermClassifier.load(f"{models}/sentiment"), tagger, rules)
+        label = LexiconLabeller(lists.lexicon.read())
+        return TextTools(label, Gazetteer(lists.names.read()), rules)
 
 
 def _show_all(reports: Mapping[str, DataFrame], rows: int) -> None:
@@ -158,6 +151,8 @@ def _show_all(reports: Mapping[str, DataFrame], rows: int) -> None:
 def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="threadlake", description=__doc__)
     parser.add_argument("--lake", default="lake", help="the folder of the layers")
+    parser.add_argument("--format", default=PARQUET, help="its tables' format: parquet or orc")
+    parser.add_argument("--ids-per-block", type=int, default=IDS_PER_BLOCK, help="when mergeable")
     parser.add_argument("--inputs", help="fetched tables and word lists (default: LAKE/inputs)")
     parser.add_argument("--topics", help="the folder of a Parquet topic log (default: LAKE/topics)")
     parser.add_argument("--kafka", metavar="SERVERS", help="use Kafka topics instead")
@@ -182,7 +177,7 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("threadlake").setLevel(logging.INFO)
     spark = spark or (local_session(given.local) if given.local else cluster_session())
-    lake = Lake(spark, given.lake)
+    lake = Lake(spark, given.lake, Storage(given.format, ids_per_block=given.ids_per_block))
     if given.kafka:
         topics = KafkaTopics(spark, given.kafka, given.kafka_prefix)
     else:

@@ -1,7 +1,9 @@
-"""Bringing items that were collected earlier into bronze."""
+"""Bringing items that were collected earlier into bronze, and taking stock of it."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from threadlake.jobs.rebuilding import control_figures
 from threadlake.operators.items import imported_items
 from threadlake.sources.layers import Bronze
 
@@ -15,3 +17,9 @@ def import_items(bronze: Bronze, topic: str, items: DataFrame, arrival: str | No
     if table.progress.exists():
         raise ValueError(f"{table.path} is already fed by a stream; publish the items instead")
     table.append_batch(table.next_batch_no(), lambda: imported_items(items, topic, arrival))
+
+
+def bronze_figures(bronze: Bronze) -> DataFrame:
+    """The stored rows of both raw tables, with the number of their distinct ids."""
+    tables = bronze.by_topic.items()
+    return control_figures({name: (table.read(), F.count_distinct("id")) for name, table in tables})

@@ -79,4 +79,4 @@ class Dashboard:
     def trending(self, listed: int = 20) -> DataFrame:
         """The most used keywords of the newest window, continued in earlier ones if need be."""
         order = [F.desc("window_start"), F.desc("occurrences"), F.asc("keyword")]
-        return top_places(self.gold.keywords_real_time.read_newest_days(listed), order, listed)
+        return top_places(self.gold.keywords_real_time.read_newest_hours(listed), order, listed)

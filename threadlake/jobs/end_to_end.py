@@ -1,37 +1,62 @@
-"""All three layers in one call."""
+"""Several layers in one call."""
 
 from pyspark.sql import DataFrame
 
-from threadlake.jobs.gold import rebuild_sentiment
-from threadlake.jobs.silver import rebuild_silver
+from threadlake.jobs.bronze import bronze_figures
+from threadlake.jobs.gold import TextTools, gold_figures, gold_rebuild, rebuild_sentiment
+from threadlake.jobs.rebuilding import carry_out
+from threadlake.jobs.silver import rebuild_silver, silver_figures, silver_rebuild
+from threadlake.operators.copies import Arrival, sending_time
+from threadlake.operators.rows import stack
 from threadlake.operators.sentiment import Labeller
 from threadlake.schemas import COMMENTS
 from threadlake.sources.layers import Bronze, Gold, Silver
 from threadlake.sources.topics import Topics
 from threadlake.streaming.bronze import start_ingest, start_topic_ingest
-from threadlake.streaming.gold import start_sentiment_windows
+from threadlake.streaming.gold import start_live_sentiment
 from threadlake.streaming.running import StreamReport, finish
 from threadlake.streaming.silver import start_comment_feed
 
 
-def refresh_domain_report(
-    topics: Topics, bronze: Bronze, silver: Silver, gold: Gold, label: Labeller
+def rebuild_layers(
+    bronze: Bronze, silver: Silver, gold: Gold, tools: TextTools, arrival: Arrival = "ingested_at"
+) -> None:
+    """Rebuild silver from bronze, and gold from that.
+
+    A failure is raised, and leaves each table with either its old rows or all its new ones. Running
+    the rebuild again is all it takes to recover.
+    """
+    carry_out(silver_rebuild(bronze, silver, arrival) | gold_rebuild(silver, gold, tools))
+
+
+def run_cycle(
+    topics: Topics, bronze: Bronze, silver: Silver, gold: Gold, tools: TextTools
 ) -> DataFrame:
-    """Ingest what is new on the topics, rebuild silver, and return the new report by domain.
+    """Append what is new on the topics to bronze, and rebuild silver and gold.
 
-    Copies are dated by when they were sent, so the result does not depend on the batching.
+    Returns the row count and a control total of each of the eight tables as stored.
     """
     finish(*start_ingest(topics, bronze))
-    rebuild_silver(bronze, silver, arrival="sent_at")
+    rebuild_layers(bronze, silver, gold, tools, sending_time())
+    figures = bronze_figures(bronze), silver_figures(silver), gold_figures(gold)
+    return stack("layer", dict(zip(("bronze", "silver", "gold"), figures)))
+
+
+def refresh_domain_report(
+    topics: Topics, bronze: Bronze, silver: Silver, gold: Gold, label: Labeller
+) -> DataFrame:
+    """Ingest what is new on the topics, rebuild silver, and return the new report by domain."""
+    finish(*start_ingest(topics, bronze))
+    rebuild_silver(bronze, silver, sending_time())
     return rebuild_sentiment(silver.comments.read(), silver.stories.read(), gold, label)
 
 
 def advance_live_sentiment(
     topics: Topics, bronze: Bronze, silver: Silver, gold: Gold, label: Labeller
 ) -> list[StreamReport]:
-    """Carry new comments through three chained streams, from the topic to closed windows."""
+    """Carry new comments through chained streams, from the topic to closed windows."""
     return [
         *finish(start_topic_ingest(topics, bronze, COMMENTS)),
-        *finish(start_comment_feed(bronze.comments, silver.comment_feed, arrival="sent_at")),
-        *finish(start_sentiment_windows(silver.comment_feed, gold.sentiment_real_time, label)),
+        *finish(start_comment_feed(bronze.comments, silver.comment_feed, sending_time())),
+        *finish(*start_live_sentiment(silver.comment_feed, gold, label)),
     ]

@@ -1,19 +1,31 @@
 """From silver to the gold tables that are built in batch."""
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from threadlake.jobs.rebuilding import Rebuild, carry_out, control_figures
 from threadlake.operators.domains import busiest_domains
 from threadlake.operators.entities import EntityFinder, count_mentions, mention_moves
 from threadlake.operators.keywords import KeywordRules, top_keywords
 from threadlake.operators.rows import stack
-from threadlake.operators.sentiment import POSITIVE, Labeller
+from threadlake.operators.sentiment import POSITIVE, Labeller, label_counts
 from threadlake.schemas import ENTITY_MOVES
 from threadlake.sources.layers import Gold, Silver
 
 PREVIEW_ROWS = 5
 
 
+@dataclass(frozen=True)
+class TextTools:
+    """How comments are labelled, searched for names and reduced to keywords."""
+
+    label: Labeller
+    find: EntityFinder
+    rules: KeywordRules
+
+
 def rebuild_sentiment(
     comments: DataFrame, stories: DataFrame, gold: Gold, label: Labeller
 ) -> DataFrame:
@@ -22,19 +34,48 @@ def rebuild_sentiment(
     return gold.sentiment_by_domain.replace(busiest_domains(labelled, stories))
 
 
-def run_enrichment(
-    silver: Silver, gold: Gold, label: Labeller, find: EntityFinder, rules: KeywordRules
-) -> DataFrame:
-    """Replace the labelled comments, the report by domain, the entities and the keywords.
+def gold_rebuild(silver: Silver, gold: Gold, tools: TextTools) -> Rebuild:
+    """The plan for the labelled comments, the report by domain, the entities and the keywords."""
+    stories, comments, labelled = silver.stories, silver.comments, gold.comments_sentiment
+    return {
+        labelled: lambda: tools.label(comments.read()),
+        gold.sentiment_by_domain: lambda: busiest_domains(labelled.read(), stories.read()),
+        gold.entities: lambda: count_mentions(comments.read(), tools.find),
+        gold.keywords: lambda: top_keywords(comments.read(), tools.rules),
+    }
 
-    Each table is then read back: a few rows are printed, and its row count and a control total
-    are returned.
-    """
-    comments = silver.comments.read()
-    rebuild_sentiment(comments, silver.stories.read(), gold, label)
-    gold.entities.replace(count_mentions(comments, find))
-    gold.keywords.replace(top_keywords(comments, rules))
-    return _verify(gold)
+
+def run_enrichment(silver: Silver, gold: Gold, tools: TextTools) -> DataFrame:
+    """Rebuild the four gold tables, print a few stored rows of each, and return their figures."""
+    rebuild = gold_rebuild(silver, gold, tools)
+    carry_out(rebuild)
+    for table in rebuild:
+        table.preview(PREVIEW_ROWS)
+    return gold_figures(gold)
+
+
+def gold_figures(gold: Gold) -> DataFrame:
+    """The stored rows of the four tables, with their positive labels or the sum of their counts."""
+    totals = {
+        gold.comments_sentiment: F.count_if(F.col("sentiment_result") == POSITIVE),
+        gold.entities: F.sum("mentions"),
+        gold.keywords: F.sum("occurrences"),
+        gold.sentiment_by_domain: F.sum("comment_count"),
+    }
+    return control_figures({table.name: (table.read(), total) for table, total in totals.items()})
+
+
+def gold_contents(gold: Gold) -> DataFrame:
+    """The four tables as one list: each label, entity, keyword and domain with its `total`."""
+    entities, keywords, domains = gold.entities, gold.keywords, gold.sentiment_by_domain
+    labelled = gold.comments_sentiment
+    parts = {
+        entities.name: entities.read().toDF("item", "entity_type", "total"),
+        keywords.name: keywords.read().toDF("item", "total"),
+        domains.name: domains.read().toDF("item", "total", *domains.columns[2:]),
+        labelled.name: label_counts(labelled.read()).toDF("item", "total"),
+    }
+    return stack("table_name", parts)
 
 
 def refresh_entities(gold: Gold, feed: DataFrame, find: EntityFinder, merge_name: str) -> DataFrame:
@@ -43,23 +84,7 @@ def refresh_entities(gold: Gold, feed: DataFrame, find: EntityFinder, merge_name
     The new counts are stored under `merge_name` first, so repeating the step adds nothing twice.
     """
     journal = gold.entities.journal(merge_name, ENTITY_MOVES)
-    moves = journal.write_once(lambda: mention_moves(gold.entities.read_or_empty(), feed, find))
+    moves = journal.write_once(lambda: mention_moves(gold.entities.read(), feed, find))
     counts = moves.withColumnRenamed("mentions_after", "mentions")
     gold.entities.replace(counts.where(F.col("mentions") > 0))
     return moves
-
-
-def _verify(gold: Gold) -> DataFrame:
-    totals = {
-        gold.comments_sentiment: F.count_if(F.col("sentiment_result") == POSITIVE),
-        gold.entities: F.sum("mentions"),
-        gold.keywords: F.sum("occurrences"),
-        gold.sentiment_by_domain: F.sum("comment_count"),
-    }
-    figures = {}
-    for table, total in totals.items():
-        table.preview(PREVIEW_ROWS)
-        figures[table.name] = table.read().agg(
-            F.count("*").alias("row_count"), F.coalesce(total, F.lit(0)).alias("total")
-        )
-    return stack("table_name", figures)

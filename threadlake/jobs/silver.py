@@ -1,24 +1,33 @@
 """From bronze to silver: by a full rebuild, or by merging what is new."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from threadlake.jobs.merging import merge
+from threadlake.jobs.rebuilding import Rebuild, carry_out, control_figures
 from threadlake.operators import audit, cleaning, features
-from threadlake.operators.changes import apply_feed, change_feed, feed_schema
+from threadlake.operators.copies import Arrival
 from threadlake.operators.rows import stack
 from threadlake.operators.threads import find_roots, with_roots
 from threadlake.schemas import COMMENTS, STORIES
 from threadlake.sources.layers import Bronze, Silver
-from threadlake.sources.scratch import materialized
-from threadlake.sources.tables import MergeableTable
 
 PREVIEW_ROWS = 3
 CHANGES_OF = {STORIES: cleaning.story_changes, COMMENTS: cleaning.comment_changes}
 
 
-def rebuild_silver(bronze: Bronze, silver: Silver, arrival: str = "ingested_at") -> None:
+def silver_rebuild(bronze: Bronze, silver: Silver, arrival: Arrival = "ingested_at") -> Rebuild:
+    """The plan for both clean tables. A missing raw table fails here, before any is written."""
+    stories, comments = bronze.stories.read(), bronze.comments.read()
+    return {
+        silver.stories: lambda: cleaning.clean_stories(stories, arrival),
+        silver.comments: lambda: cleaning.clean_comments(comments, arrival),
+    }
+
+
+def rebuild_silver(bronze: Bronze, silver: Silver, arrival: Arrival = "ingested_at") -> None:
     """Replace the clean stories and comments. `arrival` is the column that dates the copies."""
-    silver.stories.replace(cleaning.clean_stories(bronze.stories.read_or_empty(), arrival))
-    silver.comments.replace(cleaning.clean_comments(bronze.comments.read_or_empty(), arrival))
+    carry_out(silver_rebuild(bronze, silver, arrival))
 
 
 def run_cleaning(bronze: Bronze, silver: Silver) -> DataFrame:
@@ -29,42 +38,40 @@ def run_cleaning(bronze: Bronze, silver: Silver) -> DataFrame:
 
     def counts(layer: Bronze | Silver) -> DataFrame:
         tables = layer.by_topic.items()
-        return stack(
-            "table_name", {name: audit.row_counts(table.read_or_empty()) for name, table in tables}
-        )
+        return stack("table_name", {name: audit.row_counts(table.read()) for name, table in tables})
 
     return stack("layer", {"bronze": counts(bronze), "silver": counts(silver)})
 
 
+def silver_figures(silver: Silver) -> DataFrame:
+    """The stored rows of both clean tables, with the sum of scores or of text lengths."""
+    return control_figures(
+        {
+            STORIES: (silver.stories.read(), F.sum("score")),
+            COMMENTS: (silver.comments.read(), F.sum(F.length("text_clean"))),
+        }
+    )
+
+
 def threaded_comment_features(bronze: Bronze) -> DataFrame:
     """The wide comment rows, each with the story at the root of its thread."""
-    raw = bronze.comments.read_or_empty()
-    roots = find_roots(raw, bronze.stories.read_or_empty())
+    raw = bronze.comments.read()
+    roots = find_roots(raw, bronze.stories.read())
     return with_roots(features.comment_features(raw), roots).drop("depth")
 
 
 def rebuild_features(bronze: Bronze, silver: Silver) -> None:
     """Replace the two wide tables that exploration reads."""
-    silver.story_features.replace(features.story_features(bronze.stories.read_or_empty()))
-    silver.comment_features.replace(threaded_comment_features(bronze))
+    comments = threaded_comment_features(bronze)
+    silver.story_features.replace(features.story_features(bronze.stories.read()))
+    silver.comment_features.replace(comments)
 
 
 def merge_items(
-    silver: Silver, topic: str, raw: DataFrame, merge_name: str, arrival: str = "ingested_at"
+    silver: Silver, topic: str, raw: DataFrame, merge_name: str, arrival: Arrival = "ingested_at"
 ) -> DataFrame:
-    """Merge newly arrived raw items into the topic's clean table, and return the change feed.
+    """Merge raw items into the topic's clean table, and return the change feed.
 
-    Only the id blocks that the items fall in are read and rewritten. The feed is stored under
-    `merge_name` before the table is touched, so a merge that is run again under its name ends
-    with the same table and the same feed.
+    The items count as newer than all that is stored; `start_merging` checks that they are.
     """
-    table = silver.by_topic[topic]
-    if not isinstance(table, MergeableTable):
-        raise ValueError("merging needs a silver layer that was opened with mergeable=True")
-    journal = table.journal(merge_name, feed_schema(table.schema))
-    with materialized(CHANGES_OF[topic](raw, arrival)) as changes:
-        blocks = table.blocks_of(changes)
-        stored = table.read_blocks(blocks)
-        feed = journal.write_once(lambda: change_feed(stored, changes))
-        table.replace_blocks(blocks, apply_feed(stored, feed))
-    return feed
+    return merge(silver.by_topic[topic], CHANGES_OF[topic](raw, arrival), merge_name)

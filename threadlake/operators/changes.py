@@ -1,5 +1,7 @@
 """Change feeds: what a set of changes does to a keyed table, row by row."""
 
+from collections.abc import Callable, Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -37,6 +39,29 @@ def feed_rows(feed: DataFrame, side: str) -> DataFrame:
     return feed.where(F.col(side).isNotNull()).select(f"{side}.*")
 
 
+def text_edits(feed: DataFrame) -> DataFrame:
+    """The part of a feed in which a text comes, goes or changes."""
+    return feed.where(~F.col("before.text_clean").eqNullSafe(F.col("after.text_clean")))
+
+
+def count_moves(
+    feed: DataFrame, count: Callable[[DataFrame], DataFrame], measures: Sequence[str]
+) -> DataFrame:
+    """The `count` of a feed's new rows, and that of its old rows with the `measures` negated.
+
+    Added to the count of the table before the feed, they give its count after it.
+    """
+    taken = count(feed_rows(feed, "before")).withColumns({name: -F.col(name) for name in measures})
+    return count(feed_rows(feed, "after")).unionByName(taken)
+
+
+def insertions(rows: DataFrame) -> DataFrame:
+    """The feed that would fill an empty table with `rows`."""
+    row = F.struct(*rows.columns)
+    action, before = F.lit("inserted").alias("merge_action"), F.when(F.lit(False), row)
+    return rows.select("id", action, before.alias("before"), row.alias("after"))
+
+
 def apply_feed(stored: DataFrame, feed: DataFrame) -> DataFrame:
     """The table after the feed. Applying a feed twice gives the same rows."""
     return stored.join(feed.select("id"), "id", "left_anti").unionByName(feed_rows(feed, "after"))

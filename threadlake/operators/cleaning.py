@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from threadlake.functions.markup import has_visible_text, link_domain, plain_text
 from threadlake.functions.times import utc_from_seconds
-from threadlake.operators.copies import earliest_copies, newest_copies
+from threadlake.operators.copies import Arrival, earliest_copies, newest_copies
 
 CLEAN_COLUMNS = ("text_clean", "posted_at", "ingested_at")
 STORY_COLUMNS = ("id", "author", "title", "url", "domain", "score", "descendants", *CLEAN_COLUMNS)
@@ -35,13 +35,13 @@ def with_text_and_time(raw: DataFrame) -> DataFrame:
     )
 
 
-def clean_stories(raw: DataFrame, arrival: str = "ingested_at") -> DataFrame:
+def clean_stories(raw: DataFrame, arrival: Arrival = "ingested_at") -> DataFrame:
     """The newest copy of each story, with plain text and the domain that it links to."""
     stories = with_text_and_time(newest_copies(raw, arrival))
     return stories.withColumn("domain", link_domain(F.col("url"))).select(*STORY_COLUMNS)
 
 
-def clean_comments(raw: DataFrame, arrival: str = "ingested_at") -> DataFrame:
+def clean_comments(raw: DataFrame, arrival: Arrival = "ingested_at") -> DataFrame:
     """The newest live copy of each comment, unless that copy has no text.
 
     Deleted and dead copies are passed over, so a comment keeps what it said before it was
@@ -52,18 +52,18 @@ def clean_comments(raw: DataFrame, arrival: str = "ingested_at") -> DataFrame:
     return with_text_and_time(newest.where("has_text")).select(*COMMENT_COLUMNS)
 
 
-def first_comments(raw: DataFrame, arrival: str = "ingested_at") -> DataFrame:
+def first_comments(raw: DataFrame, arrival: Arrival = "ingested_at") -> DataFrame:
     """The earliest copy of each comment that is live and has text."""
     earliest = earliest_copies(raw.where(is_live() & has_text()), arrival)
     return with_text_and_time(earliest).select(*COMMENT_COLUMNS)
 
 
-def story_changes(raw: DataFrame, arrival: str = "ingested_at") -> DataFrame:
+def story_changes(raw: DataFrame, arrival: Arrival = "ingested_at") -> DataFrame:
     """The newest state of each story, cleaned. Stories are never `removed`."""
     return clean_stories(raw, arrival).withColumn("removed", F.lit(False))
 
 
-def comment_changes(raw: DataFrame, arrival: str = "ingested_at") -> DataFrame:
+def comment_changes(raw: DataFrame, arrival: Arrival = "ingested_at") -> DataFrame:
     """The newest state of each comment, cleaned; `removed` if deleted, dead or without text."""
     removed = ~(is_live() & has_text())
     newest = with_text_and_time(newest_copies(raw, arrival))

@@ -7,18 +7,29 @@ one row per id, and an id that fills a third of the table is no burden on its re
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+# The column, or its name, that tells when a copy arrived.
+Arrival = Column | str
 
-def arrival_order(arrival: str = "ingested_at") -> list[str]:
+
+def sending_time() -> Column:
+    """An arrival that does not depend on batching: when the record was sent to its topic.
+
+    Rows that came by no topic are older than all that did, and go by their time of ingest.
+    """
+    return F.struct("sent_at", F.when(F.col("sent_at").isNull(), F.col("ingested_at")))
+
+
+def arrival_order(arrival: Arrival = "ingested_at") -> list[Arrival]:
     """The columns that order the copies of an id, given the one that tells when they arrived."""
     return [arrival, "src_offset", "src_partition"]
 
 
-def newest_copies(raw: DataFrame, arrival: str = "ingested_at") -> DataFrame:
+def newest_copies(raw: DataFrame, arrival: Arrival = "ingested_at") -> DataFrame:
     """The copy of each non-null id that arrived last."""
     return _first_per_id(raw, [F.desc(name) for name in arrival_order(arrival)])
 
 
-def earliest_copies(raw: DataFrame, arrival: str = "ingested_at") -> DataFrame:
+def earliest_copies(raw: DataFrame, arrival: Arrival = "ingested_at") -> DataFrame:
     """The copy of each non-null id that arrived first."""
     return _first_per_id(raw, [F.asc(name) for name in arrival_order(arrival)])
 

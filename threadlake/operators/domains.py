@@ -42,8 +42,15 @@ def busiest_domains(
     limit: int = BUSIEST_DOMAINS,
 ) -> DataFrame:
     """The sentiment of direct replies for the domains that draw the most of them."""
-    tallies = domain_sentiment(labelled, stories, min_comments=min_comments)
-    return tallies.orderBy(F.desc("comment_count"), "domain").limit(limit)
+    return busiest(domain_sentiment(labelled, stories), min_comments, limit)
+
+
+def busiest(
+    tallies: DataFrame, min_comments: int = MIN_COMMENTS, limit: int = BUSIEST_DOMAINS
+) -> DataFrame:
+    """Of tallies per domain, those with the most comments."""
+    enough = tallies.where(F.col("comment_count") >= min_comments)
+    return enough.orderBy(F.desc("comment_count"), "domain").limit(limit)
 
 
 def domain_keywords(

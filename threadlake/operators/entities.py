@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from threadlake.functions.text import matched_pieces, matches
-from threadlake.operators.changes import feed_rows
+from threadlake.operators.changes import count_moves, text_edits
 from threadlake.operators.counting import uses_and_comments
 from threadlake.operators.gazetteer import Gazetteer
 from threadlake.operators.sentiment import tally
@@ -84,14 +84,11 @@ def mention_moves(counts: DataFrame, feed: DataFrame, find: EntityFinder) -> Dat
 
     Only the changed comments are searched: old texts take their mentions back and new ones add.
     """
-    edits = feed.where(~F.col("before.text_clean").eqNullSafe(F.col("after.text_clean")))
-    taken = count_mentions(feed_rows(edits, "before"), find)
-    added = count_mentions(feed_rows(edits, "after"), find)
-    mentions, none = F.col("mentions"), F.lit(0)
+    moves = count_moves(text_edits(feed), lambda texts: count_mentions(texts, find), ["mentions"])
+    mentions = F.col("mentions")
     return (
         counts.select(*ENTITY_KEY, mentions.alias("before"), mentions.alias("after"))
-        .union(taken.select(*ENTITY_KEY, none, -mentions))
-        .union(added.select(*ENTITY_KEY, none, mentions))
+        .union(moves.select(*ENTITY_KEY, F.lit(0), mentions))
         .groupBy(*ENTITY_KEY)
         .agg(F.sum("before").alias("mentions_before"), F.sum("after").alias("mentions_after"))
     )

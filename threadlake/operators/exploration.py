@@ -3,13 +3,14 @@
 import math
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from threadlake.functions.arrays import array_sum
 from threadlake.functions.numbers import quotient
 from threadlake.operators.features import FULL_POINTS
 from threadlake.operators.rows import computed_once
+from threadlake.operators.views import answer_over
 
 # Comments are summed per story before the join, so a huge thread is one row in it.
 TOP_TITLES_SQL = """
@@ -28,18 +29,12 @@ TOP_TITLES_SQL = """
 """
 
 
-def register_views(stories: DataFrame, comments: DataFrame) -> None:
-    """Make the wide silver rows available to SQL as `stories` and `comments`."""
-    stories.createOrReplaceTempView("stories")
-    comments.createOrReplaceTempView("comments")
-
-
-def top_titles(spark: SparkSession, limit: int = 10) -> DataFrame:
-    """Number and mean quality of the comments under the best scored titles, from the views.
+def top_titles(stories: DataFrame, comments: DataFrame, limit: int = 10) -> DataFrame:
+    """Number and mean quality of the comments under the best scored titles, by SQL over views.
 
     Stories that share title and score count as one.
     """
-    return spark.sql(TOP_TITLES_SQL, args={"places": limit})
+    return answer_over({"stories": stories, "comments": comments}, TOP_TITLES_SQL, places=limit)
 
 
 def best_stories(stories: DataFrame, limit: int = 10) -> DataFrame:

@@ -90,8 +90,8 @@ def count_keywords(comments: DataFrame, rules: KeywordRules) -> DataFrame:
     return uses_and_comments(lists, "keywords", "keyword", "occurrences").where(is_reported())
 
 
-def top_keywords(comments: DataFrame, rules: KeywordRules, limit: int = TOP_KEYWORDS) -> DataFrame:
-    """The most used keywords. Words are counted first, so the rules apply once per word."""
+def keyword_occurrences(comments: DataFrame, rules: KeywordRules) -> DataFrame:
+    """The uses of every reported keyword. Words are counted first, so a rule applies only once."""
     return (
         count_words(comments)
         .join(rules.table, "word", "left")
@@ -99,11 +99,18 @@ def top_keywords(comments: DataFrame, rules: KeywordRules, limit: int = TOP_KEYW
         .where(is_reported())
         .groupBy("keyword")
         .agg(F.sum("occurrences").alias("occurrences"))
-        .orderBy(F.desc("occurrences"), "keyword")
-        .limit(limit)
     )
 
 
+def most_used(counts: DataFrame, limit: int = TOP_KEYWORDS) -> DataFrame:
+    return counts.orderBy(F.desc("occurrences"), "keyword").limit(limit)
+
+
+def top_keywords(comments: DataFrame, rules: KeywordRules, limit: int = TOP_KEYWORDS) -> DataFrame:
+    """The most used keywords of the comments."""
+    return most_used(keyword_occurrences(comments, rules), limit)
+
+
 def _replacement(word: Column, rule: Column) -> Column:
     return F.coalesce(rule, F.array(word))
 

@@ -1,16 +1,19 @@
 """Small helpers on whole rows."""
 
 from collections.abc import Mapping
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
 def stack(label: str, parts: Mapping[str, DataFrame]) -> DataFrame:
-    """The rows of all parts, with each part's name in a leading column `label`."""
+    """The rows of all parts, with each part's name in a leading column `label`.
+
+    A column that a part lacks is null in its rows.
+    """
     named = (rows.select(F.lit(name).alias(label), "*") for name, rows in parts.items())
-    return reduce(DataFrame.unionByName, named)
+    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), named)
 
 
 def computed_once(rows: DataFrame) -> DataFrame:

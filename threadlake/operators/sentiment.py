@@ -17,6 +17,8 @@ POSITIVE, NEGATIVE, NEUTRAL = "pos", "neg", "neutral"
 # the lexicon and the learned models are interchangeable.
 Labeller = Callable[[DataFrame], DataFrame]
 
+TALLY_COUNTS = ("comment_count", "positive", "negative")
+
 # What the reports per author and per window call the columns of `tally`.
 RATIO_COLUMNS = {
     "comment_count": "total_comments",
@@ -56,7 +58,7 @@ def tally(labelled: DataFrame, *keys: Column | str) -> DataFrame:
 
 def sum_tallies(tallies: DataFrame, *keys: Column | str) -> DataFrame:
     """Tallies added up into coarser groups."""
-    sums = (F.sum(name).alias(name) for name in ("comment_count", "positive", "negative"))
+    sums = (F.sum(name).alias(name) for name in TALLY_COUNTS)
     return _with_share(tallies.groupBy(*keys).agg(*sums))
 
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from threadlake.operators.copies import distinct_ids, newest_copies
 from threadlake.operators.joins import fits_broadcast, lookup_join
-from threadlake.sources.scratch import materialize
+from threadlake.sources.scratch import Keep, materialize, workspace
 
 # A jump through a broadcast table is a mere hash probe, so one pass can afford several.
 BROADCAST_JUMPS_PER_PASS = 7
@@ -19,8 +19,12 @@ def find_roots(raw_comments: DataFrame, raw_stories: DataFrame) -> DataFrame:
     a chain of a million replies takes twenty. Rooted depths have no gaps: once no comment is
     rooted at the full distance covered, the rest hang on loops or unknown ids and the work ends.
     """
+    with workspace(raw_comments.sparkSession) as keep:
+        return materialize(_climb(keep(_parent_pointers(raw_comments, raw_stories)), keep))
+
+
+def _climb(latest: DataFrame, keep: Keep) -> DataFrame:
     rooted = F.col("rooted")
-    latest = materialize(_parent_pointers(raw_comments, raw_stories))
     settled = latest.limit(0)
     covered = deepest = 1
     while deepest == covered:
@@ -32,7 +36,7 @@ def find_roots(raw_comments: DataFrame, raw_stories: DataFrame) -> DataFrame:
         for _ in range(jumps):
             climbing = _jump(climbing, onward)
         settled = settled.unionByName(latest.where(rooted))
-        latest = materialize(climbing)
+        latest = keep(climbing)
         deepest = latest.where(rooted).agg(F.max("depth")).first()[0]
         covered *= jumps + 1
     roots = settled.unionByName(latest.where(rooted))

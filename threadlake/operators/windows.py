@@ -14,15 +14,22 @@ KEYWORD_WINDOW = 10
 KEYWORD_SLIDE = 2
 WATERMARK_DELAY = 10
 
-# The number of tasks that may share the keyword windows of one day.
-LANES_PER_DAY = 64
+WINDOW_SECONDS, PANE_SECONDS, HOUR_SECONDS = 60 * KEYWORD_WINDOW, 60 * KEYWORD_SLIDE, 3600
 
 
 def sentiment_windows(labelled: DataFrame) -> DataFrame:
     """The tally of each tumbling window. A stream forgets a window once it has closed."""
-    window = F.window("event_time", _minutes(SENTIMENT_WINDOW))
-    tallies = tally(_watermarked(_timed(labelled)), window)
-    return _flattened(tallies).withColumnsRenamed(RATIO_COLUMNS)
+    timed = (
+        labelled.where(F.col("posted_at").isNotNull())
+        .withColumn("event_time", instant_from_utc(F.col("posted_at")))
+        .withWatermark("event_time", f"{WATERMARK_DELAY} minutes")
+    )
+    tallies = tally(timed, F.window("event_time", f"{SENTIMENT_WINDOW} minutes"))
+    return tallies.select(
+        utc_from_instant(F.col("window.start")).alias("window_start"),
+        utc_from_instant(F.col("window.end")).alias("window_end"),
+        *(F.col(name).alias(reported) for name, reported in RATIO_COLUMNS.items()),
+    )
 
 
 def account_for_comments(comments: DataFrame, closed_windows: DataFrame) -> DataFrame:
@@ -43,83 +50,92 @@ def account_for_comments(comments: DataFrame, closed_windows: DataFrame) -> Data
     )
 
 
-def timed_keywords(comments: DataFrame, rules: KeywordRules) -> DataFrame:
-    """One row per use of a `keyword`, with its comment's posting time as `event_time`."""
-    return keyword_uses(_timed(comments), rules, "event_time")
+def keyword_panes(comments: DataFrame, rules: KeywordRules) -> DataFrame:
+    """The uses of each keyword per pane, the stretch of time by which windows slide.
 
+    Panes do not overlap, so each use is counted once and not five times. `pane_start` and
+    `last_use` are in epoch seconds.
+    """
+    timed = comments.withColumn("second", seconds_from_utc(F.col("posted_at")))
+    uses = keyword_uses(timed.where(F.col("posted_at").isNotNull()), rules, "second")
+    pane_start = F.col("second") - F.pmod("second", F.lit(PANE_SECONDS))
+    return uses.groupBy(pane_start.alias("pane_start"), "keyword").agg(
+        F.count("*").alias("occurrences"), F.max("second").alias("last_use")
+    )
 
-def keyword_windows(uses: DataFrame) -> DataFrame:
-    """The timed uses of each keyword per sliding window, in a form that a stream can keep."""
-    window = F.window("event_time", _minutes(KEYWORD_WINDOW), _minutes(KEYWORD_SLIDE))
-    counts = _watermarked(uses).groupBy(window, "keyword").agg(F.count("*").alias("occurrences"))
-    return _flattened(counts)
 
+def sum_panes(panes: DataFrame) -> DataFrame:
+    return panes.groupBy("pane_start", "keyword").agg(
+        F.sum("occurrences").alias("occurrences"), F.max("last_use").alias("last_use")
+    )
 
-def keyword_panes(uses: DataFrame) -> DataFrame:
-    """The timed uses of each keyword per pane, the stretch of time by which windows slide.
 
-    Panes do not overlap, so each use is counted once and not five times. A pane is listed under
-    each `day` on which one of its windows starts, so that every day can be finished on its own.
-    """
-    pane = F.window("event_time", _minutes(KEYWORD_SLIDE))
+def pane_hours() -> Column:
+    """Each `hour` in which a window with this pane starts: one or two rows."""
     start = F.col("pane_start")
-    first_window_start = start - _interval(KEYWORD_WINDOW - KEYWORD_SLIDE)
-    days = F.array_distinct(F.array(first_window_start.cast("date"), start.cast("date")))
-    return (
-        uses.groupBy(pane, "keyword")
-        .agg(F.count("*").alias("occurrences"))
-        .withColumn("pane_start", utc_from_instant(F.col("window.start")))
-        .select("pane_start", "keyword", "occurrences", F.explode(days).alias("day"))
-    )
+    hours = F.array(_hour(start - WINDOW_SECONDS + PANE_SECONDS), _hour(start))
+    return F.explode(F.array_distinct(hours)).alias("hour")
 
 
 def windows_from_panes(panes: DataFrame) -> DataFrame:
-    """The rows of `keyword_windows`, with the `day` on which each window starts.
+    """The uses of each keyword per sliding window, with the `hour` in which the window starts.
 
     The panes are shuffled before they fan out to their windows, and nothing moves afterwards.
+    Ranges keep a quiet hour in one task and spread a busy one over as many as it needs.
     """
-    lags = F.array(*(_interval(lag) for lag in range(0, KEYWORD_WINDOW, KEYWORD_SLIDE)))
-    start = F.col("window_start")
+    lag = F.explode(F.lit(list(range(0, WINDOW_SECONDS, PANE_SECONDS))))
+    start = F.col("start")
     return (
-        panes.withColumn("lane", F.pmod(F.xxhash64("keyword"), F.lit(LANES_PER_DAY)))
-        .repartition("day", "lane")
-        .withColumn("lag", F.explode(lags))
-        .withColumn("window_start", F.col("pane_start") - F.col("lag"))
-        .where(start.cast("date") == F.col("day"))
-        .groupBy("day", "lane", "window_start", "keyword")
+        panes.select("pane_start", "keyword", "occurrences", pane_hours())
+        .repartitionByRange("hour", "keyword")
+        .withColumn("lag", lag)
+        .withColumn("start", F.col("pane_start") - F.col("lag"))
+        .where(_hour(start) == F.col("hour"))
+        .groupBy("hour", "start", "keyword")
         .agg(F.sum("occurrences").alias("occurrences"))
-        .withColumn("window_end", start + _interval(KEYWORD_WINDOW))
-        .select("window_start", "window_end", "keyword", "occurrences", "day")
+        .select(
+            utc_from_instant(F.timestamp_seconds(start)).alias("window_start"),
+            utc_from_instant(F.timestamp_seconds(start + WINDOW_SECONDS)).alias("window_end"),
+            "keyword",
+            "occurrences",
+            "hour",
+        )
     )
 
 
-def top_keywords_per_window(windows: DataFrame, places: int = 10) -> DataFrame:
-    """The most used keywords of each window."""
-    bounds = ["window_start", "window_end"]
-    counts = windows.select(*bounds, "keyword", "occurrences")
-    return top_places_per_group(counts, bounds, [F.desc("occurrences"), F.asc("keyword")], places)
+def add_windows(stored: DataFrame, new: DataFrame) -> DataFrame:
+    """The sums of stored keyword windows and new ones, laid out as by `windows_from_panes`."""
+    return (
+        stored.withColumn("hour", _hour(seconds_from_utc(F.col("window_start"))))
+        .unionByName(new)
+        .repartitionByRange("hour", "keyword")
+        .groupBy("hour", "window_start", "window_end", "keyword")
+        .agg(F.sum("occurrences").alias("occurrences"))
+    )
 
 
-def _minutes(count: int) -> str:
-    return f"{count} minutes"
+def pane_watermark(panes: DataFrame) -> int:
+    """The second by which a window must end to be closed; before any window, without panes."""
+    return (panes.agg(F.max("last_use")).first()[0] or 0) - 60 * WATERMARK_DELAY
 
 
-def _interval(minutes: int) -> Column:
-    return F.expr(f"INTERVAL {minutes} MINUTES")
+def windows_closing(panes: DataFrame, after: int, until: int) -> DataFrame:
+    """The keyword windows that close as the watermark moves from `after` to `until`."""
+    end = seconds_from_utc(F.col("window_end"))
+    return windows_from_panes(open_panes(panes, after)).where(end.between(after + 1, until))
 
 
-def _timed(comments: DataFrame) -> DataFrame:
-    posted = comments.where(F.col("posted_at").isNotNull())
-    return posted.withColumn("event_time", instant_from_utc(F.col("posted_at")))
+def open_panes(panes: DataFrame, watermark: int) -> DataFrame:
+    """The panes that lie in a window which has not closed."""
+    return panes.where(F.col("pane_start") + WINDOW_SECONDS > watermark)
 
 
-def _watermarked(timed: DataFrame) -> DataFrame:
-    return timed.withWatermark("event_time", _minutes(WATERMARK_DELAY))
+def top_keywords_per_window(windows: DataFrame, places: int = 10) -> DataFrame:
+    """The most used keywords of each window."""
+    bounds = ["window_start", "window_end"]
+    counts = windows.select(*bounds, "keyword", "occurrences")
+    return top_places_per_group(counts, bounds, [F.desc("occurrences"), F.asc("keyword")], places)
 
 
-def _flattened(windows: DataFrame) -> DataFrame:
-    return windows.select(
-        utc_from_instant(F.col("window.start")).alias("window_start"),
-        utc_from_instant(F.col("window.end")).alias("window_end"),
-        *(name for name in windows.columns if name != "window"),
-    )
+def _hour(second: Column) -> Column:
+    return F.floor(second / HOUR_SECONDS)

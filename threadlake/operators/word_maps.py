@@ -1,7 +1,7 @@
 """Looking words up in a word list.
 
-A list that passes a size check is compiled into the query, so a text is handled within its own
-row: there is no shuffle, and the same code runs on a stream. A larger list is joined instead.
+A short list is compiled into the query, so a text is handled within its own row and without a
+shuffle. A longer one is joined, with the same results. Streams apply either per micro-batch.
 """
 
 import json
@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from threadlake.operators.joins import lookup_join
 
-MAX_INLINE_ENTRIES = 200_000
+MAX_INLINE_ENTRIES = 10_000
 MAX_ENTRY_BYTES = 512
 
 
@@ -35,8 +35,6 @@ class WordMap:
         """Add to rows of `id` and `word` the word's `value`, which is null if it is not listed."""
         if self._lookup:
             return rows.withColumn("value", self._lookup(F.col("word")))
-        if rows.isStreaming:
-            return rows.join(self.entries, "word", "left")
         return lookup_join(rows, self.entries, "word", "left")
 
     def add_array(
@@ -49,8 +47,6 @@ class WordMap:
         if self._lookup:
             picked = F.transform(words, lambda word: pick(word, self._lookup(word)))
             return texts.withColumn(name, F.array_compact(picked))
-        if texts.isStreaming:
-            raise ValueError("this word list is too large for a stream; apply it per micro-batch")
         uses = self.add_value(texts.select("id", F.posexplode(words).alias("at", "word")))
         arrays = (
             uses.withColumn("picked", pick(F.col("word"), F.col("value")))

@@ -8,7 +8,7 @@ from threadlake.operators.entities import count_mentions
 from threadlake.operators.keywords import top_keywords
 from threadlake.plans.inputs import Inputs
 from threadlake.sources.lake import scratch_lake
-from threadlake.streaming.gold import start_complete_keyword_windows, start_sentiment_windows
+from threadlake.streaming.gold import start_complete_keyword_windows, start_live_sentiment
 from threadlake.streaming.running import finish
 
 
@@ -56,8 +56,7 @@ def trending_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _with_sentiment_windows(spark: SparkSession, data_dir: str) -> Dashboard:
     inputs, lake = Inputs(spark, data_dir), scratch_lake(spark)
-    comments, target = inputs.comments_stored_in(lake), lake.gold.sentiment_real_time
-    finish(start_sentiment_windows(comments, target, inputs.labeller()))
+    finish(*start_live_sentiment(inputs.comments_stored_in(lake), lake.gold, inputs.labeller()))
     return Dashboard(lake.gold)
 
 

@@ -61,8 +61,7 @@ def stories_with_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 def top_stories_sql(spark: SparkSession, data_dir: str) -> DataFrame:
     """Comment count and mean quality of the ten best scored titles, asked through SQL views."""
     inputs = Inputs(spark, data_dir)
-    exploration.register_views(inputs.story_features(), threaded_comment_features(inputs.bronze))
-    return exploration.top_titles(spark)
+    return exploration.top_titles(inputs.story_features(), threaded_comment_features(inputs.bronze))
 
 
 def approx_distinct_authors(spark: SparkSession, data_dir: str) -> DataFrame:

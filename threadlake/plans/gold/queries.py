@@ -3,15 +3,17 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from threadlake.jobs import gold as jobs
-from threadlake.jobs.end_to_end import refresh_domain_report
+from threadlake.jobs.end_to_end import rebuild_layers, refresh_domain_report, run_cycle
 from threadlake.jobs.silver import merge_items, rebuild_silver
+from threadlake.jobs.sql import DOMAIN_SENTIMENT_SQL, answer
 from threadlake.operators import entities, sentiment, windows
-from threadlake.operators.domains import busiest_domains
+from threadlake.operators.domains import BUSIEST_DOMAINS, MIN_COMMENTS, busiest_domains
 from threadlake.operators.items import parse_items
 from threadlake.operators.keywords import top_keywords
-from threadlake.plans.inputs import Inputs
+from threadlake.plans.inputs import MERGEABLE, Inputs
 from threadlake.schemas import COMMENTS
 from threadlake.sources.lake import scratch_lake
+from threadlake.sources.layers import Storage
 
 
 def topics_to_gold(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -25,9 +27,23 @@ def silver_to_gold(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the four batch gold tables from stored silver; a row count and total for each."""
     inputs, lake = Inputs(spark, data_dir), scratch_lake(spark)
     rebuild_silver(inputs.bronze, lake.silver)
-    return jobs.run_enrichment(
-        lake.silver, lake.gold, inputs.labeller(), inputs.gazetteer(), inputs.keyword_rules()
-    )
+    return jobs.run_enrichment(lake.silver, lake.gold, inputs.tools())
+
+
+def update_all_layers(spark: SparkSession, data_dir: str, file_format: str = "orc") -> DataFrame:
+    """Store the raw history as ORC and run the next cycle on it; figures of all eight tables."""
+    inputs, lake = Inputs(spark, data_dir), scratch_lake(spark, Storage(file_format))
+    for topic, table in lake.bronze.by_topic.items():
+        table.load(inputs.bronze.by_topic[topic].read())
+    return run_cycle(inputs.topics, lake.bronze, lake.silver, lake.gold, inputs.tools())
+
+
+def gold_sql(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store silver and gold, and ask SQL over them for the sentiment of the busiest domains."""
+    inputs, lake = Inputs(spark, data_dir), scratch_lake(spark)
+    rebuild_layers(inputs.bronze, lake.silver, lake.gold, inputs.tools())
+    limits = {"min_comments": MIN_COMMENTS, "places": BUSIEST_DOMAINS}
+    return answer(lake.silver, lake.gold, DOMAIN_SENTIMENT_SQL, **limits)
 
 
 def gold_comments_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,7 +75,7 @@ def gold_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def refresh_gold_entities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the comment topic into silver and adjust the stored entity counts; how each moved."""
-    inputs, lake = Inputs(spark, data_dir), scratch_lake(spark, mergeable=True)
+    inputs, lake = Inputs(spark, data_dir), scratch_lake(spark, MERGEABLE)
     gazetteer = inputs.gazetteer()
     comments = inputs.comments_stored_in(lake).read()
     lake.gold.entities.replace(entities.count_mentions(comments, gazetteer))
@@ -104,5 +120,5 @@ def sentiment_windows_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
 def keyword_windows_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten most used keywords of every sliding window in the history."""
     inputs = Inputs(spark, data_dir)
-    panes = windows.keyword_panes(windows.timed_keywords(inputs.comments(), inputs.keyword_rules()))
+    panes = windows.keyword_panes(inputs.comments(), inputs.keyword_rules())
     return windows.top_keywords_per_window(windows.windows_from_panes(panes))

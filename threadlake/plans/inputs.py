@@ -2,15 +2,19 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from threadlake.jobs.gold import TextTools
 from threadlake.operators import cleaning, features
 from threadlake.operators.gazetteer import Gazetteer
 from threadlake.operators.keywords import KeywordRules
 from threadlake.operators.sentiment import LexiconLabeller
 from threadlake.operators.threads import find_roots
 from threadlake.sources.lake import Lake
-from threadlake.sources.layers import Bronze, Fetched, Language
-from threadlake.sources.tables import FollowedTable
+from threadlake.sources.layers import Bronze, Fetched, Language, Storage
 from threadlake.sources.topics import FileTopics
+from threadlake.sources.versions import FollowedTable
+
+# Blocks of about half a day's items of the site.
+MERGEABLE = Storage(mergeable=True, ids_per_block=2**13)
 
 
 class Inputs:
@@ -59,3 +63,6 @@ class Inputs:
 
     def keyword_rules(self) -> KeywordRules:
         return KeywordRules(self.language.stop_words.read(), self.language.lemmas.read())
+
+    def tools(self) -> TextTools:
+        return TextTools(self.labeller(), self.gazetteer(), self.keyword_rules())

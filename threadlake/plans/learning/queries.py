@@ -9,7 +9,7 @@ from threadlake.models.word_vectors import learn_word_vectors
 from threadlake.operators.entities import count_mentions
 from threadlake.plans.inputs import Inputs
 from threadlake.sources.lake import scratch_lake
-from threadlake.streaming.gold import start_sentiment_windows
+from threadlake.streaming.gold import start_live_sentiment
 from threadlake.streaming.running import finish
 
 PREDICTION = ("id", "p_pos", "sentiment_result")
@@ -51,10 +51,10 @@ def learned_sentiment_by_domain(spark: SparkSession, data_dir: str) -> DataFrame
 def learned_sentiment_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Closed sentiment windows from a stream that a classifier fitted in batch labels."""
     inputs, lake = Inputs(spark, data_dir), scratch_lake(spark)
-    comments, target = inputs.comments_stored_in(lake), lake.gold.sentiment_real_time
+    comments = inputs.comments_stored_in(lake)
     label = classifier.fit_term_classifier(comments.read(), inputs.language.ratings.read())
-    finish(start_sentiment_windows(comments, target, label))
-    return target.read()
+    finish(*start_live_sentiment(comments, lake.gold, label))
+    return lake.gold.sentiment_real_time.read()
 
 
 def entity_tagger(spark: SparkSession, data_dir: str) -> DataFrame:

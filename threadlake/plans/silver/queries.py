@@ -6,7 +6,7 @@ from threadlake.jobs import silver as jobs
 from threadlake.operators.audit import cleaning_outcomes
 from threadlake.operators.changes import with_merge_action
 from threadlake.operators.items import parse_items
-from threadlake.plans.inputs import Inputs
+from threadlake.plans.inputs import MERGEABLE, Inputs
 from threadlake.schemas import COMMENTS, STORIES
 from threadlake.sources.lake import scratch_lake
 
@@ -57,7 +57,7 @@ def upsert_silver_comments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _merge_topic(spark: SparkSession, inputs: Inputs, topic: str, start: DataFrame) -> DataFrame:
-    silver = scratch_lake(spark, mergeable=True).silver
+    silver = scratch_lake(spark, MERGEABLE).silver
     table = silver.by_topic[topic]
     table.replace(start)
     arrived = parse_items(inputs.topics.read(), topic)

@@ -5,18 +5,9 @@ from pyspark.sql import DataFrame, SparkSession
 from threadlake.jobs.end_to_end import advance_live_sentiment
 from threadlake.jobs.silver import rebuild_silver
 from threadlake.plans.inputs import Inputs
-from threadlake.schemas import COMMENTS
 from threadlake.sources.lake import scratch_lake
 from threadlake.streaming import gold as live
 from threadlake.streaming.running import finish
-from threadlake.streaming.silver import start_merging
-
-
-def merged_silver_comments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Silver comments kept by a stream of merges, in which edits and removals take effect."""
-    silver = scratch_lake(spark, mergeable=True).silver
-    finish(start_merging(Inputs(spark, data_dir).bronze, silver, COMMENTS))
-    return silver.comments.read_or_empty()
 
 
 def labelled_comments_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -30,9 +21,9 @@ def labelled_comments_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 def sentiment_real_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sentiment tally of each five-minute window that a ten-minute watermark has closed."""
     inputs, lake = Inputs(spark, data_dir), scratch_lake(spark)
-    target = lake.gold.sentiment_real_time
-    finish(live.start_sentiment_windows(inputs.comments_stored_in(lake), target, inputs.labeller()))
-    return target.read()
+    comments = inputs.comments_stored_in(lake)
+    finish(*live.start_live_sentiment(comments, lake.gold, inputs.labeller()))
+    return lake.gold.sentiment_real_time.read()
 
 
 def keywords_real_time(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,20 +39,21 @@ def keywords_closed_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs, lake = Inputs(spark, data_dir), scratch_lake(spark)
     comments, target = inputs.comments_stored_in(lake), lake.gold.keywords_closed
     finish(live.start_closed_keyword_windows(comments, target, inputs.keyword_rules()))
-    return target.read()
+    return target.read().drop("batch_no")
 
 
 def live_sentiment_by_domain(spark: SparkSession, data_dir: str) -> DataFrame:
     """The running sentiment tally of the direct replies to every linked domain."""
     inputs, lake = Inputs(spark, data_dir), scratch_lake(spark)
-    silver, target = lake.silver, lake.gold.domains_real_time
+    silver, labelled, target = lake.silver, lake.gold.label_feed, lake.gold.domains_real_time
     rebuild_silver(inputs.bronze, silver)
-    finish(live.start_domain_totals(silver.comments, silver.stories, target, inputs.labeller()))
+    finish(live.start_labelling(silver.comments, labelled, inputs.labeller()))
+    finish(live.start_domain_totals(labelled, silver.stories, target))
     return target.read_or_empty()
 
 
 def topic_to_live_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Closed sentiment windows from three chained streams: topic, bronze, silver, gold."""
+    """Closed sentiment windows from chained streams: topic, bronze, silver, gold."""
     inputs, lake = Inputs(spark, data_dir), scratch_lake(spark)
     advance_live_sentiment(inputs.topics, lake.bronze, lake.silver, lake.gold, inputs.labeller())
     return lake.gold.sentiment_real_time.read()

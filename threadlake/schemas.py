@@ -70,6 +70,7 @@ CLEAN_STORIES = """id bigint, author string, title string, url string, domain st
     descendants int, text_clean string, posted_at timestamp_ntz, ingested_at timestamp_ntz"""
 CLEAN_COMMENTS = """id bigint, author string, parent bigint, text_clean string,
     posted_at timestamp_ntz, ingested_at timestamp_ntz"""
+STORY_FEED = f"{CLEAN_STORIES}, batch_no bigint"
 COMMENT_FEED = f"{CLEAN_COMMENTS}, batch_no bigint"
 STORY_FEATURES = """id bigint, author string, title string, url string, score int,
     comment_count int, posted_at timestamp_ntz, text_raw string, text_clean string,
@@ -91,8 +92,15 @@ DOMAIN_SENTIMENT = """domain string, comment_count bigint, positive bigint, nega
     positive_pct double"""
 SENTIMENT_WINDOWS = """window_start timestamp_ntz, window_end timestamp_ntz, total_comments bigint,
     positive_count bigint, negative_count bigint, positive_ratio double"""
-KEYWORD_PANES = """pane_start timestamp_ntz, keyword string, occurrences bigint, day date,
-    batch_no bigint"""
 KEYWORD_WINDOWS = """window_start timestamp_ntz, window_end timestamp_ntz, keyword string,
     occurrences bigint"""
+CLOSED_KEYWORD_WINDOWS = f"{KEYWORD_WINDOWS}, batch_no bigint"
 LEARNED_VECTORS = "word string, occurrences bigint, embedding array<float>"
+
+# What streams keep between batches.
+SEEN_IDS = "id bigint, seen_in bigint"
+NEWEST_ARRIVALS = """id bigint,
+    arrival struct<ingested_at timestamp_ntz, src_offset bigint, src_partition int>"""
+KEYWORD_PANES = "pane_start bigint, keyword string, occurrences bigint, last_use bigint"
+STORY_TALLIES = """id bigint, domain string, ingested_at timestamp_ntz, comment_count bigint,
+    positive bigint, negative bigint"""

@@ -2,8 +2,6 @@
 
 from pyspark.sql import SparkSession
 
-from threadlake.streaming.state import STATE_ON_DISK
-
 COMMON_SETTINGS = {
     "spark.app.name": "threadlake",
     "spark.sql.session.timeZone": "UTC",
@@ -19,8 +17,8 @@ PLAIN_CHECKPOINT_FILES = (
 
 
 def cluster_session() -> SparkSession:
-    """A session on the master that `spark-submit` names, with stream state off the heap."""
-    return SparkSession.builder.config(map=COMMON_SETTINGS | STATE_ON_DISK).getOrCreate()
+    """A session on the master that `spark-submit` names."""
+    return SparkSession.builder.config(map=COMMON_SETTINGS).getOrCreate()
 
 
 def local_session(cores: int, memory: str = "8g") -> SparkSession:

@@ -31,12 +31,10 @@ class Location:
             return []
         return [entry.getPath().getName() for entry in self._files.listStatus(self._hadoop_path)]
 
-    def partition_values(self, column: str, holding: str = "") -> list[str]:
-        """The values of the `column=value` folders in this one, or of those `holding` a name."""
-        pattern = self / f"{column}=*/{holding}"
-        paths = (entry.getPath() for entry in self._files.globStatus(pattern._hadoop_path) or [])
-        folders = (path.getParent() if holding else path for path in paths)
-        return [folder.getName().partition("=")[2] for folder in folders]
+    def partition_numbers(self, column: str) -> list[int]:
+        """The numbers of the `column=number` folders in this one, in order."""
+        named = (name.partition("=") for name in self.names())
+        return sorted(int(number) for name, _, number in named if name == column)
 
     def make_folder(self) -> None:
         self._files.mkdirs(self._hadoop_path)
@@ -55,22 +53,35 @@ class Location:
         try:
             yield draft
         finally:
-            self._files.delete(draft._hadoop_path, True)
+            draft.discard()
+
+    def discard(self) -> None:
+        """Remove this folder. It is only for those that the running job has made itself."""
+        self._files.delete(self._hadoop_path, True)
 
     def move_to(self, target: "Location") -> None:
         """Give this file or folder a new name, which must be free."""
         if target.exists() or not self._files.rename(self._hadoop_path, target._hadoop_path):
             raise OSError(f"cannot move {self.path} to {target.path}")
 
-    def remembered(self, name: str, first_value: Callable[[], int]) -> int:
-        """The number kept under `name` in this folder, which `first_value` supplies only once."""
+    def noted(self, name: str) -> int | None:
+        """The number kept under `name` in this folder, if there is one."""
         note = self / name
-        if note.exists():
-            with closing(self._files.open(note._hadoop_path)) as saved:
-                return int(saved.readLine())
-        value = first_value()
+        if not note.exists():
+            return None
+        with closing(self._files.open(note._hadoop_path)) as saved:
+            return int(saved.readLine())
+
+    def note(self, name: str, value: int) -> None:
+        """Keep a number under a `name` that is still free."""
         with self.new_draft() as draft:
             with closing(self._files.create(draft._hadoop_path)) as output:
                 output.writeBytes(f"{value}\n")
-            draft.move_to(note)
+            draft.move_to(self / name)
+
+    def remembered(self, name: str, first_value: Callable[[], int]) -> int:
+        """The number kept under `name` in this folder, which `first_value` supplies only once."""
+        value = self.noted(name)
+        if value is None:
+            self.note(name, value := first_value())
         return value

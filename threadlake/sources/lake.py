@@ -2,20 +2,20 @@
 
 from pyspark.sql import SparkSession
 
-from threadlake.sources.layers import Bronze, Gold, Silver
+from threadlake.sources.layers import PLAIN, Bronze, Gold, Silver, Storage
 from threadlake.sources.scratch import new_folder
 from threadlake.sources.topics import FileTopics
 
 
 class Lake:
-    def __init__(self, spark: SparkSession, folder: str, mergeable: bool = False):
-        self.folder = folder
+    def __init__(self, spark: SparkSession, folder: str, storage: Storage = PLAIN):
+        self.folder, self.storage = folder, storage
         self.topics = FileTopics(spark, f"{folder}/topics")
-        self.bronze = Bronze(spark, f"{folder}/bronze")
-        self.silver = Silver(spark, f"{folder}/silver", mergeable)
-        self.gold = Gold(spark, f"{folder}/gold")
+        self.bronze = Bronze(spark, f"{folder}/bronze", storage)
+        self.silver = Silver(spark, f"{folder}/silver", storage)
+        self.gold = Gold(spark, f"{folder}/gold", storage)
 
 
-def scratch_lake(spark: SparkSession, mergeable: bool = False) -> Lake:
+def scratch_lake(spark: SparkSession, storage: Storage = PLAIN) -> Lake:
     """An empty lake in shared scratch space, which lasts until the application ends."""
-    return Lake(spark, new_folder(spark), mergeable)
+    return Lake(spark, new_folder(spark), storage)

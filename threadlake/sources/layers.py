@@ -1,10 +1,34 @@
 """The tables of each layer. A layer is a folder, and several layers may share one."""
 
+from dataclasses import dataclass
+from functools import partial
+
 from pyspark.sql import SparkSession
 
 from threadlake import schemas
 from threadlake.schemas import COMMENTS, STORIES
-from threadlake.sources.tables import BatchTable, DailyTable, FollowedTable, MergeableTable, Table
+from threadlake.sources.tables import PARQUET, BatchTable, HourlyTable, Layout, Table
+from threadlake.sources.versions import IDS_PER_BLOCK, FollowedTable, MergeableTable, VersionedTable
+
+
+@dataclass(frozen=True)
+class Storage:
+    """How a layer keeps its tables. Choose `mergeable` to merge changes in between rebuilds."""
+
+    file_format: str = PARQUET
+    mergeable: bool = False
+    ids_per_block: int = IDS_PER_BLOCK
+
+    def table(
+        self, spark: SparkSession, folder: str, layout: type[Layout], name: str, schema: str
+    ) -> Layout:
+        """A table in `layout`; if that is the followed one, mergeable where that was chosen."""
+        if self.mergeable and layout is FollowedTable:
+            return MergeableTable(spark, folder, name, schema, self.file_format, self.ids_per_block)
+        return layout(spark, folder, name, schema, self.file_format)
+
+
+PLAIN = Storage()
 
 
 class Fetched:
@@ -31,44 +55,50 @@ class Language:
 class Bronze:
     """Every record as it arrived, parsed but not cleaned."""
 
-    def __init__(self, spark: SparkSession, folder: str):
-        self.stories = BatchTable(spark, folder, "raw_stories", schemas.raw_items(STORIES))
-        self.comments = BatchTable(spark, folder, "raw_comments", schemas.raw_items(COMMENTS))
-        self.rejects = BatchTable(spark, folder, "rejects", schemas.REJECTS)
+    def __init__(self, spark: SparkSession, folder: str, storage: Storage = PLAIN):
+        table = partial(storage.table, spark, folder)
+        self.stories = table(BatchTable, "raw_stories", schemas.raw_items(STORIES))
+        self.comments = table(BatchTable, "raw_comments", schemas.raw_items(COMMENTS))
+        self.rejects = table(BatchTable, "rejects", schemas.REJECTS)
         self.by_topic = {STORIES: self.stories, COMMENTS: self.comments}
 
 
 class Silver:
-    """One clean row per item. Choose `mergeable` to merge changes in between rebuilds."""
-
-    def __init__(self, spark: SparkSession, folder: str, mergeable: bool = False):
-        layout = MergeableTable if mergeable else FollowedTable
-        self.stories = layout(spark, folder, "stories", schemas.CLEAN_STORIES)
-        self.comments = layout(spark, folder, "comments", schemas.CLEAN_COMMENTS)
-        self.comment_feed = BatchTable(spark, folder, "comment_feed", schemas.COMMENT_FEED)
-        self.story_features = Table(spark, folder, "story_features", schemas.STORY_FEATURES)
-        self.comment_features = Table(spark, folder, "comment_features", schemas.COMMENT_FEATURES)
+    """One clean row per item, and append-only feeds of clean items for streams."""
+
+    def __init__(self, spark: SparkSession, folder: str, storage: Storage = PLAIN):
+        table = partial(storage.table, spark, folder)
+        self.stories = table(FollowedTable, "stories", schemas.CLEAN_STORIES)
+        self.comments = table(FollowedTable, "comments", schemas.CLEAN_COMMENTS)
+        self.story_feed = table(BatchTable, "story_feed", schemas.STORY_FEED)
+        self.comment_feed = table(BatchTable, "comment_feed", schemas.COMMENT_FEED)
+        self.story_features = table(VersionedTable, "story_features", schemas.STORY_FEATURES)
+        self.comment_features = table(VersionedTable, "comment_features", schemas.COMMENT_FEATURES)
         self.by_topic = {STORIES: self.stories, COMMENTS: self.comments}
 
 
 class Gold:
     """Labelled comments and the reports that are built from them, in batch or by streams."""
 
-    def __init__(self, spark: SparkSession, folder: str):
-        def table(name: str, schema: str) -> Table:
-            return Table(spark, folder, name, schema)
-
-        self.comments_sentiment = table("comments_sentiment", schemas.LABELLED_COMMENTS)
-        self.entities = table("entities", schemas.ENTITY_COUNTS)
-        self.keywords = table("keywords", schemas.KEYWORD_COUNTS)
-        self.sentiment_by_domain = table("sentiment_by_domain", schemas.DOMAIN_SENTIMENT)
-        self.sentiment_windows = table("sentiment_windows", schemas.SENTIMENT_WINDOWS)
-        self.learned_vectors = table("learned_vectors", schemas.LEARNED_VECTORS)
-
-        self.label_feed = BatchTable(spark, folder, "label_feed", schemas.LABEL_FEED)
-        self.sentiment_real_time = table("sentiment_real_time", schemas.SENTIMENT_WINDOWS)
-        self.keywords_real_time = DailyTable(
-            spark, folder, "keywords_real_time", schemas.KEYWORD_WINDOWS
-        )
-        self.keywords_closed = table("keywords_closed", schemas.KEYWORD_WINDOWS)
-        self.domains_real_time = table("domains_real_time", schemas.DOMAIN_SENTIMENT)
+    def __init__(self, spark: SparkSession, folder: str, storage: Storage = PLAIN):
+        table = partial(storage.table, spark, folder)
+        report = partial(table, VersionedTable)
+        labelled = schemas.LABELLED_COMMENTS
+        self.comments_sentiment = table(FollowedTable, "comments_sentiment", labelled)
+        self.entities = report("entities", schemas.ENTITY_COUNTS)
+        self.keywords = report("keywords", schemas.KEYWORD_COUNTS)
+        self.sentiment_by_domain = report("sentiment_by_domain", schemas.DOMAIN_SENTIMENT)
+        self.sentiment_windows = report("sentiment_windows", schemas.SENTIMENT_WINDOWS)
+        self.learned_vectors = report("learned_vectors", schemas.LEARNED_VECTORS)
+
+        self.label_feed = table(BatchTable, "label_feed", schemas.LABEL_FEED)
+        self.sentiment_real_time = table(Table, "sentiment_real_time", schemas.SENTIMENT_WINDOWS)
+        self.keywords_real_time = table(HourlyTable, "keywords_real_time", schemas.KEYWORD_WINDOWS)
+        self.keywords_closed = table(BatchTable, "keywords_closed", schemas.CLOSED_KEYWORD_WINDOWS)
+        self.domains_real_time = report("domains_real_time", schemas.DOMAIN_SENTIMENT)
+
+
+def stored_tables(*layers: Bronze | Silver | Gold) -> list[Table]:
+    """The tables of the layers that have been written."""
+    members = (member for layer in layers for member in vars(layer).values())
+    return [member for member in members if isinstance(member, Table) and member.exists()]

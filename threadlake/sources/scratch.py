@@ -1,8 +1,10 @@
 """Scratch space that every executor can reach, for results that must outlive any one of them."""
 
 import tempfile
-from collections.abc import Iterator
+import uuid
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -10,6 +12,8 @@ from threadlake.sources.files import Location
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+Keep = Callable[[DataFrame], DataFrame]
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that the cluster names for checkpoints; only a local session can do without."""
@@ -19,8 +23,7 @@ def shared_folder(spark: SparkSession) -> str:
         return folder
     if context.master.partition("[")[0] != "local":
         raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="threadlake-"))
-    return context.getCheckpointDir()
+    return _folder_on_this_machine()
 
 
 def new_folder(spark: SparkSession) -> str:
@@ -28,25 +31,28 @@ def new_folder(spark: SparkSession) -> str:
     return Location(spark, shared_folder(spark)).new_temporary_folder().path
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute `rows` once into a scratch table and read them from there.
+def materialize(rows: DataFrame, **options: str) -> DataFrame:
+    """Compute `rows` once into a scratch table, with these Parquet `options`, and read that.
 
     This cuts the lineage in a way that survives lost executors, and gives later joins a true
     size to plan with.
     """
-    spark = rows.sparkSession
-    return written(rows, Location(spark, f"{new_folder(spark)}/rows"))
+    return _written(rows, new_folder(rows.sparkSession), options)
 
 
 @contextmanager
-def materialized(rows: DataFrame) -> Iterator[DataFrame]:
-    """`materialize` for the length of a `with` block, so that a stream leaves no pile behind."""
-    spark = rows.sparkSession
+def workspace(spark: SparkSession, **options: str) -> Iterator[Keep]:
+    """Gives a `materialize` whose tables go away at the end of the `with` block."""
     with Location(spark, shared_folder(spark)).new_draft() as folder:
-        yield written(rows, folder / "rows")
+        yield lambda rows: _written(rows, folder.path, options)
+
+
+def _written(rows: DataFrame, folder: str, options: dict[str, str]) -> DataFrame:
+    path = f"{folder}/{uuid.uuid4().hex}"
+    rows.write.options(**options).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def written(rows: DataFrame, target: Location) -> DataFrame:
-    """Write `rows` to a path that does not exist yet, and read them back."""
-    rows.write.parquet(target.path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(target.path)
+@cache
+def _folder_on_this_machine() -> str:
+    return tempfile.mkdtemp(prefix="threadlake-")

@@ -1,31 +1,32 @@
-"""Parquet tables with declared schemas, in the few layouts that the jobs need."""
+"""Tables with declared schemas, in any file format of Spark that keeps types: Parquet or ORC."""
 
-import time
 from collections.abc import Callable, Iterable
 from functools import cached_property
+from typing import TypeVar
 
-from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from threadlake.sources.files import Location
-from threadlake.sources.scratch import written
 
-# A mergeable table deals runs of consecutive ids out to a fixed number of folders. Changing
-# either number needs a rebuild of the tables that were written with it.
-IDS_PER_RUN = 2**22
-ID_BLOCKS = 1024
+PARQUET = "parquet"
+
+Layout = TypeVar("Layout", bound="Table")
 
 
 class Table:
-    """A Parquet file or folder at `<folder>/<name>.parquet`."""
+    """The file or folder `<folder>/<name>.<file_format>`."""
 
-    def __init__(self, spark: SparkSession, folder: str, name: str, schema: str):
+    def __init__(
+        self, spark: SparkSession, folder: str, name: str, schema: str, file_format: str = PARQUET
+    ):
         self.spark = spark
         self.folder = folder.rstrip("/")
         self.name = name
         self.schema = schema
-        self.path = f"{self.folder}/{name}.parquet"
+        self.file_format = file_format
+        self.path = f"{self.folder}/{name}.{file_format}"
 
     @cached_property
     def fields(self) -> StructType:
@@ -39,6 +40,11 @@ class Table:
     def location(self) -> Location:
         return Location(self.spark, self.path)
 
+    @property
+    def content(self) -> Location:
+        """The file or folder that holds the present rows."""
+        return self.location
+
     @property
     def progress(self) -> Location:
         """Where the stream that writes this table keeps what it needs to resume."""
@@ -48,70 +54,61 @@ class Table:
     def checkpoint(self) -> Location:
         return self.progress / "checkpoint"
 
-    def working_table(self, name: str, schema: str) -> "Table":
-        """A table in which the stream that writes this one keeps counts between batches."""
-        return Table(self.spark, self.progress.path, name, schema)
-
-    def journal(self, merge_name: str, schema: str) -> "Table":
-        """The table that records what the named merge does to this one."""
-        return Table(self.spark, f"{self.folder}/journal/{self.name}", merge_name, schema)
-
-    @property
-    def _stored_schema(self) -> str:
-        return self.schema
-
-    def _scan(self) -> DataFrame:
-        return self.spark.read.schema(self._stored_schema).parquet(self.path)
+    def working_table(self, layout: type[Layout], name: str, schema: str, **options: int) -> Layout:
+        """A table in which the stream that writes this one keeps what it knows between batches."""
+        return layout(self.spark, self.progress.path, name, schema, self.file_format, **options)
 
-    def _scan_stream(self, **options: object) -> DataFrame:
-        # A file stream accepts a folder or a pattern, so a single file is named by a pattern.
-        path = f"{self.folder}/{{{self.name}}}.parquet" if self.location.is_file() else self.path
-        return self.spark.readStream.schema(self._stored_schema).options(**options).parquet(path)
+    def exists(self) -> bool:
+        return self.content.exists()
 
     def no_rows(self) -> DataFrame:
         nulls = (F.lit(None).cast(field.dataType).alias(field.name) for field in self.fields)
         return self.spark.range(0).select(*nulls)
 
     def read(self) -> DataFrame:
-        return self._scan().select(*self.columns)
+        """The rows. It is an error if the table has not been written."""
+        return self._reader().load(self.content.path).select(*self.columns)
 
     def read_or_empty(self) -> DataFrame:
         """The rows, or none if the table has not been written yet. Other failures are raised."""
-        return self.read() if self.location.exists() else self.no_rows()
+        return self.read() if self.exists() else self.no_rows()
 
     def stream(self, progress: Location, **options: object) -> DataFrame:
         """The present and future rows, for a reader that saves its progress in `progress`."""
-        return self._scan_stream(**options).select(*self.columns)
-
-    def replace(self, rows: DataFrame) -> DataFrame:
-        """Make `rows` the whole content, and return them as stored."""
-        rows.select(*self.columns).write.mode("overwrite").parquet(self.path)
-        return self.read()
-
-    def write_once(self, make_rows: Callable[[], DataFrame]) -> DataFrame:
-        """Store the rows unless an earlier attempt finished, and return what is stored."""
-        if (self.location / "_SUCCESS").exists():
-            return self.read()
-        return self.replace(make_rows())
-
-    def read_partitions(self, column: str, values: Iterable[object]) -> DataFrame:
-        """The rows in the named top-level partitions, without listing any other folder."""
-        paths = [f"{self.path}/{column}={value}" for value in values]
+        # A file stream accepts a folder or a pattern, so a single file is named by a pattern.
+        pattern = f"{self.folder}/{{{self.name}}}.{self.file_format}"
+        return self._file_stream(pattern if self.location.is_file() else self.path, **options)
+
+    def stored_partitions(self, column: str, values: Iterable[int]) -> list[int]:
+        """Those of the values that have a folder, without listing any other."""
+        content = self.content
+        return [value for value in values if (content / f"{column}={value}").exists()]
+
+    def read_partitions(self, column: str, values: Iterable[int]) -> DataFrame:
+        """The rows in the named partitions; one that is not stored has none."""
+        base = self.content.path
+        paths = [f"{base}/{column}={value}" for value in self.stored_partitions(column, values)]
         if not paths:
             return self.no_rows()
-        reader = self.spark.read.schema(self._stored_schema).option("basePath", self.path)
-        return reader.parquet(*paths).select(*self.columns)
+        return self._reader().load(paths, basePath=base).select(*self.columns)
 
-    def replace_partitions(self, rows: DataFrame, *columns: str) -> None:
-        """Replace the partitions that `rows` fall in, and leave the others alone."""
+    def replace_partitions(self, rows: DataFrame, column: str) -> None:
+        """Replace the partitions that `rows` fall in, once all are written; leave the others."""
         writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        writer.partitionBy(*columns).parquet(self.path)
+        writer.partitionBy(column).save(self.content.path, self.file_format)
 
     def preview(self, row_count: int) -> None:
         """Print the table's name and a few of its rows."""
         print(self.name)
         self.read().show(row_count, truncate=40)
 
+    def _reader(self) -> DataFrameReader:
+        return self.spark.read.format(self.file_format).schema(self.schema)
+
+    def _file_stream(self, path: str, **options: object) -> DataFrame:
+        rows = self.spark.readStream.load(path, self.file_format, self.schema, **options)
+        return rows.select(*self.columns)
+
 
 class BatchTable(Table):
     """An append-only table with one folder per `batch_no`, which is also its version number."""
@@ -121,7 +118,7 @@ class BatchTable(Table):
         return self.read().where(F.col("batch_no") <= version)
 
     def next_batch_no(self) -> int:
-        return 1 + max(map(int, self.location.partition_values("batch_no")), default=-1)
+        return 1 + max(self.location.partition_numbers("batch_no"), default=-1)
 
     def load(self, history: DataFrame) -> None:
         """Create the table from rows that already carry their `batch_no`."""
@@ -129,7 +126,7 @@ class BatchTable(Table):
         tasks = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
         order = ("batch_no", "src_offset", F.spark_partition_id())
         clustered = history.select(*self.columns).repartitionByRange(tasks, *order)
-        clustered.write.partitionBy("batch_no").parquet(self.path)
+        clustered.write.partitionBy("batch_no").save(self.path, self.file_format)
 
     def append_batch(self, batch_no: int, make_rows: Callable[[], DataFrame]) -> None:
         """Store a batch, unless it is stored already or empty.
@@ -142,99 +139,20 @@ class BatchTable(Table):
             return
         rows = make_rows().select(*(name for name in self.columns if name != "batch_no"))
         with self.location.new_draft() as draft:
-            if not written(rows, draft / "rows").isEmpty():
-                (draft / "rows").move_to(target)
-
-
-class DailyTable(Table):
-    """A table with one folder per `day`."""
-
-    def read_newest_days(self, at_least: int) -> DataFrame:
-        """The rows of as many of the newest days as it takes to have `at_least` rows."""
-        days = sorted(self.location.partition_values("day"))
-        rows = self.no_rows()
-        for taken in range(1, len(days) + 1):
-            rows = self.read_partitions("day", days[-taken:])
-            if len(rows.take(at_least)) == at_least:
-                break
-        return rows
-
-
-class FollowedTable(Table):
-    """A table that streams can follow while it is rebuilt and appended to.
-
-    Every rewrite stamps its rows with its time, and appended rows have no stamp. A stream notes
-    the newest stamp when it first starts and from then on skips rows with a later one. Parquet
-    footers answer that filter, so the data of a rewrite is never read. Rows that are appended
-    and then rewritten before the stream has seen them are skipped with the rewrite.
-    """
-
-    @property
-    def _stored_schema(self) -> str:
-        return f"{self.schema}, rewrite_stamp bigint"
-
-    def _stamped(self, rows: DataFrame, stamp: int | None) -> DataFrame:
-        return rows.select(*self.columns, F.lit(stamp).cast("bigint").alias("rewrite_stamp"))
-
-    def _writer(self, stamped: DataFrame) -> DataFrameWriter:
-        return stamped.write
-
-    def replace(self, rows: DataFrame) -> DataFrame:
-        writer = self._writer(self._stamped(rows, time.time_ns()))
-        writer.mode("overwrite").option("partitionOverwriteMode", "static").parquet(self.path)
-        return self.read()
-
-    def append(self, rows: DataFrame) -> None:
-        self._writer(self._stamped(rows, None)).mode("append").parquet(self.path)
-
-    def stream(self, progress: Location, **options: object) -> DataFrame:
-        stamp = F.col("rewrite_stamp")
-        snapshot = progress.remembered(
-            "snapshot_stamp", lambda: self._scan().agg(F.max(stamp)).first()[0] or 0
-        )
-        rows = self._scan_stream(ignoreMissingFiles=True, **options)
-        return rows.where(stamp.isNull() | (stamp <= snapshot)).select(*self.columns)
-
-
-class MergeableTable(FollowedTable):
-    """A followed table in folders of neighbouring ids, so that a merge rewrites few of them.
-
-    The site hands out ids in order and most changes concern recent items. The price is one more
-    shuffle in a full rebuild, which is why this layout is a choice.
-    """
-
-    @property
-    def _stored_schema(self) -> str:
-        return f"{super()._stored_schema}, id_block int"
-
-    def _writer(self, stamped: DataFrame) -> DataFrameWriter:
-        return _by_block(stamped).write.partitionBy("id_block")
-
-    def blocks_of(self, rows: DataFrame) -> set[int]:
-        """The blocks that the ids of `rows` belong to; at most `ID_BLOCKS`."""
-        return set(rows.agg(F.collect_set(_id_block())).first()[0])
-
-    def read_blocks(self, blocks: set[int]) -> DataFrame:
-        return self.read_partitions("id_block", sorted(blocks & self._stored_blocks()))
-
-    def replace_blocks(self, blocks: set[int], rows: DataFrame) -> None:
-        """Make `rows` the whole content of `blocks`, and leave all other files alone."""
-        unfilled = (blocks & self._stored_blocks()) - self.blocks_of(rows)
-        self.replace_partitions(_by_block(self._stamped(rows, time.time_ns())), "id_block")
-        for emptied in unfilled:
-            self.no_rows().write.mode("overwrite").parquet(f"{self.path}/id_block={emptied}")
-
-    def _stored_blocks(self) -> set[int]:
-        names = [name for name in self.location.names() if not name.startswith(("_", "."))]
-        if not all(name.startswith("id_block=") for name in names):
-            raise ValueError(f"{self.path} must be rebuilt as a mergeable table before a merge")
-        return {int(name.partition("=")[2]) for name in names}
-
-
-def _id_block() -> Column:
-    run = F.call_function("div", F.col("id"), F.lit(IDS_PER_RUN))
-    return F.pmod(run, F.lit(ID_BLOCKS)).cast("int")
-
-
-def _by_block(rows: DataFrame) -> DataFrame:
-    return rows.withColumn("id_block", _id_block()).hint("rebalance", "id_block")
+            batch = draft / "rows"
+            rows.write.save(batch.path, self.file_format)
+            if not self._reader().load(batch.path).isEmpty():
+                batch.move_to(target)
+
+
+class HourlyTable(Table):
+    """A table with one folder per `hour`, counted from the epoch."""
+
+    def read_newest_hours(self, at_least: int) -> DataFrame:
+        """The rows of enough of the newest hours to have `at_least` rows."""
+        hours, taken = self.location.partition_numbers("hour"), 1
+        while True:
+            rows = self.read_partitions("hour", hours[-taken:])
+            if taken >= len(hours) or len(rows.take(at_least)) == at_least:
+                return rows
+            taken *= 2

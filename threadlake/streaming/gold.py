@@ -1,4 +1,4 @@
-"""Live gold tables, fed by a table of clean comments that is read as a stream."""
+"""Live gold tables, fed by tables of clean items that are read as streams."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -6,12 +6,14 @@ from pyspark.sql.streaming import StreamingQuery
 
 from threadlake import schemas
 from threadlake.operators import windows
-from threadlake.operators.domains import domain_sentiment
 from threadlake.operators.keywords import KeywordRules
-from threadlake.operators.sentiment import Labeller, sum_tallies
-from threadlake.sources.tables import BatchTable, DailyTable, Table
-from threadlake.streaming.running import start_appending, start_closed_windows, start_per_batch
-from threadlake.streaming.state import SMALL_STATE, state_for_backlog
+from threadlake.operators.sentiment import Labeller, tally
+from threadlake.sources.layers import Gold
+from threadlake.sources.scratch import workspace
+from threadlake.sources.tables import BatchTable, HourlyTable, Table
+from threadlake.sources.versions import VersionedTable
+from threadlake.streaming import running
+from threadlake.streaming.totals import DomainTotals
 
 
 def start_labelling(
@@ -19,73 +21,97 @@ def start_labelling(
 ) -> StreamingQuery:
     """Append every comment with its label.
 
-    Labelling happens per micro-batch, so `label` may join and group, as a very large lexicon
-    must. Other streams can then follow `target` and need not label again.
+    Labelling happens per micro-batch, so `label` may join and group, as a large lexicon must.
+    Other streams then follow `target` and need not label again.
     """
-    return start_appending(comments.stream(target.progress), target, every, label)
+    return running.start_appending(comments.stream(target.progress), target, every, label)
 
 
 def start_sentiment_windows(
-    comments: Table, target: Table, label: Labeller | None, every: str | None = None
+    labelled: Table, target: Table, every: str | None = None
 ) -> StreamingQuery:
     """Append the sentiment tally of each window once it closes; later comments are dropped.
 
-    Without `label` the comments must carry their labels already. The state is one row per open
-    window, however many comments there are.
+    The state is one row per open window, however many comments there are.
     """
-    stream = comments.stream(target.progress)
-    labelled = label(stream) if label else stream
-    return start_closed_windows(windows.sentiment_windows(labelled), target, every, SMALL_STATE)
+    tallies = windows.sentiment_windows(labelled.stream(target.progress))
+    return running.start_closed_windows(tallies, target, every)
+
+
+def start_live_sentiment(
+    comments: Table, gold: Gold, label: Labeller, every: str | None = None
+) -> list[StreamingQuery]:
+    """Label the comments into the label feed, and tally that into closed windows."""
+    labelling = running.upstream(start_labelling(comments, gold.label_feed, label, every), every)
+    return [labelling, start_sentiment_windows(gold.label_feed, gold.sentiment_real_time, every)]
 
 
 def start_closed_keyword_windows(
-    comments: Table, target: Table, rules: KeywordRules, every: str | None = None
+    comments: Table, target: BatchTable, rules: KeywordRules, every: str | None = None
 ) -> StreamingQuery:
-    """Append the keyword counts of each sliding window once it closes, and then forget it."""
-    uses = windows.timed_keywords(comments.stream(target.progress), rules)
-    state = state_for_backlog(comments.read())
-    return start_closed_windows(windows.keyword_windows(uses), target, every, state)
+    """Append the keyword counts of each sliding window once it closes, and then forget it.
+
+    Spark's own windows would put every window of a backlog through the state store, though nearly
+    all close in the same batch. Here only the panes of open windows are kept, in a table. A comment
+    is late for just the windows that had closed before its batch.
+    """
+    first = running.first_batch_no(target)
+    state = target.working_table(VersionedTable, "open_panes", schemas.KEYWORD_PANES)
+
+    def add_batch(batch: DataFrame, batch_id: int) -> None:
+        if state.version == batch_id:
+            return
+        with workspace(target.spark) as keep:
+            waiting = state.read_or_empty()
+            panes = keep(windows.keyword_panes(batch, rules)).union(waiting)
+            before, now = windows.pane_watermark(waiting), windows.pane_watermark(panes)
+            closing = windows.windows_closing(panes, before, now)
+            target.append_batch(first + batch_id, lambda: closing)
+            state.write_once(lambda: windows.sum_panes(windows.open_panes(panes, now)), batch_id)
+
+    return running.start_per_batch(comments.stream(target.progress), target, add_batch, every)
 
 
 def start_complete_keyword_windows(
-    comments: Table, target: DailyTable, rules: KeywordRules, every: str | None = None
+    comments: Table, target: HourlyTable, rules: KeywordRules, every: str | None = None
 ) -> StreamingQuery:
     """Keep the keyword counts of all sliding windows current, however late a comment comes.
 
     Spark's complete mode would hold every window of the history as state and write all of them
-    on each trigger. Instead each batch stores its own counts by day, and only the days that it
-    touched are summed and replaced. Both writes give the same result when a batch is repeated.
+    on each trigger. Here a batch adds its counts to just the hours that it touches. Their rows are
+    set aside first, so a repeated batch starts from the same counts as the first time.
     """
-    panes = target.working_table("panes", schemas.KEYWORD_PANES)
+    set_aside = target.working_table(VersionedTable, "before_batch", target.schema)
+
+    def touched_hours(panes: DataFrame) -> DataFrame:
+        hours = panes.select(windows.pane_hours()).agg(F.collect_set("hour")).first()[0]
+        return target.read_partitions("hour", hours)
 
     def add_batch(batch: DataFrame, batch_id: int) -> None:
-        counts = windows.keyword_panes(batch).withColumn("batch_no", F.lit(batch_id))
-        panes.replace_partitions(counts.hint("rebalance", "day"), "day", "batch_no")
-        days = panes.location.partition_values("day", holding=f"batch_no={batch_id}")
-        totals = windows.windows_from_panes(panes.read_partitions("day", days))
-        target.replace_partitions(totals, "day")
+        panes = windows.keyword_panes(batch, rules)
+        with workspace(target.spark) as keep:
+            if batch_id == 0:
+                counts = windows.windows_from_panes(panes)
+            else:
+                panes = keep(panes)
+                before = set_aside.write_once(lambda: touched_hours(panes), batch_id)
+                counts = windows.add_windows(before, windows.windows_from_panes(panes))
+            target.replace_partitions(counts, "hour")
 
-    uses = windows.timed_keywords(comments.stream(target.progress), rules)
-    return start_per_batch(uses, target, add_batch, every)
+    return running.start_per_batch(comments.stream(target.progress), target, add_batch, every)
 
 
 def start_domain_totals(
-    comments: Table, stories: Table, target: Table, label: Labeller, every: str | None = None
+    labelled: Table, stories: Table, target: VersionedTable, every: str | None = None
 ) -> StreamingQuery:
-    """Keep the running tally of direct replies for every domain.
+    """Keep the running tally of direct replies for every domain, following replies and stories.
 
     Each batch is tallied per story before it meets the stories, which a join inside the stream
-    could not do. Totals alternate between two tables: a batch reads one and replaces the other,
-    so a repeated batch starts from the same totals as the first time.
+    could not do. A reply that comes before its story counts once the story is there.
     """
-    totals = [target.working_table(name, target.schema) for name in ("even", "odd")]
+    totals = DomainTotals(target)
 
-    def add_batch(batch: DataFrame, batch_id: int) -> None:
-        before, after = totals[(batch_id - 1) % 2], totals[batch_id % 2]
-        tallies = domain_sentiment(label(batch), stories.read())
-        if batch_id > 0:
-            tallies = sum_tallies(tallies.unionByName(before.read()), "domain")
-        target.replace(after.replace(tallies))
-
-    replies = comments.stream(target.progress).select("id", "parent", "text_clean")
-    return start_per_batch(replies, target, add_batch, every)
+    def add_batch(replies: DataFrame, new_stories: DataFrame, batch_id: int) -> None:
+        totals.add(tally(replies, "parent"), new_stories, batch_id)
+
+    return running.start_per_pair(labelled, stories, target, add_batch, every)

@@ -1,19 +1,26 @@
 """Starting streams into tables, waiting for them and reporting on them."""
 
 import logging
-from collections.abc import Callable, Mapping
+import threading
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from threadlake.sources.tables import BatchTable, Table
-from threadlake.streaming.state import session_settings
 
 log = logging.getLogger(__name__)
 
 POLL_SECONDS = 5
 
+# A stream's checkpoint keeps the number of state partitions, and each commits files on every
+# trigger. A few are enough for one row per open window.
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+STATE_PARTITIONS = 8
+_settings_lock = threading.Lock()
+
 
 @dataclass(frozen=True)
 class StreamReport:
@@ -63,6 +70,13 @@ def finish(*queries: StreamingQuery) -> list[StreamReport]:
     return reports
 
 
+def upstream(query: StreamingQuery, every: str | None) -> StreamingQuery:
+    """A stream that feeds others. If all work off only what is there, it has to end first."""
+    if not every:
+        query.awaitTermination()
+    return query
+
+
 def start_per_batch(
     rows: DataFrame, target: Table, handle: Callable[[DataFrame, int], None], every: str | None
 ) -> StreamingQuery:
@@ -70,32 +84,59 @@ def start_per_batch(
     return _configured(rows.writeStream.foreachBatch(handle), target, every).start()
 
 
+def start_per_pair(
+    first: Table,
+    second: Table,
+    target: Table,
+    handle: Callable[[DataFrame, DataFrame, int], None],
+    every: str | None,
+) -> StreamingQuery:
+    """Follow two tables in one stream, so that `handle` gets the new rows of both together."""
+    sides = {"first": first, "second": second}
+    one, other = (
+        table.stream(target.progress).select(F.struct("*").alias(side))
+        for side, table in sides.items()
+    )
+
+    def split(batch: DataFrame, batch_id: int) -> None:
+        parts = (batch.where(F.col(side).isNotNull()).select(f"{side}.*") for side in sides)
+        handle(*parts, batch_id)
+
+    return start_per_batch(one.unionByName(other, allowMissingColumns=True), target, split, every)
+
+
+def first_batch_no(target: BatchTable) -> int:
+    """The number of a stream's first batch, which goes on from those that `target` held before."""
+    target.location.make_folder()
+    return target.progress.remembered("first_batch_no", target.next_batch_no)
+
+
 def start_appending(
     rows: DataFrame,
     target: BatchTable,
     every: str | None,
     per_batch: Callable[[DataFrame], DataFrame] = lambda batch: batch,
 ) -> StreamingQuery:
-    """Store `per_batch` of each micro-batch exactly once, as a new batch of `target`.
-
-    Batch numbers go on from those that the table held when this stream first started.
-    """
-    first_batch_no = target.progress.remembered("first_batch_no", target.next_batch_no)
-    target.location.make_folder()
+    """Store `per_batch` of each micro-batch exactly once, as a new batch of `target`."""
+    first = first_batch_no(target)
 
     def append(batch: DataFrame, batch_id: int) -> None:
-        target.append_batch(first_batch_no + batch_id, lambda: per_batch(batch))
+        target.append_batch(first + batch_id, lambda: per_batch(batch))
 
     return start_per_batch(rows, target, append, every)
 
 
-def start_closed_windows(
-    windows: DataFrame, target: Table, every: str | None, state: Mapping[str, str]
-) -> StreamingQuery:
-    """Append each window to `target` exactly once, when the watermark has passed its end."""
-    writer = _configured(windows.writeStream.format("parquet").outputMode("append"), target, every)
-    with session_settings(target.spark, state):
-        return writer.start(target.path)
+def start_closed_windows(windows: DataFrame, target: Table, every: str | None) -> StreamingQuery:
+    """Append each of a few windows to `target` once, when the watermark has passed its end."""
+    sink = windows.writeStream.format(target.file_format).outputMode("append")
+    settings = target.spark.conf
+    with _settings_lock:
+        usual = settings.get(SHUFFLE_PARTITIONS)
+        settings.set(SHUFFLE_PARTITIONS, min(int(usual), STATE_PARTITIONS))
+        try:
+            return _configured(sink, target, every).start(target.path)
+        finally:
+            settings.set(SHUFFLE_PARTITIONS, usual)
 
 
 def _configured(writer: DataStreamWriter, target: Table, every: str | None) -> DataStreamWriter:

@@ -7,34 +7,77 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from threadlake import schemas
+from threadlake.jobs.merging import for_merging
 from threadlake.jobs.silver import merge_items
-from threadlake.operators.cleaning import first_comments
+from threadlake.operators.cleaning import clean_stories, first_comments
+from threadlake.operators.copies import Arrival, arrival_order, newest_copies
 from threadlake.sources.layers import Bronze, Silver
-from threadlake.sources.tables import BatchTable, FollowedTable, Table
-from threadlake.streaming.running import start_appending, start_per_batch
+from threadlake.sources.tables import BatchTable, Table
+from threadlake.sources.versions import IDS_PER_BLOCK, FollowedTable, MergeableTable
+from threadlake.streaming.running import first_batch_no, start_appending, start_per_batch
+
+
+def start_story_feed(raw: Table, feed: BatchTable, every: str | None = None) -> StreamingQuery:
+    """Append each batch's newest copy of each story, cleaned. A later copy outdates the earlier."""
+    return start_appending(raw.stream(feed.progress), feed, every, clean_stories)
 
 
 def start_comment_feed(
-    raw: Table, feed: BatchTable, arrival: str = "ingested_at", every: str | None = None
+    raw: Table,
+    feed: BatchTable,
+    arrival: Arrival = "ingested_at",
+    every: str | None = None,
+    ids_per_block: int = IDS_PER_BLOCK,
 ) -> StreamingQuery:
     """Append each comment once, the first time that it is seen live and with text.
 
-    The feed is its own memory of the ids seen, so no state piles up on the executors and a copy
-    is recognised however late it comes. Ids rise with time, so Parquet's statistics let the
-    lookup skip the stored batches outside the id range of the new one.
+    The ids seen are kept in a table, so no state piles up on the executors and a copy is
+    recognised however late it comes. A batch reads and rewrites only the blocks of its own ids.
     """
+    first = first_batch_no(feed)
+    seen = feed.working_table(MergeableTable, "seen", schemas.SEEN_IDS, ids_per_block=ids_per_block)
+    if first:
+        seen.write_once(lambda: feed.read().withColumnRenamed("batch_no", "seen_in"))
+    seen.prepare_merge()
+
+    def append(batch: DataFrame, batch_id: int) -> None:
+        batch_no = first + batch_id
+        earlier = seen.read_blocks(seen.blocks_of(batch)).where(F.col("seen_in") < batch_no)
+        unseen = first_comments(batch, arrival).join(earlier, "id", "left_anti")
+        feed.append_batch(batch_no, lambda: unseen)
+        added = feed.read_partitions("batch_no", [batch_no]).select("id", "batch_no")
+        seen.refill_blocks(earlier.union(added))
+
+    return start_per_batch(raw.stream(feed.progress), feed, append, every)
 
-    def unseen(batch: DataFrame) -> DataFrame:
-        comments, stored = first_comments(batch, arrival), feed.read()
-        if stored.isEmpty():
-            return comments
-        lowest, highest = batch.agg(F.min("id"), F.max("id")).first()
-        nearby = stored.where(F.col("id").between(lowest, highest)).select("id")
-        # The semi join can broadcast the ids of a small batch, which spares the feed a shuffle.
-        seen = nearby.join(batch.select("id").distinct(), "id", "left_semi")
-        return comments.join(seen, "id", "left_anti")
 
-    return start_appending(raw.stream(feed.progress), feed, every, unseen)
+class NewestMerger:
+    """Merges raw rows into a topic's clean table, in whatever order they are delivered.
+
+    It remembers the newest arrival of every id, also of removed ones, and ignores older copies.
+    """
+
+    def __init__(self, silver: Silver, topic: str):
+        self._silver, self._topic = silver, topic
+        self._table = table = for_merging(silver.by_topic[topic])
+        self._arrivals = table.working_table(
+            MergeableTable, "arrivals", schemas.NEWEST_ARRIVALS, ids_per_block=table.ids_per_block
+        )
+        self._arrivals.prepare_merge()
+
+    def __call__(self, raw: DataFrame, merge_name: str) -> DataFrame:
+        """Merge the rows and return the change feed. Doing so again changes nothing."""
+        copies = newest_copies(raw).withColumn("arrival", F.struct(*arrival_order()))
+        noted = self._arrivals.read_blocks(self._arrivals.blocks_of(raw))
+        noted = _newest_arrivals(noted, copies)
+        # Rows that a rebuild wrote have no noted arrival, but do have their time of ingest.
+        stored = self._table.read_blocks(self._table.blocks_of(raw))
+        newest = _newest_arrivals(noted, stored.withColumn("arrival", F.struct("ingested_at")))
+        current = copies.join(newest, ["id", "arrival"], "left_semi")
+        feed = merge_items(self._silver, self._topic, current, merge_name)
+        self._arrivals.refill_blocks(noted)
+        return feed
 
 
 def start_merging(
@@ -48,12 +91,12 @@ def start_merging(
 
     `on_changes` receives the change feed and name of every merge, to update what derives from it.
     """
-    table = silver.by_topic[topic]
+    table, merge_newest = silver.by_topic[topic], NewestMerger(silver, topic)
     stream_no = table.progress.remembered("stream_no", time.time_ns)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         merge_name = f"stream_{stream_no}_batch_{batch_id}"
-        feed = merge_items(silver, topic, batch, merge_name)
+        feed = merge_newest(batch, merge_name)
         if on_changes:
             on_changes(feed, merge_name)
 
@@ -68,3 +111,8 @@ def start_following(
     Rebuilds and merges of the table neither stop the stream nor deliver rows again.
     """
     return start_appending(table.stream(feed.progress), feed, every)
+
+
+def _newest_arrivals(noted: DataFrame, more: DataFrame) -> DataFrame:
+    both = noted.unionByName(more.select("id", "arrival"), allowMissingColumns=True)
+    return both.groupBy("id").agg(F.max("arrival").alias("arrival"))
