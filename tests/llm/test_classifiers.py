@@ -3,6 +3,7 @@
 from itertools import product
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -76,10 +77,11 @@ def test_held_out_documents_are_classified_well(spark, test_data, query, labelli
 
 
 def test_junk_lines_are_found_and_weigh_by_their_length(spark, corpus_dir):
-    stored, labels = read_table(spark, corpus_dir, "documents"), QUALITY.training_labels(spark, corpus_dir)
+    stored = read_table(spark, corpus_dir, "documents")
+    labels = QUALITY.training_labels(spark, corpus_dir)
     model = QualityModel.train(stored, labels)
-    texts = stored.join(labels.where("label = 1"), "doc_id").orderBy("doc_id").select("text").take(9)
-    good = [line for (text,) in texts for line in text.splitlines() if len(line) > 200][:6]
+    texts = stored.join(labels.where("label = 1"), "doc_id").orderBy("doc_id").take(9)
+    good = [line for row in texts for line in row.text.splitlines() if len(line) > 200][:6]
     # A made-up line of spam in the middle of good ones.
     lines = [*good[:3], " ".join(["BUY!! NOW$$$"] * 80), *good[3:]]
     row = model.score(documents(spark, [(1, "\n\n".join(lines))])).first()
@@ -88,6 +90,13 @@ def test_junk_lines_are_found_and_weigh_by_their_length(spark, corpus_dir):
     assert row.score == pytest.approx(np.average(row.line_scores, weights=sizes))
 
 
+def test_quality_is_learned_from_words_where_shape_does_not_tell():
+    texts = [f"{prose(n, 20)} {['wspam', 'wfine'][n % 2]} {prose(-n, 20)}" for n in range(1, 221)]
+    labels = np.arange(1, 221) % 2
+    scores = QualityModel.fit(texts[:200], labels[:200]).rate(pa.array(texts[200:])).field("score")
+    assert list(scores.to_numpy() >= 0.7) == list(labels[200:])
+
+
 @pytest.mark.parametrize("model", [QualityModel, ToxicityModel])
 @pytest.mark.parametrize("marks", [[], [(4, 1)], [(n, n % 2) for n in [*range(10), 90]]])
 def test_odd_rows_and_few_labels_give_scores_of_the_text_alone(spark, model, marks):

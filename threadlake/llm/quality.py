@@ -1,12 +1,9 @@
 """Document quality from the quality of lines, which a conditional random field labels.
 
-The field sees the shape of each line and of its two neighbours, not its words, so one model
-serves all languages that put spaces between words. A document's score is the expected share of its
-text that lies in good lines.
+The field sees each line together with its two neighbours. A document's score is the expected share
+of its text that lies in good lines.
 """
 
-import string
-from collections.abc import Iterable
 from dataclasses import dataclass
 
 import numpy as np
@@ -15,8 +12,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from threadlake.llm.batches import as_bytes, by_chunks
-from threadlake.llm.crf import ChainCrf, Chains
+from threadlake.llm.crf import ChainCrf
 from threadlake.llm.frames import whole_text
+from threadlake.llm.line_features import LineFeatures, lines_of
 from threadlake.llm.training import SampleBound, labelled_sample
 
 MIN_SCORE = 0.7
@@ -25,19 +23,10 @@ PENALTY = 0.3
 SPLICED_SHARE = 0.1
 CHUNK_BYTES = 2**20
 
-# The kinds of bytes whose shares describe a line: capitals, digits, punctuation and symbols.
-PUNCTUATION = ".,;:'\"()-?"
-BYTE_KINDS = (
-    string.ascii_uppercase,
-    string.digits,
-    PUNCTUATION,
-    "".join(sign for sign in string.punctuation if sign not in PUNCTUATION),
-)
-SENTENCE_ENDS = tuple(sign.encode() for sign in ".!?:\"”。")
-
 
 @dataclass(frozen=True)
 class QualityModel:
+    features: LineFeatures
     field: ChainCrf
 
     @classmethod
@@ -54,17 +43,17 @@ class QualityModel:
 
     @classmethod
     def fit(cls, texts: list[str], labels: np.ndarray) -> "QualityModel":
-        examples = [
-            [(line, label) for line in _lines(text.encode())] for text, label in zip(texts, labels)
-        ]
+        documents = (lines_of(text.encode()) for text in texts)
+        examples = [[(line, label) for line in lines] for lines, label in zip(documents, labels)]
         bad, good = ([examples[n] for n in np.flatnonzero(labels == value)] for value in (0, 1))
         for number in range(int(SPLICED_SHARE * min(len(bad), len(good)))):
             outer, inner = (good, bad) if number % 2 else (bad, good)
             middle = len(outer[number]) // 2
             examples.append(outer[number][:middle] + inner[number] + outer[number][middle:])
-        features, _, chains = _describe([line for line, _ in lines] for lines in examples)
-        line_labels = np.array([label for lines in examples for _, label in lines])
-        return cls(ChainCrf.fit(features, line_labels, chains, PENALTY))
+        features = LineFeatures.fit(texts, labels)
+        described, _, chains = features.describe([[line for line, _ in one] for one in examples])
+        line_labels = np.array([label for one in examples for _, label in one])
+        return cls(features, ChainCrf.fit(described, line_labels, chains, PENALTY))
 
     def score(self, documents: DataFrame) -> DataFrame:
         """Add `score`, from 0 to 1, and `line_scores`: the probability that each line is good.
@@ -82,59 +71,9 @@ class QualityModel:
         return documents.withColumns({name: rating[name] for name in ("score", "line_scores")})
 
     def rate(self, texts: pa.Array) -> pa.StructArray:
-        features, sizes, chains = _describe(map(_lines, as_bytes(texts)))
-        good = self.field.marginals(features, chains)
+        described, sizes, chains = self.features.describe(list(map(lines_of, as_bytes(texts))))
+        good = self.field.marginals(described, chains)
         good_size, size = (np.bincount(chains.owner, w, len(texts)) for w in (good * sizes, sizes))
         per_line = pa.ListArray.from_arrays(chains.offsets, good.astype(np.float32))
         columns = [good_size / np.maximum(size, 1), per_line]
         return pa.StructArray.from_arrays(columns, ["score", "line_scores"])
-
-
-def _lines(text: bytes) -> list[bytes]:
-    return [line for line in map(bytes.strip, text.splitlines()) if line]
-
-
-def _describe(documents: Iterable[list[bytes]]) -> tuple[np.ndarray, np.ndarray, Chains]:
-    """The features and the size of every line, and which lines form a document."""
-    documents = list(documents)
-    chains = Chains(np.array([len(lines) for lines in documents], int))
-    own, sizes = _shapes([line for lines in documents for line in lines])
-    before, after = np.zeros_like(own), np.zeros_like(own)
-    before[chains.followers] = own[chains.followers - 1]
-    after[chains.followers - 1] = own[chains.followers]
-    # The shares of a short line are mostly chance, so the field may trust a long line's more.
-    trust = (sizes / (sizes + 60)).astype(np.float32)[:, None]
-    return np.hstack([own, own * trust, before * (1 - trust), after * (1 - trust)]), sizes, chains
-
-
-def _shapes(lines: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    counts = np.fromiter(map(_counts, lines), (np.int64, 4), len(lines))
-    sizes, words, distinct, ended = counts.T
-    shares = _kind_counts(lines, sizes).T / sizes
-    columns = [
-        np.ones(len(lines)),
-        np.log(sizes) / 4 - 1,
-        np.log(sizes / words) - 2,
-        1 - distinct / words,
-        1 - np.log1p(distinct) / np.log1p(words),
-        ended,
-        *np.sqrt(shares),
-    ]
-    return np.column_stack(columns).astype(np.float32), sizes
-
-
-def _counts(line: bytes) -> tuple[int, int, int, bool]:
-    words = line.split()
-    return len(line), len(words), len(set(words)), line.endswith(SENTENCE_ENDS)
-
-
-def _kind_counts(lines: list[bytes], sizes: np.ndarray) -> np.ndarray:
-    """For each line, how many of its bytes are of each of the `BYTE_KINDS`."""
-    table = np.zeros(0x100, np.uint8)
-    for number, members in enumerate(BYTE_KINDS, 1):
-        table[list(members.encode())] = number
-    kinds = np.frombuffer(b"".join(lines).translate(table), np.uint8)
-    places = np.flatnonzero(kinds != 0)
-    line = np.searchsorted(np.cumsum(sizes), places, side="right")
-    cells = line * len(BYTE_KINDS) + kinds[places] - 1
-    return np.bincount(cells, minlength=len(lines) * len(BYTE_KINDS)).reshape(-1, len(BYTE_KINDS))

@@ -14,7 +14,7 @@ import numpy as np
 from numpy.random import Generator
 from xxhash import xxh3_64_intdigest
 
-from threadlake.llm.training import Adagrad, sigmoid
+from threadlake.llm.training import Adagrad, leanings, sigmoid
 
 BUCKETS = 2**23
 STEM_BYTES = 6
@@ -22,6 +22,8 @@ DIMENSIONS = 16
 FILTER_WIDTHS = np.repeat([1, 2, 3], [16, 8, 8])
 SPAN = int(FILTER_WIDTHS.max())
 WORDS_AT_ONCE = 2**15
+# Length counts only within this range of words, so that no amount of filler can hide a passage.
+TELLING_LENGTHS = (300, 1500)
 
 MIN_DOCUMENTS = 2
 MIN_STEPS = 300
@@ -31,7 +33,6 @@ EMBEDDING_RATE = 0.05
 FILTER_RATE = 0.1
 OUTPUT_RATE = 0.3
 WORD_DROPOUT = 0.1
-SIGNIFICANCE = 7.0
 START_SIZE = 2.0
 
 ASCII_SIGNS = bytes.maketrans(string.punctuation.encode(), b" " * len(string.punctuation))
@@ -115,8 +116,8 @@ class TextCnn:
         rows = rows.reshape(len(texts), 2, len(self.filters), SPAN)
         vectors = self.embeddings[rows].sum(axis=1)
         peaks = np.maximum((vectors * self.filters).sum(axis=(2, 3)) + self.biases, 0)
-        lengths = np.log([text.shape[1] / 300 for text in texts])
-        return rows, vectors, np.column_stack([peaks, np.maximum(lengths, 0), np.ones(len(texts))])
+        lengths = np.clip([text.shape[1] for text in texts], *TELLING_LENGTHS) / TELLING_LENGTHS[0]
+        return rows, vectors, np.column_stack([peaks, np.log(lengths), np.ones(len(texts))])
 
     def _train(self, texts: list[np.ndarray], labels: np.ndarray, chance: Generator) -> None:
         embeddings = Adagrad(self.embeddings, EMBEDDING_RATE)
@@ -143,10 +144,5 @@ def _bucket_leanings(hashed: list[np.ndarray], labels: np.ndarray) -> tuple[np.n
     flat = np.concatenate([np.empty(0, np.int32), *present])
     votes = np.repeat(labels, [len(each) for each in present])
     buckets, places, texts = np.unique(flat, return_inverse=True, return_counts=True)
-    usual = (votes.sum() + 1) / (len(votes) + 2)
-    ones = np.bincount(places, votes)
-    share = np.clip(ones / texts, usual, 1 - 1e-9)
-    # The log-likelihood ratio of the bucket's own share of label 1 against the usual share.
-    evidence = ones * np.log(share / usual) + (texts - ones) * np.log((1 - share) / (1 - usual))
-    leaning = sigmoid(evidence - SIGNIFICANCE) * ((share - usual) / (1 - usual)) ** 2
+    leaning = leanings(np.bincount(places, votes), texts)
     return buckets[texts >= MIN_DOCUMENTS], leaning[texts >= MIN_DOCUMENTS]

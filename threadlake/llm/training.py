@@ -12,6 +12,8 @@ from xxhash import xxh3_64_intdigest
 from threadlake.llm.frames import whole_text, workspace
 
 SKETCH_SIZE = 16
+# The log-likelihood ratio from which a word's leaning is believed.
+SIGNIFICANCE = 7.0
 
 Objective = Callable[[np.ndarray], tuple[float, np.ndarray]]
 
@@ -72,6 +74,14 @@ def sigmoid(log_odds: np.ndarray) -> np.ndarray:
     return np.exp(-np.logaddexp(0, -log_odds))
 
 
+def leanings(hits: np.ndarray, texts: np.ndarray) -> np.ndarray:
+    """From 0 to 1, how clearly each word belongs to a label that `hits` of its `texts` have."""
+    usual = (hits.sum() + 1) / (texts.sum() + 2)
+    share = np.clip(hits / texts, usual, 1 - 1e-9)
+    evidence = hits * np.log(share / usual) + (texts - hits) * np.log((1 - share) / (1 - usual))
+    return sigmoid(evidence - SIGNIFICANCE) * ((share - usual) / (1 - usual)) ** 2
+
+
 def minimise(objective: Objective, weights: np.ndarray, rounds: int = 60) -> np.ndarray:
     """L-BFGS for a smooth convex `objective` that returns its value and its gradient."""
     value, gradient = objective(weights)
