@@ -21,6 +21,7 @@ OTHER = "This sentence is long and well formed, but it is no part of the article
 STORY = f"<h1>Flood</h1><p>{FIRST}</p><p>Yes</p><p>{LAST}</p>"
 STORY_TEXT = f"Flood\n\n{FIRST}\n\nYes\n\n{LAST}"
 MENU = "<ul>" + "".join(f'<li><a href="/{n}">Section {n}</a>' for n in range(5)) + "</ul>"
+FRAGMENTS = [*"<>/!-[]&#;= a", *"<p> </p> <li> <td> <b> </b> <svg> </svg>".split()]
 
 LAYOUTS = {
     "landmarks": f"""<header><h1>Site</h1></header><nav>{MENU}</nav><main><article>{STORY}
@@ -29,7 +30,7 @@ LAYOUTS = {
     "classes": f"""<body class="sidebar"><div class="cookieBanner"><p>{OTHER}</p></div>
         <div class="page has-sidebar"><div class="post-content">{STORY}</div>
         <div class="sidebar"><div class="content"><p>{OTHER}</p></div></div></div>""",
-    "no hints": f"<div>{MENU}</div><div>{STORY}</div><div>&copy; A Site. All rights reserved.</div>",
+    "no hints": f"<div>{MENU}</div><div>{STORY}</div><div>&copy; Us. All rights reserved.</div>",
     "table": f"<table><tr><td>{MENU}<td>{STORY}<tr><td><a href='/'>Home</a> | Contact</table>",
     "flat": f"{MENU}{STORY}<div>&copy; 2020 A Site</div>",
     "form around all": f"<form><div>{MENU}</div><div>{STORY}</div></form>",
@@ -78,7 +79,7 @@ def test_markup_references_and_white_space(classifier):
 
 
 @settings(max_examples=300, deadline=None, database=None)
-@given(st.lists(st.sampled_from([*"<>/!-[]&#;= a", *"<p> </p> <li> <td> <b> </b> <svg> </svg>".split()])))
+@given(st.lists(st.sampled_from(FRAGMENTS)))
 def test_any_tag_soup_gives_a_text(fragments):
     assert isinstance(BlockClassifier().main_text("".join(fragments)), str)
 

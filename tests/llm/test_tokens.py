@@ -134,7 +134,8 @@ def test_sequences_hold_every_id_once(spark, no_broadcast, tokenizer, true_ids):
     placed = packing.pack_documents(documents(spark, rows), tokenizer, end_id=7, capacity=64)
     pieces = placed.collect()
     sequence_sizes(pieces, 64)
-    sequences = {row.sequence_id: row for row in packing.assemble_sequences(placed, 9, 64).collect()}
+    assembled = packing.assemble_sequences(placed, pad_id=9, capacity=64)
+    sequences = {row.sequence_id: row for row in assembled.collect()}
     found = Counter()
     for piece in pieces:
         sequence = sequences[piece.sequence_id]

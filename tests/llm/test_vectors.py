@@ -30,7 +30,8 @@ def plain_duplicates(points) -> Counter:
 def test_a_crowded_cell_is_split_without_losing_or_doubling_links(spark, no_broadcast):
     chance = np.random.default_rng(0)
     crowd = 1 + 0.25 * chance.standard_normal((50, 8))
-    points = as_stored(np.vstack([chance.standard_normal((50, 8)), crowd, crowd[:20], 3 * crowd[:9]]))
+    scattered = chance.standard_normal((50, 8))
+    points = as_stored(np.vstack([scattered, crowd, crowd[:20], 3 * crowd[:9]]))
     frame = embeddings(spark, list(enumerate(points.tolist())))
     found = near_duplicate_vectors(frame, cells_visited=99, block_size=16)
     assert tally(found) == plain_duplicates(points)
@@ -103,7 +104,8 @@ def test_neighbours_across_blocks_with_copies_and_unequal_norms(spark):
 def test_neighbours_of_the_stored_embeddings(spark, test_data):
     data_dir = str(test_data / "sf0.1")
     rows = sorted(stored_rows(data_dir, "embeddings", "vec_id", "embedding"))
-    points, found = np.array([vector for _, vector in rows]), queries.nearest_vectors(spark, data_dir)
+    points = np.array([vector for _, vector in rows])
+    found = queries.nearest_vectors(spark, data_dir)
     assert [kind for _, kind in found.dtypes] == ["bigint", "int", "bigint", "double"]
     assert recall_of(found.collect(), points, range(0, len(rows), 20), 20) >= 0.99
 

@@ -1,6 +1,5 @@
 """DataFrame steps that the corpus operators share: working tables, digests and lookups."""
 
-import uuid
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
@@ -9,13 +8,11 @@ from pyspark.sql import functions as F
 
 from threadlake.operators.joins import lookup_join
 from threadlake.operators.rows import unused_name
-from threadlake.sources.files import Location
-from threadlake.sources.scratch import new_folder, shared_folder
+from threadlake.sources import scratch
+from threadlake.sources.scratch import Keep
 
 SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
-Keep = Callable[[DataFrame], DataFrame]
-
 
 def whole_text() -> Column:
     """The `text` column, with null read as empty."""
@@ -45,21 +42,15 @@ def freeing_shuffles(spark: SparkSession) -> Iterator[None]:
 
 def store(rows: DataFrame) -> DataFrame:
     """Compute `rows` once, into a table in the shared folder that lasts as the application does."""
-    return _written(rows, new_folder(rows.sparkSession))
+    with freeing_shuffles(rows.sparkSession):
+        return scratch.materialize(rows, compression="zstd")
 
 
 @contextmanager
 def workspace(spark: SparkSession) -> Iterator[Keep]:
     """Gives a function like `store`, whose tables go away at the end of the `with` block."""
-    with Location(spark, shared_folder(spark)).new_draft() as folder:
-        yield lambda rows: _written(rows, folder.path)
-
-
-def _written(rows: DataFrame, folder: str) -> DataFrame:
-    spark, path = rows.sparkSession, f"{folder}/{uuid.uuid4().hex}"
-    with freeing_shuffles(spark):
-        rows.write.parquet(path, compression="zstd")
-    return spark.read.schema(rows.schema).parquet(path)
+    with scratch.workspace(spark, compression="zstd") as keep:
+        yield freeing_shuffles(spark)(keep)
 
 
 def with_lookup(
@@ -77,7 +68,8 @@ def with_lookup(
     """
     on, found = unused_name(rows, "key"), unused_name(rows, "found")
     values = F.struct(*(name for name in table.columns if name != "key"))
-    left, right = rows.withColumn(on, key), table.select(F.col("key").alias(on), values.alias(found))
+    left = rows.withColumn(on, key)
+    right = table.select(F.col("key").alias(on), values.alias(found))
     if spread_by:
         joined = lookup_join(left, right, on, "left", spread_by)
     else:

@@ -11,7 +11,9 @@ BLOCK_TAGS = frozenset(
     figcaption figure footer form h1 h2 h3 h4 h5 h6 header hgroup hr html legend li main menu nav
     ol p pre section summary table tbody td tfoot th thead tr ul""".split()
 )
-VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
+VOID_TAGS = frozenset(
+    "area base br col embed hr img input link meta param source track wbr".split()
+)
 UNREAD_TAGS = frozenset(
     """audio button canvas datalist iframe noembed noframes noscript object script select style svg
     template textarea title video""".split()
@@ -83,7 +85,8 @@ class _BlockParser(HTMLParser):
             self.handle_data(" ")
         if tag not in VOID_TAGS:
             # Pages hide their whole body until a script has run.
-            self.current = Element(tag, {} if tag in ("html", "body") else dict(attrs), self.current)
+            attributes = {} if tag in ("html", "body") else dict(attrs)
+            self.current = Element(tag, attributes, self.current)
             self.elements.append(self.current)
             self.open_by_tag[tag].append(self.current)
             if tag == "a" and "href" in self.current.attributes:

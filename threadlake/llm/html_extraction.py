@@ -67,7 +67,8 @@ class BlockClassifier:
         No labels are needed: blocks that their markup puts in an article or in the page's
         furniture are the examples, and the prior weights keep a small sample from misleading.
         """
-        small = pages.select(_html().alias("html")).where(F.octet_length("html") <= sample_page_bytes)
+        htmls = pages.select(_html().alias("html"))
+        small = htmls.where(F.octet_length("html") <= sample_page_bytes)
         shapes, labels = [], []
         for page in small.orderBy(F.xxhash64("html")).limit(sample_pages).collect():
             for part, shape in zip(*describe(*parse_blocks(page.html))):
@@ -90,7 +91,8 @@ class BlockClassifier:
         blocks, elements = parse_blocks(html)
         parts, shapes = describe(blocks, elements)
         odds = shapes @ self.weights + [PART_ODDS[part] for part in parts]
-        is_content = source_side((odds * CAPACITY_UNITS).astype(int).tolist(), _edges(blocks, parts))
+        leanings = (odds * CAPACITY_UNITS).astype(int).tolist()
+        is_content = source_side(leanings, _edges(blocks, parts))
         return "\n\n".join(block.text for block, stays in zip(blocks, is_content) if stays)
 
 

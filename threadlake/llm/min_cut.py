@@ -4,7 +4,7 @@ from collections.abc import Iterable, Sequence
 
 
 def source_side(leanings: Sequence[int], edges: Iterable[tuple[int, int, int]]) -> list[bool]:
-    """Which nodes lie with the source in a minimum cut; a node that may lie on either side does not.
+    """Which nodes lie with the source in a minimum cut; one that may lie on either side does not.
 
     A positive leaning is a node's capacity from the source, a negative one its capacity to the
     sink. An edge `(one, other, capacity)` has no direction.

@@ -55,7 +55,7 @@ class OneBitCoder:
     def estimate(
         self, codes: pa.StructArray, queries: np.ndarray
     ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """For each query, its estimated products with the coded vectors and their errors' spread."""
+        """Per query, its estimated products with the coded vectors and their errors' spread."""
         bits = np.unpackbits(flat_bytes(codes.field("bits"))[0]).astype(np.float32)
         signs = 2 * bits.reshape(len(codes), self.rotation.shape[1]) - 1
         scale, spread = codes.field("scale").to_numpy(), codes.field("spread").to_numpy()
@@ -112,7 +112,8 @@ def _search_tile(
     queries: pa.Table, index: pa.Table, coder: OneBitCoder, k: int, confidence: float
 ) -> pa.Table:
     """Each query's best `k` among one block of the index."""
-    asked, points = (vec.as_matrix(side["embedding"], len(coder.centre)) for side in (queries, index))
+    width = len(coder.centre)
+    asked, points = (vec.as_matrix(side["embedding"], width) for side in (queries, index))
     query_ids, ids = queries["vec_id"].to_numpy(), index["vec_id"].to_numpy()
     estimates = coder.estimate(index["code"].combine_chunks(), asked)
     found, scores = [], []

@@ -131,7 +131,8 @@ def _repeated_spans(suspects: DataFrame, window: int, keep: Keep) -> DataFrame:
     schema = "high bigint, low bigint, rank bigint, text_no bigint, start int"
     windows = suspects.mapInArrow(partial(_digest_windows, window=window), schema)
     digest = ["high", "low"]
-    holders = windows.groupBy(*digest).agg(F.min("rank").alias("first"), F.max("rank").alias("last"))
+    first, last = F.min("rank").alias("first"), F.max("rank").alias("last")
+    holders = windows.groupBy(*digest).agg(first, last)
     shared = keep(holders.where(F.col("first") < F.col("last")).drop("last"))
     repeats = windows.join(shared, digest).where(F.col("rank") > F.col("first"))
     # Windows that start less than a window apart overlap, so each such stretch is one span.
