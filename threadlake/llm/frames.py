@@ -77,6 +77,13 @@ def with_lookup(
     return joined.withColumns(columns(F.col(found))).drop(on, found)
 
 
+def draw(rows: DataFrame, by: str, size: int, total: int) -> DataFrame:
+    """At most `size` distinct ones of `total` rows, chosen by a hash of the column `by`."""
+    lot = F.pmod(F.xxhash64(by, F.lit("draw")), F.lit(max(total, 1)))
+    # The filter leaves about twice the rows that are wanted, so few reach the final ordering.
+    return rows.where(lot < 2 * size + 64).distinct().orderBy(lot, by).limit(size)
+
+
 def set_aside(rows: DataFrame, *columns: str) -> DataFrame:
     """Just the `columns`, and the whole `row` as a struct that no added column can overwrite."""
     return rows.select(*columns, F.struct("*").alias("row"))

@@ -14,6 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from threadlake.llm.frames import draw
 from threadlake.llm.html_blocks import Block, Element, parse_blocks
 from threadlake.llm.html_features import SHAPES, Part, describe
 from threadlake.llm.min_cut import source_side
@@ -70,7 +71,7 @@ class BlockClassifier:
         htmls = pages.select(_html().alias("html"))
         small = htmls.where(F.octet_length("html") <= sample_page_bytes)
         shapes, labels = [], []
-        for page in small.orderBy(F.xxhash64("html")).limit(sample_pages).collect():
+        for page in draw(small, "html", sample_pages, pages.count()).collect():
             for part, shape in zip(*describe(*parse_blocks(page.html))):
                 if part >= Part.ARTICLE:
                     shapes.append(shape)

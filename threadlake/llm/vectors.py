@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from threadlake.llm.batches import list_offsets
+from threadlake.llm.frames import draw
 
 # The most vector components that are collected to fit an index, 64 MB as doubles.
 SAMPLE_VALUES = 2**23
@@ -52,9 +53,7 @@ class Extent:
 
 def sample_matrix(vectors: DataFrame, extent: Extent, rows: int) -> np.ndarray:
     """At most `rows` of the vectors, chosen by a hash of their ids."""
-    lot = F.pmod(F.xxhash64("vec_id", F.lit("sample")), F.lit(max(extent.count, 1)))
-    # The filter leaves about twice the rows that are wanted, so few reach the final ordering.
-    drawn = vectors.where(lot < 2 * rows + 64).orderBy(lot, "vec_id").limit(rows)
+    drawn = draw(vectors.select("vec_id", "embedding"), "vec_id", rows, extent.count)
     return as_matrix(drawn.select("embedding").toArrow()["embedding"], extent.width)
 
 
