@@ -5,6 +5,7 @@ on two sides of a border is still found. Only visitors and residents of one cell
 """
 
 import math
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -17,11 +18,11 @@ from threadlake.llm.frames import Keep, store, with_lookup, workspace
 
 MIN_COSINE = 0.95
 CELLS_VISITED = 6
-BLOCK_SIZE = 1024
+BLOCK_SIZE = 4096
 
 SAMPLE_PER_CELL = 40
 KMEANS_ROUNDS = 8
-PRODUCTS_AT_ONCE = 2**22
+PRODUCTS_AT_ONCE = 2**20
 
 
 def near_duplicate_vectors(
@@ -126,20 +127,29 @@ def _tile_links(
     both = pa.concat_tables([residents, visitors], promote_options="default")
     ids, copies = both["vec_id"].to_numpy(), both["copies"].to_numpy()
     cells = vec.as_matrix(both["cells"], visited).astype(np.int32)
-    points = _rescaled(vec.as_matrix(both["embedding"], width))
-    norms, split = np.linalg.norm(points, axis=1), len(residents)
-    cosines = points[:split] @ points[split:].T / np.outer(norms[:split], norms[split:])
-    resident, visitor = np.nonzero((cosines >= min_cosine) & (ids[:split, None] != ids[split:]))
-    visitor += split
-
-    # A visitor counts what it finds. A resident counts only visitors that it does not visit too.
-    one_way = (cells[resident] != cells[visitor, :1]).all(axis=1)
-    nodes, roots = spanning_links(ids[resident], ids[visitor])
-    place = np.searchsorted(nodes, ids)
-    links = np.zeros(len(nodes), np.int64)
-    np.add.at(links, place[visitor], copies[resident])
-    np.add.at(links, place[resident[one_way]], copies[visitor[one_way]])
-    return pa.table({"node": nodes, "root": roots, "links": links})
+    points = vec.as_matrix(both["embedding"], width)
+    links, forest = np.zeros(len(both), np.int64), np.empty((2, 0), np.int64)
+    for pairs in _close_pairs(points, len(residents), min_cosine):
+        resident, visitor = pairs[:, ids[pairs[0]] != ids[pairs[1]]]
+        # A visitor counts what it finds. A resident counts only visitors that it does not visit.
+        one_way = (cells[resident] != cells[visitor, :1]).all(axis=1)
+        np.add.at(links, visitor, copies[resident])
+        np.add.at(links, resident[one_way], copies[visitor[one_way]])
+        forest = spanning_links(*np.hstack([forest, [ids[resident], ids[visitor]]]))
+    nodes, roots = forest
+    per_node, linked = np.zeros(len(nodes), np.int64), links > 0
+    np.add.at(per_node, np.searchsorted(nodes, ids[linked]), links[linked])
+    return pa.table({"node": nodes, "root": roots, "links": per_node})
+
+
+def _close_pairs(points: np.ndarray, split: int, min_cosine: float) -> Iterator[np.ndarray]:
+    """The pairs of a row before `split` and a later one that reach `min_cosine`, in portions."""
+    points = _rescaled(points)
+    norms, step = np.linalg.norm(points, axis=1), max(1, PRODUCTS_AT_ONCE // max(split, 1))
+    for first in range(split, len(points), step):
+        some = slice(first, first + step)
+        cosines = points[:split] @ points[some].T / np.outer(norms[:split], norms[some])
+        yield np.argwhere(cosines >= min_cosine).T + [[0], [first]]
 
 
 def _nearest_cells(points: np.ndarray, centres: np.ndarray, count: int) -> np.ndarray:
