@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tests.compare import assert_matches_sql, rows_of
 from threadlake.operators import domains, entities, keywords
+from threadlake.operators.gazetteer import Gazetteer
 from threadlake.operators.joins import lookup_join
 from threadlake.operators.ranking import running_total, top_ranks
 from threadlake.plans import catalog
@@ -59,6 +60,11 @@ def test_stored_comments_are_enriched_without_a_shuffle_or_python(spark, inputs,
     assert " Exchange" not in plan and "Python" not in plan
 
 
+def test_comments_are_not_cleaned_again_for_a_list_that_is_joined(inputs, plan_of, no_broadcast):
+    joined = Gazetteer(inputs.language.names.read(), max_inline=0)
+    assert "raw_comments" not in plan_of(inputs.analyse(entities.count_mentions, joined))
+
+
 def test_counting_mentions_works_out_no_positions(inputs, plan_of):
     assert "zip_with" not in plan_of(entities.count_mentions(inputs.comments(), inputs.gazetteer()))
 

@@ -27,7 +27,8 @@ class Gazetteer:
         usable = names.where(F.col("phrase").rlike(TOKENS_AND_SPACES))
         self.names = usable.select(F.col("phrase").alias("entity_text"), "entity_type")
         listed = entries_if_small(self.names, max_inline)
-        self._pattern = None if listed is None else _name_pattern([row[0] for row in listed])
+        self.is_inline = listed is not None
+        self._pattern = _name_pattern([row[0] for row in listed or []])
 
     def __call__(self, comments: DataFrame) -> DataFrame:
         """The comments' rows once per mention, or once with `start_pos` 0 if there is none."""
@@ -41,15 +42,15 @@ class Gazetteer:
             .select("*", names)
             .select(*comments.columns, start, "entity_text")
         )
-        if self._pattern is None:
-            typed = lookup_join(mentions, self.names, "entity_text", "left")
-        else:
+        if self.is_inline:
             typed = mentions.join(F.broadcast(self.names), "entity_text", "left")
+        else:
+            typed = lookup_join(mentions, self.names, "entity_text", "left")
         return typed.select(*mentions.columns, "entity_type")
 
     def cut_at_mentions(self, comments: DataFrame) -> DataFrame:
         """Add `pieces`: the text before the first mention, the mention, the text to the next..."""
-        if self._pattern is not None:
+        if self.is_inline:
             return comments.withColumn("pieces", cut_at_matches(F.col("text_clean"), self._pattern))
         split = comments.withColumn("parts", matches(F.col("text_clean"), TOKEN_OR_GAP))
         cuts = F.concat(F.array(F.lit(0)), F.coalesce("cuts", F.array()), F.array(F.size("parts")))

@@ -32,6 +32,10 @@ class KeywordRules:
     def word_map(self) -> WordMap:
         return WordMap(self.table, self._max_inline)
 
+    @property
+    def is_inline(self) -> bool:
+        return self.word_map.is_inline
+
 
 def split_sentences(comments: DataFrame) -> DataFrame:
     """One row per sentence, numbered from 1 within its comment."""

@@ -33,6 +33,7 @@ class LexiconLabeller:
 
     def __init__(self, lexicon: DataFrame, max_inline: int = MAX_INLINE_ENTRIES):
         self._weights = WordMap(lexicon.select("word", "weight"), max_inline)
+        self.is_inline = self._weights.is_inline
 
     def __call__(self, comments: DataFrame) -> DataFrame:
         weighed = self._weights.add_array(

@@ -6,6 +6,7 @@ shuffle. A longer one is joined, with the same results. Streams apply either per
 
 import json
 from collections.abc import Callable
+from typing import Protocol
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
@@ -16,6 +17,13 @@ MAX_INLINE_ENTRIES = 10_000
 MAX_ENTRY_BYTES = 512
 
 
+class ListUser(Protocol):
+    """A tool that consults a list. One that has to join it reads its texts more than once."""
+
+    @property
+    def is_inline(self) -> bool: ...
+
+
 def entries_if_small(entries: DataFrame, max_entries: int) -> list[Row] | None:
     """All rows of a word list, or None if it has too many or one is over `MAX_ENTRY_BYTES`."""
     entry = F.struct(*entries.columns)
@@ -30,10 +38,11 @@ class WordMap:
     def __init__(self, entries: DataFrame, max_inline: int = MAX_INLINE_ENTRIES):
         self.entries = entries.toDF("word", "value")
         self._lookup = self._compile(max_inline)
+        self.is_inline = self._lookup is not None
 
     def add_value(self, rows: DataFrame) -> DataFrame:
         """Add to rows of `id` and `word` the word's `value`, which is null if it is not listed."""
-        if self._lookup:
+        if self.is_inline:
             return rows.withColumn("value", self._lookup(F.col("word")))
         return lookup_join(rows, self.entries, "word", "left")
 
@@ -44,7 +53,7 @@ class WordMap:
 
         Nulls are left out of it. `texts` has one row per `id`.
         """
-        if self._lookup:
+        if self.is_inline:
             picked = F.transform(words, lambda word: pick(word, self._lookup(word)))
             return texts.withColumn(name, F.array_compact(picked))
         uses = self.add_value(texts.select("id", F.posexplode(words).alias("at", "word")))

@@ -62,5 +62,5 @@ def _with_sentiment_windows(spark: SparkSession, data_dir: str) -> Dashboard:
 
 def _with_entities(spark: SparkSession, data_dir: str) -> Dashboard:
     inputs, gold = Inputs(spark, data_dir), scratch_lake(spark).gold
-    gold.entities.replace(count_mentions(inputs.comments(), inputs.gazetteer()))
+    gold.entities.replace(inputs.analyse(count_mentions, inputs.gazetteer()))
     return Dashboard(gold)

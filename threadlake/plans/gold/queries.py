@@ -62,7 +62,7 @@ def gold_sentiment_by_domain(spark: SparkSession, data_dir: str) -> DataFrame:
 def gold_entities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the number of mentions of every listed name."""
     inputs = Inputs(spark, data_dir)
-    counts = entities.count_mentions(inputs.comments(), inputs.gazetteer())
+    counts = inputs.analyse(entities.count_mentions, inputs.gazetteer())
     return scratch_lake(spark).gold.entities.replace(counts)
 
 
@@ -102,7 +102,7 @@ def authors_ranked(spark: SparkSession, data_dir: str) -> DataFrame:
 def top_entities(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fifteen most mentioned organisations, products and people."""
     inputs = Inputs(spark, data_dir)
-    return entities.most_mentioned(entities.count_mentions(inputs.comments(), inputs.gazetteer()))
+    return entities.most_mentioned(inputs.analyse(entities.count_mentions, inputs.gazetteer()))
 
 
 def entity_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -120,5 +120,5 @@ def sentiment_windows_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
 def keyword_windows_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten most used keywords of every sliding window in the history."""
     inputs = Inputs(spark, data_dir)
-    panes = windows.keyword_panes(inputs.comments(), inputs.keyword_rules())
+    panes = inputs.analyse(windows.keyword_panes, inputs.keyword_rules())
     return windows.top_keywords_per_window(windows.windows_from_panes(panes))

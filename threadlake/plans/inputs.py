@@ -1,5 +1,7 @@
 """The data folder that a ready-made query reads."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
 from threadlake.jobs.gold import TextTools
@@ -8,8 +10,10 @@ from threadlake.operators.gazetteer import Gazetteer
 from threadlake.operators.keywords import KeywordRules
 from threadlake.operators.sentiment import LexiconLabeller
 from threadlake.operators.threads import find_roots
+from threadlake.operators.word_maps import ListUser
 from threadlake.sources.lake import Lake
 from threadlake.sources.layers import Bronze, Fetched, Language, Storage
+from threadlake.sources.scratch import materialize
 from threadlake.sources.topics import FileTopics
 from threadlake.sources.versions import FollowedTable
 
@@ -38,6 +42,14 @@ class Inputs:
     def comments(self) -> DataFrame:
         return cleaning.clean_comments(self.raw_comments())
 
+    def comments_for(self, tool: ListUser) -> DataFrame:
+        """The clean comments; stored first if `tool` would otherwise have them cleaned again."""
+        return self.comments() if tool.is_inline else materialize(self.comments())
+
+    def analyse(self, operator: Callable[..., DataFrame], tool: ListUser) -> DataFrame:
+        """What `operator` makes of the clean comments with `tool`."""
+        return operator(self.comments_for(tool), tool)
+
     def comments_stored_in(self, lake: Lake) -> FollowedTable:
         """The lake's silver comments table, after filling it."""
         lake.silver.comments.replace(self.comments())
@@ -56,7 +68,8 @@ class Inputs:
         return LexiconLabeller(self.language.lexicon.read())
 
     def labelled_comments(self) -> DataFrame:
-        return self.labeller()(self.comments())
+        label = self.labeller()
+        return label(self.comments_for(label))
 
     def gazetteer(self) -> Gazetteer:
         return Gazetteer(self.language.names.read())

@@ -16,45 +16,47 @@ def comment_sentences(spark: SparkSession, data_dir: str) -> DataFrame:
 def comment_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every word of every comment, with its lower case, stop flag and keyword."""
     inputs = Inputs(spark, data_dir)
-    return keywords.annotate_tokens(inputs.comments(), inputs.keyword_rules())
+    return inputs.analyse(keywords.annotate_tokens, inputs.keyword_rules())
 
 
 def comment_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every comment as its list of keywords."""
     inputs = Inputs(spark, data_dir)
-    lists = keywords.with_keywords(inputs.comments(), inputs.keyword_rules())
+    lists = inputs.analyse(keywords.with_keywords, inputs.keyword_rules())
     return lists.select("id", "posted_at", "keywords")
 
 
 def keyword_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every keyword with its number of uses and of comments."""
     inputs = Inputs(spark, data_dir)
-    return keywords.count_keywords(inputs.comments(), inputs.keyword_rules())
+    return inputs.analyse(keywords.count_keywords, inputs.keyword_rules())
 
 
 def approx_top_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fifty most used keywords, with counts that are off by at most 0.02% of all uses."""
     inputs = Inputs(spark, data_dir)
-    return frequent_keywords(inputs.comments(), inputs.keyword_rules())
+    return inputs.analyse(frequent_keywords, inputs.keyword_rules())
 
 
 def keywords_by_domain(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten most used keywords in the direct replies to each linked domain."""
     inputs = Inputs(spark, data_dir)
-    return domain_keywords(inputs.comments(), inputs.stories(), inputs.keyword_rules())
+    rules = inputs.keyword_rules()
+    return domain_keywords(inputs.comments_for(rules), inputs.stories(), rules)
 
 
 def comment_entities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every mention of a listed name with its position; one empty row for a comment without."""
     inputs = Inputs(spark, data_dir)
-    mentions = inputs.gazetteer()(inputs.comments())
+    find = inputs.gazetteer()
+    mentions = find(inputs.comments_for(find))
     return mentions.select("id", "author", "start_pos", *entities.ENTITY_KEY)
 
 
 def unlisted_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """Capitalised names of several words that the list of names lacks, with their counts."""
     inputs = Inputs(spark, data_dir)
-    return entities.count_unlisted(inputs.comments(), inputs.gazetteer())
+    return inputs.analyse(entities.count_unlisted, inputs.gazetteer())
 
 
 def corpus_word_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
