@@ -1,5 +1,6 @@
 """Token counts through a stored cache, so that no text is encoded twice by one tokenizer."""
 
+import uuid
 from collections.abc import Callable
 
 import pyarrow as pa
@@ -24,7 +25,8 @@ class CountCache:
 
     def entries(self) -> DataFrame:
         """The stored `key` and `n_tokens`. Jobs that ran at once may have stored a key twice."""
-        return self.spark.read.schema("key binary, n_tokens bigint").parquet(self.location.path)
+        reader = self.spark.read.schema("key binary, n_tokens bigint")
+        return reader.parquet(self.location.path, recursiveFileLookup=True)
 
     def add_missing(self, texts: DataFrame) -> None:
         """Encode one `text` for each `key` that is not stored yet, and append its count."""
@@ -40,8 +42,13 @@ class CountCache:
             missing = keep(texts.select("key").distinct().join(self.entries(), "key", "left_anti"))
             if not missing.isEmpty():
                 misses = texts.dropDuplicates(["key"]).join(missing, "key", "left_semi")
-                counts = misses.select("key", count("text").alias("n_tokens"))
-                counts.write.mode("append").parquet(self.location.path)
+                self._append(misses.select("key", count("text").alias("n_tokens")))
+
+    def _append(self, counts: DataFrame) -> None:
+        """Add a folder by one rename, so that jobs can share the cache and may fail."""
+        with self.location.new_draft() as draft:
+            counts.write.parquet(draft.path)
+            draft.move_to(self.location / uuid.uuid4().hex)
 
 
 def count_tokens(
