@@ -29,8 +29,8 @@ def connected_components(links: DataFrame, keep: Keep) -> DataFrame:
     with the smallest as its `root`.
 
     This alternates the two star operations of Kiveris et al., "Connected Components in MapReduce
-    and Beyond" (2014). The links never become more, the rounds grow with the logarithm of a
-    component's size, and each round is a table written by `keep`.
+    and Beyond" (2014). The links never become more, the passes grow with the logarithm of a
+    component's size, and each pass is a table written by `keep`.
     """
     ends = F.greatest("node", "root").alias("node"), F.least("node", "root").alias("root")
     links = keep(links.where(F.col("node") != F.col("root")).select(*ends).distinct())

@@ -21,7 +21,7 @@ CELLS_VISITED = 6
 BLOCK_SIZE = 4096
 
 SAMPLE_PER_CELL = 40
-KMEANS_ROUNDS = 8
+KMEANS_STEPS = 8
 PRODUCTS_AT_ONCE = 2**20
 
 
@@ -55,7 +55,7 @@ def near_duplicate_vectors(
             .join(found.groupBy("node").agg(F.sum("links").alias("links")), "node", "left")
             .join(connected_components(found, keep), "node", "left")
         )
-        result = with_lookup(rows, F.col("key"), keep(groups), _verdict, spread_by="vec_id")
+        result = with_lookup(rows, F.col("key"), keep(groups), _outcome, spread_by="vec_id")
         return store(result.select("vec_id", "n_links", "component_id", "kept"))
 
 
@@ -63,7 +63,7 @@ def spherical_kmeans(sample: np.ndarray, cells: int) -> np.ndarray:
     """Centres of unit length, each the mean direction of the rows that are nearest to it."""
     points = _unit(sample)
     centres = points[:cells].copy()
-    for _ in range(KMEANS_ROUNDS):
+    for _ in range(KMEANS_STEPS):
         sums = np.zeros_like(centres)
         np.add.at(sums, _nearest_cells(points, centres, 1)[:, 0], points)
         used = sums.any(axis=1)
@@ -71,7 +71,7 @@ def spherical_kmeans(sample: np.ndarray, cells: int) -> np.ndarray:
     return centres
 
 
-def _verdict(group: Column) -> dict[str, Column]:
+def _outcome(group: Column) -> dict[str, Column]:
     n_links = group["copies"] - 1 + F.coalesce(group["links"], F.lit(0))
     component = F.coalesce(group["root"], group["node"], "vec_id")
     return {

@@ -45,14 +45,14 @@ def remove_repeats(documents: DataFrame, window: int = WINDOW_WORDS) -> DataFram
         texts = keep(_distinct_texts(rows, window))
         suspects = keep(rows.join(_suspect_runs(texts), ["key", "rank"]).drop("key"))
         spans = _repeated_spans(suspects, window, keep)
-        verdicts = texts.join(spans, "text_no", "left").select("key", "rank", "n_words", "spans")
-        verdicts = store(verdicts)
+        findings = texts.join(spans, "text_no", "left").select("key", "rank", "n_words", "spans")
+        findings = store(findings)
 
-    def results(verdict: Column) -> dict[str, Column]:
-        n_words = verdict["n_words"]
-        is_later_copy = (rank > verdict["rank"]) & (n_words >= window)
+    def results(finding: Column) -> dict[str, Column]:
+        n_words = finding["n_words"]
+        is_later_copy = (rank > finding["rank"]) & (n_words >= window)
         whole = F.array(F.struct(F.lit(0).alias("start"), n_words.alias("end")))
-        spans = F.when(is_later_copy, whole).otherwise(verdict["spans"])
+        spans = F.when(is_later_copy, whole).otherwise(finding["spans"])
         cut = F.arrow_udf(_cut_texts, "text string, n_removed bigint")
         left = cut(F.when(spans.isNotNull(), whole_text()), spans)
         return {
@@ -61,7 +61,7 @@ def remove_repeats(documents: DataFrame, window: int = WINDOW_WORDS) -> DataFram
             "n_removed": left["n_removed"],
         }
 
-    return with_lookup(documents, text_key(), verdicts, results, spread_by="doc_id")
+    return with_lookup(documents, text_key(), findings, results, spread_by="doc_id")
 
 
 def window_hashes(words: list[bytes], window: int) -> np.ndarray:

@@ -78,9 +78,9 @@ def judge(scored: DataFrame, thresholds: DataFrame) -> DataFrame:
     A null language, or one without a threshold of its own, has the usual one.
     """
 
-    def verdict(own: Column) -> dict[str, Column]:
+    def decision(own: Column) -> dict[str, Column]:
         threshold = F.coalesce(own["threshold"], F.lit(USUAL_THRESHOLD))
         return {"threshold": threshold, "rejected": F.col("score") >= threshold}
 
     by_language = thresholds.select(F.col("lang").alias("key"), "threshold")
-    return with_lookup(scored, F.col("lang"), by_language, verdict, spread_by="doc_id")
+    return with_lookup(scored, F.col("lang"), by_language, decision, spread_by="doc_id")

@@ -82,11 +82,11 @@ def leanings(hits: np.ndarray, texts: np.ndarray) -> np.ndarray:
     return sigmoid(evidence - SIGNIFICANCE) * ((share - usual) / (1 - usual)) ** 2
 
 
-def minimise(objective: Objective, weights: np.ndarray, rounds: int = 60) -> np.ndarray:
+def minimise(objective: Objective, weights: np.ndarray, max_steps: int = 60) -> np.ndarray:
     """L-BFGS for a smooth convex `objective` that returns its value and its gradient."""
     value, gradient = objective(weights)
     history: deque[tuple[np.ndarray, np.ndarray]] = deque(maxlen=12)
-    for _ in range(rounds):
+    for _ in range(max_steps):
         step = -_newton_step(gradient, history)
         while (trial := objective(weights + step))[0] > value + 1e-4 * (gradient @ step):
             step /= 2
