@@ -36,10 +36,10 @@ class GoldUpdater:
         self._bases = silver.stories, silver.comments, gold.comments_sentiment
         progress = gold.comments_sentiment.progress
         if progress.noted(self.base) is None:
-            gold.comments_sentiment.start_empty()
-            stories, comments = silver.stories.read(), silver.comments.read()
-            if not (stories.isEmpty() and comments.isEmpty()):
-                self.apply(insertions(stories), insertions(comments), step=0)
+            stories = silver.stories.read()
+            labelled = gold.comments_sentiment.replace(tools.label(silver.comments.read()))
+            if not (stories.isEmpty() and labelled.isEmpty()):
+                self._count(insertions(stories), insertions(labelled), step=0)
             progress.note(self.base, time.time_ns())
 
     @property
@@ -48,8 +48,11 @@ class GoldUpdater:
         return "from_" + "_".join(str(table.version) for table in self._bases)
 
     def apply(self, story_feed: DataFrame, comment_feed: DataFrame, step: int) -> None:
-        """Update the four tables. Steps are numbered upwards, and the last may be given again."""
-        gold, tools, edits = self._gold, self._tools, text_edits(comment_feed)
+        """Update the four tables. Steps count up from 1, and the last may be given again."""
+        self._count(story_feed, self._relabel(comment_feed, step), step)
+
+    def _count(self, story_feed: DataFrame, label_feed: DataFrame, step: int) -> None:
+        gold, tools, edits = self._gold, self._tools, text_edits(label_feed)
 
         mentions = count_moves(edits, partial(count_mentions, find=tools.find), ["mentions"])
         gold.entities.replace(add_counts(self._full_counts(gold.entities), mentions, step))
@@ -57,7 +60,6 @@ class GoldUpdater:
         uses = count_moves(edits, partial(keyword_occurrences, rules=tools.rules), ["occurrences"])
         gold.keywords.replace(most_used(add_counts(self._full_counts(gold.keywords), uses, step)))
 
-        label_feed = self._relabel(comment_feed, step)
         replies = count_moves(label_feed, lambda labelled: tally(labelled, "parent"), TALLY_COUNTS)
         report, width = gold.sentiment_by_domain, gold.comments_sentiment.ids_per_block
         domains = DomainTotals(self._full_counts(report), width)
