@@ -33,6 +33,8 @@ LAYOUTS = {
     "no hints": f"<div>{MENU}</div><div>{STORY}</div><div>&copy; Us. All rights reserved.</div>",
     "table": f"<table><tr><td>{MENU}<td>{STORY}<tr><td><a href='/'>Home</a> | Contact</table>",
     "flat": f"{MENU}{STORY}<div>&copy; 2020 A Site</div>",
+    "teaser": f"""<div id="content"><div class="entry-header"><h1>Flood</h1></div><p>{FIRST}<p>Yes
+        <p>{LAST}</div><article><a href="/next">Another story</a></article>""",
     "form around all": f"<form><div>{MENU}</div><div>{STORY}</div></form>",
     "furniture inside": f"""<article><header><h1>Flood</h1></header><p>{FIRST}
         <div class="ad">{OTHER}</div><p>Yes<p hidden>{OTHER}<p>{LAST}</p>{MENU}</article>""",
@@ -76,6 +78,7 @@ def test_markup_references_and_white_space(classifier):
         <style>p {}</style><noscript><p>No</p></noscript> goes on.<p>R&D &copy"""
     assert classifier.main_text(page) == "One bold &lt; Aé line goes on.\n\nR&D ©"
     assert classifier.main_text('<article><p>Cut off.</p><a href="/') == "Cut off."
+    assert classifier.main_text(f"<article><p>&#{'9' * 5000};") == "\N{REPLACEMENT CHARACTER}"
 
 
 @settings(max_examples=300, deadline=None, database=None)

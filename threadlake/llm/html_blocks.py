@@ -1,5 +1,6 @@
 """A page's visible text as blocks, each tied to the element that holds it."""
 
+import re
 from collections import defaultdict
 from dataclasses import dataclass
 from html.parser import HTMLParser
@@ -27,6 +28,8 @@ ENDED_BY = {
     "th": ("td", "th"),
     "tr": ("td", "th", "tr"),
 }
+# A character reference with so many digits names no character, and Python refuses to convert it.
+ENDLESS_REFERENCE = re.compile(r"&#[0-9]{1000,};?")
 
 
 class Element:
@@ -51,7 +54,7 @@ class Block:
 def parse_blocks(html: str) -> tuple[list[Block], list[Element]]:
     """The blocks and all elements, in page order. Unclosed and stray tags are put up with."""
     parser = _BlockParser()
-    parser.feed(html)
+    parser.feed(ENDLESS_REFERENCE.sub("\N{REPLACEMENT CHARACTER}", html))
     # What the parser still holds is text, or a tag or comment in which the page was cut off.
     if not parser.rawdata.startswith("<"):
         parser.close()

@@ -47,16 +47,26 @@ def describe(blocks: list[Block], elements: list[Element]) -> tuple[list[Part],
     prose = _prose_within(blocks, elements)
     part_of = _parts(elements, prose)
     parts = [part_of[block.holder] for block in blocks]
-    if Part.ARTICLE in parts:
-        parts = [Part.OUTSIDE if part < Part.ARTICLE else part for part in parts]
-    elif Part.CONTENT in parts:
-        parts = [max(part, Part.OUTSIDE) for part in parts]
+    if main := _main_part(blocks, parts):
+        parts = [Part.OUTSIDE if part < main else part for part in parts]
     readable = [block for block, part in zip(blocks, parts) if part != Part.FURNITURE]
     central = _central_elements(readable, elements)
     shapes = [_shape(block, block.holder in central) for block in blocks]
     return parts, np.array(shapes, float).reshape(len(blocks), len(SHAPES))
 
 
+def _main_part(blocks: list[Block], parts: list[Part]) -> Part | None:
+    """The declared part that has the title or a fair share of the prose, and so is no teaser."""
+    prose, titled = Counter(), set()
+    for block, part in zip(blocks, parts):
+        prose[part] += _prose(block)
+        if block.holder.block.tag == "h1":
+            titled.add(part)
+    fair_share = (prose.total() - prose[Part.FURNITURE]) / 4
+    declared = (Part.ARTICLE, Part.CONTENT)
+    return next((part for part in declared if part in titled or prose[part] > fair_share), None)
+
+
 def _shape(block: Block, is_central: bool) -> tuple[float, ...]:
     text, tag = block.text, block.holder.block.tag
     short_text = text.lower() if len(text) < 300 else ""
@@ -96,7 +106,9 @@ def _parts(elements: list[Element], prose: dict[Element, float]) -> dict[Element
         if own == Part.FURNITURE and element in titled:
             # Neither an article's own header nor a form or layout around the page is furniture.
             is_wrapper = element.tag in ("div", "form") and prose[element] > 0.6 * prose[root]
-            own = Part.UNMARKED if is_wrapper or around == Part.ARTICLE else own
+            is_header = "header" in {element.tag, *_name_words(element.attributes)}
+            if is_wrapper or (is_header and around >= Part.CONTENT):
+                own = Part.UNMARKED
         parts[element] = max(own, around)
     return parts
 
