@@ -16,11 +16,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from threadlake.llm import batches
-from threadlake.llm.frames import row_key, store, whole_text, with_lookup, workspace
+from threadlake.llm.frames import store, whole_text, with_lookup, workspace
 from threadlake.llm.tokenizer import Tokenizer
 
 COMMON_WORD_BYTES = 12 * 2**20
 RARE = -1
+TEXT_KEY = ("owner", "text_hash")
 
 
 def word_table(documents: DataFrame, tokenizer: Tokenizer) -> DataFrame:
@@ -64,18 +65,18 @@ def encode(
         rare_ids = store(
             _rare_words(documents, shared, common)
             .join(words.where(~is_common), "word")
-            .repartition("key")
-            .select("key", "position", "ids")
+            .repartition(*TEXT_KEY)
+            .select(*TEXT_KEY, "position", "ids")
             .distinct()
-            .groupBy("key")
+            .groupBy(*TEXT_KEY)
             .agg(in_order["ids"].alias("ids"))
+            .select(F.struct(*TEXT_KEY).alias("key"), "ids")
         )
 
     # Only the words' places in the common table, not the texts, go through the last shuffle.
     places = documents.withColumn("ids", _common_places(shared, common))
-    return with_lookup(
-        places, row_key(), rare_ids, lambda rare: {"ids": _joined_ids(common, rare["ids"])}
-    )
+    key = F.struct(*_text_key())
+    return with_lookup(places, key, rare_ids, lambda rare: {"ids": _joined_ids(common, rare.ids)})
 
 
 def decode(encoded: DataFrame, tokenizer: Tokenizer) -> DataFrame:
@@ -99,19 +100,25 @@ def decode(encoded: DataFrame, tokenizer: Tokenizer) -> DataFrame:
     return encoded.withColumn("decoded", text_of("ids"))
 
 
+def _text_key() -> list[Column]:
+    """A short name for a row's text. The hash has only to tell apart the rows of one id."""
+    owner = F.coalesce(F.col("doc_id").try_cast("bigint"), F.xxhash64("doc_id"))
+    return [part.alias(name) for part, name in zip((owner, F.xxhash64(whole_text())), TEXT_KEY)]
+
+
 def _least_common_uses(words: DataFrame, max_bytes: int) -> int:
-    """The least power of two such that the words with that many uses fit in `max_bytes`."""
+    """About the least number of uses such that the words with that many fit in `max_bytes`."""
     size = F.octet_length("word") + F.octet_length("ids") + 8
-    levels = words.groupBy(F.length(F.bin("uses")).alias("digits")).agg(F.sum(size))
-    for digits, level_bytes in sorted(levels.collect(), reverse=True):
+    levels = words.groupBy(F.floor(8 * F.log2("uses"))).agg(F.max("uses"), F.sum(size))
+    for _, most_uses, level_bytes in sorted(levels.collect(), reverse=True):
         max_bytes -= level_bytes
         if max_bytes < 0:
-            return 2**digits
+            return most_uses + 1
     return 1
 
 
 def _rare_words(documents: DataFrame, tokenizer: Broadcast, common: Broadcast) -> DataFrame:
-    """A row for each use of a word that is not common: the row's `key`, `position` and `word`."""
+    """A row for each use of a word that is not common: its text's key, `position` and `word`."""
 
     def find(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in rows:
@@ -119,11 +126,11 @@ def _rare_words(documents: DataFrame, tokenizer: Broadcast, common: Broadcast) -
             known = pc.is_in(words, common.value["word"]).to_numpy(zero_copy_only=False)
             rare = np.flatnonzero(~known)
             row = np.searchsorted(offsets, rare, side="right") - 1
-            columns = [batch["key"].take(row), rare - offsets[row], words.take(rare)]
-            yield pa.record_batch(columns, ["key", "position", "word"])
+            uses = batch.select(TEXT_KEY).take(row).append_column("position", rare - offsets[row])
+            yield uses.append_column("word", words.take(rare))
 
-    texts = documents.select(row_key().alias("key"), whole_text().alias("text"))
-    return texts.mapInArrow(find, "key binary, position bigint, word string")
+    texts = documents.select(*_text_key(), whole_text().alias("text"))
+    return texts.mapInArrow(find, "owner bigint, text_hash bigint, position bigint, word string")
 
 
 def _common_places(tokenizer: Broadcast, common: Broadcast) -> Column:
