@@ -15,8 +15,8 @@ ODD_TEXTS = [
     "It's we'll  THEY'RE 'tis.'s  x,y;z",
     "two  spaces \n\n\nand lines\r\n\tand tabs \x0b\x0c end\n\n",
     "before\n\n<|endoftext|>\n\nafter <|endoftext|><|endoftext|> <|endof",
-    "no break  em　wide  line\x85next \x1c ᠎ é ​",
-    "漢字。かな、한글 👩‍👩‍👧 İstanbul ǅ \U0001e4d0\U00031350 ٣٤ é \x00 �",
+    "no\u00a0break \u2003em\u3000wide \u2028line\x85next \x1c \u180e é \u200b",
+    "漢字。かな、한글 👩\u200d👩\u200d👧 İstanbul ǅ \U0001e4d0\U00031350 ٣٤ e\u0301 \x00 \ufffd",
     "x" * 20_000,
     "the same words " * 8_000,
 ]

@@ -18,7 +18,7 @@ from threadlake.llm.batches import unpack_ids
 from threadlake.llm.token_counts import CountCache, count_tokens
 from threadlake.llm.tokenizer import Tokenizer
 
-FRAGMENTS = [*" \n\t\r.,!'<|>a1é漢  \x85\x1c", "  ", "\n\n", "'s", "the", "<|endoftext|>"]
+FRAGMENTS = [*" \n\t\r.,!'<|>a1é漢\u00a0\u2003\x85\x1c", "  ", "\n\n", "'s", "the", "<|endoftext|>"]
 
 
 @settings(max_examples=400, deadline=None, database=None)

@@ -37,7 +37,7 @@ START_SIZE = 2.0
 
 ASCII_SIGNS = bytes.maketrans(string.punctuation.encode(), b" " * len(string.punctuation))
 # The blocks of Latin-1 signs, general punctuation and CJK punctuation.
-OTHER_SIGNS = re.compile("[\xa0-\xbf -⁯　-〿]")
+OTHER_SIGNS = re.compile("[\xa0-\xbf\u2000-\u206f\u3000-\u303f]")
 
 
 def hashed_words(text: str) -> np.ndarray:
