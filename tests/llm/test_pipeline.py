@@ -38,6 +38,14 @@ def test_a_cleaning_stage_keeps_all_columns_of_odd_rows(spark, test_data, name,
     assert not stage(spark, docs.limit(0), data_dir).collect()
 
 
+@pytest.mark.parametrize("name, stage", corpus_pipeline.STAGES[:2])
+def test_a_filter_scores_each_text_once_and_shuffles_none(spark, test_data, capsys, name, stage):
+    data_dir = str(test_data / "sf0.001")
+    stage(spark, spark.read.parquet(f"{data_dir}/documents.parquet"), data_dir).explain()
+    plan = capsys.readouterr().out
+    assert plan.count("ArrowEvalPython") == 1 and " Exchange" not in plan
+
+
 def test_cutting_a_passage_updates_the_length(spark, corpus_dir):
     passage = prose(1, 60)
     docs = corpus_rows(spark, [(1, passage), (2, f"own {passage} words"), (3, passage)])

@@ -49,7 +49,8 @@ class ToxicityModel:
             results = (network.value.probabilities(part.tolist()) for part in parts)
             return pa.chunked_array(results, pa.float64()).combine_chunks()
 
-        return documents.withColumn("score", scores(whole_text()))
+        # Otherwise Spark copies the call into a null check below a later join, and scores twice.
+        return documents.withColumn("score", scores.asNondeterministic()(whole_text()))
 
 
 def calibrate(examples: DataFrame, min_examples: int = MIN_EXAMPLES) -> DataFrame:
