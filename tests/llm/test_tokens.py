@@ -149,6 +149,24 @@ def test_sequences_hold_every_id_once(spark, no_broadcast, tokenizer, true_ids):
     )
 
 
+@pytest.mark.parametrize("max_padding", [0, 0.01, 0.2, 1])
+def test_awkward_lengths_are_cut_only_to_meet_the_padding_budget(
+    spark, tokenizer, true_ids, max_padding
+):
+    sizes = [59] * 300 + [79] * 60 + [*range(50, 99)] + [2] * 5
+    rows = [(n, " the" * (size - 1) + f" {n % 10}") for n, size in enumerate(sizes)]
+    placed = packing.pack_documents(documents(spark, rows), tokenizer, 0, 100, max_padding)
+    pieces = placed.orderBy("start").collect()
+    filled = sequence_sizes(pieces, 100)
+    assert 100 * (len(filled) - 1) <= (1 + max_padding) * sum(filled)
+    assert (len(pieces) == len(rows)) == (max_padding == 1)
+    rejoined = defaultdict(list)
+    for piece in pieces:
+        assert piece.start == len(rejoined[piece.doc_id])
+        rejoined[piece.doc_id] += np.frombuffer(piece.ids, "<u4").tolist()
+    assert rejoined == {doc_id: [*true_ids(text), 0] for doc_id, text in rows}
+
+
 def test_the_corpus_packs_with_little_padding(spark, corpus_dir, true_ids):
     pieces = queries.packed_pieces(spark, corpus_dir).collect()
     assert np.mean(sequence_sizes(pieces, 1024)) > 0.98 * 1024

@@ -3,6 +3,10 @@
 The plan is made from the histogram of piece lengths alone (Krell et al., "Efficient Sequence
 Packing without Cross-contamination", 2021), so its size depends on the sequence length and not on
 the corpus. Each piece then finds its place by its rank among the pieces of its length.
+
+Some histograms have no good plan: no two pieces of 600 tokens share a sequence of 1,024. The
+emptiest patterns, those beyond a budget of padding, are therefore closed up end to end, and a piece
+that then crosses the end of a sequence is cut there.
 """
 
 import heapq
@@ -22,6 +26,8 @@ from threadlake.llm.tokenizer import Tokenizer
 from threadlake.operators.joins import lane_count
 
 SEQUENCE_LENGTH = 1024
+# The padding, as a share of all tokens, that is accepted in order to keep pieces whole.
+MAX_PADDING = 0.01
 PIECE_COLUMNS = ("doc_id", "start", "length", "doc_tokens", "ids")
 
 
@@ -34,27 +40,37 @@ class Pattern(NamedTuple):
 
 
 class Slots(NamedTuple):
-    """The places that one pattern has for the pieces of one length with ranks in a range."""
+    """The places that one pattern has for the pieces of one length with ranks in a range.
+
+    A position counts tokens through all sequences. The pattern's packs lie a `stride` apart.
+    """
 
     slot_length: int
     first_rank: int
     end_rank: int
-    first_sequence: int
-    first_offset: int
-    per_sequence: int
+    first_position: int
+    stride: int
+    per_pack: int
 
 
 def pack_documents(
-    documents: DataFrame, tokenizer: Tokenizer, end_id: int, capacity: int = SEQUENCE_LENGTH
+    documents: DataFrame,
+    tokenizer: Tokenizer,
+    end_id: int,
+    capacity: int = SEQUENCE_LENGTH,
+    max_padding: float = MAX_PADDING,
 ) -> DataFrame:
     """Cut the ids of every `text`, followed by `end_id`, into pieces, and give each its place.
 
     Returns a row per piece: `doc_id`, `start` (the document's ids before it), `length`,
-    `doc_tokens`, `ids` (unsigned 32-bit, little-endian), `sequence_id` and `offset`. Only
-    documents longer than `capacity` are cut. A null or empty text is the end id alone. Repeated
-    rows and rows with a null id are packed like any other, and other columns are ignored.
+    `doc_tokens`, `ids` (unsigned 32-bit, little-endian), `sequence_id` and `offset`. Apart from the
+    last sequence, padding is at most `max_padding` times the tokens; a document that fits in
+    `capacity` is cut only to keep that promise.
+
+    A null or empty text is the end id alone. Repeated rows and rows with a null id are packed like
+    any other, other columns are ignored, and no rows give no pieces.
     """
-    return place_pieces(cut_pieces(documents, tokenizer, end_id, capacity), capacity)
+    return place_pieces(cut_pieces(documents, tokenizer, end_id, capacity), capacity, max_padding)
 
 
 def cut_pieces(documents: DataFrame, tokenizer: Tokenizer, end_id: int, capacity: int) -> DataFrame:
@@ -67,19 +83,17 @@ def cut_pieces(documents: DataFrame, tokenizer: Tokenizer, end_id: int, capacity
 
     ended = F.concat(ids_of(whole_text()), F.lit(struct.pack("<I", end_id)))
     starts = F.sequence(F.lit(0), _id_count("all_ids") - 1, F.lit(capacity))
-    width = PACKED_ID.itemsize
-    piece = F.substring("all_ids", (F.col("start") * width + 1).cast("int"), capacity * width)
     return (
         documents.select("doc_id", ended.alias("all_ids"))
         .withColumn("start", F.explode_outer(starts))
-        .withColumn("ids", piece)
+        .withColumn("ids", _id_slice("all_ids", F.col("start"), F.lit(capacity)))
         .withColumns({"length": _id_count("ids"), "doc_tokens": _id_count("all_ids")})
         .select(*PIECE_COLUMNS)
     )
 
 
-def place_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
-    """Add `sequence_id` and `offset` to pieces of at most `capacity` ids."""
+def place_pieces(pieces: DataFrame, capacity: int, max_padding: float = MAX_PADDING) -> DataFrame:
+    """Add `sequence_id` and `offset` to pieces of at most `capacity` ids; some may become two."""
     # Half of all pieces may be full ones, so each length is ranked in lanes.
     lane = F.pmod(F.xxhash64("doc_id", "start", "doc_tokens"), F.lit(lane_count(pieces)))
     pieces = store(pieces.select(*PIECE_COLUMNS, lane.alias("lane")))
@@ -95,17 +109,16 @@ def place_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
     )
 
     # There are at most 3 * capacity patterns, each with under sqrt(2 * capacity) distinct lengths.
-    plan = [slots._asdict() for slots in _slots(plan_patterns(histogram, capacity))]
+    patterns = plan_patterns(histogram, capacity)
+    plan = [slots._asdict() for slots in _slots(patterns, capacity, max_padding)]
     schema = pa.schema([(name, pa.int64()) for name in Slots._fields])
     slots = F.broadcast(pieces.sparkSession.createDataFrame(pa.Table.from_pylist(plan, schema)))
     rank, length = F.col("rank"), F.col("length")
     fits = (length == slots.slot_length) & (rank >= slots.first_rank) & (rank < slots.end_rank)
     place = rank - slots.first_rank
-    sequence = slots.first_sequence + F.call_function("div", place, slots.per_sequence)
-    offset = slots.first_offset + place % slots.per_sequence * length
-    return ranked.join(slots, fits).select(
-        *PIECE_COLUMNS, sequence.alias("sequence_id"), offset.alias("offset")
-    )
+    pack = F.call_function("div", place, slots.per_pack)
+    position = slots.first_position + pack * slots.stride + place % slots.per_pack * length
+    return _cut_at_sequence_ends(ranked.join(slots, fits), position, capacity)
 
 
 def plan_patterns(histogram: Mapping[int, int], capacity: int) -> list[Pattern]:
@@ -146,17 +159,43 @@ def assemble_sequences(
     )
 
 
-def _slots(patterns: list[Pattern]) -> Iterator[Slots]:
+def _slots(patterns: list[Pattern], capacity: int, max_padding: float) -> Iterator[Slots]:
+    """The places in these patterns, the fullest first. Each is padded while the budget lasts."""
     placed: Counter[int] = Counter()
-    sequence = 0
+    budget = max_padding * sum(pattern.filled * pattern.sequences for pattern in patterns)
+    position = 0
     for pattern in patterns:
-        offset = 0
+        budget -= (capacity - pattern.filled) * pattern.sequences
+        stride, offset = capacity if budget >= 0 else pattern.filled, 0
         for length, run in groupby(pattern.lengths):
             repeats, first = len(list(run)), placed[length]
             placed[length] += repeats * pattern.sequences
-            yield Slots(length, first, placed[length], sequence, offset, repeats)
+            yield Slots(length, first, placed[length], position + offset, stride, repeats)
             offset += repeats * length
-        sequence += pattern.sequences
+        position += stride * pattern.sequences
+
+
+def _cut_at_sequence_ends(pieces: DataFrame, position: Column, capacity: int) -> DataFrame:
+    """Each piece in the sequence of its `position`, and what overhangs that in the next."""
+    room, length = capacity - position % capacity, F.col("length")
+    head = F.struct(F.lit(0).cast("bigint").alias("skip"), F.least(room, length).alias("size"))
+    overhang = F.struct(room.alias("skip"), (length - room).alias("size"))
+    parts = F.when(length > room, F.array(head, overhang)).otherwise(F.array(head))
+    skip, size = F.col("skip"), F.col("size")
+    return pieces.select("*", F.inline(parts)).select(
+        "doc_id",
+        (F.col("start") + skip).alias("start"),
+        size.alias("length"),
+        "doc_tokens",
+        _id_slice("ids", skip, size).alias("ids"),
+        F.call_function("div", position + skip, F.lit(capacity)).alias("sequence_id"),
+        ((position + skip) % capacity).alias("offset"),
+    )
+
+
+def _id_slice(packed: str, skip: Column, count: Column) -> Column:
+    width = PACKED_ID.itemsize
+    return F.substring(packed, (skip * width + 1).cast("int"), (count * width).cast("int"))
 
 
 def _id_count(packed: str) -> Column:
