@@ -12,6 +12,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from threadlake.llm.frames import salted_join
+
 DEPTH = 3
 WIDTH_BITS = 10
 WIDTH = 2**WIDTH_BITS
@@ -40,15 +42,19 @@ class CountMin:
         parts = rows.select("hashes").mapInArrow(sketch, "shard long, cells binary, counts binary")
         self.table = parts.groupBy("shard").applyInArrow(merge, "block long, counters array<byte>")
 
-    def with_estimate(self, rows: DataFrame) -> DataFrame:
-        """Add `estimate` to rows with a `hash`: never below its count, but at most `SATURATED`."""
+    def with_estimate(self, rows: DataFrame, spread_by: str = "hash") -> DataFrame:
+        """Add `estimate` to rows with a `hash`: never below its count, but at most `SATURATED`.
+
+        Where many rows may share a hash, name a column to `spread_by` in which they differ.
+        """
         block = F.shiftrightunsigned("hash", DEPTH * WIDTH_BITS) % self.blocks
         cells = (
             row * WIDTH + F.pmod(F.shiftright("hash", row * WIDTH_BITS), F.lit(WIDTH))
             for row in range(DEPTH)
         )
         counters = (F.get("counters", cell.cast("int")) for cell in cells)
-        joined = rows.withColumn("block", block).join(self.table, "block", "left")
+        placed = rows.withColumn("block", block)
+        joined = salted_join(placed, self.table, placed.groupBy("block").count(), spread_by, "left")
         estimate = F.coalesce(F.least(*counters), F.lit(0))
         return joined.select(*rows.columns, estimate.alias("estimate"))
 

@@ -6,7 +6,7 @@ from contextlib import contextmanager
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from threadlake.operators.joins import lookup_join
+from threadlake.operators.joins import fits_broadcast, lane_count, lookup_join
 from threadlake.operators.rows import unused_name
 from threadlake.sources import scratch
 from threadlake.sources.scratch import Keep
@@ -77,6 +77,29 @@ def with_lookup(
     return joined.withColumns(columns(F.col(found))).drop(on, found)
 
 
+def salted_join(
+    rows: DataFrame, table: DataFrame, uses: DataFrame, spread_by: str, how: str = "inner"
+) -> DataFrame:
+    """Join `rows` to a `table` with one row per key, dealing hot keys to lanes by `spread_by`.
+
+    `uses` has the key columns and the `count` of rows with each key. A key is hot if it has more
+    than one lane's share of those. So fewer keys than lanes are hot, which bounds the broadcast,
+    and only their rows of `table` are copied. Unlike `lookup_join`, this reads `rows` once.
+    """
+    keys = uses.drop("count").columns
+    if fits_broadcast(table):
+        return rows.join(table, keys, how)
+    lane = unused_name(rows, "lane")
+    share = F.col("count") / uses.agg(F.sum("count")).scalar()
+    needed = uses.select(*keys, F.ceil(share * lane_count(rows)).alias(lane))
+    hot = F.broadcast(store(needed.where(F.col(lane) > 1)))
+    lanes = F.coalesce(lane, F.lit(1))
+    dealt = rows.join(hot, keys, "left").withColumn(lane, F.pmod(F.xxhash64(spread_by), lanes))
+    every_lane = F.explode(F.sequence(F.lit(0), lanes - 1))
+    copied = table.join(hot, keys, "left").withColumn(lane, every_lane)
+    return dealt.join(copied, [*keys, lane], how).drop(lane)
+
+
 def draw(rows: DataFrame, by: str, size: int, total: int) -> DataFrame:
     """At most `size` distinct ones of `total` rows, chosen by a hash of the column `by`."""
     lot = F.pmod(F.xxhash64(by, F.lit("draw")), F.lit(max(total, 1)))

@@ -20,7 +20,15 @@ from xxhash import xxh3_64_intdigest, xxh3_128_digest
 
 from threadlake.llm.batches import as_bytes, offsets_of
 from threadlake.llm.count_min import CountMin
-from threadlake.llm.frames import Keep, store, text_key, whole_text, with_lookup, workspace
+from threadlake.llm.frames import (
+    Keep,
+    salted_join,
+    store,
+    text_key,
+    whole_text,
+    with_lookup,
+    workspace,
+)
 
 WINDOW_WORDS = 50
 LAST_ID = 2**63 - 1
@@ -118,7 +126,7 @@ def _suspect_runs(texts: DataFrame) -> DataFrame:
     run = F.struct(F.get("starts", place).alias("start"), F.get("starts", place + 1).alias("end"))
     runs = texts.select("text_no", "starts", F.posexplode("hashes").alias("place", "hash"))
     return (
-        sketch.with_estimate(runs.select("text_no", "hash", run.alias("run")))
+        sketch.with_estimate(runs.select("text_no", "hash", run.alias("run")), spread_by="text_no")
         .where(F.col("estimate") > 1)
         .groupBy("text_no")
         .agg(F.collect_list("run").alias("runs"))
@@ -132,9 +140,11 @@ def _repeated_spans(suspects: DataFrame, window: int, keep: Keep) -> DataFrame:
     windows = suspects.mapInArrow(partial(_digest_windows, window=window), schema)
     digest = ["high", "low"]
     first, last = F.min("rank").alias("first"), F.max("rank").alias("last")
-    holders = windows.groupBy(*digest).agg(first, last)
+    holders = windows.groupBy(*digest).agg(first, last, F.count("*").alias("count"))
     shared = keep(holders.where(F.col("first") < F.col("last")).drop("last"))
-    repeats = windows.join(shared, digest).where(F.col("rank") > F.col("first"))
+    # A passage may stand in a large share of all texts.
+    met = salted_join(windows, shared.drop("count"), shared.drop("first"), spread_by="text_no")
+    repeats = met.where(F.col("rank") > F.col("first"))
     # Windows that start less than a window apart overlap, so each such stretch is one span.
     span = F.struct(F.min("start").alias("start"), (F.max("start") + window).alias("end"))
     stretches = repeats.groupBy("text_no", F.floor(F.col("start") / window)).agg(span.alias("span"))
