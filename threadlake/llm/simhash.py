@@ -17,7 +17,7 @@ from xxhash import xxh64_intdigest
 
 from threadlake.llm.batches import as_bytes, list_offsets
 from threadlake.llm.components import connected_components, spanning_links
-from threadlake.llm.frames import Keep, row_key, store, whole_text, workspace
+from threadlake.llm.frames import Keep, row_key, salted_join, store, whole_text, workspace
 from threadlake.operators.joins import lookup_join
 from threadlake.operators.rows import unused_name
 
@@ -92,12 +92,15 @@ def near_links(prints: DataFrame, max_distance: int, block_size: int, keep: Keep
     The fingerprints of a variant are compared in blocks of about `block_size`. A crowded variant
     has many blocks, and each pair of them is a task's unit of work.
     """
-    index = prints.select("fingerprint", F.posexplode(_variants(max_distance)).alias("bit", "rest"))
+    # A small file of fingerprints makes a large index, so its splits would be too few tasks.
+    tasks = int(prints.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    spread = prints.select("fingerprint").repartition(tasks, "fingerprint")
+    index = spread.select("*", F.posexplode(_variants(max_distance)).alias("bit", "rest"))
     variant = ["bit", "rest"]
-    sizes = index.groupBy(*variant).agg(F.ceil(F.count("*") / block_size).alias("blocks"))
-    crowded = keep(sizes.where(F.col("blocks") > 1))
+    crowded = keep(index.groupBy(*variant).count().where(F.col("count") > block_size))
+    split = crowded.select(*variant, F.ceil(F.col("count") / block_size).alias("blocks"))
     blocks = keep(
-        index.join(crowded, variant, "left")
+        salted_join(index, split, crowded, spread_by="fingerprint", how="left")
         .fillna({"blocks": 1})
         .groupBy(*variant, "blocks", F.pmod(F.xxhash64("fingerprint"), "blocks").alias("block"))
         .agg(F.collect_list("fingerprint").alias("members"))
