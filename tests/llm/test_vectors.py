@@ -37,6 +37,31 @@ def test_a_crowded_cell_is_split_without_losing_or_doubling_links(spark, no_broa
     assert tally(found) == plain_duplicates(points)
 
 
+def test_a_group_of_near_copies_over_many_cells_keeps_all_its_links(spark):
+    chance = np.random.default_rng(4)
+    points = chance.standard_normal((30_000, 64))
+    points[::3] = points[0] + 0.1 * chance.standard_normal((10_000, 64))
+    units = unit(as_stored(points))
+    links = np.hstack([(part @ units.T >= 0.95).sum(axis=1) - 1 for part in np.split(units, 100)])
+    found = near_duplicate_vectors(embeddings(spark, list(enumerate(points.tolist()))))
+    rows = sorted(found.collect())
+    assert sum(row.n_links for row in rows) == links.sum()
+    assert [row.n_links for row in rows] == links.tolist()
+    assert [row.component_id for row in rows] == [n if n % 3 else 0 for n in range(30_000)]
+
+
+def test_pairs_far_from_every_centre_are_all_found(spark):
+    chance = np.random.default_rng(5)
+    # A shared direction brings the centres close to each other, but not close to the vectors.
+    bases = unit(1.3 + chance.standard_normal((2000, 64)))
+    noise = chance.standard_normal((2000, 64))
+    aside = unit(noise - bases * (noise * bases).sum(axis=1, keepdims=True))
+    points = as_stored(np.vstack([bases, 0.9501 * bases + np.sqrt(1 - 0.9501**2) * aside]))
+    found = near_duplicate_vectors(embeddings(spark, list(enumerate(points.tolist()))))
+    assert found.where("n_links > 0").count() == 4000
+    assert tally(found) == plain_duplicates(points)
+
+
 def test_pairs_just_over_the_threshold_are_found_and_none_under_it(spark):
     chance = np.random.default_rng(1)
     bases, noise = unit(chance.standard_normal((2000, 64))), chance.standard_normal((2000, 64))

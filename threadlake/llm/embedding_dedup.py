@@ -1,7 +1,8 @@
 """Near duplicates among embeddings: spherical k-means cells, and cosines inside each cell.
 
-A vector lives in the cell of its nearest centre and visits the next nearest ones, so that a pair
-on two sides of a border is still found. Only visitors and residents of one cell are compared.
+A vector lives in the cell of its nearest centre and visits every cell whose border with its own is
+within half the length of a link. Of a linked pair on two sides of a border, at least one is that
+near to it. So no link is missed, though only visitors and residents of one cell are compared.
 """
 
 import math
@@ -13,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from threadlake.llm import vectors as vec
+from threadlake.llm.batches import list_offsets, offsets_of
 from threadlake.llm.components import connected_components, spanning_links
 from threadlake.llm.frames import Keep, store, with_lookup, workspace
 
@@ -23,6 +25,8 @@ BLOCK_SIZE = 4096
 SAMPLE_PER_CELL = 40
 KMEANS_STEPS = 8
 PRODUCTS_AT_ONCE = 2**20
+# Rounding may add a visit, but must not take one away.
+BORDER_SLACK = 1e-6
 
 
 def near_duplicate_vectors(
@@ -34,9 +38,10 @@ def near_duplicate_vectors(
 ) -> DataFrame:
     """For each `vec_id` with its `embedding`: `vec_id`, `n_links`, `component_id` and `kept`.
 
-    Pairs that are found link if their cosine, in double precision, is at least `min_cosine`.
-    `component_id` is the smallest id that links lead to, and that vector is the one `kept`. The
-    centres are fitted on at most `sample_values` numbers; every vector is placed and compared.
+    Every pair links whose cosine, in double precision, is at least `min_cosine`. `component_id` is
+    the smallest id that links lead to, and that vector is the one `kept`. The centres are fitted
+    on at most `sample_values` numbers, and a vector visits at least its `cells_visited` nearest
+    cells. Both change only the work, never the result.
 
     Null, empty and zero vectors, and those with a null or non-finite component, link with nothing.
     Shorter vectors count as padded with zeros. A repeated id is one vector (see `one_per_id`), a
@@ -65,7 +70,7 @@ def spherical_kmeans(sample: np.ndarray, cells: int) -> np.ndarray:
     centres = points[:cells].copy()
     for _ in range(KMEANS_STEPS):
         sums = np.zeros_like(centres)
-        np.add.at(sums, _nearest_cells(points, centres, 1)[:, 0], points)
+        np.add.at(sums, _nearest_cell(points, centres), points)
         used = sums.any(axis=1)
         centres[used] = _unit(sums[used])
     return centres
@@ -99,71 +104,116 @@ def _links(
     sample_rows = max(1, min(cells * SAMPLE_PER_CELL, sample_values // extent.width))
     centres = spherical_kmeans(vec.sample_matrix(distinct, extent, sample_rows), cells)
     shared = distinct.sparkSession.sparkContext.broadcast(centres)
-    visited = min(cells_visited, len(centres))
+    at_least = min(cells_visited, len(centres))
 
-    @F.arrow_udf("array<int>")
-    def cells_of(embeddings: pa.Array) -> pa.Array:
+    @F.arrow_udf("struct<home int, cells array<int>>")
+    def place(embeddings: pa.Array) -> pa.Array:
         points = _unit(vec.as_matrix(embeddings, extent.width))
-        nearest = _nearest_cells(points, shared.value, visited).astype(np.int32)
-        return pa.array(list(nearest), pa.list_(pa.int32()))
+        homes = _nearest_cell(points, shared.value)
+        visited = _cells_in_reach(points, homes, shared.value, min_cosine, at_least)
+        return pa.StructArray.from_arrays([pa.array(homes), visited], ["home", "cells"])
 
     def compare(residents: pa.Table, visitors: pa.Table) -> pa.Table:
-        return _tile_links(residents, visitors, extent.width, visited, min_cosine)
+        return _tile_links(residents, visitors, extent.width, min_cosine)
 
-    placed = keep(distinct.drop("key").withColumn("cells", cells_of("embedding")))
-    stays = placed.select("*", F.posexplode("cells").alias("choice", "cell"))
-    at_home = F.col("choice") == 0
+    carried = "vec_id", "embedding", "copies"
+    placed = keep(distinct.withColumn("place", place("embedding")).select(*carried, "place.*"))
+    stays = placed.select(*carried, "home", F.explode("cells").alias("cell"))
+    at_home = F.col("cell") == F.col("home")
     # One row per centre, so no more than the sample has.
     sizes = stays.groupBy("cell").agg(F.count_if(at_home).alias("lives"), F.count("*").alias("all"))
-    stays = stays.join(F.broadcast(keep(sizes.where(F.col("lives") > 0))), "cell")
+    sizes = F.broadcast(keep(sizes.where(F.col("lives") > 0)))
+    residents = placed.withColumnRenamed("home", "cell").join(sizes, "cell")
+    residents, visitors = residents.toDF(*residents.columns), stays.join(sizes, "cell")
     blocks = F.ceil(F.col("lives") / block_size), F.ceil(F.col("all") / block_size)
-    residents = stays.where(at_home).toDF(*stays.columns)
-    return vec.compare_in_tiles(residents, stays, blocks, compare, schema, within=("cell",))
-
-
-def _tile_links(
-    residents: pa.Table, visitors: pa.Table, width: int, visited: int, min_cosine: float
-) -> pa.Table:
-    both = pa.concat_tables([residents, visitors], promote_options="default")
-    ids, copies = both["vec_id"].to_numpy(), both["copies"].to_numpy()
-    cells = vec.as_matrix(both["cells"], visited).astype(np.int32)
-    points = vec.as_matrix(both["embedding"], width)
-    links, forest = np.zeros(len(both), np.int64), np.empty((2, 0), np.int64)
-    for pairs in _close_pairs(points, len(residents), min_cosine):
-        resident, visitor = pairs[:, ids[pairs[0]] != ids[pairs[1]]]
+    return vec.compare_in_tiles(residents, visitors, blocks, compare, schema, within=("cell",))
+
+
+def _tile_links(residents: pa.Table, visitors: pa.Table, width: int, min_cosine: float) -> pa.Table:
+    both, split = pa.concat_tables([residents, visitors], promote_options="default"), len(residents)
+    ids, nodes = np.unique(both["vec_id"].to_numpy(), return_inverse=True)
+    points, copies = vec.as_matrix(both["embedding"], width), both["copies"].to_numpy()
+    homes, home_of = np.unique(visitors["home"].to_numpy(), return_inverse=True)
+    visits = _visits(residents["cells"].combine_chunks(), homes)
+    links, roots = np.zeros(len(ids), np.int64), np.arange(len(ids))
+    for resident, visitor, close in _close_pairs(points, split, min_cosine):
+        close &= nodes[resident, None] != nodes[visitor]
         # A visitor counts what it finds. A resident counts only visitors that it does not visit.
-        one_way = (cells[resident] != cells[visitor, :1]).all(axis=1)
-        np.add.at(links, visitor, copies[resident])
-        np.add.at(links, resident[one_way], copies[visitor[one_way]])
-        forest = spanning_links(*np.hstack([forest, [ids[resident], ids[visitor]]]))
-    nodes, roots = forest
-    per_node, linked = np.zeros(len(nodes), np.int64), links > 0
-    np.add.at(per_node, np.searchsorted(nodes, ids[linked]), links[linked])
-    return pa.table({"node": nodes, "root": roots, "links": per_node})
-
-
-def _close_pairs(points: np.ndarray, split: int, min_cosine: float) -> Iterator[np.ndarray]:
-    """The pairs of a row before `split` and a later one that reach `min_cosine`, in portions."""
+        one_way = close & ~visits[resident][:, home_of[visitor - split]]
+        links[nodes[visitor]] += copies[resident] @ close
+        links[nodes[resident]] += one_way @ copies[visitor]
+        roots = _joined(roots, nodes[resident], nodes[visitor], close)
+    found = pa.table({"node": ids, "root": ids[roots], "links": links})
+    return found.filter((links > 0) | (ids[roots] != ids))
+
+
+def _visits(cells: pa.ListArray, homes: np.ndarray) -> np.ndarray:
+    """Whether each list of `cells` holds each of the sorted `homes`."""
+    visitor = np.repeat(np.arange(len(cells)), np.diff(list_offsets(cells)))
+    cell = cells.flatten().to_numpy()
+    visits, asked = np.zeros((len(cells), len(homes)), bool), np.isin(cell, homes)
+    visits[visitor[asked], np.searchsorted(homes, cell[asked])] = True
+    return visits
+
+
+def _joined(
+    roots: np.ndarray, left: np.ndarray, right: np.ndarray, close: np.ndarray
+) -> np.ndarray:
+    """Each node's root, once the nodes `left` are linked to those of `right` that are `close`.
+
+    A pass takes just one link per node into another group, so a full matrix is never listed.
+    """
+    while (apart := close & (roots[left, None] != roots[right])).any():
+        rows, columns = apart.any(axis=1), apart.any(axis=0)
+        one = np.hstack([np.arange(len(roots)), left[rows], right[columns]])
+        other = np.hstack([roots, right[apart.argmax(1)[rows]], left[apart.argmax(0)[columns]]])
+        _, roots = spanning_links(one, other)
+    return roots
+
+
+def _close_pairs(
+    points: np.ndarray, split: int, min_cosine: float
+) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """In portions: rows before `split`, later rows, and which of their pairs reach `min_cosine`."""
     points = _rescaled(points)
     norms, step = np.linalg.norm(points, axis=1), max(1, PRODUCTS_AT_ONCE // max(split, 1))
     for first in range(split, len(points), step):
         some = slice(first, first + step)
         cosines = points[:split] @ points[some].T / np.outer(norms[:split], norms[some])
-        yield np.argwhere(cosines >= min_cosine).T + [[0], [first]]
+        close = cosines >= min_cosine
+        rows, columns = np.flatnonzero(close.any(axis=1)), np.flatnonzero(close.any(axis=0))
+        yield rows, first + columns, close[rows][:, columns]
 
 
-def _nearest_cells(points: np.ndarray, centres: np.ndarray, count: int) -> np.ndarray:
-    """For each point its `count` nearest centres, the nearest first."""
-    nearest = np.empty((len(points), count), np.int64)
+def _nearest_cell(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    nearest = np.empty(len(points), np.int32)
     step = max(1, PRODUCTS_AT_ONCE // len(centres))
     for first in range(0, len(points), step):
-        products = points[first : first + step] @ centres.T
-        for choice in range(count):
-            nearest[first : first + step, choice] = best = products.argmax(axis=1)
-            products[np.arange(len(products)), best] = -np.inf
+        nearest[first : first + step] = (points[first : first + step] @ centres.T).argmax(axis=1)
     return nearest
 
 
+def _cells_in_reach(
+    points: np.ndarray, homes: np.ndarray, centres: np.ndarray, min_cosine: float, at_least: int
+) -> pa.ListArray:
+    """For each point the cells that it visits, its home among them.
+
+    A point x with home h is x·(h - c) / |h - c| away from the border between h and the centre c.
+    If y lives in c, their distances from that border add up to no more than |x - y|.
+    """
+    reach = math.sqrt(max(0.0, 2 - 2 * min_cosine)) / 2
+    step, parts = max(1, PRODUCTS_AT_ONCE // len(centres)), []
+    for first in range(0, len(points), step):
+        products, home = points[first : first + step] @ centres.T, homes[first : first + step]
+        lead = np.take_along_axis(products, home[:, None], axis=1) - products
+        gaps = np.sqrt(np.maximum(0, 2 - 2 * centres[home] @ centres.T))
+        visited = lead <= reach * gaps + BORDER_SLACK
+        np.put_along_axis(visited, lead.argpartition(at_least - 1)[:, :at_least], True, axis=1)
+        offsets = pa.array(offsets_of(visited.sum(axis=1)), pa.int32())
+        parts.append(pa.ListArray.from_arrays(offsets, pa.array(visited.nonzero()[1], pa.int32())))
+    return pa.chunked_array(parts, pa.list_(pa.int32())).combine_chunks()
+
+
 def _rescaled(points: np.ndarray) -> np.ndarray:
     """Each row times a power of two, which changes no cosine and keeps its square finite."""
     return np.ldexp(points, -np.frexp(np.abs(points).max(axis=1, keepdims=True))[1])
@@ -171,4 +221,4 @@ def _rescaled(points: np.ndarray) -> np.ndarray:
 
 def _unit(points: np.ndarray) -> np.ndarray:
     points = _rescaled(points)
-    return (points / np.linalg.norm(points, axis=1, keepdims=True)).astype(np.float32)
+    return points / np.linalg.norm(points, axis=1, keepdims=True)
