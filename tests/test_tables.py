@@ -17,7 +17,12 @@ from threadlake.operators.gazetteer import Gazetteer
 from threadlake.sources.layers import Gold, Silver, Storage
 from threadlake.sources.scratch import materialize, shared_folder, workspace
 from threadlake.sources.tables import BatchTable, Table
-from threadlake.sources.versions import FollowedTable, MergeableTable, VersionedTable
+from threadlake.sources.versions import (
+    MAX_FILES_PER_BLOCK,
+    FollowedTable,
+    MergeableTable,
+    VersionedTable,
+)
 
 FAR, FARTHER = 101, 100 * 2**30 + 1
 
@@ -26,6 +31,11 @@ def data_files(table, pattern="**"):
     return set(Path(table.path).glob(f"{pattern}/*.parquet"))
 
 
+def shuffle_files(spark):
+    folders = spark._jsc.sc().env().blockManager().diskBlockManager().localDirsString()
+    return {path for folder in folders for path in Path(folder).glob("*/shuffle_*.data")}
+
+
 def comments(texts):
     return samples.raw("comments", [{"id": id_, "text_raw": text} for id_, text in texts.items()])
 
@@ -102,6 +112,33 @@ def test_a_merge_rewrites_only_its_blocks_and_can_empty_one(silver):
     assert rows_of(silver.comments.read().select("id", "text_clean")) == merged
 
 
+def test_a_merge_does_not_shuffle_the_texts_that_stay(spark, silver, no_broadcast):
+    # Made up for the test: digests, which no codec shrinks by much.
+    text = "array_join(transform(sequence(1, 30), n -> sha2(id || ':' || n, 256)), ' ')"
+    long_texts = spark.range(500).selectExpr("id", f"{text} AS text_clean")
+    table = silver.comments
+    table.replace(table.no_rows().unionByName(long_texts, allowMissingColumns=True))
+    stored_bytes = sum(path.stat().st_size for path in data_files(table))
+    earlier = shuffle_files(spark)
+    merge_items(silver, "comments", comments(dict.fromkeys(range(0, 501, 100), "new")), "merge")
+    assert sum(path.stat().st_size for path in shuffle_files(spark) - earlier) < stored_bytes / 10
+    assert table.read().count() == 501 and table.read().where("text_clean = 'new'").count() == 6
+
+
+def test_a_merge_of_too_many_ids_to_broadcast_gives_the_same(silver, no_broadcast, monkeypatch):
+    monkeypatch.setattr("threadlake.operators.joins.MAX_BROADCAST_IDS", 0)
+    merge_items(silver, "comments", comments({1: "edited", 3: "new", FAR: None}), "merge")
+    merged = [(1, "edited"), (2, "Acme and Ada Quill"), (3, "new"), (FARTHER, "Acme")]
+    assert rows_of(silver.comments.read().select("id", "text_clean")) == merged
+
+
+def test_scattered_rows_are_gathered_into_few_files(spark, tmp_path):
+    table = MergeableTable(spark, str(tmp_path), "numbers", "id bigint", ids_per_block=100)
+    table.prepare_merge()
+    table.replace_blocks({0}, spark.range(0, 100, numPartitions=MAX_FILES_PER_BLOCK + 1))
+    assert len(data_files(table)) == 1 and table.read().count() == 100
+
+
 def test_a_table_in_the_plain_layout_refuses_a_merge(spark, tmp_path):
     Silver(spark, str(tmp_path)).comments.replace(clean_comments(comments({1: "text"})))
     for mergeable in (False, True):

@@ -5,7 +5,8 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 
 from threadlake.operators.changes import apply_feed, change_feed, feed_schema
-from threadlake.sources.scratch import workspace
+from threadlake.operators.joins import id_list
+from threadlake.sources.scratch import Keep, workspace
 from threadlake.sources.tables import Table
 from threadlake.sources.versions import MergeableTable
 
@@ -23,20 +24,31 @@ def merge(
     changes: DataFrame,
     merge_name: str,
     feed_of: Callable[[DataFrame, DataFrame], DataFrame] = change_feed,
+    is_stored: bool = False,
 ) -> DataFrame:
-    """Apply the feed that `feed_of` makes of the stored rows and the `changes`, and return it.
+    """Apply the feed that `feed_of` makes of the affected rows and the `changes`, and return it.
 
     Only the id blocks that the changes fall in are read and rewritten. The feed is stored under
     `merge_name` before the table is touched, so a merge that is run again under its name ends
     with the same table and the same feed.
+
+    The changes are read several times, so they are set aside first. `is_stored` says that they
+    come straight from files that stay as they are, which makes that needless.
     """
     table = for_merging(table)
     journal = table.journal(merge_name, feed_schema(table.schema))
+    is_new = not journal.exists()
     with workspace(table.spark) as keep:
-        changes = keep(changes)
+        changes = changes if is_stored else keep(changes)
         blocks = table.blocks_of(changes)
         stored = table.read_blocks(blocks)
-        feed = journal.write_once(lambda: feed_of(stored, changes))
+        feed = journal.write_once(lambda: feed_of(_affected(stored, changes, keep), changes))
     if blocks:
-        table.replace_blocks(blocks, apply_feed(stored, feed))
+        table.replace_blocks(blocks, apply_feed(stored, feed, is_new))
     return feed
+
+
+def _affected(stored: DataFrame, changes: DataFrame, keep: Keep) -> DataFrame:
+    """The stored rows that have a change. Most changes are new ids, so ids alone meet first."""
+    shared = keep(stored.select("id").join(changes.select("id"), "id", "left_semi"))
+    return stored.join(id_list(shared), "id", "left_semi")

@@ -3,9 +3,10 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from threadlake.jobs.merging import merge
+from threadlake.jobs.merging import for_merging, merge
 from threadlake.jobs.rebuilding import Rebuild, carry_out, control_figures
 from threadlake.operators import audit, cleaning, features
+from threadlake.operators.changes import change_feed
 from threadlake.operators.copies import Arrival
 from threadlake.operators.rows import stack
 from threadlake.operators.threads import find_roots, with_roots
@@ -68,10 +69,21 @@ def rebuild_features(bronze: Bronze, silver: Silver) -> None:
 
 
 def merge_items(
-    silver: Silver, topic: str, raw: DataFrame, merge_name: str, arrival: Arrival = "ingested_at"
+    silver: Silver,
+    topic: str,
+    raw: DataFrame,
+    merge_name: str,
+    arrival: Arrival = "ingested_at",
+    is_stored: bool = False,
 ) -> DataFrame:
     """Merge raw items into the topic's clean table, and return the change feed.
 
     The items count as newer than all that is stored; `start_merging` checks that they are.
+    `is_stored` is as for `merge`.
     """
-    return merge(silver.by_topic[topic], CHANGES_OF[topic](raw, arrival), merge_name)
+    table = for_merging(silver.by_topic[topic])
+
+    def feed_of(affected: DataFrame, items: DataFrame) -> DataFrame:
+        return table.gathered(change_feed(affected, CHANGES_OF[topic](items, arrival)))
+
+    return merge(table, raw, merge_name, feed_of, is_stored)

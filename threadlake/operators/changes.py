@@ -5,6 +5,8 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from threadlake.operators.joins import id_list
+
 
 def feed_schema(table_schema: str) -> str:
     row = f"struct<{table_schema}>"
@@ -25,10 +27,8 @@ def change_feed(stored: DataFrame, changes: DataFrame) -> DataFrame:
         .when(F.col("before").isNull(), "inserted")
         .otherwise("updated")
     )
-    # The semi join can broadcast a small set of changes, which spares the table a shuffle.
-    affected = old.join(changes.select("id"), "id", "left_semi")
     return (
-        new.join(affected, "id", "left")
+        new.join(old, "id", "left")
         .where(F.col("before").isNotNull() | F.col("after").isNotNull())
         .select("id", action.alias("merge_action"), "before", "after")
     )
@@ -62,9 +62,13 @@ def insertions(rows: DataFrame) -> DataFrame:
     return rows.select("id", action, before.alias("before"), row.alias("after"))
 
 
-def apply_feed(stored: DataFrame, feed: DataFrame) -> DataFrame:
-    """The table after the feed. Applying a feed twice gives the same rows."""
-    return stored.join(feed.select("id"), "id", "left_anti").unionByName(feed_rows(feed, "after"))
+def apply_feed(stored: DataFrame, feed: DataFrame, is_new: bool = False) -> DataFrame:
+    """The table after the feed. Applying a feed twice gives the same rows.
+
+    If the feed `is_new` to the table, none of its insertions can be there to be taken out.
+    """
+    replaced = id_list(feed.where(F.col("merge_action") != "inserted") if is_new else feed)
+    return stored.join(replaced, "id", "left_anti").unionByName(feed_rows(feed, "after"))
 
 
 def with_merge_action(merged: DataFrame, feed: DataFrame) -> DataFrame:

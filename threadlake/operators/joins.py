@@ -5,6 +5,8 @@ from pyspark.sql import functions as F
 
 from threadlake.operators.rows import unused_name
 
+MAX_BROADCAST_IDS = 2_000_000
+
 
 def lane_count(rows: DataFrame) -> int:
     """Into how many parts a hot key is dealt, so that every reducer gets a few of them."""
@@ -22,6 +24,16 @@ def fits_broadcast(table: DataFrame) -> bool:
     return estimated_bytes(table) <= limit
 
 
+def id_list(rows: DataFrame) -> DataFrame:
+    """The ids of `rows` for a semi or anti join, broadcast if a count shows that they are few.
+
+    Spark cannot foresee how few ids a filter leaves, and finds out only after it has shuffled the
+    other side.
+    """
+    ids = rows.select("id")
+    return F.broadcast(ids) if ids.count() <= MAX_BROADCAST_IDS else ids
+
+
 def lookup_join(
     rows: DataFrame, table: DataFrame, key: str, how: str = "inner", spread_by: str = "id"
 ) -> DataFrame:

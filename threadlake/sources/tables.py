@@ -4,7 +4,7 @@ from collections.abc import Callable, Iterable
 from functools import cached_property
 from typing import TypeVar
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -18,6 +18,9 @@ Layout = TypeVar("Layout", bound="Table")
 class Table:
     """The file or folder `<folder>/<name>.<file_format>`."""
 
+    # None leaves the choice to the session.
+    compression: str | None = None
+
     def __init__(
         self, spark: SparkSession, folder: str, name: str, schema: str, file_format: str = PARQUET
     ):
@@ -94,7 +97,7 @@ class Table:
 
     def replace_partitions(self, rows: DataFrame, column: str) -> None:
         """Replace the partitions that `rows` fall in, once all are written; leave the others."""
-        writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        writer = self._writer(rows).mode("overwrite").option("partitionOverwriteMode", "dynamic")
         writer.partitionBy(column).save(self.content.path, self.file_format)
 
     def preview(self, row_count: int) -> None:
@@ -105,6 +108,10 @@ class Table:
     def _reader(self) -> DataFrameReader:
         return self.spark.read.format(self.file_format).schema(self.schema)
 
+    def _writer(self, rows: DataFrame) -> DataFrameWriter:
+        writer = rows.write
+        return writer.option("compression", self.compression) if self.compression else writer
+
     def _file_stream(self, path: str, **options: object) -> DataFrame:
         rows = self.spark.readStream.load(path, self.file_format, self.schema, **options)
         return rows.select(*self.columns)

@@ -15,6 +15,9 @@ from threadlake.sources.files import Location
 from threadlake.sources.tables import PARQUET, BatchTable, Table
 
 IDS_PER_BLOCK = 2**20
+MAX_FILES_PER_BLOCK = 4
+# Merges write the same texts again and again, so a tighter codec pays.
+MERGE_COMPRESSION = "zstd"
 
 
 class VersionedTable(Table):
@@ -56,10 +59,10 @@ class VersionedTable(Table):
             self._publish(version, make_rows())
         return self.read()
 
-    def journal(self, merge_name: str, schema: str) -> "VersionedTable":
+    def journal(self, merge_name: str, schema: str) -> "Journal":
         """The table that records what the named merge does to this one."""
         folder = f"{self.folder}/journal/{self.name}"
-        return VersionedTable(self.spark, folder, merge_name, schema, self.file_format)
+        return Journal(self.spark, folder, merge_name, schema, self.file_format)
 
     def _folder_of(self, version: int) -> Location:
         return self.location / f"version={version}"
@@ -77,12 +80,18 @@ class VersionedTable(Table):
             self._own_versions.popleft().discard()
 
     def _write(self, rows: DataFrame, draft: Location) -> None:
-        rows.write.save(draft.path, self.file_format)
+        self._writer(rows).save(draft.path, self.file_format)
 
     def _annotate(self, draft: Location) -> None:
         """Leave beside a version's rows what a layout needs to know of it later."""
 
 
+class Journal(VersionedTable):
+    """The record of what one merge does to a table."""
+
+    compression = MERGE_COMPRESSION
+
+
 class FollowedTable(VersionedTable):
     """A table that streams can follow while it is rebuilt and appended to.
 
@@ -144,6 +153,8 @@ class MergeableTable(FollowedTable):
     a copy for each follower, which is why this layout is a choice.
     """
 
+    compression = MERGE_COMPRESSION
+
     def __init__(
         self,
         spark: SparkSession,
@@ -170,11 +181,24 @@ class MergeableTable(FollowedTable):
     def read_blocks(self, blocks: set[int]) -> DataFrame:
         return self.read_partitions("id_block", blocks)
 
+    def gathered(self, rows: DataFrame) -> DataFrame:
+        """The same rows, with those of each block next to each other."""
+        return _by_block(rows, self._stored_block()).sortWithinPartitions("id").drop("id_block")
+
     def replace_blocks(self, blocks: set[int], rows: DataFrame) -> None:
-        """Make `rows` the whole content of `blocks`, and leave all other files alone."""
-        stored = set(self.stored_partitions("id_block", blocks))
-        emptied = stored and stored - self.blocks_of(rows)
-        self.refill_blocks(rows)
+        """Make `rows` the whole content of `blocks`, and leave all other files alone.
+
+        A task writes a file for each block of which it has rows. So the rows are shuffled only if
+        they lie so scattered that the blocks would average over `MAX_FILES_PER_BLOCK`.
+        """
+        placed = rows.withColumn("id_block", self._stored_block())
+        pieces = placed.select("id_block", F.spark_partition_id()).distinct()
+        files = dict(pieces.groupBy("id_block").count().collect())
+        emptied = self.stored_partitions("id_block", blocks - files.keys())
+        if sum(files.values()) > MAX_FILES_PER_BLOCK * len(files):
+            self.refill_blocks(rows)
+        else:
+            self.replace_partitions(placed, "id_block")
         for block in emptied:
             folder = self.content / f"id_block={block}"
             self.no_rows().write.save(folder.path, self.file_format, mode="overwrite")
@@ -191,7 +215,7 @@ class MergeableTable(FollowedTable):
 
     def _write(self, rows: DataFrame, draft: Location) -> None:
         blocked = _by_block(rows, _id_block(self.ids_per_block))
-        blocked.write.partitionBy("id_block").save(draft.path, self.file_format)
+        self._writer(blocked).partitionBy("id_block").save(draft.path, self.file_format)
 
     def _annotate(self, draft: Location) -> None:
         super()._annotate(draft)

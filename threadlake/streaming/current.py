@@ -9,9 +9,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from threadlake.jobs.gold import TextTools
 from threadlake.jobs.merging import merge
-from threadlake.operators.changes import count_moves, feed_rows, insertions, text_edits
+from threadlake.operators.changes import change_feed, count_moves, feed_rows, insertions, text_edits
 from threadlake.operators.domains import busiest
 from threadlake.operators.entities import count_mentions
+from threadlake.operators.joins import id_list
 from threadlake.operators.keywords import keyword_occurrences, most_used
 from threadlake.operators.sentiment import TALLY_COUNTS, tally
 from threadlake.schemas import COMMENTS, STORIES
@@ -67,10 +68,18 @@ class GoldUpdater:
 
     def _relabel(self, comment_feed: DataFrame, step: int) -> DataFrame:
         changed = comment_feed.where(~F.col("before").eqNullSafe(F.col("after")))
-        labelled = self._tools.label(feed_rows(changed, "after"))
-        removed = changed.where(F.col("after").isNull()).select("id", F.lit(True).alias("removed"))
+        table, name = self._gold.comments_sentiment, f"{self.base}_step_{step}"
+        return merge(table, changed, name, self._label_feed, is_stored=True)
+
+    def _label_feed(self, affected: DataFrame, changed: DataFrame) -> DataFrame:
+        """New comments have no stored row to meet, so they stay gathered as silver left them."""
+        label, known = self._tools.label, id_list(affected)
+        new, edited = (changed.join(known, "id", how) for how in ("left_anti", "left_semi"))
+        added = insertions(label(feed_rows(new, "after")).select(*affected.columns))
+        labelled = label(feed_rows(edited, "after"))
+        removed = edited.where(F.col("after").isNull()).select("id", F.lit(True).alias("removed"))
         changes = labelled.unionByName(removed, allowMissingColumns=True).fillna({"removed": False})
-        return merge(self._gold.comments_sentiment, changes, f"{self.base}_step_{step}")
+        return added.union(self._gold.comments_sentiment.gathered(change_feed(affected, changes)))
 
     def _full_counts(self, report: VersionedTable) -> VersionedTable:
         if report not in self._counts:

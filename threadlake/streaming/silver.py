@@ -12,7 +12,9 @@ from threadlake.jobs.merging import for_merging
 from threadlake.jobs.silver import merge_items
 from threadlake.operators.cleaning import clean_stories, first_comments
 from threadlake.operators.copies import Arrival, arrival_order, newest_copies
+from threadlake.operators.joins import id_list
 from threadlake.sources.layers import Bronze, Silver
+from threadlake.sources.scratch import workspace
 from threadlake.sources.tables import BatchTable, Table
 from threadlake.sources.versions import IDS_PER_BLOCK, FollowedTable, MergeableTable
 from threadlake.streaming.running import first_batch_no, start_appending, start_per_batch
@@ -67,16 +69,17 @@ class NewestMerger:
         self._arrivals.prepare_merge()
 
     def __call__(self, raw: DataFrame, merge_name: str) -> DataFrame:
-        """Merge the rows and return the change feed. Doing so again changes nothing."""
+        """Merge stored raw rows and return the change feed. Doing so again changes nothing."""
         copies = newest_copies(raw).withColumn("arrival", F.struct(*arrival_order()))
         noted = self._arrivals.read_blocks(self._arrivals.blocks_of(raw))
-        noted = _newest_arrivals(noted, copies)
         # Rows that a rebuild wrote have no noted arrival, but do have their time of ingest.
         stored = self._table.read_blocks(self._table.blocks_of(raw))
         newest = _newest_arrivals(noted, stored.withColumn("arrival", F.struct("ingested_at")))
-        current = copies.join(newest, ["id", "arrival"], "left_semi")
-        feed = merge_items(self._silver, self._topic, current, merge_name)
-        self._arrivals.refill_blocks(noted)
+        outdated = copies.join(newest.toDF("id", "newest"), "id").where("arrival < newest")
+        with workspace(self._table.spark) as keep:
+            current = raw.join(id_list(keep(outdated.select("id"))), "id", "left_anti")
+            feed = merge_items(self._silver, self._topic, current, merge_name, is_stored=True)
+        self._arrivals.refill_blocks(_newest_arrivals(noted, copies))
         return feed
 
 

@@ -35,15 +35,17 @@ class DomainTotals:
         tallies = replies.dropna(subset="parent").select(F.col("parent").alias("id"), *TALLY_COUNTS)
         links = stories.select("id", "domain", "ingested_at", F.lit(2).alias("precedence"))
         changes = tallies.unionByName(links, allowMissingColumns=True)
-        feed = merge(self._per_story, changes, f"step_{step}", _story_feed)
+        feed = merge(self._per_story, changes, f"step_{step}", self._gathered_feed)
         moves = count_moves(feed, lambda rows: sum_tallies(rows, "domain"), TALLY_COUNTS)
         sums = sum_tallies(self._totals.read_or_empty().unionByName(moves), "domain")
         counted = (F.col("domain") != "") & (F.col("comment_count") > 0)
         return self._totals.write_once(lambda: sums.where(counted), step)
 
+    def _gathered_feed(self, touched: DataFrame, changes: DataFrame) -> DataFrame:
+        return self._per_story.gathered(_story_feed(touched, changes))
 
-def _story_feed(stored: DataFrame, changes: DataFrame) -> DataFrame:
-    touched = stored.join(changes.select("id"), "id", "left_semi")
+
+def _story_feed(touched: DataFrame, changes: DataFrame) -> DataFrame:
     newest = F.max(F.struct("ingested_at", "precedence", "domain"))
     sums = (F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in TALLY_COUNTS)
     after = (
@@ -52,4 +54,4 @@ def _story_feed(stored: DataFrame, changes: DataFrame) -> DataFrame:
         .groupBy("id")
         .agg(newest["domain"].alias("domain"), F.max("ingested_at").alias("ingested_at"), *sums)
     )
-    return change_feed(stored, after.withColumn("removed", F.lit(False)))
+    return change_feed(touched, after.withColumn("removed", F.lit(False)))
