@@ -7,6 +7,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tests.compare import assert_matches_sql, rows_of
+from threadlake.models.tagger import fit_tagger
 from threadlake.operators import domains, entities, keywords
 from threadlake.operators.gazetteer import Gazetteer
 from threadlake.operators.joins import lookup_join
@@ -99,6 +100,17 @@ def test_each_text_is_cleaned_once_and_nothing_is_cross_joined(spark, awkward_di
     assert "CartesianProduct" not in plan and "NestedLoopJoin" not in plan
 
 
+@pytest.mark.parametrize("text_count", [500, 1_000])
+def test_more_texts_are_tagged_in_more_tasks(spark, inputs, plan_of, monkeypatch, text_count):
+    monkeypatch.setattr("threadlake.models.tagger.TEXTS_PER_TASK", 100)
+    tagger = fit_tagger(inputs.language.tagged.read())
+    comments = spark.range(text_count).selectExpr("id", "'I met Ada Quill.' AS text_clean")
+    sentences = comments.selectExpr("id AS sentence_id", "split(text_clean, ' ') AS tokens")
+    for tagged in (tagger(comments), tagger.tag(sentences)):
+        shuffles = re.findall(r"Exchange hashpartitioning\(\w*id#\w+, (.*?)\)", plan_of(tagged))
+        assert set(shuffles) == {str(text_count // 100)}
+
+
 @pytest.mark.parametrize("how", ["inner", "left", "left_anti"])
 def test_a_hot_key_is_spread_over_all_tasks(spark, setting, no_broadcast, how):
     setting("spark.sql.adaptive.enabled", "false")

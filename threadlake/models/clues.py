@@ -34,7 +34,7 @@ def described_tokens(texts: DataFrame, *parallel: str) -> DataFrame:
     The rows also have what `clues` needs. The arrays named in `parallel` are unpacked along with
     the tokens.
     """
-    viewed = computed_once(texts.withColumn("tokens", F.transform("tokens", _views)))
+    viewed = computed_once(texts.withColumn("tokens", F.transform("tokens", _views)), "id")
     around = (shifted(F.col("tokens"), by).alias(name) for name, by in NEIGHBOURS.items())
     row = F.posexplode(F.arrays_zip(*around, *parallel)).alias("at", "row")
     left2, left1, _, right1, right2 = map(F.col, NEIGHBOURS)

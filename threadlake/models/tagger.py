@@ -12,6 +12,7 @@ Most tokens are settled by two lookups: a token is outside if its word was never
 it stands in a setting that was often seen, but never with a name in it. Both are learned.
 """
 
+import math
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -25,6 +26,8 @@ from threadlake.sources.scratch import materialize, workspace
 OUTSIDE = "O"
 MAX_TAGS = 1_000
 MAX_BROADCAST_BYTES = 200 * 2**20
+# A task holds the scores of all open tokens of its texts, so more texts must mean more tasks.
+TEXTS_PER_TASK = 20_000
 # Each clue is credited with this many further sightings, shared out by the tags' frequencies.
 SMOOTHING = 0.1
 MIN_PLAIN_SIGHTINGS = 20
@@ -39,12 +42,13 @@ class PlainTokens(NamedTuple):
     settings: DataFrame
     name_words: DataFrame
 
-    def left_open(self, tokens: DataFrame) -> DataFrame:
+    def left_open(self, tokens: DataFrame, tasks: int | None = None) -> DataFrame:
         """The described tokens that these do not settle as outside."""
         settings = self.settings.withColumn("is_plain", F.lit(True))
         words = self.name_words.withColumn("was_named", F.lit(True))
-        placed = lookup_join(tokens, settings, "setting", "left")
-        return lookup_join(placed, words, "word", "left").where("is_plain IS NULL OR was_named")
+        placed = lookup_join(tokens, settings, "setting", "left", tasks=tasks)
+        looked_up = lookup_join(placed, words, "word", "left", tasks=tasks)
+        return looked_up.where("is_plain IS NULL OR was_named")
 
 
 class NameTagger:
@@ -65,20 +69,17 @@ class NameTagger:
 
     def __call__(self, comments: DataFrame) -> DataFrame:
         """One row per mention, or one with `start_pos` 0 for a comment that has none."""
-        pieces = F.col("pieces")
-        tokenized = (
-            comments.repartition("id")
-            .withColumn("pieces", matches(F.col("text_clean"), PIECE))
-            .select(
-                "id",
-                F.transform(pieces, lambda piece: F.ltrim(piece)).alias("tokens"),
-                pieces.alias("piece"),
-                piece_ends(pieces).alias("end"),
-            )
+        pieces, tasks = F.col("pieces"), _task_count(comments)
+        texts = comments.repartition(tasks, "id")
+        tokenized = texts.withColumn("pieces", matches(F.col("text_clean"), PIECE)).select(
+            "id",
+            F.transform(pieces, lambda piece: F.ltrim(piece)).alias("tokens"),
+            pieces.alias("piece"),
+            piece_ends(pieces).alias("end"),
         )
         in_order = F.sort_array(F.collect_list(F.struct("at", "piece")))["piece"]
         mentions = (
-            self._name_tokens(tokenized, "piece", "end")
+            self._name_tokens(tokenized, tasks, "piece", "end")
             .groupBy("id", "name")
             .agg(
                 F.min(F.col("end") - F.length(F.ltrim("piece")) + 1).alias("start_pos"),
@@ -86,15 +87,17 @@ class NameTagger:
             )
             .select("id", "start_pos", "entity_text", "name.entity_type")
         )
-        return comments.select("id").join(mentions, "id", "left").fillna({"start_pos": 0})
+        return texts.select("id").join(mentions, "id", "left").fillna({"start_pos": 0})
 
     def tag(self, sentences: DataFrame) -> DataFrame:
         """Add `predicted_tags`, one per token, to rows of `sentence_id` and `tokens`."""
-        texts = sentences.select(F.col("sentence_id").alias("id"), "tokens").repartition("id")
+        tasks = _task_count(sentences)
+        sentences = sentences.repartition(tasks, "sentence_id")
+        texts = sentences.select(F.col("sentence_id").alias("id"), "tokens")
         prefix = F.when(F.col("at") == F.col("name.at"), "B-").otherwise("I-")
         entry = F.struct("at", F.concat(prefix, "name.entity_type"))
         found = (
-            self._name_tokens(texts)
+            self._name_tokens(texts, tasks)
             .groupBy(F.col("id").alias("sentence_id"))
             .agg(F.map_from_entries(F.collect_list(entry)).alias("found"))
         )
@@ -112,25 +115,25 @@ class NameTagger:
         plain = (spark.read.parquet(f"{path}/{name}") for name in PlainTokens._fields)
         return cls(spark.read.parquet(f"{path}/counts"), PlainTokens(*plain))
 
-    def _name_tokens(self, texts: DataFrame, *parallel: str) -> DataFrame:
+    def _name_tokens(self, texts: DataFrame, tasks: int, *parallel: str) -> DataFrame:
         """The tokens within names, each with the place and type of its `name`'s first token.
 
         An 'I-' tag that follows no name begins one, and a name keeps the type it began with.
-        Every step groups by `id`, so texts that are partitioned by it are not shuffled again.
+        Every step groups by `id`, so texts that it partitions into `tasks` are not shuffled again.
         """
         at, tag = F.col("at"), F.col("tag")
         in_text = Window.partitionBy("id").orderBy(at)
         begins = tag.startswith("B-") | ~F.lag(at).over(in_text).eqNullSafe(at - 1)
         opening = F.when(begins, F.struct(at, F.substr(tag, F.lit(3)).alias("entity_type")))
-        tokens = self.plain.left_open(described_tokens(texts, *parallel))
+        tokens = self.plain.left_open(described_tokens(texts, *parallel), tasks)
         return (
-            self._likeliest_tags(tokens, "id", "at", *parallel)
+            self._likeliest_tags(tokens, tasks, "id", "at", *parallel)
             .where(tag != OUTSIDE)
             .withColumn("name", opening)
             .withColumn("name", F.last("name", ignorenulls=True).over(in_text))
         )
 
-    def _likeliest_tags(self, tokens: DataFrame, *kept: str) -> DataFrame:
+    def _likeliest_tags(self, tokens: DataFrame, tasks: int, *kept: str) -> DataFrame:
         priors = {f"tag_{number}": prior for number, prior in enumerate(self._priors.values())}
         evidence = (f"log1p({tag} / {SMOOTHING * prior}D) {tag}" for tag, prior in priors.items())
         scores = (F.expr(f"nvl(sum({tag}), 0) + ln({prior}D)") for tag, prior in priors.items())
@@ -140,12 +143,17 @@ class NameTagger:
         if self._fits_broadcast:
             weighed = seen.join(F.broadcast(per_clue), "clue", "left")
         else:
-            weighed = lookup_join(seen, per_clue, "clue", "left")
+            weighed = lookup_join(seen, per_clue, "clue", "left", tasks=tasks)
         scored = weighed.groupBy(*kept).agg(F.array(*scores).alias("scores"))
         best = F.array_position("scores", F.array_max("scores")) - 1
         return scored.select(*kept, F.lit(list(self._priors))[best].alias("tag"))
 
 
+def _task_count(texts: DataFrame) -> int:
+    cores = texts.sparkSession.sparkContext.defaultParallelism
+    return max(cores, math.ceil(texts.count() / TEXTS_PER_TASK))
+
+
 def usable_sentences(tagged: DataFrame, holdout: bool) -> DataFrame:
     """The training sentences, or the held-out ones, that have exactly one tag for each token."""
     complete = [F.size(F.array_compact(name)) == F.size(name) for name in ("tokens", "tags")]

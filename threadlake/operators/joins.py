@@ -35,17 +35,28 @@ def id_list(rows: DataFrame) -> DataFrame:
 
 
 def lookup_join(
-    rows: DataFrame, table: DataFrame, key: str, how: str = "inner", spread_by: str = "id"
+    rows: DataFrame,
+    table: DataFrame,
+    key: str,
+    how: str = "inner",
+    spread_by: str = "id",
+    tasks: int | None = None,
 ) -> DataFrame:
     """Join `rows` to `table`, which has at most one row per `key`.
 
     A table within the broadcast limit needs no shuffle, and so no care. Otherwise the rows of
     each key are dealt out to lanes by `spread_by`, and a table row is copied to just those lanes
     in which its key occurs: a hot key spreads over all reducers and a rare key stays one row.
+
+    For rows that `spread_by` partitions into a number of `tasks`, name that number. The join then
+    takes as many, and hands the rows back partitioned as they came.
     """
     if fits_broadcast(table):
         return rows.join(table, key, how)
     lane = unused_name(rows, "lane")
     dealt = rows.withColumn(lane, F.pmod(F.xxhash64(spread_by), F.lit(lane_count(rows))))
     per_lane = dealt.select(key, lane).distinct().join(table, key)
-    return dealt.join(per_lane, [key, lane], how).drop(lane)
+    if tasks:
+        dealt = dealt.repartition(tasks, key, lane)
+    joined = dealt.join(per_lane, [key, lane], how).drop(lane)
+    return joined.repartition(tasks, spread_by) if tasks else joined

@@ -16,13 +16,15 @@ def stack(label: str, parts: Mapping[str, DataFrame]) -> DataFrame:
     return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), named)
 
 
-def computed_once(rows: DataFrame) -> DataFrame:
+def computed_once(rows: DataFrame, *keys: str) -> DataFrame:
     """The same rows, with each column computed exactly once per row.
 
     Spark copies a column's expression into the filters and lambdas that use it, however costly it
     is. Packing each row and unpacking it again is a step that the optimizer does not look through.
+    The `keys` go past that step, so that Spark still knows if the rows are partitioned by them.
     """
-    return rows.select(F.inline(F.array(F.struct(*rows.columns))))
+    packed = (name for name in rows.columns if name not in keys)
+    return rows.select(*keys, F.inline(F.array(F.struct(*packed))))
 
 
 def unused_name(rows: DataFrame, stem: str) -> str:
