@@ -111,6 +111,14 @@ def test_more_texts_are_tagged_in_more_tasks(spark, inputs, plan_of, monkeypatch
         assert set(shuffles) == {str(text_count // 100)}
 
 
+def test_learned_mentions_are_counted_in_the_tasks_that_tag(spark, inputs, plan_of, monkeypatch):
+    monkeypatch.setattr("threadlake.models.tagger.TEXTS_PER_TASK", 100)
+    comments = spark.range(1_000).selectExpr("id", "'I met Ada Quill.' AS text_clean")
+    counts = entities.count_mentions(comments, fit_tagger(inputs.language.tagged.read()))
+    assert set(re.findall(r"Exchange hashpartitioning\(id#\w+, (.*?)\)", plan_of(counts))) == {"10"}
+    assert rows_of(counts) == [("Ada Quill", "PERSON", 1_000)]
+
+
 @pytest.mark.parametrize("how", ["inner", "left", "left_anti"])
 def test_a_hot_key_is_spread_over_all_tasks(spark, setting, no_broadcast, how):
     setting("spark.sql.adaptive.enabled", "false")
