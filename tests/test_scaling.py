@@ -119,6 +119,31 @@ def test_learned_mentions_are_counted_in_the_tasks_that_tag(spark, inputs, plan_
     assert rows_of(counts) == [("Ada Quill", "PERSON", 1_000)]
 
 
+def test_longer_texts_are_tagged_in_more_tasks(spark, inputs, plan_of):
+    tagger = fit_tagger(inputs.language.tagged.read())
+    comments = spark.range(100).selectExpr("id", "rtrim(repeat('Ada ', 25000)) AS text_clean")
+    sentences = comments.selectExpr("id AS sentence_id", "split(text_clean, ' ') AS tokens")
+    for tagged in (tagger(comments), tagger.tag(sentences)):
+        shuffles = re.findall(r"Exchange hashpartitioning\(\w*id#\w+, (.*?)\)", plan_of(tagged))
+        assert set(shuffles) == {"10"}
+
+
+def test_a_task_that_counts_learned_mentions_holds_only_its_own_ids(inputs, plan_of):
+    counts = entities.count_mentions(inputs.comments(), fit_tagger(inputs.language.tagged.read()))
+    joins = re.findall(r"(\w+Join) \[id#.*(Build\w+)", plan_of(counts))
+    assert joins == [("ShuffledHashJoin", "BuildLeft")]
+
+
+def test_every_step_of_a_lookup_spreads_over_the_tasks_named(spark, plan_of, no_broadcast):
+    rows = spark.range(6_000).selectExpr("id", "IF(id % 10 = 0, nullif(id % 30, 0), 1) AS key")
+    table = spark.range(15).selectExpr("id AS key", "-id AS value")
+    joined = lookup_join(rows, table, "key", "left", tasks=24)
+    plan = plan_of(joined)
+    assert set(re.findall(r"Exchange hashpartitioning\(.*?, (\d+)\)", plan)) == {"24"}
+    assert set(re.findall(r"(\d+)\) AS lane", plan)) == {"24"}
+    assert rows_of(joined) == rows_of(rows.join(table, "key", "left"))
+
+
 @pytest.mark.parametrize("how", ["inner", "left", "left_anti"])
 def test_a_hot_key_is_spread_over_all_tasks(spark, setting, no_broadcast, how):
     setting("spark.sql.adaptive.enabled", "false")

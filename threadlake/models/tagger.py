@@ -15,7 +15,7 @@ it stands in a setting that was often seen, but never with a name in it. Both ar
 import math
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from threadlake.functions.text import matches, piece_ends
@@ -26,8 +26,10 @@ from threadlake.sources.scratch import materialize, workspace
 OUTSIDE = "O"
 MAX_TAGS = 1_000
 MAX_BROADCAST_BYTES = 200 * 2**20
-# A task holds the scores of all open tokens of its texts, so more texts must mean more tasks.
+# A task holds the ids of its texts and the scores of their open tokens, which may be all tokens.
+# So more texts, and longer ones, must mean more tasks.
 TEXTS_PER_TASK = 20_000
+TOKENS_PER_TASK = 250_000
 # Each clue is credited with this many further sightings, shared out by the tags' frequencies.
 SMOOTHING = 0.1
 MIN_PLAIN_SIGHTINGS = 20
@@ -69,9 +71,10 @@ class NameTagger:
 
     def __call__(self, comments: DataFrame) -> DataFrame:
         """One row per mention, or one with `start_pos` 0 for a comment that has none."""
-        pieces, tasks = F.col("pieces"), _task_count(comments)
+        cut_text = matches(F.col("text_clean"), PIECE)
+        pieces, tasks = F.col("pieces"), _task_count(comments, cut_text)
         texts = comments.repartition(tasks, "id")
-        tokenized = texts.withColumn("pieces", matches(F.col("text_clean"), PIECE)).select(
+        tokenized = texts.withColumn("pieces", cut_text).select(
             "id",
             F.transform(pieces, lambda piece: F.ltrim(piece)).alias("tokens"),
             pieces.alias("piece"),
@@ -87,11 +90,14 @@ class NameTagger:
             )
             .select("id", "start_pos", "entity_text", "name.entity_type")
         )
-        return texts.select("id").join(mentions, "id", "left").fillna({"start_pos": 0})
+        # A filter on mentions makes this join an inner one, for which Spark may send all ids to
+        # every task. With the hint a task holds only its own, and sorts neither side.
+        ids = texts.select("id").hint("shuffle_hash")
+        return ids.join(mentions, "id", "left").fillna({"start_pos": 0})
 
     def tag(self, sentences: DataFrame) -> DataFrame:
         """Add `predicted_tags`, one per token, to rows of `sentence_id` and `tokens`."""
-        tasks = _task_count(sentences)
+        tasks = _task_count(sentences, F.col("tokens"))
         sentences = sentences.repartition(tasks, "sentence_id")
         texts = sentences.select(F.col("sentence_id").alias("id"), "tokens")
         prefix = F.when(F.col("at") == F.col("name.at"), "B-").otherwise("I-")
@@ -149,9 +155,11 @@ class NameTagger:
         return scored.select(*kept, F.lit(list(self._priors))[best].alias("tag"))
 
 
-def _task_count(texts: DataFrame) -> int:
+def _task_count(texts: DataFrame, tokens: Column) -> int:
     cores = texts.sparkSession.sparkContext.defaultParallelism
-    return max(cores, math.ceil(texts.count() / TEXTS_PER_TASK))
+    text_count, token_count = texts.agg(F.count("*"), F.sum(F.size(tokens))).first()
+    needed = max(text_count / TEXTS_PER_TASK, (token_count or 0) / TOKENS_PER_TASK)
+    return max(cores, math.ceil(needed))
 
 
 def usable_sentences(tagged: DataFrame, holdout: bool) -> DataFrame:

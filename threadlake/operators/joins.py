@@ -48,15 +48,16 @@ def lookup_join(
     each key are dealt out to lanes by `spread_by`, and a table row is copied to just those lanes
     in which its key occurs: a hot key spreads over all reducers and a rare key stays one row.
 
-    For rows that `spread_by` partitions into a number of `tasks`, name that number. The join then
-    takes as many, and hands the rows back partitioned as they came.
+    For rows that `spread_by` partitions into a number of `tasks`, name that number. Every step
+    then takes as many, with no fewer lanes, and the rows come back partitioned as they came.
     """
     if fits_broadcast(table):
         return rows.join(table, key, how)
-    lane = unused_name(rows, "lane")
-    dealt = rows.withColumn(lane, F.pmod(F.xxhash64(spread_by), F.lit(lane_count(rows))))
-    per_lane = dealt.select(key, lane).distinct().join(table, key)
-    if tasks:
-        dealt = dealt.repartition(tasks, key, lane)
-    joined = dealt.join(per_lane, [key, lane], how).drop(lane)
-    return joined.repartition(tasks, spread_by) if tasks else joined
+
+    def in_tasks(part: DataFrame, *by: str) -> DataFrame:
+        return part.repartition(tasks, *by) if tasks else part
+
+    lane, lanes = unused_name(rows, "lane"), max(lane_count(rows), tasks or 0)
+    dealt = in_tasks(rows.withColumn(lane, F.pmod(F.xxhash64(spread_by), F.lit(lanes))), key, lane)
+    per_lane = in_tasks(dealt.select(key, lane).distinct(), key).join(table, key)
+    return in_tasks(dealt.join(per_lane, [key, lane], how).drop(lane), spread_by)
