@@ -96,3 +96,20 @@ def test_followed_gold_equals_a_rebuild_after_every_delivery(spark, tmp_path, to
     crash_before_commit(lake.gold.comments_sentiment)
     deliver(lake, 2, comments=replies(1, "awful", [21]))
     assert follow() == [("a.example", 5), ("b.example", 5)]
+
+
+def test_followed_gold_reads_a_delivery_of_odd_rows_twice_per_topic(spark, tmp_path, tools):
+    lake = Lake(spark, str(tmp_path), Storage(mergeable=True, ids_per_block=8))
+    repeated = {"id": 2, "text_raw": "good Acme", "src_offset": 0}
+    comments = [repeated, repeated, {"text_raw": "bad"}, {"id": 3}, {"id": 20, "text_raw": ""}]
+    stories = [{"id": 1}, {"url": "http://a.example"}]
+    deliver(lake, 0, stories=stories, comments=comments)
+    (report,) = finish(start_current_tables(lake.bronze, lake.silver, lake.gold, tools))
+    assert rows_of(gold_contents(lake.gold).select("table_name", "item", "total")) == [
+        ("comments_sentiment", "pos", 1),
+        ("entities", "Acme", 1),
+        ("keywords", "acme", 1),
+        ("keywords", "good", 1),
+    ]
+    # Spark counts the rows of a batch again each time that they are read.
+    assert report.input_rows <= 2 * 2 * len(stories + comments)

@@ -197,6 +197,22 @@ def test_streamed_merges_ignore_older_copies(spark):
     assert rows_of(stored) == [(1, "rebuilt"), (2, "newer"), (4, "older")]
 
 
+def test_older_copies_rewrite_no_block_whatever_width_the_stream_names(spark, tmp_path):
+    narrow, lake = (Lake(spark, str(tmp_path), Storage("parquet", True, n)) for n in (10, 100))
+    narrow.silver.comments.start_empty()
+
+    def deliver(batch_no, at, texts):
+        items = [{"id": id_, "text_raw": text, "ingested_at": minute(at)} for id_, text in texts]
+        lake.bronze.comments.append_batch(batch_no, lambda: samples.raw("comments", items))
+        finish(start_merging(lake.bronze, lake.silver, "comments"))
+        return files_in(lake.silver.comments.path)
+
+    first_files = deliver(0, 9, [(15, "newer"), (25, None)])
+    assert first_files < deliver(1, 1, [(id_, "older") for id_ in (15, 25, 35, 35, None)])
+    stored = lake.silver.comments.read().select("id", "text_clean")
+    assert rows_of(stored) == [(15, "newer"), (35, "older")]
+
+
 def test_streamed_merges_leave_the_newest_state(spark):
     lake, seen = scratch_lake(spark, Storage(mergeable=True)), {}
     batches = [

@@ -139,6 +139,17 @@ def test_scattered_rows_are_gathered_into_few_files(spark, tmp_path):
     assert len(data_files(table)) == 1 and table.read().count() == 100
 
 
+def test_added_rows_and_old_files_together_tell_when_to_gather(spark, tmp_path):
+    table = MergeableTable(spark, str(tmp_path), "numbers", "id bigint", ids_per_block=100)
+    table.replace(spark.range(90, 110))
+    added = spark.range(0, 40, numPartitions=MAX_FILES_PER_BLOCK)
+    table.replace_blocks({0}, table.read_blocks({0}).union(added), added)
+    assert len(data_files(table, "*/id_block=0")) == 1 and table.read().count() == 60
+
+    table.replace_blocks({0, 1}, table.read_blocks({1}), table.no_rows())
+    assert rows_of(table.read()) == [(id_,) for id_ in range(100, 110)]
+
+
 def test_a_table_in_the_plain_layout_refuses_a_merge(spark, tmp_path):
     Silver(spark, str(tmp_path)).comments.replace(clean_comments(comments({1: "text"})))
     for mergeable in (False, True):

Read each delivery fewer times in live_gold_tables

Symptom: live_gold_tables read 43 rows for every raw row delivered.
Evidence: The event log shows up to 14 full scans of a micro-batch, and every merge reading its blocks once more just to count the files it would write.
Fix: Merges reuse what they have looked up: arrivals and changed rows are set aside once, blocks and known ids are passed on, stored files are counted from their listing, and scans of a change feed skip by its action.
Effect: at 1 GB of input CPU 3203 -> 3332 s, shuffle 2.72 -> 2.67 GB, spill 0.00 -> 0.00 GB, read 18.79 -> 9.84 GB, longest task 10 -> 17 s, peak JVM execution memory of a task 143 -> 143 MB; at 6 GB of input CPU 13838 -> 12584 s, shuffle 16.24 -> 15.92 GB, spill 0.00 -> 0.00 GB, read 112.51 -> 58.56 GB, longest task 41 -> 48 s, peak JVM execution memory of a task 410 -> 410 MB; with hot keys, at 1 GB of input CPU 2991 -> 3689 s, shuffle 2.71 -> 2.65 GB, spill 0.00 -> 0.00 GB, read 18.75 -> 9.81 GB, longest task 11 -> 18 s, peak JVM execution memory of a task 143 -> 143 MB.

@@ -1,16 +1,25 @@
 """Merging changes into a table that is keyed by `id`, in a way that can be repeated."""
 
 from collections.abc import Callable
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from threadlake.operators.changes import apply_feed, change_feed, feed_schema
-from threadlake.operators.joins import id_list
-from threadlake.sources.scratch import Keep, workspace
+from threadlake.operators.changes import apply_feed, change_feed, feed_rows, feed_schema
+from threadlake.operators.joins import has_few_ids, id_list
+from threadlake.sources.scratch import workspace
 from threadlake.sources.tables import Table
 from threadlake.sources.versions import MergeableTable
 
 
+@dataclass(frozen=True)
+class Reach:
+    """The `blocks` that changes fall in, and `known_ids`: all of theirs that may be stored."""
+
+    blocks: set[int]
+    known_ids: DataFrame
+
+
 def for_merging(table: Table) -> MergeableTable:
     """The table, ready for its blocks to be read and replaced."""
     if not isinstance(table, MergeableTable):
@@ -25,6 +34,7 @@ def merge(
     merge_name: str,
     feed_of: Callable[[DataFrame, DataFrame], DataFrame] = change_feed,
     is_stored: bool = False,
+    reach: Reach | None = None,
 ) -> DataFrame:
     """Apply the feed that `feed_of` makes of the affected rows and the `changes`, and return it.
 
@@ -33,22 +43,33 @@ def merge(
     with the same table and the same feed.
 
     The changes are read several times, so they are set aside first. `is_stored` says that they
-    come straight from files that stay as they are, which makes that needless.
+    come straight from files that stay as they are, which makes that needless. A caller that has
+    looked up their `reach` in the table passes it on, so that only `feed_of` reads them.
     """
     table = for_merging(table)
     journal = table.journal(merge_name, feed_schema(table.schema))
-    is_new = not journal.exists()
+    is_new, replaces_few = not journal.exists(), False
     with workspace(table.spark) as keep:
         changes = changes if is_stored else keep(changes)
-        blocks = table.blocks_of(changes)
+        blocks = reach.blocks if reach else table.blocks_of(changes)
         stored = table.read_blocks(blocks)
-        feed = journal.write_once(lambda: feed_of(_affected(stored, changes, keep), changes))
+        if is_new:
+            known = reach.known_ids if reach else keep(_shared_ids(stored, changes))
+            replaces_few = has_few_ids(known)
+            journal.write_once(lambda: feed_of(_affected(stored, known, replaces_few), changes))
+    feed = journal.read()
     if blocks:
-        table.replace_blocks(blocks, apply_feed(stored, feed, is_new))
+        # Few ids are broadcast, so the rows that stay are not moved from their files' tasks.
+        added = feed_rows(feed, "after") if replaces_few else None
+        table.replace_blocks(blocks, apply_feed(stored, feed, is_new, replaces_few), added)
     return feed
 
 
-def _affected(stored: DataFrame, changes: DataFrame, keep: Keep) -> DataFrame:
-    """The stored rows that have a change. Most changes are new ids, so ids alone meet first."""
-    shared = keep(stored.select("id").join(changes.select("id"), "id", "left_semi"))
-    return stored.join(id_list(shared), "id", "left_semi")
+def _shared_ids(stored: DataFrame, changes: DataFrame) -> DataFrame:
+    """Most changes are new ids, so ids alone meet first."""
+    return stored.select("id").join(changes.select("id"), "id", "left_semi")
+
+
+def _affected(stored: DataFrame, known: DataFrame, are_few: bool) -> DataFrame:
+    """The stored rows that have a change."""
+    return stored.join(id_list(known, are_few), "id", "left_semi")

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from threadlake.jobs.merging import for_merging, merge
+from threadlake.jobs.merging import Reach, for_merging, merge
 from threadlake.jobs.rebuilding import Rebuild, carry_out, control_figures
 from threadlake.operators import audit, cleaning, features
 from threadlake.operators.changes import change_feed
@@ -75,15 +75,16 @@ def merge_items(
     merge_name: str,
     arrival: Arrival = "ingested_at",
     is_stored: bool = False,
+    reach: Reach | None = None,
 ) -> DataFrame:
     """Merge raw items into the topic's clean table, and return the change feed.
 
     The items count as newer than all that is stored; `start_merging` checks that they are.
-    `is_stored` is as for `merge`.
+    `is_stored` and `reach` are as for `merge`.
     """
     table = for_merging(silver.by_topic[topic])
 
     def feed_of(affected: DataFrame, items: DataFrame) -> DataFrame:
         return table.gathered(change_feed(affected, CHANGES_OF[topic](items, arrival)))
 
-    return merge(table, raw, merge_name, feed_of, is_stored)
+    return merge(table, raw, merge_name, feed_of, is_stored, reach)

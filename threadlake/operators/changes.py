@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from threadlake.operators.joins import id_list
 
+ACTION_WITHOUT = {"before": "inserted", "after": "removed"}
+
 
 def feed_schema(table_schema: str) -> str:
     row = f"struct<{table_schema}>"
@@ -36,7 +38,9 @@ def change_feed(stored: DataFrame, changes: DataFrame) -> DataFrame:
 
 def feed_rows(feed: DataFrame, side: str) -> DataFrame:
     """The table rows on one `side` of a feed, 'before' or 'after'."""
-    return feed.where(F.col(side).isNotNull()).select(f"{side}.*")
+    # A scan can skip parts of a stored feed by the action, but not by a struct being null.
+    has_side = (F.col("merge_action") != ACTION_WITHOUT[side]) & F.col(side).isNotNull()
+    return feed.where(has_side).select(f"{side}.*")
 
 
 def text_edits(feed: DataFrame) -> DataFrame:
@@ -62,13 +66,17 @@ def insertions(rows: DataFrame) -> DataFrame:
     return rows.select("id", action, before.alias("before"), row.alias("after"))
 
 
-def apply_feed(stored: DataFrame, feed: DataFrame, is_new: bool = False) -> DataFrame:
+def apply_feed(
+    stored: DataFrame, feed: DataFrame, is_new: bool = False, replaces_few: bool = False
+) -> DataFrame:
     """The table after the feed. Applying a feed twice gives the same rows.
 
     If the feed `is_new` to the table, none of its insertions can be there to be taken out.
+    `replaces_few` spares the count of those that are, as for `id_list`.
     """
-    replaced = id_list(feed.where(F.col("merge_action") != "inserted") if is_new else feed)
-    return stored.join(replaced, "id", "left_anti").unionByName(feed_rows(feed, "after"))
+    replaced = feed.where(F.col("merge_action") != "inserted") if is_new else feed
+    staying = stored.join(id_list(replaced, replaces_few), "id", "left_anti")
+    return staying.unionByName(feed_rows(feed, "after"))
 
 
 def with_merge_action(merged: DataFrame, feed: DataFrame) -> DataFrame:

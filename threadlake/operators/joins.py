@@ -24,14 +24,19 @@ def fits_broadcast(table: DataFrame) -> bool:
     return estimated_bytes(table) <= limit
 
 
-def id_list(rows: DataFrame) -> DataFrame:
+def has_few_ids(rows: DataFrame) -> bool:
+    """Whether a count shows that the ids of `rows` are few enough to broadcast."""
+    return rows.count() <= MAX_BROADCAST_IDS
+
+
+def id_list(rows: DataFrame, are_few: bool = False) -> DataFrame:
     """The ids of `rows` for a semi or anti join, broadcast if a count shows that they are few.
 
     Spark cannot foresee how few ids a filter leaves, and finds out only after it has shuffled the
-    other side.
+    other side. `are_few` says that an earlier count has settled it.
     """
     ids = rows.select("id")
-    return F.broadcast(ids) if ids.count() <= MAX_BROADCAST_IDS else ids
+    return F.broadcast(ids) if are_few or has_few_ids(ids) else ids
 
 
 def lookup_join(

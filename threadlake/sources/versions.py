@@ -5,7 +5,7 @@ Readers take the highest version. So they never see part of a write, a failed wr
 and a query that began on the old rows can finish on them.
 """
 
-from collections import deque
+from collections import Counter, deque
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -167,6 +167,14 @@ class MergeableTable(FollowedTable):
         super().__init__(spark, folder, name, schema, file_format)
         self.ids_per_block = ids_per_block
 
+    @property
+    def stored_width(self) -> int:
+        """The `ids_per_block` that the present version was written with."""
+        width = self.content.noted("_ids_per_block")
+        if width is None:
+            raise ValueError(f"{self.path} must be rebuilt as a mergeable table before a merge")
+        return width
+
     def prepare_merge(self) -> None:
         """See to it that the table exists and that all its rows lie in blocks."""
         if not self.exists():
@@ -185,33 +193,38 @@ class MergeableTable(FollowedTable):
         """The same rows, with those of each block next to each other."""
         return _by_block(rows, self._stored_block()).sortWithinPartitions("id").drop("id_block")
 
-    def replace_blocks(self, blocks: set[int], rows: DataFrame) -> None:
+    def replace_blocks(
+        self, blocks: set[int], rows: DataFrame, added: DataFrame | None = None
+    ) -> None:
         """Make `rows` the whole content of `blocks`, and leave all other files alone.
 
         A task writes a file for each block of which it has rows. So the rows are shuffled only if
-        they lie so scattered that the blocks would average over `MAX_FILES_PER_BLOCK`.
+        they lie so scattered that the blocks would average over `MAX_FILES_PER_BLOCK`. Where all
+        but some `added` rows come straight from the blocks' files, only those are read to tell.
         """
-        placed = rows.withColumn("id_block", self._stored_block())
-        pieces = placed.select("id_block", F.spark_partition_id()).distinct()
-        files = dict(pieces.groupBy("id_block").count().collect())
-        emptied = self.stored_partitions("id_block", blocks - files.keys())
-        if sum(files.values()) > MAX_FILES_PER_BLOCK * len(files):
+        content, id_block = self.content, self._stored_block()
+        folders = {block: content / f"id_block={block}" for block in blocks}
+        old_files = {block: _data_files(folder) for block, folder in folders.items()}
+        if added is None:
+            files = _tasks_per_block(rows, id_block)
+        else:
+            staying = Counter({block: len(names) for block, names in old_files.items()})
+            files = staying + _tasks_per_block(added, id_block)
+        if files.total() > MAX_FILES_PER_BLOCK * len(files):
             self.refill_blocks(rows)
         else:
-            self.replace_partitions(placed, "id_block")
-        for block in emptied:
-            folder = self.content / f"id_block={block}"
-            self.no_rows().write.save(folder.path, self.file_format, mode="overwrite")
+            self.replace_partitions(rows.withColumn("id_block", id_block), "id_block")
+        # Each write names its files anew, so a block that still has an old one got no rows.
+        for block, names in old_files.items():
+            if names and (folders[block] / names[0]).exists():
+                self.no_rows().write.save(folders[block].path, self.file_format, mode="overwrite")
 
     def refill_blocks(self, rows: DataFrame) -> None:
         """Make `rows` the whole content of the blocks that they fall in."""
         self.replace_partitions(_by_block(rows, self._stored_block()), "id_block")
 
     def _stored_block(self) -> Column:
-        width = self.content.noted("_ids_per_block")
-        if width is None:
-            raise ValueError(f"{self.path} must be rebuilt as a mergeable table before a merge")
-        return _id_block(width)
+        return _id_block(self.stored_width)
 
     def _write(self, rows: DataFrame, draft: Location) -> None:
         blocked = _by_block(rows, _id_block(self.ids_per_block))
@@ -240,3 +253,12 @@ def _id_block(width: int) -> Column:
 
 def _by_block(rows: DataFrame, block: Column) -> DataFrame:
     return rows.withColumn("id_block", block).hint("rebalance", "id_block")
+
+
+def _tasks_per_block(rows: DataFrame, block: Column) -> Counter[int]:
+    pieces = rows.select(block.alias("id_block")).select("*", F.spark_partition_id()).distinct()
+    return Counter(dict(pieces.groupBy("id_block").count().collect()))
+
+
+def _data_files(folder: Location) -> list[str]:
+    return [name for name in folder.names() if not name.startswith(("_", "."))]

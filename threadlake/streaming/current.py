@@ -17,6 +17,7 @@ from threadlake.operators.keywords import keyword_occurrences, most_used
 from threadlake.operators.sentiment import TALLY_COUNTS, tally
 from threadlake.schemas import COMMENTS, STORIES
 from threadlake.sources.layers import Bronze, Gold, Silver
+from threadlake.sources.scratch import Keep, workspace
 from threadlake.sources.versions import VersionedTable
 from threadlake.streaming.running import start_per_pair
 from threadlake.streaming.silver import NewestMerger
@@ -69,12 +70,15 @@ class GoldUpdater:
     def _relabel(self, comment_feed: DataFrame, step: int) -> DataFrame:
         changed = comment_feed.where(~F.col("before").eqNullSafe(F.col("after")))
         table, name = self._gold.comments_sentiment, f"{self.base}_step_{step}"
-        return merge(table, changed, name, self._label_feed, is_stored=True)
+        with workspace(table.spark) as keep:
+            return merge(table, changed, name, partial(self._label_feed, keep), is_stored=True)
 
-    def _label_feed(self, affected: DataFrame, changed: DataFrame) -> DataFrame:
+    def _label_feed(self, keep: Keep, affected: DataFrame, changed: DataFrame) -> DataFrame:
         """New comments have no stored row to meet, so they stay gathered as silver left them."""
+        affected = keep(affected)
         label, known = self._tools.label, id_list(affected)
-        new, edited = (changed.join(known, "id", how) for how in ("left_anti", "left_semi"))
+        new = changed.join(known, "id", "left_anti")
+        edited = keep(changed.join(known, "id", "left_semi").drop("before"))
         added = insertions(label(feed_rows(new, "after")).select(*affected.columns))
         labelled = label(feed_rows(edited, "after"))
         removed = edited.where(F.col("after").isNull()).select("id", F.lit(True).alias("removed"))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from threadlake import schemas
-from threadlake.jobs.merging import for_merging
+from threadlake.jobs.merging import Reach, for_merging
 from threadlake.jobs.silver import merge_items
 from threadlake.operators.cleaning import clean_stories, first_comments
 from threadlake.operators.copies import Arrival, arrival_order, newest_copies
@@ -70,16 +70,27 @@ class NewestMerger:
 
     def __call__(self, raw: DataFrame, merge_name: str) -> DataFrame:
         """Merge stored raw rows and return the change feed. Doing so again changes nothing."""
-        copies = newest_copies(raw).withColumn("arrival", F.struct(*arrival_order()))
-        noted = self._arrivals.read_blocks(self._arrivals.blocks_of(raw))
-        # Rows that a rebuild wrote have no noted arrival, but do have their time of ingest.
-        stored = self._table.read_blocks(self._table.blocks_of(raw))
-        newest = _newest_arrivals(noted, stored.withColumn("arrival", F.struct("ingested_at")))
-        outdated = copies.join(newest.toDF("id", "newest"), "id").where("arrival < newest")
-        with workspace(self._table.spark) as keep:
-            current = raw.join(id_list(keep(outdated.select("id"))), "id", "left_anti")
-            feed = merge_items(self._silver, self._topic, current, merge_name, is_stored=True)
-        self._arrivals.refill_blocks(_newest_arrivals(noted, copies))
+        table, arrivals = self._table, self._arrivals
+        with workspace(table.spark) as keep:
+            # Every use of a micro-batch reads all its columns, so the arrivals are set aside.
+            arrival = F.struct(*arrival_order()).alias("arrival")
+            copies = keep(newest_copies(raw).select("id", arrival))
+            blocks = table.blocks_of(copies)
+            same_width = arrivals.stored_width == table.stored_width
+            noted = arrivals.read_blocks(blocks if same_width else arrivals.blocks_of(copies))
+            # Rows that a rebuild wrote have no noted arrival, but do have their time of ingest.
+            stored = table.read_blocks(blocks).withColumn("arrival", F.struct("ingested_at"))
+            compared = copies.join(_newest_arrivals(noted, stored).toDF("id", "newest"), "id")
+            known = keep(compared.selectExpr("id", "arrival < newest AS is_outdated"))
+            if not known.where("is_outdated").isEmpty():
+                outdated = id_list(known.where("is_outdated"))
+                raw = raw.join(outdated, "id", "left_anti")
+                blocks = table.blocks_of(copies.join(outdated, "id", "left_anti"))
+            reach = Reach(blocks, known.where("NOT is_outdated"))
+            feed = merge_items(
+                self._silver, self._topic, raw, merge_name, is_stored=True, reach=reach
+            )
+            arrivals.refill_blocks(_newest_arrivals(noted, copies))
         return feed
 
 

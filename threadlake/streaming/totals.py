@@ -1,5 +1,7 @@
 """Running totals that are kept in tables. A numbered step that is given again adds nothing."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -7,6 +9,7 @@ from threadlake import schemas
 from threadlake.jobs.merging import merge
 from threadlake.operators.changes import change_feed, count_moves
 from threadlake.operators.sentiment import TALLY_COUNTS, sum_tallies
+from threadlake.sources.scratch import Keep, workspace
 from threadlake.sources.versions import IDS_PER_BLOCK, MergeableTable, VersionedTable
 
 
@@ -35,14 +38,16 @@ class DomainTotals:
         tallies = replies.dropna(subset="parent").select(F.col("parent").alias("id"), *TALLY_COUNTS)
         links = stories.select("id", "domain", "ingested_at", F.lit(2).alias("precedence"))
         changes = tallies.unionByName(links, allowMissingColumns=True)
-        feed = merge(self._per_story, changes, f"step_{step}", self._gathered_feed)
+        with workspace(self._totals.spark) as keep:
+            feed_of = partial(self._gathered_feed, keep)
+            feed = merge(self._per_story, changes, f"step_{step}", feed_of)
         moves = count_moves(feed, lambda rows: sum_tallies(rows, "domain"), TALLY_COUNTS)
         sums = sum_tallies(self._totals.read_or_empty().unionByName(moves), "domain")
         counted = (F.col("domain") != "") & (F.col("comment_count") > 0)
         return self._totals.write_once(lambda: sums.where(counted), step)
 
-    def _gathered_feed(self, touched: DataFrame, changes: DataFrame) -> DataFrame:
-        return self._per_story.gathered(_story_feed(touched, changes))
+    def _gathered_feed(self, keep: Keep, touched: DataFrame, changes: DataFrame) -> DataFrame:
+        return self._per_story.gathered(_story_feed(keep(touched), changes))
 
 
 def _story_feed(touched: DataFrame, changes: DataFrame) -> DataFrame:
