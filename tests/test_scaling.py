@@ -6,9 +6,12 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from tests import samples
 from tests.compare import assert_matches_sql, rows_of
+from tests.samples import minute
+from tests.test_streams import keyword_rules, plain_keyword_windows
 from threadlake.models.tagger import fit_tagger
-from threadlake.operators import domains, entities, keywords
+from threadlake.operators import domains, entities, keywords, windows
 from threadlake.operators.gazetteer import Gazetteer
 from threadlake.operators.joins import lookup_join
 from threadlake.operators.ranking import running_total, top_ranks
@@ -100,6 +103,31 @@ def test_each_text_is_cleaned_once_and_nothing_is_cross_joined(spark, awkward_di
     assert "CartesianProduct" not in plan and "NestedLoopJoin" not in plan
 
 
+def test_quiet_hours_are_backfilled_without_shuffling_keywords(spark, awkward_dir, plan_of):
+    plan = plan_of(QUERIES["keyword_windows_backfill"](spark, awkward_dir))
+    assert plan.count("Exchange") == 3 and not re.search("Exchange.*keyword", plan)
+
+
+@pytest.mark.parametrize(
+    "burst, max_inline, ways", [(0, 100, 1), (40, 100, 2), (400, 100, 1), (40, 0, 1)]
+)
+def test_quiet_and_busy_hours_give_the_same_windows(plan_of, monkeypatch, burst, max_inline, ways):
+    monkeypatch.setattr("threadlake.operators.windows.SMALL_HOUR_COMMENTS", 10)
+    # Made up for the test: steady comments, a burst whose windows lie in two hours, and odd rows.
+    rows = [(at, "the oxen runs", minute(at)) for at in range(0, 2_000, 13)]
+    rows += [(5_000 + number, "ox ox news", minute(61)) for number in range(burst)]
+    rows += [(0, "again", minute(0)), (None, "no id", minute(59)), (1, "no time", None)]
+    rows += [(2, None, minute(60)), (3, "", minute(3_000))]
+    comments = samples.frame("id bigint, text_clean string, posted_at timestamp_ntz", rows)
+    rules = keyword_rules(max_inline=max_inline)
+    counts = windows.keyword_windows(comments, rules)
+    plan = plan_of(counts)
+    assert ("rangepartitioning" in plan) == bool(burst)
+    assert len(re.findall(r"Generate .*\[lag#", plan)) == ways
+    assert rows_of(counts) == plain_keyword_windows(comments, rules)
+    assert windows.keyword_windows(comments.limit(0), rules).isEmpty()
+
+
 @pytest.mark.parametrize("text_count", [500, 1_000])
 def test_more_texts_are_tagged_in_more_tasks(spark, inputs, plan_of, monkeypatch, text_count):
     monkeypatch.setattr("threadlake.models.tagger.TEXTS_PER_TASK", 100)

@@ -16,6 +16,9 @@ WATERMARK_DELAY = 10
 
 WINDOW_SECONDS, PANE_SECONDS, HOUR_SECONDS = 60 * KEYWORD_WINDOW, 60 * KEYWORD_SLIDE, 3600
 
+# An hour with up to this many comments, about a megabyte of text, is not worth splitting.
+SMALL_HOUR_COMMENTS = 5_000
+
 
 def sentiment_windows(labelled: DataFrame) -> DataFrame:
     """The tally of each tumbling window. A stream forgets a window once it has closed."""
@@ -50,16 +53,39 @@ def account_for_comments(comments: DataFrame, closed_windows: DataFrame) -> Data
     )
 
 
-def keyword_panes(comments: DataFrame, rules: KeywordRules) -> DataFrame:
+def keyword_windows(comments: DataFrame, rules: KeywordRules) -> DataFrame:
+    """The uses of each keyword per sliding window, over a history of comments.
+
+    A text is far smaller than a row for each of its keywords. So the texts of an hour go to one
+    task, which counts their panes and windows without a further shuffle. Only the hours that are
+    too busy for one task are shuffled by keyword.
+    """
+    # Texts grow in the task that counts them, so they take more tasks than other shuffles do.
+    tasks = 4 * int(comments.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    hour = F.col("hour")
+    placed = _in_panes(comments).select("*", pane_hours()).withColumn("hour", hour.cast("int"))
+    busy = _busy_hours(placed, tasks // 2) if rules.is_inline else {}
+    # Gathering does not pay if a join would scatter the words again, or if few texts take part.
+    if not rules.is_inline or sum(busy.values()) > 0.5:
+        return windows_from_panes(keyword_panes(comments, rules)).drop("hour")
+
+    is_busy = hour.isin(list(busy))
+    quiet = placed.where(~is_busy).repartitionById(tasks, hour)
+    windows = windows_from_panes(keyword_panes(quiet, rules, "hour"), is_gathered=True)
+    if busy:
+        panes = _in_ranges(keyword_panes(placed.where(is_busy), rules, "hour").drop("last_use"))
+        windows = windows.union(windows_from_panes(panes, is_gathered=True))
+    return windows.drop("hour")
+
+
+def keyword_panes(comments: DataFrame, rules: KeywordRules, *kept: str) -> DataFrame:
     """The uses of each keyword per pane, the stretch of time by which windows slide.
 
     Panes do not overlap, so each use is counted once and not five times. `pane_start` and
-    `last_use` are in epoch seconds.
+    `last_use` are in epoch seconds. Comments that differ in a `kept` column are counted apart.
     """
-    timed = comments.withColumn("second", seconds_from_utc(F.col("posted_at")))
-    uses = keyword_uses(timed.where(F.col("posted_at").isNotNull()), rules, "second")
-    pane_start = F.col("second") - F.pmod("second", F.lit(PANE_SECONDS))
-    return uses.groupBy(pane_start.alias("pane_start"), "keyword").agg(
+    uses = keyword_uses(_in_panes(comments), rules, "second", "pane_start", *kept)
+    return uses.groupBy("pane_start", "keyword", *kept).agg(
         F.count("*").alias("occurrences"), F.max("second").alias("last_use")
     )
 
@@ -77,18 +103,18 @@ def pane_hours() -> Column:
     return F.explode(F.array_distinct(hours)).alias("hour")
 
 
-def windows_from_panes(panes: DataFrame) -> DataFrame:
+def windows_from_panes(panes: DataFrame, is_gathered: bool = False) -> DataFrame:
     """The uses of each keyword per sliding window, with the `hour` in which the window starts.
 
     The panes are shuffled before they fan out to their windows, and nothing moves afterwards.
-    Ranges keep a quiet hour in one task and spread a busy one over as many as it needs.
+    `is_gathered` says that they have their `pane_hours` and are partitioned by them already.
     """
+    if not is_gathered:
+        panes = _in_ranges(panes.select("pane_start", "keyword", "occurrences", pane_hours()))
     lag = F.explode(F.lit(list(range(0, WINDOW_SECONDS, PANE_SECONDS))))
     start = F.col("start")
     return (
-        panes.select("pane_start", "keyword", "occurrences", pane_hours())
-        .repartitionByRange("hour", "keyword")
-        .withColumn("lag", lag)
+        panes.withColumn("lag", lag)
         .withColumn("start", F.col("pane_start") - F.col("lag"))
         .where(_hour(start) == F.col("hour"))
         .groupBy("hour", "start", "keyword")
@@ -137,5 +163,27 @@ def top_keywords_per_window(windows: DataFrame, places: int = 10) -> DataFrame:
     return top_places_per_group(counts, bounds, [F.desc("occurrences"), F.asc("keyword")], places)
 
 
+def _in_panes(comments: DataFrame) -> DataFrame:
+    """The comments that have a time, with its `second` and `pane_start`."""
+    return (
+        comments.where(F.col("posted_at").isNotNull())
+        .withColumn("second", seconds_from_utc(F.col("posted_at")))
+        .withColumn("pane_start", F.col("second") - F.pmod("second", F.lit(PANE_SECONDS)))
+    )
+
+
+def _busy_hours(placed: DataFrame, parts: int) -> dict[int, float]:
+    """The hours with over one in `parts` of all rows, and their shares: fewer than `parts`."""
+    sizes = dict(placed.rollup("hour").count().orderBy(F.desc("count")).take(parts + 1))
+    total = sizes.pop(None, 0)
+    limit = max(total / parts, SMALL_HOUR_COMMENTS)
+    return {hour: size / total for hour, size in sizes.items() if size > limit}
+
+
+def _in_ranges(panes: DataFrame) -> DataFrame:
+    """Ranges keep a quiet hour in one task and spread a busy one over as many as it needs."""
+    return panes.repartitionByRange("hour", "keyword")
+
+
 def _hour(second: Column) -> Column:
     return F.floor(second / HOUR_SECONDS)

@@ -120,5 +120,5 @@ def sentiment_windows_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
 def keyword_windows_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten most used keywords of every sliding window in the history."""
     inputs = Inputs(spark, data_dir)
-    panes = inputs.analyse(windows.keyword_panes, inputs.keyword_rules())
-    return windows.top_keywords_per_window(windows.windows_from_panes(panes))
+    counts = inputs.analyse(windows.keyword_windows, inputs.keyword_rules())
+    return windows.top_keywords_per_window(counts)
